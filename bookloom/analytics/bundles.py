@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.analytics.popularity import addon_baskets
-from bookloom.runtime import materialize, task_count
+from bookloom.runtime import local_rows, materialize, task_count
 
 RESULT = "addons array<string>, set_size bigint, n_bookings bigint, support double, lift double"
 
@@ -23,7 +23,7 @@ def frequent_addon_sets(booking_addons: DataFrame, min_bookings: int = 5, one_in
     n_baskets = baskets.count()
     threshold = max(min_bookings, -(-n_baskets // one_in))
     if n_baskets < threshold:
-        return spark.createDataFrame([], RESULT)
+        return local_rows(spark, [], RESULT)
     # Half a basket below the threshold, so that floating-point error can't move the count it stands for.
     miner = FPGrowth(itemsCol="addons", minSupport=(threshold - 0.5) / n_baskets, numPartitions=task_count(spark))
     sets = materialize(

@@ -17,7 +17,7 @@ LOG_COLUMNS = "batch_id bigint, n_inserted bigint, n_updated bigint, n_bookings
 
 def batch_log(store: Store) -> DataFrame:
     """One row per finished batch."""
-    return store.read(BATCH_LOG) if BATCH_LOG in store else store.spark.createDataFrame([], LOG_COLUMNS).limit(0)
+    return store.read_or_empty(BATCH_LOG, LOG_COLUMNS)
 
 
 def apply_batches(store: Store, table: str, should_stop: Callable[[int], bool] = lambda batch_id: False) -> list[int]:

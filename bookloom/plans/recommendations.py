@@ -16,7 +16,7 @@ from bookloom.plans import models
 from bookloom.plans.dates import TODAY, TRAIN_END
 from bookloom.recommender import evaluation, factors, ratings, retrieval, serving
 from bookloom.recommender.biases import fit_biases
-from bookloom.runtime import concurrently, materialize
+from bookloom.runtime import concurrently, local_rows, materialize
 from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_table, read_tables
 
@@ -95,10 +95,12 @@ def tune_recommender(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN
     trials = concurrently(spark, *(partial(attempt, settings) for settings in TUNING_GRID))
     best, _ = max(trials, key=lambda trial: trial[1].ndcg or 0.0)
     best.save(Store(spark, out))
-    return spark.createDataFrame(
-        [(model.n_factors, model.settings["negatives"], means.n_users, means.hit_rate, means.ndcg, model is best) for model, means in trials],
-        "n_factors bigint, negatives bigint, n_users bigint, hit_rate double, ndcg double, is_best boolean",
-    )
+    rows = [
+        (settings.n_factors, settings.negatives, means.n_users, means.hit_rate, means.ndcg, model is best)
+        for settings, (model, means) in zip(TUNING_GRID, trials)
+    ]
+    columns = "n_factors bigint, negatives bigint, n_users bigint, hit_rate double, ndcg double, is_best boolean"
+    return local_rows(spark, rows, columns)
 
 
 def recommend_personal_addons(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, k: int = 3) -> DataFrame:

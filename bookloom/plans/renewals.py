@@ -13,7 +13,7 @@ from bookloom.plans.dates import FIRST_SNAPSHOT, RENEWAL_CUTOFF, TODAY
 from bookloom.recommender.retrieval import top_items
 from bookloom.renewal import campaigns, features, metrics, reasons
 from bookloom.renewal.model import RenewalModel
-from bookloom.runtime import concurrently, materialize
+from bookloom.runtime import concurrently, local_rows, materialize
 from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_table, read_tables
 
@@ -116,7 +116,7 @@ def renewal_feature_importance(spark: SparkSession, data_dir: str, *, model: str
     shares = models.renewal_model(spark, data_dir, model, RENEWAL_CUTOFF).importances()
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
     rows = [(feature, shares[feature], rank) for rank, feature in enumerate(ranked, start=1)]
-    return spark.createDataFrame(rows, "feature string, importance double, rank bigint")
+    return local_rows(spark, rows, "feature string, importance double, rank bigint")
 
 
 def backtest_renewal_model(spark: SparkSession, data_dir: str, *, last: date = RENEWAL_CUTOFF, n_cutoffs: int = 3) -> DataFrame:

@@ -35,7 +35,7 @@ def stream_workbook_intake(
         for delivery in deliveries.split_deliveries(read_table(spark, data_dir, "workbooks"), n_deliveries):
             restore_archive(delivery, inbox)
             intake.start_intake(inbox, columns, store).awaitTermination()
-    return store.read(intake.DAILY_INTAKE)
+    return intake.daily_intake(store)
 
 
 def stream_booking_upserts(
@@ -44,7 +44,7 @@ def stream_booking_upserts(
     """Keep a table of current bookings from a stream of new, corrected, repeated and out-of-order rows."""
     store = Store(spark, out)
     _feed(store, data_dir, "staging_bookings", landing, n_deliveries, lambda rows: bookings.start_booking_upserts(rows, store))
-    return store.read(bookings.CURRENT_BOOKINGS)
+    return bookings.current_bookings(store)
 
 
 def stream_package_popularity(
@@ -62,7 +62,7 @@ def stream_addon_cooccurrence(
     """Keep the table of package and add-on pairings current as add-on sales stream in."""
     store, stored = Store(spark, out), read_table(spark, data_dir, "bookings")
     _feed(store, data_dir, "booking_addons", landing, n_deliveries, lambda rows: pairings.start_pairings(rows, stored, store))
-    return store.read(pairings.PAIRINGS)
+    return pairings.current_pairings(store)
 
 
 def stream_customer_lapses(
@@ -71,7 +71,7 @@ def stream_customer_lapses(
     """Track each customer's spells of activity as bookings stream in, and flag those that lapsed."""
     store = Store(spark, out)
     _feed(store, data_dir, "bookings", landing, n_deliveries, lambda rows: spells.start_spells(rows, store))
-    return with_lapsed(store.read(spells.SPELLS))
+    return with_lapsed(spells.current_spells(store))
 
 
 def _feed(

@@ -76,7 +76,7 @@ def search_top_items(model: RatingModel, k: int = LIST_LENGTH, tolerance: float
 def _build_index(model: RatingModel) -> tuple[Dimension, pa.Table]:
     """The candidates with their `cell`, and per cell its size, centre and extent."""
     items = model.items.rows.where("n_ratings > 0").selectExpr("item_id", "bias AS item_bias", "factors AS item_factors")
-    n_clusters = min(math.isqrt(model.items.n_rows), MAX_CLUSTERS)
+    n_clusters = min(math.isqrt(items.select("item_factors").distinct().count()), MAX_CLUSTERS)
     if n_clusters > 1:
         vectors = items.withColumn("features", array_to_vector("item_factors"))
         clustered = KMeans(k=n_clusters, seed=SEED, maxIter=10).fit(vectors).transform(vectors).drop("features")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookloom.operators.joins import replace_keys
-from bookloom.runtime import concurrently, new_run_folder
+from bookloom.runtime import concurrently, local_rows, new_run_folder
 from bookloom.sources import files
 from bookloom.sources.csv_files import read_csv, write_csv
 
@@ -159,6 +159,10 @@ class Store:
         current = newest.where("_present AND _version = _newest").select(schema.names)
         return replace_keys(rows, current, entry.key, keys=upserts)
 
+    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
+        """The table, or no rows of the given schema if nothing has been written to it yet."""
+        return self.read(table) if table in self else local_rows(self.spark, [], schema)
+
     def prepare(self, *changes: Change) -> dict[str, TableFiles]:
         """Write the files of the changes, side by side. Readers see none of them before `commit`."""
         names = [change.table for change in changes]
@@ -196,7 +200,7 @@ class Store:
         base = f"{self.root}/{table}"
         paths = [f"{base}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return local_rows(self.spark, [], schema)
         if self.tables[table].file_format == "csv":
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)

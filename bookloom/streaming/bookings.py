@@ -22,6 +22,15 @@ COUNTED_VERSIONS = "counted_versions"
 PACKAGE_SALES = "month_package_sales"
 
 VERSION = ["booking_id", *POSITION, *BOOKING_VALUES]
+VERSION_COLUMNS = (
+    "booking_id bigint, batch_id bigint, source_file string, sheet string, row_no bigint, "
+    "package_id string, session_date date, total_price decimal(18,2), status string"
+)
+
+
+def current_bookings(store: Store) -> DataFrame:
+    """The latest valid version of each booking so far, with its position."""
+    return store.read_or_empty(CURRENT_BOOKINGS, VERSION_COLUMNS)
 
 
 def start_booking_upserts(staged: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -64,7 +73,7 @@ def start_package_sales(
 def _newer_versions(delivery: DataFrame, store: Store, table: str) -> DataFrame:
     """The delivery's winners that beat their booking's version in `table`, with that version as `replaced`."""
     winners = latest_versions(delivery, VERSION).select(VERSION)
-    known = store.read(table).join(winners, "booking_id", "left_semi") if table in store else winners.limit(0)
+    known = store.read_or_empty(table, VERSION_COLUMNS).join(winners, "booking_id", "left_semi")
     paired = winners.join(known.select("booking_id", F.struct(*VERSION).alias("replaced")), "booking_id", "left")
     stored_position = F.struct(*(f"replaced.{name}" for name in POSITION))
     return paired.where(F.col("replaced").isNull() | (F.struct(*POSITION) > stored_position))

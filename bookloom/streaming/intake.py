@@ -20,6 +20,11 @@ DAILY_INTAKE = "daily_intake"
 COUNTS = ("n_files", "n_unreadable", "n_rows", "n_rejected")
 
 
+def daily_intake(store: Store) -> DataFrame:
+    """Files, unreadable files, rows and rejected rows so far, per day received."""
+    return store.read_or_empty(DAILY_INTAKE, ", ".join(["day date", *(f"{name} bigint" for name in COUNTS)]))
+
+
 def start_intake(inbox: str, mapping: ColumnMapping, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each new workbook's typed rows to the staging table, and count files and rows per day received.
 
@@ -37,13 +42,12 @@ def start_intake(inbox: str, mapping: ColumnMapping, store: Store, interval: str
         tallies = workbooks.files.selectExpr(
             day, "1 AS n_files", "int(problem IS NOT NULL) AS n_unreadable", "0 AS n_rows", "0 AS n_rejected"
         ).union(rows.selectExpr(day, "0", "0", "1", "int(size(errors) > 0)"))
-        if DAILY_INTAKE in store:
-            tallies = tallies.unionByName(store.read(DAILY_INTAKE))
+        per_day = tallies.unionByName(daily_intake(store)).groupBy("day")
         return [
             Append(STAGING_TABLE, rows),
             Append(REJECTED_TABLE, rows.where("size(errors) > 0")),
             Append(UNREADABLE_TABLE, workbooks.unreadable),
-            Replace(DAILY_INTAKE, tallies.groupBy("day").agg(*(F.sum(name).alias(name) for name in COUNTS))),
+            Replace(DAILY_INTAKE, per_day.agg(*(F.sum(name).alias(name) for name in COUNTS))),
         ]
 
     return start_stream(stream_inbox(store.spark, inbox), store, "intake", changes_for, interval)

@@ -12,6 +12,12 @@ from bookloom.streaming.runner import start_stream
 
 PAIRINGS = "package_addon_pairings"
 UNMATCHED_SALES = "sales_without_booking"
+PAIRING_COLUMNS = "package_id string, addon_id string, n_sales bigint, n_bookings bigint, quantity bigint, last_date date"
+
+
+def current_pairings(store: Store) -> DataFrame:
+    """One row per package and add-on sold together so far."""
+    return store.read_or_empty(PAIRINGS, PAIRING_COLUMNS)
 
 
 def start_pairings(sales: DataFrame, bookings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -33,9 +39,8 @@ def start_pairings(sales: DataFrame, bookings: DataFrame, store: Store, interval
         sessions = bookings.selectExpr("booking_id", "package_id", "session_date AS last_date")
         matched = materialize(sessions.join(sold, "booking_id", "left_semi").join(sold, "booking_id", "right"))
         counted = matched.where("package_id IS NOT NULL").drop("booking_id", "amount")
-        if PAIRINGS in store:
-            counted = store.read(PAIRINGS).unionByName(counted)
-        pairings = counted.groupBy("package_id", "addon_id").agg(
+        so_far = current_pairings(store).unionByName(counted)
+        pairings = so_far.groupBy("package_id", "addon_id").agg(
             *(F.sum(name).alias(name) for name in ("n_sales", "n_bookings", "quantity")),
             F.max("last_date").alias("last_date"),
         )

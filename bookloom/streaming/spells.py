@@ -10,6 +10,12 @@ from bookloom.sources.store import Change, Store, Upsert
 from bookloom.streaming.runner import start_stream
 
 SPELLS = "customer_spells"
+SPELL_COLUMNS = "customer_id bigint, first_date date, last_date date, n_bookings bigint, spend decimal(28,2)"
+
+
+def current_spells(store: Store) -> DataFrame:
+    """One row per spell so far, open ones included."""
+    return store.read_or_empty(SPELLS, SPELL_COLUMNS)
 
 
 def start_spells(bookings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -21,8 +27,7 @@ def start_spells(bookings: DataFrame, store: Store, interval: str | None = None)
 
     def changes_for(delivery: DataFrame) -> list[Change]:
         pieces = spell_pieces(delivery)
-        if SPELLS in store:
-            pieces = store.read(SPELLS).join(pieces, "customer_id", "left_semi").unionByName(pieces)
-        return [Upsert(SPELLS, merge_spells(pieces), "customer_id")]
+        known = current_spells(store).join(pieces, "customer_id", "left_semi")
+        return [Upsert(SPELLS, merge_spells(known.unionByName(pieces)), "customer_id")]
 
     return start_stream(bookings.select("customer_id", "session_date", "total_price"), store, "spells", changes_for, interval)

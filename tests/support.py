@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -67,6 +68,33 @@ def connect(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     return database
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def altered_copy(data_dir: str, folder: Path, **statements: str) -> str:
+    """A copy of a data folder in which the named tables are replaced by the results of SQL statements."""
+    folder.mkdir(parents=True, exist_ok=True)
+    database = connect(data_dir)
+    for name in SCHEMAS:
+        database.sql(statements.get(name, f"FROM {name}")).write_parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that doesn't depend on the last digits of a float."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
