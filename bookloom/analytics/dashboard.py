@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookloom.functions.measures import money_or_zero, money_sum, month_of
+from bookloom.operators.joins import union_all
 
 REVENUE_DAYS = 7
 ACTIVE_DAYS = 30
@@ -44,7 +45,8 @@ def kpis(bookings: DataFrame) -> DataFrame:
             "try_divide(CAST(revenue AS double), n_bookings) AS mean_value",
         )
 
-    return level("month", month_of("start")).union(level("year", F.date_format("start", "yyyy"))).union(level("all", None))
+    periods = {"month": month_of("start"), "year": F.date_format("start", "yyyy"), "all": None}
+    return union_all(level(name, period) for name, period in periods.items())
 
 
 def daily_trends(bookings: DataFrame) -> DataFrame:
@@ -60,9 +62,15 @@ def daily_trends(bookings: DataFrame) -> DataFrame:
     spans = (
         visits.withColumn("span", F.least(F.datediff(next_visit, "session_date"), F.lit(ACTIVE_DAYS)))
         .groupBy("session_date", "span")
-        .agg(F.count("*").alias("n_customers"), F.sum("n_bookings").alias("n_bookings"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.sum("n_bookings").alias("n_bookings"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    reach = spans.withColumn(
+        "age", F.expr(f"explode(sequence(0, {ACTIVE_DAYS - 1}) || array({SAME_WEEKDAY_LAST_YEAR}))")
     )
-    reach = spans.withColumn("age", F.expr(f"explode(sequence(0, {ACTIVE_DAYS - 1}) || array({SAME_WEEKDAY_LAST_YEAR}))"))
     daily = reach.groupBy(F.date_add("session_date", "age").alias("day")).agg(
         F.expr("sum(n_bookings) FILTER (WHERE age = 0) AS n_bookings"),
         F.expr("sum(revenue) FILTER (WHERE age = 0) AS revenue"),
@@ -79,3 +87,31 @@ def daily_trends(bookings: DataFrame) -> DataFrame:
         F.coalesce("customers_30d", F.lit(0)).alias("customers_30d"),
         F.when(F.col("day_no") >= SAME_WEEKDAY_LAST_YEAR, money_or_zero("last_year")).alias("revenue_last_year"),
     )
+
+
+def addon_overview(addons: DataFrame, booking_addons: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Bookings, distinct customers, units and revenue of every catalog add-on, sold or not.
+
+    A sale without an amount is valued at the list price, and `attach_rate` is the share of all bookings.
+    """
+    sales = booking_addons.groupBy("booking_id", "addon_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").alias("amount"),
+        F.expr("sum(quantity) FILTER (WHERE amount IS NULL) AS unvalued"),
+    )
+    sold = (
+        bookings.join(sales, "booking_id")
+        .groupBy("addon_id")
+        .agg(
+            F.count("*").alias("n_bookings"),
+            F.count_distinct("customer_id").alias("n_customers"),
+            *(F.sum(name).alias(name) for name in ("quantity", "amount", "unvalued")),
+        )
+    )
+    return addons.join(sold, "addon_id", "left").select(
+        "addon_id",
+        "price",
+        *(F.zeroifnull(name).alias(name) for name in ("n_bookings", "n_customers", "quantity")),
+        money_or_zero(money_or_zero("amount") + money_or_zero(F.col("unvalued") * F.col("price"))).alias("revenue"),
+        F.try_divide(F.zeroifnull("n_bookings"), bookings.agg(F.count("*")).scalar()).alias("attach_rate"),
+    )

@@ -43,7 +43,9 @@ def link_accounts(customers: DataFrame) -> DataFrame:
     links = salted_join(contacts, shared, ["contact"], spread_by=["customer_id"])
     members = connected_components(links, "customer_id", "first_id")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    grouped = salted_join(members, sizes, ["root"], spread_by=["node"]).unionByName(sizes.withColumn("node", F.col("root")))
+    grouped = salted_join(members, sizes, ["root"], spread_by=["node"]).unionByName(
+        sizes.withColumn("node", F.col("root"))
+    )
     return customers.join(grouped, F.col("customer_id") == F.col("node"), "left").selectExpr(
         "customer_id", "coalesce(root, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
@@ -55,11 +57,13 @@ def propose_merges(customers: DataFrame, bookings: DataFrame, min_score: float =
     Accounts that matches of at least `min_score` connect are one person. The account with most bookings
     is kept, ties going to the oldest.
     """
-    matches = materialize(scored_matches(customers).where(F.col("score") >= min_score))
+    matches = materialize(scored_matches(customers, min_score))
     members = connected_components(matches, "customer_id", "matched_id")
     evidence = ["score", "name_edits", "shared_contact", "n_holders"]
     best = (
-        matches.selectExpr("stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, matched_id)", *evidence)
+        matches.selectExpr(
+            "stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, matched_id)", *evidence
+        )
         .groupBy("node")
         .agg(F.min_by(F.struct("matched_id", *evidence), F.struct(F.negative("score"), "matched_id")).alias("best"))
     )
@@ -67,7 +71,9 @@ def propose_merges(customers: DataFrame, bookings: DataFrame, min_score: float =
     accounts = materialize(
         best.join(members, "node", "left")
         .join(activity, "node", "left")
-        .selectExpr("node AS customer_id", "coalesce(root, node) AS person", "coalesce(count, 0) AS n_bookings", "best.*")
+        .selectExpr(
+            "node AS customer_id", "coalesce(root, node) AS person", "coalesce(count, 0) AS n_bookings", "best.*"
+        )
     )
     kept = accounts.groupBy("person").agg(
         F.min_by("customer_id", F.struct(F.negative("n_bookings"), "customer_id")).alias("merge_into")
@@ -76,8 +82,8 @@ def propose_merges(customers: DataFrame, bookings: DataFrame, min_score: float =
     return proposals.select("customer_id", "merge_into", "n_bookings", "matched_id", *evidence)
 
 
-def scored_matches(customers: DataFrame) -> DataFrame:
-    """Pairs of accounts with a common contact, and a `score` from 0 to 1 for being one person.
+def scored_matches(customers: DataFrame, min_score: float) -> DataFrame:
+    """Pairs of accounts with a common contact whose `score` for being one person, from 0 to 1, reaches `min_score`.
 
     Accounts meet in blocks: all holders of a contact, and those among them whose names become equal when
     at most one letter is taken from each, as after one slip or swap. Each is compared with the first
@@ -85,7 +91,12 @@ def scored_matches(customers: DataFrame) -> DataFrame:
     """
     named = customers.withColumn("name", F.lower(text.squeeze("full_name")))
     contacts = materialize(contact_values(named).select("customer_id", "name", "contact"))
-    shared = contacts.groupBy("contact").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    # A contact is passed over if so many hold it that not even equal, unique names could reach the score.
+    shared = (
+        contacts.groupBy("contact")
+        .agg(F.count("*").alias("n_holders"))
+        .where(f"n_holders > 1 AND {_score(UNIQUE_NAME)} >= {min_score}")
+    )
     holders = materialize(salted_join(contacts, shared, ["contact"], spread_by=["customer_id"]))
     namesakes = named.groupBy("name").agg(F.count("*").alias("n_namesakes"))
     shortened = "transform(sequence(1, length(name) + 1), at -> xxhash64(contact, overlay(name, '', at, 1)))"
@@ -94,22 +105,30 @@ def scored_matches(customers: DataFrame) -> DataFrame:
             "block", F.expr(f"explode(array_union({shortened}, array(xxhash64(contact))))")
         )
     )
-    firsts = blocked.groupBy("block").agg(F.min(F.struct("customer_id", "name", "n_namesakes", "contact")).alias("first"))
+    firsts = blocked.groupBy("block").agg(
+        F.min(F.struct("customer_id", "name", "n_namesakes", "contact")).alias("first")
+    )
     pairs = (
         salted_join(blocked, firsts, ["block"], spread_by=["customer_id"])
         .where("customer_id != first.customer_id AND contact = first.contact")
         .groupBy("customer_id", "name", "n_namesakes", F.col("first").dropFields("contact").alias("other"))
         .agg(F.min(F.struct("n_holders", "contact")).alias("rarest"))
     )
-    return pairs.selectExpr(
+    compared = pairs.selectExpr("*", "rarest.*", "bigint(levenshtein(name, other.name)) AS name_edits")
+    similar = f"name_edits <= {MAX_NAME_EDITS} AND 3 * name_edits < least(length(name), length(other.name))"
+    common = f"{PER_LOG_NAMESAKE} * ln(greatest(n_namesakes, other.n_namesakes, 2) - 1)"
+    score = _score(f"if({similar}, {UNIQUE_NAME} + {PER_NAME_EDIT} * name_edits + {common}, 0)")
+    scored = compared.selectExpr(
         "customer_id",
         "other.customer_id AS matched_id",
-        "rarest.contact AS shared_contact",
-        "rarest.n_holders",
-        "CAST(levenshtein(name, other.name) AS bigint) AS name_edits",
-        f"name_edits <= {MAX_NAME_EDITS} AND 3 * name_edits < least(length(name), length(other.name)) AS similar",
-        f"""{UNIQUE_NAME} + {PER_NAME_EDIT} * name_edits
-            + {PER_LOG_NAMESAKE} * ln(greatest(n_namesakes, other.n_namesakes, 2) - 1) AS for_name""",
-        f"{PRIVATE_CONTACT} + {PER_LOG_CONTACT_HOLDER} * ln(rarest.n_holders - 1) AS for_contact",
-        f"1 / (1 + exp(-({PRIOR} + for_contact + if(similar, for_name, 0)))) AS score",
-    ).drop("similar", "for_name", "for_contact")
+        f"{score} AS score",
+        "name_edits",
+        "contact AS shared_contact",
+        "n_holders",
+    )
+    return scored.where(F.col("score") >= min_score)
+
+
+def _score(name_evidence: str | float) -> str:
+    contact_evidence = f"{PRIVATE_CONTACT} + {PER_LOG_CONTACT_HOLDER} * ln(n_holders - 1)"
+    return f"1 / (1 + exp(-({PRIOR} + {contact_evidence} + {name_evidence})))"

@@ -10,9 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookloom.functions.measures import money_sum, month_of
+from bookloom.functions.measures import money_sum, month_of, session_in_month
 from bookloom.operators.joins import replace_keys
 from bookloom.operators.ordering import top_k
+from bookloom.runtime import materialize
 from bookloom.sources.store import Replace, ReplacePartitions, Store
 
 PACKAGE_POPULARITY = "month_package_popularity"
@@ -82,6 +83,12 @@ def monthly_tables(bookings: DataFrame, booking_addons: DataFrame) -> dict[str,
     }
 
 
+def one_month(bookings: DataFrame, booking_addons: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
+    """A month's bookings and their add-on rows, so that the other months' sales are never aggregated."""
+    sessions = bookings.where(session_in_month(month))
+    return sessions, materialize(booking_addons.join(sessions, "booking_id", "left_semi"))
+
+
 def by_month(tables: Mapping[str, DataFrame]) -> list[Replace]:
     """The changes that store monthly tables so that each month can be read, and refreshed, alone."""
     return [Replace(name, rows, partition_by="month") for name, rows in tables.items()]
@@ -130,3 +137,20 @@ def seasonality(bookings: DataFrame) -> DataFrame:
         .withColumn("share", F.col("n_bookings") / F.col("of_month"))
         .selectExpr("package_id", "month_of_year", "n_bookings", "share", "share / usual_share AS season_index")
     )
+
+
+def backtest_favourites(popularity: DataFrame, k: int = 3) -> DataFrame:
+    """Per month, the share of its bookings that a list of `k` favourites would have covered.
+
+    The list is that of the month before, or of the same month a year before; null if there is none. The
+    month's own list is the best that any list could do.
+    """
+    monthly = popularity.withColumn("month_no", F.expr("int(split(month, '-')[0]) * 12 + int(right(month, 2))"))
+    favourites = top_k(monthly, ["month_no"], [F.desc("n_bookings"), "package_id"], k)
+    ages = {"best_possible": 0, "last_month": 1, "last_year": 12}
+    offered = favourites.withColumn("age", F.explode(F.lit(list(ages.values())))).selectExpr(
+        "month_no + age AS month_no", "package_id", "age"
+    )
+    covered = (F.sum(F.when(F.col("age") == age, F.zeroifnull("share"))).alias(name) for name, age in ages.items())
+    months = offered.join(monthly, ["month_no", "package_id"], "left").groupBy("month_no")
+    return months.agg(F.max("month").alias("month"), *covered).where("month IS NOT NULL").drop("month_no")

@@ -63,11 +63,13 @@ def time_to_rebook(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     segment = Window.partitionBy("segment")
     at_risk = ends.withColumn("n_at_risk", F.sum("n").over(segment.orderBy(F.desc("days"))))
     survival = F.product(1 - F.col("n_rebooked") / F.col("n_at_risk")).over(segment.orderBy("days"))
-    return at_risk.where("n_rebooked > 0").select("segment", "days", "n_at_risk", "n_rebooked", survival.alias("survival"))
+    return at_risk.where("n_rebooked > 0").select(
+        "segment", "days", "n_at_risk", "n_rebooked", survival.alias("survival")
+    )
 
 
 def spell_pieces(bookings: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
-    """A customer's bookings per calendar block of `lapse_days`. No lapse fits inside one, so each is part of one spell."""
+    """A customer's bookings per calendar block of `lapse_days`. No lapse fits inside, so each lies in one spell."""
     block = F.floor(F.unix_date("session_date") / lapse_days).alias("block")
     pieces = bookings.groupBy("customer_id", block).agg(
         F.min("session_date").alias("first_date"),

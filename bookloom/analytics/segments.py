@@ -46,12 +46,15 @@ def segment_customers(bookings: DataFrame, today: date, n_clusters: int = 5, see
     # A fixed layout makes the seeded start, and so the clusters, independent of how the bookings are stored.
     laid_out = grid.repartition(partitions_for(grid.sparkSession, n_cells, MIN_POINTS_PER_TASK), "cell")
     weighted = laid_out.sortWithinPartitions("cell").withColumn("features", array_to_vector("cell"))
-    model = KMeans(k=min(n_clusters, n_cells), seed=seed, weightCol="count", maxIter=50, tol=GRID_STEP / 4).fit(weighted)
+    k_means = KMeans(k=min(n_clusters, n_cells), seed=seed, weightCol="count", maxIter=50, tol=GRID_STEP / 4)
+    model = k_means.fit(weighted)
     assigned = model.transform(customers.withColumn("features", array_to_vector(F.array(*point))))
 
     spend = assigned.groupBy("prediction").agg(F.avg("total_spend").alias("mean")).collect()
     richest_first = [row.prediction for row in sorted(spend, key=lambda row: (-row.mean, row.prediction))]
-    return assigned.select(*customers.columns, F.array_position(F.lit(richest_first), F.col("prediction")).alias("cluster"))
+    return assigned.select(
+        *customers.columns, F.array_position(F.lit(richest_first), F.col("prediction")).alias("cluster")
+    )
 
 
 def _standardised_point(customers: DataFrame) -> list[Column]:

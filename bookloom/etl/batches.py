@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookloom.etl.staging import BOOKING_VALUES, STAGING_TABLE, latest_versions
 from bookloom.functions.measures import money_sum
+from bookloom.runtime import local_rows, materialize
 from bookloom.sources.store import Append, Store, Upsert
 
 BATCH_LOG = "batch_log"
@@ -27,14 +28,15 @@ def apply_batches(store: Store, table: str, should_stop: Callable[[int], bool] =
     nor applied twice. `should_stop` is asked once a batch's files are written; if it says so, the batch
     is abandoned, just as if the job had been killed there.
     """
-    staged = store.read(STAGING_TABLE)
-    pending = staged.select("batch_id").subtract(batch_log(store).select("batch_id"))
+    done = [row.batch_id for row in batch_log(store).collect()]
+    pending = store.read(STAGING_TABLE).where(~F.col("batch_id").isin(done))
+    winners = materialize(latest_versions(pending, BOOKING_VALUES, per=["batch_id", "booking_id"]))
     finished = []
-    for batch_id in sorted(row.batch_id for row in pending.collect()):
-        batch = staged.where(F.col("batch_id") == batch_id)
-        winners = latest_versions(batch, BOOKING_VALUES).drop("n_superseded")
+    for line in _log_lines(store.read(table), pending, winners):
+        batch_id = line[0]
         prepared = store.prepare(
-            Upsert(table, winners, "booking_id"), Append(BATCH_LOG, _log_line(batch_id, store.read(table), winners))
+            Upsert(table, winners.where(F.col("batch_id") == batch_id), "booking_id"),
+            Append(BATCH_LOG, local_rows(store.spark, [line], LOG_COLUMNS)),
         )
         if should_stop(batch_id):
             break
@@ -43,15 +45,23 @@ def apply_batches(store: Store, table: str, should_stop: Callable[[int], bool] =
     return finished
 
 
-def _log_line(batch_id: int, before: DataFrame, winners: DataFrame) -> DataFrame:
-    """What a batch does, and the size and revenue of the whole table after it."""
-    replacing = winners.selectExpr("booking_id", "true AS replaced")
-    old = before.join(replacing, "booking_id", "left").select("total_price", "replaced")
-    both = old.unionByName(winners.selectExpr("total_price", "true AS incoming"), allowMissingColumns=True)
-    return both.agg(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.expr("count(incoming) - count(replaced) AS n_inserted"),
-        F.expr("count(replaced) AS n_updated"),
-        F.expr("count(*) - count(replaced) AS n_bookings"),
-        money_sum(F.expr("if(replaced, NULL, total_price)")).alias("revenue"),
+def _log_lines(table: DataFrame, pending: DataFrame, winners: DataFrame) -> Iterator[tuple]:
+    """What each pending batch will do, oldest first, and the size and revenue of the table after it.
+
+    A winner replaces its booking's winner of an earlier batch, or else the stored booking. So the table is
+    read once for the whole run and not once per batch.
+    """
+    stored = table.join(winners, "booking_id", "left_semi").selectExpr("booking_id", "total_price AS stored_price")
+    earlier_price = F.lag("total_price").over(Window.partitionBy("booking_id").orderBy("batch_id"))
+    effects = (
+        winners.join(stored, "booking_id", "left")
+        .select("batch_id", "total_price", F.coalesce(earlier_price, "stored_price").alias("replaced_price"))
+        .unionByName(pending.select("batch_id"), allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(F.count("total_price"), F.count("replaced_price"), money_sum("total_price") - money_sum("replaced_price"))
     )
+    n_bookings, revenue = table.agg(F.count("*"), money_sum("total_price")).first()
+    for batch_id, n_winners, n_updated, gain in sorted(effects.collect()):
+        n_bookings += n_winners - n_updated
+        revenue += gain
+        yield batch_id, n_winners - n_updated, n_updated, n_bookings, revenue

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.functions import text
+from bookloom.functions.constants import constant
 from bookloom.functions.parsing import parse_date, parse_id, parse_price
 from bookloom.sources.mapping import FIELDS, ColumnMapping
 
@@ -59,7 +58,7 @@ def audit_headings(rows: DataFrame, mapping: ColumnMapping) -> DataFrame:
     per_sheet = cells.groupBy("heading", "batch_id", "source_file", "sheet").agg(
         F.count("*").alias("n_cells"), F.count_if("filled").alias("n_filled")
     )
-    field_of = F.from_json(F.lit(json.dumps(mapping.field_by_heading())), "map<string,string>")
+    field_of = constant(mapping.field_by_heading(), "map<string,string>")
     return per_sheet.groupBy("heading").agg(
         F.try_element_at(field_of, F.col("heading")).alias("field_name"),
         F.count("*").alias("n_sheets"),
@@ -92,9 +91,14 @@ def _comparable(heading: Column) -> Column:
 
 
 def _pick(tiers: list[list[str]]) -> Column:
-    """The text under the leftmost heading of the first tier that the row has."""
-    leftmost = []
-    for tier in tiers:
-        places = [F.nullifzero(F.array_position("_headings", heading)) for heading in tier]
-        leftmost.append(F.least(*places) if len(places) > 1 else places[0])
-    return F.get("_texts", F.coalesce(*leftmost, F.lit(None)).cast("int") - 1)
+    """The text under the leftmost heading of the first tier that the row has.
+
+    The tiers are data, not code. Written out, a mapping makes a method too long for the JVM to compile.
+    """
+
+    def leftmost(tier: Column) -> Column:
+        return F.array_min(F.array_remove(F.transform(tier, lambda heading: F.array_position("_headings", heading)), 0))
+
+    preferred_first = constant(tiers, "array<array<string>>")
+    place = F.aggregate(preferred_first, F.expr("bigint(NULL)"), lambda found, tier: F.coalesce(found, leftmost(tier)))
+    return F.try_element_at("_texts", place.cast("int"))

@@ -53,16 +53,18 @@ def batch_counts(staged: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def latest_versions(
+    rows: DataFrame, columns: Sequence[str] | None = None, per: Sequence[str] = ("booking_id",)
+) -> DataFrame:
     """Per booking, the `columns` (by default all) of its valid row with the greatest position: the winner.
 
     This is an aggregate, so each task forwards one candidate however often a booking was sent. Copies
     of a row can't change the winner; remove them first only for `n_superseded`, the other valid rows.
     """
-    values = F.struct(*(name for name in columns or rows.columns if name != "booking_id"))
-    versions = rows.where(IS_VALID).groupBy("booking_id")
+    values = F.struct(*(name for name in columns or rows.columns if name not in per))
+    versions = rows.where(IS_VALID).groupBy(*per)
     latest = versions.agg(F.max_by(values, F.struct(*POSITION)).alias("row"), F.expr("count(*) - 1 AS n_superseded"))
-    return latest.select("booking_id", "row.*", "n_superseded")
+    return latest.select(*per, "row.*", "n_superseded")
 
 
 def explode_addons(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,19 @@ from pyspark.sql import functions as F
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = "".join(
     chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+    for code in (
+        *range(9, 14),
+        0x20,
+        0x85,
+        0xA0,
+        0x1680,
+        *range(0x2000, 0x200B),
+        0x2028,
+        0x2029,
+        0x202F,
+        0x205F,
+        0x3000,
+    )
 )
 
 # What people type, in any case, to say that they have no value.

@@ -27,20 +27,26 @@ def row_chunks(batch: pa.RecordBatch, n_columns: int) -> list[pa.RecordBatch]:
     return [batch.slice(start, size) for start in range(0, len(batch), size)]
 
 
-def normal_equations(groups: np.ndarray, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def normal_equations(
+    groups: np.ndarray, inputs: np.ndarray, rows: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Per group 0, 1, ..., the weighted least-squares system `X'W[X y]` as one row. Rows of parts add up.
 
-    Groups of equal size are multiplied as one stack, so the loop runs over sizes and not over groups.
+    Example `n` belongs to `groups[n]` and has the inputs `inputs[rows[n]]`. Groups of equal size are
+    multiplied as one stack, so the loop runs over sizes and not over groups.
     """
     order = np.argsort(groups, kind="stable")
     sizes = np.bincount(groups)
     starts = np.cumsum(sizes) - sizes
-    weighted, augmented = inputs * weights[:, None], np.column_stack([inputs, targets])
-    systems = np.empty((len(sizes), inputs.shape[1], augmented.shape[1]))
+    padded = np.pad(inputs, ((0, 0), (0, 1)))
+    systems = np.empty((len(sizes), inputs.shape[1], padded.shape[1]))
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
-        rows = order[starts[alike, None] + np.arange(size)]
-        systems[alike] = weighted[rows].transpose(0, 2, 1) @ augmented[rows]
+        examples = order[starts[alike, None] + np.arange(size)]
+        stack = padded[rows[examples]]
+        stack[:, :, -1] = targets[examples]
+        stack *= np.sqrt(weights[examples, None])
+        systems[alike] = stack[:, :, :-1].transpose(0, 2, 1) @ stack
     return systems.reshape(len(sizes), -1)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from bookloom.operators.joins import key_hash_in
 from bookloom.runtime import task_count
@@ -66,9 +66,9 @@ def running(
         )
         if fields
     ]
-    place = F.struct(*groups, *order)
     cuts = _sample_cuts(rows, groups, order)
-    sliced = rows.withColumn("_slice", _slice_of(place, rows.select(place).schema[0].dataType, cuts))
+    is_cut = key_hash_in(groups, {cut.group for cut in cuts}) if groups and cuts else F.lit(True)
+    sliced = _with_slice(rows, F.when(is_cut, F.struct(*groups, *order)), cuts)
 
     window = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,8 +78,8 @@ def running(
     )
 
     if cuts:
-        split_groups = sliced.where(key_hash_in(groups, {cut.group for cut in cuts})) if groups else sliced
-        pieces = split_groups.groupBy(*groups, "_slice").agg(
+        cut_groups = sliced.where(is_cut)
+        pieces = cut_groups.groupBy(*groups, "_slice").agg(
             *(F.sum(value).alias(name) for name, value in sums.items()),
             *(edge(_pack(fields), F.struct(*order)).alias(name) for name, fields, _, edge in sides),
         )
@@ -123,10 +123,12 @@ def _sample_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -
     return cuts.select(F.to_json("place").alias("place"), group.alias("group")).collect()
 
 
-def _slice_of(place: Column, place_type: DataType, cuts: Sequence[Row]) -> Column:
-    """The number of cuts at or before `place`, by binary search in a constant array."""
-    bounds = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(place_type))
-    steps = F.lit([1 << power for power in reversed(range(max(1, len(cuts).bit_length())))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= place, at + step).otherwise(at)
-    )
+def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before `place`, by binary search. A null place gives 0."""
+    placed = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    bounds = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(placed.schema["_place"].dataType))
+    for power in reversed(range(max(1, len(cuts).bit_length()))):
+        further = F.expr(f"_slice + {1 << power}")
+        is_passed = F.get(bounds, further - 1) <= F.col("_place")
+        placed = placed.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    return placed.drop("_place")

@@ -17,7 +17,9 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.overview(*read_tables(spark, data_dir, "customers", "bookings"))
 
 
-def search_customers(spark: SparkSession, data_dir: str, *, text: str = "an", page: int = 2, page_size: int = 20) -> DataFrame:
+def search_customers(
+    spark: SparkSession, data_dir: str, *, text: str = "an", page: int = 2, page_size: int = 20
+) -> DataFrame:
     """One page of the customers whose name contains a text, biggest spenders first."""
     return customers.search(*read_tables(spark, data_dir, "customers", "bookings"), text, page, page_size)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookloom.analytics import popularity
-from bookloom.functions.measures import month_before, session_before, session_in_month
+from bookloom.functions.measures import month_before, session_before
 from bookloom.operators.joins import union_all
 from bookloom.plans.dates import TRAIN_END
 from bookloom.recommender import evaluation, lookalikes, neighbours, rankings, ratings, serving
@@ -18,9 +18,13 @@ from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_table, read_tables
 
 
-def split_ratings(spark: SparkSession, data_dir: str, *, test_fraction: float = 0.2, out: str | None = None) -> DataFrame:
+def split_ratings(
+    spark: SparkSession, data_dir: str, *, test_fraction: float = 0.2, out: str | None = None
+) -> DataFrame:
     """Split each user's ratings repeatably into train and test CSV files, keeping every user in train."""
-    split = materialize(ratings.split_per_user(ratings.package_ratings(read_table(spark, data_dir, "bookings")), test_fraction))
+    split = materialize(
+        ratings.split_per_user(ratings.package_ratings(read_table(spark, data_dir, "bookings")), test_fraction)
+    )
     sides = {f"{side}_ratings": split.where(F.col("split") == side).drop("split") for side in ("train", "test")}
     Store(spark, out).publish(*(Replace(name, rows, file_format="csv") for name, rows in sides.items()))
     return split
@@ -31,7 +35,9 @@ def augment_negatives(
 ) -> DataFrame:
     """Write the training ratings as CSV, with sampled unbooked packages added as zero ratings."""
     bookings, packages = read_tables(spark, data_dir, "bookings", "packages")
-    examples = ratings.with_negatives(ratings.training_ratings(bookings, cutoff), ratings.as_items(packages), per_rating)
+    examples = ratings.with_negatives(
+        ratings.training_ratings(bookings, cutoff), ratings.as_items(packages), per_rating
+    )
     item_no = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("rating"), "item_id"))
     numbered = examples.select("user_id", item_no.cast("bigint").alias("item_no"), "item_id", "rating")
     return Store(spark, out).save("train_ratings_with_negatives", numbered, file_format="csv")
@@ -42,11 +48,15 @@ def ratings_diagnostics(spark: SparkSession, data_dir: str, *, cutoff: date = TR
     return ratings.diagnostics(*ratings.split_by_date(read_table(spark, data_dir, "bookings"), cutoff))
 
 
-def fit_rating_biases(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, out: str | None = None) -> DataFrame:
+def fit_rating_biases(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, out: str | None = None
+) -> DataFrame:
     """Fit and store the baseline model, and list its terms: the global mean and the item and user biases."""
     fitted = fit_biases(ratings.training_ratings(read_table(spark, data_dir, "bookings"), cutoff))
     model = fitted.save(Store(spark, out), "baseline")
-    overall = model.items.rows.select(F.lit("global"), F.lit("all"), F.sum("n_ratings").alias("n_ratings"), F.lit(model.mean))
+    overall = model.items.rows.select(
+        F.lit("global"), F.lit("all"), F.sum("n_ratings").alias("n_ratings"), F.lit(model.mean)
+    )
     return bias_terms(model).union(overall.where("n_ratings > 0")).withColumnRenamed("bias", "value")
 
 
@@ -58,7 +68,9 @@ def refine_rating_biases(spark: SparkSession, data_dir: str, *, n_passes: int =
 def score_rating_pairs(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END) -> DataFrame:
     """The baseline model's prediction for every held-out rating, unknown users and packages included."""
     train, test = ratings.split_by_date(read_table(spark, data_dir, "bookings"), cutoff)
-    return fit_biases(materialize(train)).score(test).select(*ratings.PAIR, "rating", "score", "known_user", "known_item")
+    return fit_biases(materialize(train)).score(test).select(
+        *ratings.PAIR, "rating", "score", "known_user", "known_item"
+    )
 
 
 def recommend_top_packages(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, k: int = 3) -> DataFrame:
@@ -79,9 +91,11 @@ def recommend_bundles(spark: SparkSession, data_dir: str, *, cutoff: date = TRAI
     """Each package that the baseline model recommends, with the two add-ons that sold best with it last month."""
     bookings, booking_addons = read_tables(spark, data_dir, "bookings", "booking_addons")
     month = month_before(cutoff)
-    recent = bookings.where(session_in_month(month) & session_before(cutoff))
-    offers = recommend_top_packages(spark, data_dir, cutoff=cutoff).selectExpr("user_id", "rank", "item_id AS package_id")
-    pairings, addons = popularity.cooccurrence(recent, booking_addons), popularity.addon_popularity(recent, booking_addons)
+    recent = popularity.one_month(bookings.where(session_before(cutoff)), booking_addons, month)
+    offers = recommend_top_packages(spark, data_dir, cutoff=cutoff).selectExpr(
+        "user_id", "rank", "item_id AS package_id"
+    )
+    pairings, addons = popularity.cooccurrence(*recent), popularity.addon_popularity(*recent)
     return (
         serving.with_addons(offers, pairings, addons, month, owner="user_id")
         .selectExpr("*", "posexplode(addons) AS (index, addon)")
@@ -95,7 +109,9 @@ def similar_packages(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN
     return neighbours.similar_items(train, k).withColumnRenamed("item_id", "package_id")
 
 
-def recommend_by_similar_packages(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, k: int = 3) -> DataFrame:
+def recommend_by_similar_packages(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, k: int = 3
+) -> DataFrame:
     """For each user, the unbooked packages closest to those they already book."""
     return neighbours.best_by_neighbours(ratings.training_ratings(read_table(spark, data_dir, "bookings"), cutoff), k)
 
@@ -124,4 +140,6 @@ def compare_recommenders(spark: SparkSession, data_dir: str, *, cutoff: date = T
         evaluation.mean_metrics(evaluation.ranking_metrics(lists, tried), ratings.as_items(packages))
         for lists in concurrently(spark, *recommenders.values())
     )
-    return union_all(summary.select(F.lit(name).alias("recommender"), "*") for name, summary in zip(recommenders, summaries))
+    return union_all(
+        summary.select(F.lit(name).alias("recommender"), "*") for name, summary in zip(recommenders, summaries)
+    )

@@ -172,5 +172,9 @@ def _summary(name: str, lists: str) -> str:
 POPULARITY_METRICS = ranking_metrics(POPULARITY_LISTS)
 
 RECOMMENDER_COMPARISON = " UNION ALL ".join(
-    [_summary("popularity", POPULARITY_LISTS), _summary("biases", BASELINE_LISTS), _summary("neighbours", NEIGHBOUR_LISTS)]
+    [
+        _summary("popularity", POPULARITY_LISTS),
+        _summary("biases", BASELINE_LISTS),
+        _summary("neighbours", NEIGHBOUR_LISTS),
+    ]
 )

@@ -22,7 +22,9 @@ from bookloom.sources.tables import read_table, read_tables
 
 def export_merged_bookings(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Export bookings with their customer, package and add-ons as CSV, replacing the last export, and read it back."""
-    merged = extract.merge_bookings(*read_tables(spark, data_dir, "bookings", "customers", "packages", "booking_addons"))
+    merged = extract.merge_bookings(
+        *read_tables(spark, data_dir, "bookings", "customers", "packages", "booking_addons")
+    )
     return Store(spark, out).save("merged_bookings", merged, file_format="csv")
 
 
@@ -38,18 +40,24 @@ def publish_bookings_by_month(spark: SparkSession, data_dir: str, *, out: str |
     return audits.monthly_control_totals(store.read(monthly.table))
 
 
-def read_merged_extract(spark: SparkSession, data_dir: str, *, files: str | None = None, out: str | None = None) -> DataFrame:
+def read_merged_extract(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out: str | None = None
+) -> DataFrame:
     """The typed lines of the extract. Malformed ones keep their text, and are also stored in `malformed_lines`."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
     Store(spark, out).publish(_quarantine(parsed))
     return parsed
 
 
-def build_popularity_artifacts(spark: SparkSession, data_dir: str, *, files: str | None = None, out: str | None = None) -> DataFrame:
+def build_popularity_artifacts(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out: str | None = None
+) -> DataFrame:
     """Publish the recommender's four monthly tables from the extract, and list their rows by `artifact`."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
     bookings, booking_addons = concurrently(
-        spark, partial(materialize, extract.extract_bookings(parsed)), partial(materialize, extract.extract_addons(parsed))
+        spark, partial(materialize, extract.extract_bookings(parsed)), partial(
+            materialize, extract.extract_addons(parsed)
+        )
     )
     tables = popularity.monthly_tables(bookings, booking_addons)
     store = Store(spark, out)
@@ -62,26 +70,37 @@ def build_popularity_artifacts(spark: SparkSession, data_dir: str, *, files: str
     return union_all(named).select(*keys, *figures)
 
 
-def build_ratings_file(spark: SparkSession, data_dir: str, *, files: str | None = None, out: str | None = None) -> DataFrame:
+def build_ratings_file(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, out: str | None = None
+) -> DataFrame:
     """Write the package and add-on ratings of the extract's customers as CSV, and read them back."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
     bookings = materialize(extract.extract_bookings(parsed))
     packages = ratings.package_ratings(bookings).selectExpr("user_id", "'package' AS item_type", "item_id", "rating")
-    addons = ratings.addon_ratings(bookings, parsed.where("addon_id IS NOT NULL")).withColumn("item_type", F.lit("addon"))
+    addons = ratings.addon_ratings(bookings, parsed.where("addon_id IS NOT NULL")).withColumn(
+        "item_type", F.lit("addon")
+    )
     store = Store(spark, out)
     store.publish(_quarantine(parsed), Replace("ratings", packages.unionByName(addons), file_format="csv"))
     return store.read("ratings")
 
 
 def prepare_renewal_table(
-    spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CUTOFF, files: str | None = None, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = RENEWAL_CUTOFF,
+    files: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Write the labelled table that the renewal model trains on as CSV, from the extract, and read it back."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
     bookings = materialize(extract.extract_bookings(parsed))
     features.warn_if_horizon_incomplete(bookings, cutoff)
     store = Store(spark, out)
-    store.publish(_quarantine(parsed), Replace("renewal_table", features.labelled_inputs(bookings, cutoff), file_format="csv"))
+    store.publish(
+        _quarantine(parsed), Replace("renewal_table", features.labelled_inputs(bookings, cutoff), file_format="csv")
+    )
     return store.read("renewal_table")
 
 

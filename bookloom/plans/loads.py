@@ -38,7 +38,9 @@ def load_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | None
     Invalid rows go to `rejected_rows`, and the row counts to `load_report`.
     """
     staged = read_table(spark, data_dir, "staging_bookings")
-    store, rows = concurrently(spark, lambda: _seeded_store(spark, data_dir, out), lambda: materialize(without_copies(staged)))
+    store, rows = concurrently(
+        spark, lambda: _seeded_store(spark, data_dir, out), lambda: materialize(without_copies(staged))
+    )
     loading.load_rows(store, rows)
     return loading.bookings_after_load(store)
 
@@ -67,7 +69,9 @@ def validate_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | N
     rows = materialize(staging.with_errors(without_copies(read_table(spark, data_dir, "staging_bookings"))))
     is_valid = F.size("errors") == 0
     Store(spark, out).publish(
-        Replace(staging.REJECTED_TABLE, rows.where(~is_valid)), Replace("valid_rows", rows.where(is_valid).drop("errors"))
+        Replace(staging.REJECTED_TABLE, rows.where(~is_valid)), Replace(
+            "valid_rows", rows.where(is_valid).drop("errors")
+        )
     )
     return rows.select(*POSITION, "booking_id", "errors", is_valid.alias("is_valid"))
 
@@ -124,7 +128,9 @@ def booking_change_history(spark: SparkSession, data_dir: str, *, out: str | Non
 
 def suggest_catalog_spellings(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
     """The catalog entry probably meant by each unknown package or add-on name, before it enters the catalog."""
-    return catalogs.suggest_spellings(*read_tables(spark, data_dir, "staging_bookings", "packages", "addons"), max_edits)
+    return catalogs.suggest_spellings(
+        *read_tables(spark, data_dir, "staging_bookings", "packages", "addons"), max_edits
+    )
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, out: str | None) -> Store:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bookloom.analytics import popularity
-from bookloom.functions.measures import month_before, session_in_month
+from bookloom.functions.measures import month_before
 from bookloom.recommender import factors, ratings
 from bookloom.recommender.model import RatingModel
 from bookloom.renewal import features
@@ -33,11 +33,11 @@ def monthly_tables(spark: SparkSession, data_dir: str, root: str | None, today:
     store = Store(spark, root)
     if not root:
         bookings, booking_addons = read_tables(spark, data_dir, "bookings", "booking_addons")
-        recent = bookings.where(session_in_month(month_before(today)))
+        recent = popularity.one_month(bookings, booking_addons, month_before(today))
         store.publish(
             Replace(popularity.PACKAGE_POPULARITY, popularity.package_popularity(bookings)),
-            Replace(popularity.ADDON_POPULARITY, popularity.addon_popularity(recent, booking_addons)),
-            Replace(popularity.COOCCURRENCE, popularity.cooccurrence(recent, booking_addons)),
+            Replace(popularity.ADDON_POPULARITY, popularity.addon_popularity(*recent)),
+            Replace(popularity.COOCCURRENCE, popularity.cooccurrence(*recent)),
         )
     return store
 

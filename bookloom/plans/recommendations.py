@@ -23,7 +23,9 @@ from bookloom.sources.tables import read_table, read_tables
 TUNING_GRID = [replace(factors.PACKAGE_SETTINGS, n_factors=size, negatives=n) for size in (8, 16) for n in (1, 4)]
 
 
-def train_recommender(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, out: str | None = None) -> DataFrame:
+def train_recommender(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, out: str | None = None
+) -> DataFrame:
     """Train and store the package recommender, and list each user's top three by the reloaded model."""
     return retrieval.top_items(models.train_recommender(spark, data_dir, cutoff, Store(spark, out)))
 
@@ -39,19 +41,31 @@ def approx_top_packages(
 
 
 def serve_recommendations(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, monthly: str | None = None, today: date = TODAY, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    monthly: str | None = None,
+    today: date = TODAY,
+    out: str | None = None,
 ) -> DataFrame:
     """Store three packages with add-ons for every customer, from the stored model and monthly tables.
 
     Customers whom the model can't serve get the favourites of the month before `today`, then of all time.
     """
     recommender, tables = concurrently(
-        spark, lambda: models.recommender(spark, data_dir, model, cutoff=None), lambda: models.monthly_tables(spark, data_dir, monthly, today)
+        spark, lambda: models.recommender(spark, data_dir, model, cutoff=None), lambda: models.monthly_tables(
+            spark, data_dir, monthly, today
+        )
     )
     month = month_before(today)
     customers = read_table(spark, data_dir, "customers")
-    lists = serving.fill_lists(customers, retrieval.top_items(recommender), tables.read(popularity.PACKAGE_POPULARITY), month)
-    offers = serving.with_addons(lists, tables.read(popularity.COOCCURRENCE), tables.read(popularity.ADDON_POPULARITY), month)
+    lists = serving.fill_lists(
+        customers, retrieval.top_items(recommender), tables.read(popularity.PACKAGE_POPULARITY), month
+    )
+    offers = serving.with_addons(
+        lists, tables.read(popularity.COOCCURRENCE), tables.read(popularity.ADDON_POPULARITY), month
+    )
     return Store(spark, out).save("recommendations", offers.selectExpr(*lists.columns, "addons.addon_id AS addons"))
 
 
@@ -64,7 +78,9 @@ def evaluate_recommender(spark: SparkSession, data_dir: str, *, out: str | None
     catalog = ratings.as_items(packages)
     split = materialize(ratings.split_per_user(ratings.package_ratings(bookings)))
     model = factors.fit_ranker(split.where("split = 'train'"), catalog)
-    judged = evaluation.ranking_metrics(retrieval.top_items(model), evaluation.held_out_items(split.where("split = 'test'")))
+    judged = evaluation.ranking_metrics(
+        retrieval.top_items(model), evaluation.held_out_items(split.where("split = 'test'"))
+    )
     store = Store(spark, out)
     per_user = judged.selectExpr("user_id", "n_relevant AS n_test", "held_out", "recommended", *evaluation.MEANS)
     results = store.save("user_results", per_user, file_format="csv")
@@ -77,11 +93,19 @@ def evaluate_rating_model(spark: SparkSession, data_dir: str, *, cutoff: date =
     sides = ratings.split_by_date(read_table(spark, data_dir, "bookings"), cutoff)
     train, test = concurrently(spark, *(partial(materialize, side) for side in sides))
     baseline, learned = concurrently(spark, lambda: fit_biases(train), lambda: factors.fit_rating_predictor(train))
-    scored = {"mean": test.withColumn("score", F.lit(baseline.mean)), "biases": baseline.score(test), "factors": learned.score(test)}
-    return union_all(evaluation.rating_error(rows).select(F.lit(name).alias("predictor"), "*") for name, rows in scored.items())
+    scored = {
+        "mean": test.withColumn("score", F.lit(baseline.mean)),
+        "biases": baseline.score(test),
+        "factors": learned.score(test),
+    }
+    return union_all(
+        evaluation.rating_error(rows).select(F.lit(name).alias("predictor"), "*") for name, rows in scored.items()
+    )
 
 
-def tune_recommender(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, out: str | None = None) -> DataFrame:
+def tune_recommender(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END, out: str | None = None
+) -> DataFrame:
     """Try model sizes and numbers of negatives against later bookings, and store the best model with its settings."""
     bookings, packages = read_tables(spark, data_dir, "bookings", "packages")
     catalog = ratings.as_items(packages)
@@ -90,7 +114,8 @@ def tune_recommender(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN
 
     def attempt(settings: factors.FactorSettings):
         model = factors.fit_ranker(train, catalog, settings)
-        return model, evaluation.mean_metrics(evaluation.ranking_metrics(retrieval.top_items(model), known_users), catalog).first()
+        judged = evaluation.ranking_metrics(retrieval.top_items(model), known_users)
+        return model, evaluation.mean_metrics(judged, catalog).first()
 
     trials = concurrently(spark, *(partial(attempt, settings) for settings in TUNING_GRID))
     best, _ = max(trials, key=lambda trial: trial[1].ndcg or 0.0)

@@ -11,7 +11,7 @@ from bookloom.functions.measures import month_start, session_before
 from bookloom.plans import models
 from bookloom.plans.dates import FIRST_SNAPSHOT, RENEWAL_CUTOFF, TODAY
 from bookloom.recommender.retrieval import top_items
-from bookloom.renewal import campaigns, features, metrics, reasons
+from bookloom.renewal import campaigns, drift, features, metrics, reasons
 from bookloom.renewal.model import RenewalModel
 from bookloom.runtime import concurrently, local_rows, materialize
 from bookloom.sources.store import Replace, Store
@@ -36,17 +36,24 @@ def renewal_labels(
     return features.customer_histories(bookings, cutoff, horizon_days).select("customer_id", "label", "renewal_date")
 
 
-def split_renewal_customers(spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CUTOFF, out: str | None = None) -> DataFrame:
+def split_renewal_customers(
+    spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CUTOFF, out: str | None = None
+) -> DataFrame:
     """Store the labelled customers split 80/20, so that nobody is on both sides or moves between runs."""
-    labelled = features.customer_histories(read_table(spark, data_dir, "bookings"), cutoff).select("customer_id", "label")
-    split = materialize(features.with_split(labelled))
+    histories = features.customer_histories(read_table(spark, data_dir, "bookings"), cutoff)
+    split = materialize(features.with_split(histories.select("customer_id", "label")))
     sides = {f"{side}_customers": split.where(F.col("split") == side).drop("split") for side in ("train", "test")}
     Store(spark, out).publish(*(Replace(name, rows) for name, rows in sides.items()))
     return split
 
 
 def renewal_monthly_snapshots(
-    spark: SparkSession, data_dir: str, *, first: date = FIRST_SNAPSHOT, last: date = RENEWAL_CUTOFF, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = FIRST_SNAPSHOT,
+    last: date = RENEWAL_CUTOFF,
+    out: str | None = None,
 ) -> DataFrame:
     """Store renewal features and labels at every month start, using only what had been entered by then."""
     snapshots = features.monthly_snapshots(read_table(spark, data_dir, "bookings"), first, last)
@@ -77,7 +84,9 @@ def renewal_auc(spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CU
     return areas.select("scorer", "n_positive", "n_negative", "auc")
 
 
-def train_renewal_model(spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CUTOFF, out: str | None = None) -> DataFrame:
+def train_renewal_model(
+    spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CUTOFF, out: str | None = None
+) -> DataFrame:
     """Train and store the renewal model, and score train and test customers with the reloaded copy."""
     features.warn_if_horizon_incomplete(read_table(spark, data_dir, "bookings"), cutoff)
     examples = models.renewal_examples(spark, data_dir, cutoff)
@@ -86,15 +95,34 @@ def train_renewal_model(spark: SparkSession, data_dir: str, *, cutoff: date = RE
 
 
 def evaluate_renewal_model(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: date = RENEWAL_CUTOFF, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    cutoff: date = RENEWAL_CUTOFF,
+    out: str | None = None,
 ) -> DataFrame:
     """Score the held-out customers with the stored renewal model, and write its summary metrics as CSV."""
     examples = models.renewal_examples(spark, data_dir, cutoff)
-    stored = RenewalModel.load(Store(spark, model)) if model else models.train_renewal_model(examples, Store(spark))
-    summary = metrics.held_out_summary(examples, stored.predict(examples.where("split = 'test'")))
+    summary = metrics.held_out_summary(examples, _score_held_out(examples, model))
     return Store(spark, out).save("renewal_metrics", summary, file_format="csv")
 
 
+def renewal_calibration(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: date = RENEWAL_CUTOFF, n_bands: int = 10
+) -> DataFrame:
+    """Whether held-out customers renew as often as predicted, which the spend at risk takes for granted."""
+    return metrics.calibration(_score_held_out(models.renewal_examples(spark, data_dir, cutoff), model), n_bands)
+
+
+def renewal_feature_drift(
+    spark: SparkSession, data_dir: str, *, cutoff: date = RENEWAL_CUTOFF, today: date = TODAY
+) -> DataFrame:
+    """How far each input of the renewal model has moved since its training cutoff, to decide when to retrain."""
+    flagged = models.flagged_bookings(spark, data_dir)
+    return drift.feature_drift(features.current_inputs(flagged, cutoff), features.current_inputs(flagged, today))
+
+
 def predict_renewals(
     spark: SparkSession, data_dir: str, *, model: str | None = None, today: date = TODAY, out: str | None = None
 ) -> DataFrame:
@@ -108,7 +136,9 @@ def explain_renewal_scores(
     spark: SparkSession, data_dir: str, *, model: str | None = None, today: date = TODAY, n_reasons: int = 3
 ) -> DataFrame:
     """The main reasons for each customer's renewal probability, so that staff know why someone is at risk."""
-    return reasons.main_reasons(_renewal_model(spark, data_dir, model, today), _current_inputs(spark, data_dir, today), n_reasons)
+    return reasons.main_reasons(
+        _renewal_model(spark, data_dir, model, today), _current_inputs(spark, data_dir, today), n_reasons
+    )
 
 
 def renewal_feature_importance(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
@@ -119,15 +149,23 @@ def renewal_feature_importance(spark: SparkSession, data_dir: str, *, model: str
     return local_rows(spark, rows, "feature string, importance double, rank bigint")
 
 
-def backtest_renewal_model(spark: SparkSession, data_dir: str, *, last: date = RENEWAL_CUTOFF, n_cutoffs: int = 3) -> DataFrame:
+def backtest_renewal_model(
+    spark: SparkSession, data_dir: str, *, last: date = RENEWAL_CUTOFF, n_cutoffs: int = 3
+) -> DataFrame:
     """Test the renewal model as it would be used: train at one cutoff and predict at the next, six months on."""
     cutoffs = [month_start(last, -campaigns.MONTHS_BETWEEN_CUTOFFS * back) for back in reversed(range(n_cutoffs))]
     return campaigns.backtest(models.flagged_bookings(spark, data_dir), cutoffs)
 
 
 def winback_offers(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, recommender: str | None = None, today: date = TODAY,
-    active_days: int = 365, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    recommender: str | None = None,
+    today: date = TODAY,
+    active_days: int = 365,
+    out: str | None = None,
 ) -> DataFrame:
     """Store the recent customers ranked by the spend at risk if they don't return, each with a package to offer."""
     customers, bookings = read_tables(spark, data_dir, "customers", "bookings")
@@ -138,7 +176,9 @@ def winback_offers(
         lambda: models.recommender(spark, data_dir, recommender, today),
         lambda: materialize(recent.join(customers, "customer_id", "left_semi")),
     )
-    offers = campaigns.winback_list(renewal.predict(inputs), top_items(ranker, k=1), bookings.where(session_before(today)))
+    offers = campaigns.winback_list(
+        renewal.predict(inputs), top_items(ranker, k=1), bookings.where(session_before(today))
+    )
     return Store(spark, out).save("winback_offers", offers)
 
 
@@ -149,3 +189,10 @@ def _renewal_model(spark: SparkSession, data_dir: str, root: str | None, today:
 
 def _current_inputs(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return features.current_inputs(models.flagged_bookings(spark, data_dir), today)
+
+
+def _score_held_out(examples: DataFrame, root: str | None) -> DataFrame:
+    """The test customers, scored by the model stored at `root` or by a new one from the train customers."""
+    store = Store(examples.sparkSession, root)
+    model = RenewalModel.load(store) if root else models.train_renewal_model(examples, store)
+    return model.predict(examples.where("split = 'test'"))

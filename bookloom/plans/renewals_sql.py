@@ -3,16 +3,16 @@
 CUTOFF = "DATE '2025-07-01'"
 
 
-def features(bookings: str, sales: str) -> str:
+def features(bookings: str, sales: str, cutoff: str = CUTOFF) -> str:
     return f"""
     SELECT customer_id, count(*) AS n_bookings,
-           {CUTOFF} - max(session_date) AS recency_days, {CUTOFF} - min(session_date) AS tenure_days,
+           {cutoff} - max(session_date) AS recency_days, {cutoff} - min(session_date) AS tenure_days,
            sum(total_price)::DOUBLE AS total_spend, sum(total_price)::DOUBLE / count(*) AS avg_spend,
            avg(gap) AS mean_gap_days, count(DISTINCT package_id) AS n_packages,
            avg((booking_id IN (SELECT booking_id FROM {sales}))::INTEGER) AS addon_rate,
            last(package_id ORDER BY session_date, booking_id) FILTER (package_id IS NOT NULL) AS last_package
     FROM (SELECT *, session_date - lag(session_date) OVER (PARTITION BY customer_id ORDER BY session_date) AS gap
-          FROM {bookings} WHERE session_date < {CUTOFF})
+          FROM {bookings} WHERE session_date < {cutoff})
     GROUP BY customer_id
     """
 
@@ -88,3 +88,29 @@ LEFT JOIN later USING (customer_id) LEFT JOIN customers USING (customer_id)
 LEFT JOIN packages ON package_id = last_package
 GROUP BY 1, 2
 """
+
+FEATURE_DRIFT = f"""
+WITH inputs AS (
+    SELECT *, false AS is_current FROM ({FEATURES})
+    UNION ALL SELECT *, true FROM ({features("bookings", "booking_addons", "DATE '2026-01-01'")})
+), amounts AS (
+    UNPIVOT (SELECT * REPLACE (coalesce(mean_gap_days, tenure_days) AS mean_gap_days) FROM inputs)
+    ON n_bookings, recency_days, tenure_days, total_spend, avg_spend, mean_gap_days, n_packages
+    INTO NAME feature VALUE amount
+), banded AS (
+    SELECT is_current, feature, floor(log2(floor(greatest(amount, 0)) + 1))::VARCHAR AS band FROM amounts
+    UNION ALL SELECT is_current, 'addon_rate', floor(addon_rate * 5)::VARCHAR FROM inputs
+    UNION ALL SELECT is_current, 'last_package', coalesce(last_package, 'unknown') FROM inputs
+    UNION ALL SELECT is_current, 'single_booking', (n_bookings = 1)::VARCHAR FROM inputs
+), counts AS (
+    SELECT feature, (count(*) FILTER (NOT is_current) + 0.5)::DOUBLE AS before,
+           (count(*) FILTER (is_current) + 0.5)::DOUBLE AS after
+    FROM banded GROUP BY feature, band
+), shares AS (
+    SELECT feature, before / sum(before) OVER w AS p, after / sum(after) OVER w AS q
+    FROM counts WINDOW w AS (PARTITION BY feature)
+)
+SELECT feature, count(*) AS n_bands, sum((q - p) * ln(q / p)) AS psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'shifting' ELSE 'drifted' END AS verdict
+FROM shares GROUP BY feature
+"""

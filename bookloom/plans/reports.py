@@ -15,6 +15,11 @@ def package_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.package_overview(*read_tables(spark, data_dir, "packages", "bookings"))
 
 
+def addon_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog add-on with its bookings, distinct customers, units and revenue, unsold ones included."""
+    return dashboard.addon_overview(*read_tables(spark, data_dir, "addons", "booking_addons", "bookings"))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, customers, revenue and mean booking value by month, by year and overall."""
     return dashboard.kpis(read_table(spark, data_dir, "bookings"))

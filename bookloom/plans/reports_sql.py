@@ -6,6 +6,14 @@ SELECT package_id, category, price, count(booking_id) AS n_bookings, count(DISTI
 FROM packages LEFT JOIN bookings USING (package_id) GROUP BY ALL
 """
 
+ADDON_OVERVIEW = """
+SELECT addon_id, price, count(DISTINCT booking_id) AS n_bookings, count(DISTINCT customer_id) AS n_customers,
+       coalesce(sum(quantity), 0)::BIGINT AS quantity,
+       coalesce(sum(coalesce(amount, quantity * price)), 0)::DECIMAL(28,2) AS revenue,
+       count(DISTINCT booking_id) / (SELECT nullif(count(*), 0) FROM bookings) AS attach_rate
+FROM addons LEFT JOIN (booking_addons JOIN bookings USING (booking_id)) USING (addon_id) GROUP BY addon_id, price
+"""
+
 _FIGURES = """
 count(*) AS n_bookings, count(DISTINCT customer_id) AS n_customers,
 coalesce(sum(total_price), 0)::DECIMAL(28,2) AS revenue, sum(total_price)::DOUBLE / count(*) AS mean_value

@@ -47,6 +47,11 @@ def seasonal_package_popularity(spark: SparkSession, data_dir: str) -> DataFrame
     return popularity.seasonality(read_table(spark, data_dir, "bookings"))
 
 
+def backtest_monthly_popularity(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Whether last month's or last year's favourites cover more of a month's bookings, to choose the fallback."""
+    return popularity.backtest_favourites(month_package_popularity(spark, data_dir), k)
+
+
 def frequent_addon_sets(spark: SparkSession, data_dir: str, *, min_bookings: int = 5, one_in: int = 200) -> DataFrame:
     """The sets of add-ons that are often bought together, as candidates for new bundles."""
     return bundles.frequent_addon_sets(read_table(spark, data_dir, "booking_addons"), min_bookings, one_in)

@@ -65,6 +65,17 @@ LEFT JOIN (SELECT package_id, month_of_year, count(*) AS n FROM used GROUP BY AL
 LEFT JOIN (SELECT month_of_year, count(*) AS of_month FROM used GROUP BY ALL) USING (month_of_year)
 """
 
+POPULARITY_BACKTEST = f"""
+WITH lists AS (SELECT month, list(package_id) AS names FROM ({TOP_PACKAGES}) GROUP BY month)
+SELECT own.month, avg(list_contains(own.names, package_id)::INTEGER) AS best_possible,
+       avg(list_contains(recent.names, package_id)::INTEGER) AS last_month,
+       avg(list_contains(seasonal.names, package_id)::INTEGER) AS last_year
+FROM bookings JOIN lists own ON own.month = {MONTH}
+LEFT JOIN lists recent ON recent.month = strftime(session_date - INTERVAL 1 MONTH, '%Y-%m')
+LEFT JOIN lists seasonal ON seasonal.month = strftime(session_date - INTERVAL 1 YEAR, '%Y-%m')
+WHERE package_id IS NOT NULL GROUP BY own.month
+"""
+
 FREQUENT_ADDON_SETS = """
 WITH RECURSIVE items AS (SELECT DISTINCT booking_id, addon_id FROM booking_addons),
 baskets AS (SELECT count(DISTINCT booking_id) AS n FROM items),

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from bookloom.etl import sheets, staging
 from bookloom.etl.loading import UNREADABLE_TABLE
 from bookloom.plans import inputs
-from bookloom.runtime import materialize
+from bookloom.runtime import materialize, spread
 from bookloom.sources.mapping import ColumnMapping
 from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_table, read_tables
 from bookloom.sources.workbooks import decode_uploads
 
 
-def extract_workbooks(spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None) -> DataFrame:
+def extract_workbooks(
+    spark: SparkSession, data_dir: str, *, inbox: str | None = None, out: str | None = None
+) -> DataFrame:
     """Every filled cell of the uploaded workbooks, with its file, sheet, position and heading.
 
     Broken files don't stop the job; they are listed with a reason in `unreadable_files`.
@@ -28,7 +30,9 @@ def extract_workbooks(spark: SparkSession, data_dir: str, *, inbox: str | None =
 def map_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spreadsheet row under the standard booking fields, whatever its branch calls the columns."""
     rows, aliases = read_tables(spark, data_dir, "sheet_rows", "column_aliases")
-    return sheets.without_copies(sheets.map_columns(rows.drop("received_at"), ColumnMapping.from_table(aliases)))
+    return sheets.without_copies(
+        sheets.map_columns(spread(rows.drop("received_at")), ColumnMapping.from_table(aliases))
+    )
 
 
 def transform_sheet_rows(spark: SparkSession, data_dir: str, *, mapping: str | None = None) -> DataFrame:
@@ -36,7 +40,9 @@ def transform_sheet_rows(spark: SparkSession, data_dir: str, *, mapping: str | N
     return _typed_rows(spark, data_dir, mapping).drop("received_at")
 
 
-def stage_booking_batches(spark: SparkSession, data_dir: str, *, mapping: str | None = None, out: str | None = None) -> DataFrame:
+def stage_booking_batches(
+    spark: SparkSession, data_dir: str, *, mapping: str | None = None, out: str | None = None
+) -> DataFrame:
     """Stage the typed rows by batch with their errors, and count rows and errors in the stored table.
 
     The newest batch is then staged a second time, as it would be when one of its files comes late. That
@@ -53,15 +59,16 @@ def stage_booking_batches(spark: SparkSession, data_dir: str, *, mapping: str |
 def audit_sheet_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heading that branches use, mapped or not, to catch columns that the mapping drops."""
     rows, aliases = read_tables(spark, data_dir, "sheet_rows", "column_aliases")
-    return sheets.audit_headings(rows, ColumnMapping.from_table(aliases))
+    return sheets.audit_headings(spread(rows), ColumnMapping.from_table(aliases))
 
 
 def audit_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, dates and prices that were typed but can't be read, so that branches can fix them."""
     rows, aliases = read_tables(spark, data_dir, "sheet_rows", "column_aliases")
-    return sheets.audit_unreadable(rows, ColumnMapping.from_table(aliases))
+    return sheets.audit_unreadable(spread(rows), ColumnMapping.from_table(aliases))
 
 
 def _typed_rows(spark: SparkSession, data_dir: str, mapping: str | None) -> DataFrame:
-    mapped = sheets.map_columns(read_table(spark, data_dir, "sheet_rows"), inputs.column_mapping(spark, data_dir, mapping))
-    return sheets.type_fields(sheets.without_copies(mapped))
+    rows = spread(read_table(spark, data_dir, "sheet_rows"))
+    mapped = sheets.map_columns(rows, inputs.column_mapping(spark, data_dir, mapping))
+    return sheets.without_copies(sheets.type_fields(mapped))

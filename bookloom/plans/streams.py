@@ -22,8 +22,13 @@ N_DELIVERIES = 3
 
 
 def stream_workbook_intake(
-    spark: SparkSession, data_dir: str, *, inbox: str | None = None, mapping: str | None = None,
-    n_deliveries: int = N_DELIVERIES, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    mapping: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
+    out: str | None = None,
 ) -> DataFrame:
     """Stage workbooks as they land in the inbox, and keep daily counts of files, rows and rejections."""
     store = Store(spark, out)
@@ -39,34 +44,75 @@ def stream_workbook_intake(
 
 
 def stream_booking_upserts(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, n_deliveries: int = N_DELIVERIES, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep a table of current bookings from a stream of new, corrected, repeated and out-of-order rows."""
     store = Store(spark, out)
-    _feed(store, data_dir, "staging_bookings", landing, n_deliveries, lambda rows: bookings.start_booking_upserts(rows, store))
+    _feed(
+        store,
+        data_dir,
+        "staging_bookings",
+        landing,
+        n_deliveries,
+        lambda rows: bookings.start_booking_upserts(rows, store),
+    )
     return bookings.current_bookings(store)
 
 
 def stream_package_popularity(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, n_deliveries: int = N_DELIVERIES, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep monthly bookings and revenue per package, taking back the old figures when a booking is corrected."""
     store, stored = Store(spark, out), read_table(spark, data_dir, "bookings")
-    _feed(store, data_dir, "staging_bookings", landing, n_deliveries, lambda rows: bookings.start_package_sales(rows, stored, store))
+    _feed(
+        store,
+        data_dir,
+        "staging_bookings",
+        landing,
+        n_deliveries,
+        lambda rows: bookings.start_package_sales(rows, stored, store),
+    )
     return store.read(bookings.PACKAGE_SALES)
 
 
 def stream_addon_cooccurrence(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, n_deliveries: int = N_DELIVERIES, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep the table of package and add-on pairings current as add-on sales stream in."""
     store, stored = Store(spark, out), read_table(spark, data_dir, "bookings")
-    _feed(store, data_dir, "booking_addons", landing, n_deliveries, lambda rows: pairings.start_pairings(rows, stored, store))
+    _feed(
+        store,
+        data_dir,
+        "booking_addons",
+        landing,
+        n_deliveries,
+        lambda rows: pairings.start_pairings(rows, stored, store),
+    )
     return pairings.current_pairings(store)
 
 
 def stream_customer_lapses(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, n_deliveries: int = N_DELIVERIES, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
+    out: str | None = None,
 ) -> DataFrame:
     """Track each customer's spells of activity as bookings stream in, and flag those that lapsed."""
     store = Store(spark, out)
@@ -75,9 +121,14 @@ def stream_customer_lapses(
 
 
 def _feed(
-    store: Store, data_dir: str, table: str, landing: str | None, n_deliveries: int, start: Callable[[DataFrame], StreamingQuery]
+    store: Store, data_dir: str, table: str, landing: str | None, n_deliveries: int, start: Callable[
+        [DataFrame],
+        StreamingQuery,
+    ]
 ) -> None:
     if landing:
         start(deliveries.stream_landing(store.spark, landing, SCHEMAS[table])).awaitTermination()
     else:
-        deliveries.backfill(read_table(store.spark, data_dir, table), f"{store.root}/_landing/{table}", start, n_deliveries)
+        deliveries.backfill(
+            read_table(store.spark, data_dir, table), f"{store.root}/_landing/{table}", start, n_deliveries
+        )

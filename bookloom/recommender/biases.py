@@ -16,7 +16,9 @@ def fit_biases(ratings: DataFrame, n_passes: int = 1) -> RatingModel:
     For more than one pass the ratings are partitioned by user once. A pass then derives the user biases
     in place and shuffles only partial sums per item.
     """
-    totals = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
+    totals = materialize(
+        ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+    )
     n_items, mean = totals.selectExpr("count(*)", "coalesce(sum(total) / sum(n_ratings), 0)").first()
     bias = (F.col("total") - F.col("n_ratings") * mean) / (F.col("n_ratings") + ITEM_DAMPING)
     items = Dimension(totals.select("item_id", "n_ratings", bias.alias("bias")), n_items)
@@ -42,4 +44,6 @@ def bias_terms(model: RatingModel) -> DataFrame:
 
 
 def _damped_means(rows: DataFrame, key: str, damping: float) -> DataFrame:
-    return rows.groupBy(key).agg(F.expr("count(*) AS n_ratings"), F.expr(f"sum(residual) / (count(*) + {damping}D) AS bias"))
+    return rows.groupBy(key).agg(
+        F.expr("count(*) AS n_ratings"), F.expr(f"sum(residual) / (count(*) + {damping}D) AS bias")
+    )

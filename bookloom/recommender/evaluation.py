@@ -53,7 +53,9 @@ def mean_metrics(per_user: DataFrame, catalog: DataFrame) -> DataFrame:
     per_item = (
         per_user.selectExpr(*MEANS, "posexplode_outer(recommended) AS (index, item_id)")
         .groupBy("item_id")
-        .agg(F.expr(f"count(*) {first} AS n"), *(F.expr(f"sum({metric}) {first} AS total_{metric}") for metric in MEANS))
+        .agg(
+            F.expr(f"count(*) {first} AS n"), *(F.expr(f"sum({metric}) {first} AS total_{metric}") for metric in MEANS)
+        )
     )
     return per_item.join(catalog.selectExpr("item_id", "true AS in_catalog"), "item_id", "full").selectExpr(
         "coalesce(sum(n), 0) AS n_users",
@@ -65,4 +67,6 @@ def mean_metrics(per_user: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rating_error(scored: DataFrame) -> DataFrame:
     """One row: the number of test ratings, and the root mean squared and mean absolute error of `score`."""
-    return scored.selectExpr("count(*) AS n_test", "sqrt(avg(pow(score - rating, 2))) AS rmse", "avg(abs(score - rating)) AS mae")
+    return scored.selectExpr(
+        "count(*) AS n_test", "sqrt(avg(pow(score - rating, 2))) AS rmse", "avg(abs(score - rating)) AS mae"
+    )

@@ -57,7 +57,9 @@ def fit_ranker(ratings: DataFrame, catalog: DataFrame, settings: FactorSettings
     Volinsky, 2008). That ranks much better than predicting the counts. `ratings` should be materialized.
     """
     examples = with_negatives(ratings, catalog, settings.negatives, settings.seed)
-    return _fit(examples.selectExpr("user_id", "item_id", "sign(rating) AS target", "greatest(rating, 1D) AS weight"), settings)
+    return _fit(
+        examples.selectExpr("user_id", "item_id", "sign(rating) AS target", "greatest(rating, 1D) AS weight"), settings
+    )
 
 
 def fit_rating_predictor(ratings: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
@@ -104,7 +106,8 @@ def _fit(examples: DataFrame, settings: FactorSettings) -> RatingModel:
     add_up = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
     solve_items = partial(_solve_items, item_penalties)
     for _ in range(settings.n_passes if n_items else 0):
-        equations = over_users(_item_equations, items, "item_id string, sums array<double>").groupBy("item_id").agg(add_up)
+        parts = over_users(_item_equations, items, "item_id string, sums array<double>")
+        equations = parts.groupBy("item_id").agg(add_up)
         if is_small:
             items = spark.createDataFrame(pa.Table.from_batches(solve_items(equations.toArrow().to_batches())))
         else:
@@ -135,28 +138,34 @@ class _UserStep:
     items: Broadcast | None
 
     def solve(self, profiles: pa.RecordBatch) -> np.ndarray:
-        examples, width = profiles["examples"].flatten(), len(self.penalties)
+        examples, owners = _flatten(profiles)
         if self.items is None:
-            terms = as_matrix(examples.field("terms"), width)
+            terms, rows = examples.field("terms"), np.arange(len(examples))
         else:
-            rows = pc.index_in(examples.field("item_id"), self.items.value["item_id"]).to_numpy()
-            terms = as_matrix(self.items.value["terms"], width)[rows]
-        owners = pc.list_parent_indices(profiles["examples"]).to_numpy()
-        return solve_ridge(self.equations(examples, owners, terms), self.penalties)
-
-    def equations(self, examples: pa.StructArray, groups: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
+            known = self.items.value
+            terms, rows = known["terms"], pc.index_in(examples.field("item_id"), known["item_id"]).to_numpy()
+        systems = self.equations(examples, owners, as_matrix(terms, len(self.penalties)), rows)
+        return solve_ridge(systems, self.penalties)
+
+    def equations(
+        self, examples: pa.StructArray, groups: np.ndarray, other: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
         """The other side's bias moves into the target, and a constant for this side's bias takes its place."""
-        targets = examples.field("target").to_numpy() - self.mean - other_terms[:, 0]
-        inputs = np.column_stack([np.ones(len(targets)), other_terms[:, 1:]])
-        return normal_equations(groups, inputs, targets, examples.field("weight").to_numpy())
+        targets = examples.field("target").to_numpy() - self.mean - other[rows, 0]
+        inputs = np.column_stack([np.ones(len(other)), other[:, 1:]])
+        return normal_equations(groups, inputs, rows, targets, examples.field("weight").to_numpy())
+
+
+def _flatten(profiles: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
+    """All examples of a batch, and the row of the user that each belongs to."""
+    return profiles["examples"].flatten(), pc.list_parent_indices(profiles["examples"]).to_numpy()
 
 
 def _item_equations(step: _UserStep, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for profiles in batches:
-        examples = profiles["examples"].flatten()
-        user_terms = step.solve(profiles)[pc.list_parent_indices(profiles["examples"]).to_numpy()]
+        examples, owners = _flatten(profiles)
         items = examples.field("item_id").dictionary_encode()
-        sums = step.equations(examples, items.indices.to_numpy(), user_terms)
+        sums = step.equations(examples, items.indices.to_numpy(), step.solve(profiles), owners)
         yield pa.record_batch({"item_id": items.dictionary, "sums": as_lists(sums)})
 
 
@@ -168,9 +177,8 @@ def _solve_items(penalties: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
 
 def _user_terms(step: _UserStep, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for profiles in batches:
-        examples = profiles["examples"].flatten()
+        examples, owners = _flatten(profiles)
         is_rated = examples.field("target").to_numpy() > 0
-        owners = pc.list_parent_indices(profiles["examples"]).to_numpy()[is_rated]
-        offsets = np.searchsorted(owners, np.arange(len(profiles) + 1)).astype(np.int32)
+        offsets = np.searchsorted(owners[is_rated], np.arange(len(profiles) + 1)).astype(np.int32)
         rated = pa.ListArray.from_arrays(offsets, examples.field("item_id").filter(is_rated))
         yield pa.record_batch({"user_id": profiles["user_id"], "terms": as_lists(step.solve(profiles)), "rated": rated})

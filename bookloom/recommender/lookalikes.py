@@ -40,7 +40,9 @@ def similar_customers(bookings: DataFrame, min_packages: int = 5, seed: int = SE
         .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(n_orderings))))
         .select("ordering", F.sort_array(lots).alias("lots"), "first_id")
     )
-    adjacent = running(signed, ["ordering"], ["lots", "first_id"], previous={"other_id": "first_id", "other_lots": "lots"})
+    adjacent = running(
+        signed, ["ordering"], ["lots", "first_id"], previous={"other_id": "first_id", "other_lots": "lots"}
+    )
     closest = (
         adjacent.where("other_id IS NOT NULL")
         .select("first_id", "other_id", _jaccard("lots", "other_lots").alias("overlap"))

@@ -38,7 +38,9 @@ class RatingModel:
     def save(self, store: Store, name: str = MODEL_NAME) -> RatingModel:
         """Store the tables and settings as one version, so no reader mixes two fits, and return the stored copy."""
         facts = {"mean": self.mean, "n_items": self.items.n_rows, "settings": self.settings}
-        store.publish(Replace(f"{name}_users", self.users), Replace(f"{name}_items", self.items.rows), notes={name: facts})
+        store.publish(
+            Replace(f"{name}_users", self.users), Replace(f"{name}_items", self.items.rows), notes={name: facts}
+        )
         return self.load(store, name)
 
     @classmethod

@@ -70,4 +70,6 @@ def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 together = has[:, start : start + step].T @ has
                 rows, columns = np.nonzero(together)
                 n_shared = together[rows, columns].astype(np.int64)
-                yield pa.record_batch({"item_id": ids.take(rows + start), "similar_id": ids.take(columns), "n_shared": n_shared})
+                yield pa.record_batch(
+                    {"item_id": ids.take(rows + start), "similar_id": ids.take(columns), "n_shared": n_shared}
+                )

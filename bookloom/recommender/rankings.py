@@ -29,10 +29,13 @@ def best_by_biases(model: RatingModel, train: DataFrame, k: int = LIST_LENGTH) -
     """
     items = model.items.rows.selectExpr("item_id", "bias AS item_bias", "-bias AS order")
     ranked = materialize(running(items, [], ["order", "item_id"], number="position", previous={"above": "item_bias"}))
-    n_close, widest = ranked.where(f"above - item_bias < 2E-{SCORE_PLACES}").selectExpr("count(*)", "max(above - item_bias)").first()
+    gaps = ranked.selectExpr("above - item_bias AS gap").where(f"gap < 2E-{SCORE_PLACES}")
+    n_close, widest = gaps.selectExpr("count(*)", "max(gap)").first()
     candidates = _first_unrated(Dimension(ranked, model.items.n_rows), train, model.users, k + n_close if widest else k)
     scored = candidates.withColumn("score", model.mean + F.col("bias") + F.col("item_bias"))
-    return top_k(scored, ["user_id"], best_score_first("score", "item_id"), k).select("user_id", "rank", "item_id", "score")
+    return top_k(scored, ["user_id"], best_score_first("score", "item_id"), k).select(
+        "user_id", "rank", "item_id", "score"
+    )
 
 
 def _first_unrated(ranking: Dimension, ratings: DataFrame, users: DataFrame, k: int) -> DataFrame:

@@ -75,7 +75,9 @@ def search_top_items(model: RatingModel, k: int = LIST_LENGTH, tolerance: float
 
 def _build_index(model: RatingModel) -> tuple[Dimension, pa.Table]:
     """The candidates with their `cell`, and per cell its size, centre and extent."""
-    items = model.items.rows.where("n_ratings > 0").selectExpr("item_id", "bias AS item_bias", "factors AS item_factors")
+    items = model.items.rows.where("n_ratings > 0").selectExpr(
+        "item_id", "bias AS item_bias", "factors AS item_factors"
+    )
     n_clusters = min(math.isqrt(items.select("item_factors").distinct().count()), MAX_CLUSTERS)
     if n_clusters > 1:
         vectors = items.withColumn("features", array_to_vector("item_factors"))
@@ -85,7 +87,9 @@ def _build_index(model: RatingModel) -> tuple[Dimension, pa.Table]:
     # Large clusters are cut by bias into cells of even size, which also tightens their bounds.
     cell_size = model.items.n_rows // max(n_clusters, 1) + 1
     numbered = running(clustered, ["prediction"], ["item_bias", "item_id"], number="n")
-    members = materialize(numbered.selectExpr(*items.columns, f"(n - 1) DIV {cell_size} * {MAX_CLUSTERS} + prediction AS cell"))
+    members = materialize(
+        numbered.selectExpr(*items.columns, f"(n - 1) DIV {cell_size} * {MAX_CLUSTERS} + prediction AS cell")
+    )
 
     def per_axis(aggregate: str) -> str:
         return f"array({', '.join(f'{aggregate}(item_factors[{at}])' for at in range(model.n_factors))})"

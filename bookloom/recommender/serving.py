@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.analytics.popularity import top_addons
+from bookloom.functions.constants import constant
 from bookloom.operators.joins import Dimension
 from bookloom.recommender.rankings import LIST_LENGTH
 
@@ -25,7 +24,8 @@ def fill_lists(
 ) -> DataFrame:
     """`k` distinct packages per customer with their `source`: the `model`, the `month`'s best, then `overall`."""
     totals = popularity.groupBy("package_id").agg(
-        F.sum(F.when(F.col("month") == month, F.col("n_bookings"))).alias("in_month"), F.sum("n_bookings").alias("overall")
+        F.sum(F.when(F.col("month") == month, F.col("n_bookings"))).alias("in_month"),
+        F.sum("n_bookings").alias("overall"),
     )
     # Only the first k can be needed: each one that a customer skips already fills a place in their list.
     fallback = (
@@ -39,8 +39,8 @@ def fill_lists(
         .select(
             "customer_id",
             F.expr("coalesce(recommended, array()) AS personal"),
-            _texts([row.package_id for row in fallback]).alias("popular"),
-            _texts([row.source for row in fallback]).alias("sources"),
+            constant([row.package_id for row in fallback], "array<string>").alias("popular"),
+            constant([row.source for row in fallback], "array<string>").alias("sources"),
         )
         .selectExpr("*", f"posexplode(slice(array_union(personal, popular), 1, {k})) AS (index, package_id)")
         .selectExpr(
@@ -69,14 +69,12 @@ def with_addons(
         """transform(sort_array(collect_list(struct(-n_bookings, addon_id, n_bookings))),
                      entry -> struct(entry.addon_id AS addon_id, entry.n_bookings AS n_bookings))"""
     )
-    per_package = Dimension.of(top_addons(pairings.where(in_month), k).groupBy("package_id").agg(best_first.alias("own")))
+    per_package = Dimension.of(
+        top_addons(pairings.where(in_month), k).groupBy("package_id").agg(best_first.alias("own"))
+    )
     overall = addon_popularity.where(in_month).orderBy(F.desc("n_bookings"), "addon_id").limit(k).agg(best_first)
     return per_package.join_to(offers, "package_id", spread_by=owner, how="left").select(
         *offers.columns,
         F.coalesce("own", overall.scalar()).alias("addons"),
         F.expr("if(own IS NULL, 'month', 'package') AS addon_source"),
     )
-
-
-def _texts(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")

@@ -24,10 +24,14 @@ MONTHS_BETWEEN_CUTOFFS = 6
 def backtest(flagged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Per cutoff, a month start, how a model fitted six months earlier does on that day's customers."""
     spark = flagged.sparkSession
-    bookings = materialize(flagged.select("booking_id", "customer_id", "package_id", "session_date", "total_price", "has_addon"))
+    bookings = materialize(
+        flagged.select("booking_id", "customer_id", "package_id", "session_date", "total_price", "has_addon")
+    )
     fitted_at = {cutoff: month_start(cutoff, -MONTHS_BETWEEN_CUTOFFS) for cutoff in cutoffs}
     days = sorted({*cutoffs, *fitted_at.values()})
-    tables = dict(zip(days, concurrently(spark, *(partial(materialize, labelled_inputs(bookings, day)) for day in days))))
+    tables = dict(
+        zip(days, concurrently(spark, *(partial(materialize, labelled_inputs(bookings, day)) for day in days)))
+    )
 
     def judge(cutoff: date) -> DataFrame:
         scored = fit_renewal_model(tables[fitted_at[cutoff]]).predict(tables[cutoff])
@@ -60,5 +64,7 @@ def winback_list(scored: DataFrame, best_packages: DataFrame, bookings: DataFram
             F.when(F.col("n_packages") == 0, favourite.scalar()).otherwise(F.col("item_id")).alias("offer_package"),
         )
     )
-    ranked = running(offers.withColumn("order", -F.col("value_at_risk")), [], ["order", "customer_id"], number="priority")
+    ranked = running(
+        offers.withColumn("order", -F.col("value_at_risk")), [], ["order", "customer_id"], number="priority"
+    )
     return ranked.select("customer_id", "avg_spend", "probability", "value_at_risk", "priority", "offer_package")

@@ -71,3 +71,13 @@ def held_out_summary(everyone: DataFrame, scored_test: DataFrame) -> DataFrame:
     return confusion.withColumns({"population": population.scalar(), "areas": areas.scalar()}).selectExpr(
         "population.*", "tp + fp + fn + tn AS n_test", *confusion.columns, "areas.*"
     )
+
+
+def calibration(scored: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per band of predicted probability, the mean prediction beside the share who did renew."""
+    band = F.least(F.floor(F.col("probability") * n_bands) + 1, F.lit(n_bands)).alias("band")
+    return scored.groupBy(band).agg(
+        F.count("*").alias("n_customers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("renewal_rate"),
+    )

@@ -95,7 +95,9 @@ def fit_renewal_model(train: DataFrame, package_damping: float = 100.0, seed: in
         "count(*)", "coalesce(sum(n), 0)", "coalesce(sum(renewed) / sum(n), 0.5D)"
     ).first()
     rate = (F.col("renewed") + package_damping * base_rate) / (F.col("n") + package_damping)
-    encoder = RenewalModel(None, Dimension(packages.select("last_package", rate.alias("package_rate")), n_packages), base_rate)
+    encoder = RenewalModel(
+        None, Dimension(packages.select("last_package", rate.alias("package_rate")), n_packages), base_rate
+    )
     if n_customers == 0:
         return encoder
     # The split candidates come from a seeded sample, so a fixed layout makes the fit repeatable.

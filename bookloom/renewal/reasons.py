@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookloom.functions.constants import constant
 from bookloom.renewal.model import RenewalModel
 
 
@@ -18,16 +17,19 @@ def contributions(model: RenewalModel, inputs: DataFrame) -> DataFrame:
     the split's feature (Saabas, 2014). The baseline and the effects add up to the log-odds of the probability.
     """
     if model.trees is None:
-        constant = model.predict(inputs).drop("prediction")
+        scored = model.predict(inputs).drop("prediction")
         log_odds = F.log(F.col("probability") / (1 - F.col("probability")))
-        return constant.withColumns({"baseline": log_odds, "effects": F.lit([0.0] * len(model.features))})
+        return scored.withColumns({"baseline": log_odds, "effects": F.lit([0.0] * len(model.features))})
     baseline, per_leaf = _leaf_effects(model, inputs)
     routed = model.trees.copy().setLeafCol("leaves").transform(model.encode(inputs))
-    table = F.from_json(F.lit(json.dumps(per_leaf)), "array<array<array<double>>>")
+    table = constant(per_leaf, "array<array<array<double>>>")
     reached = F.zip_with(table, vector_to_array("leaves"), lambda tree, leaf: tree[leaf.cast("int")])
-    with_leaves = routed.select(*inputs.columns, vector_to_array("probability")[1].alias("probability"), reached.alias("reached"))
+    with_leaves = routed.select(
+        *inputs.columns, vector_to_array("probability")[1].alias("probability"), reached.alias("reached")
+    )
     sums = (" + ".join(f"reached[{tree}][{at}]" for tree in range(len(per_leaf))) for at in range(len(model.features)))
-    return with_leaves.withColumns({"baseline": F.lit(baseline), "effects": F.expr(f"array({', '.join(sums)})")}).drop("reached")
+    effects = F.expr(f"array({', '.join(sums)})")
+    return with_leaves.withColumns({"baseline": F.lit(baseline), "effects": effects}).drop("reached")
 
 
 def main_reasons(model: RenewalModel, inputs: DataFrame, n_reasons: int = 3) -> DataFrame:

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SPREAD_BYTES_PER_CORE = 16 << 20
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -92,6 +94,13 @@ def partitions_for(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     return max(1, min(task_count(spark), n_rows // min_rows))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a small stored table out to all cores ahead of costly work per row. A large one has splits enough."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table.repartition(n_cores) if n_bytes < n_cores * SPREAD_BYTES_PER_CORE else table
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together, wait for all of them, and return their results in order."""
     if len(jobs) <= 1:

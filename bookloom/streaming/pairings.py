@@ -12,7 +12,9 @@ from bookloom.streaming.runner import start_stream
 
 PAIRINGS = "package_addon_pairings"
 UNMATCHED_SALES = "sales_without_booking"
-PAIRING_COLUMNS = "package_id string, addon_id string, n_sales bigint, n_bookings bigint, quantity bigint, last_date date"
+PAIRING_COLUMNS = (
+    "package_id string, addon_id string, n_sales bigint, n_bookings bigint, quantity bigint, last_date date"
+)
 
 
 def current_pairings(store: Store) -> DataFrame:

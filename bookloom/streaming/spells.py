@@ -30,4 +30,6 @@ def start_spells(bookings: DataFrame, store: Store, interval: str | None = None)
         known = current_spells(store).join(pieces, "customer_id", "left_semi")
         return [Upsert(SPELLS, merge_spells(known.unionByName(pieces)), "customer_id")]
 
-    return start_stream(bookings.select("customer_id", "session_date", "total_price"), store, "spells", changes_for, interval)
+    return start_stream(
+        bookings.select("customer_id", "session_date", "total_price"), store, "spells", changes_for, interval
+    )

@@ -100,7 +100,17 @@ COLUMN_ALIASES = [
     ("Remark", "remarks", 1),
 ]
 
-_DATES = ["2026-01-05", "1/5/2026", "01/05/2026", "46027", "2026-02-30", "2026-1-5", "13/1/2026", "4602", "2026-01-05 9:00"]
+_DATES = [
+    "2026-01-05",
+    "1/5/2026",
+    "01/05/2026",
+    "46027",
+    "2026-02-30",
+    "2026-1-5",
+    "13/1/2026",
+    "4602",
+    "2026-01-05 9:00",
+]
 _PRICES = ["$1,250.505", "-0.005", "€ 12", "1.", ".5", "1e3", "free", "12345678901234567", "-₱3.2", "+4", "n/A"]
 _IDS = ["007", "1" * 18, "1" * 19, "-1", "1.0", "\N{ARABIC-INDIC DIGIT ONE}", " 12\n"]
 

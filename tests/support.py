@@ -131,7 +131,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], shared: Sequence[st
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     def cell(place: str, value) -> str:

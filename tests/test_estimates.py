@@ -64,7 +64,11 @@ def test_equal_sets_pair_up_and_a_loner_has_no_neighbour(spark, tmp_path):
     pairs = [(customer, name) for customer, names in sets.items() for name in [*names, names[0], None]]
     data_dir = write_tables(tmp_path, bookings=[booking(n, *pair, "2025-01-01") for n, pair in enumerate(pairs)])
     twins = [(1, 5, 199, 1.0)] + [(customer, 5, 1, 1.0) for customer in range(2, 200)]
-    assert rows_of(baselines.approx_similar_customers(spark, data_dir)) == [*twins, (200, 6, 1, 5 / 6), (201, 5, None, None)]
+    assert rows_of(baselines.approx_similar_customers(spark, data_dir)) == [
+        *twins,
+        (200, 6, 1, 5 / 6),
+        (201, 5, None, None),
+    ]
 
 
 def test_segments_are_tight_and_numbered_by_spend(spark, sample_dir):
@@ -86,7 +90,9 @@ def test_segments_are_tight_and_numbered_by_spend(spark, sample_dir):
 
 @pytest.mark.parametrize("prices, clusters", [(["7"] * 3, [1, 1, 1]), (["-7", "900", "0"], [2, 1, 2])])
 def test_fewer_distinct_customers_than_segments(spark, tmp_path, prices, clusters):
-    data_dir = write_tables(tmp_path, bookings=[booking(n, n, None, "2025-01-01", price) for n, price in enumerate(prices)])
+    data_dir = write_tables(
+        tmp_path, bookings=[booking(n, n, None, "2025-01-01", price) for n, price in enumerate(prices)]
+    )
     assert [row[4] for row in rows_of(accounts.segment_customers(spark, data_dir))] == clusters
 
 

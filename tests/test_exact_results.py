@@ -53,9 +53,11 @@ EXPECTED = {
     sales.top_packages_by_month: sales_sql.TOP_PACKAGES,
     sales.top_addons_by_package: sales_sql.TOP_ADDONS,
     sales.seasonal_package_popularity: sales_sql.SEASONALITY,
+    sales.backtest_monthly_popularity: sales_sql.POPULARITY_BACKTEST,
     sales.frequent_addon_sets: sales_sql.FREQUENT_ADDON_SETS,
     sales.refresh_changed_months: sales_sql.REFRESHED_POPULARITY,
     reports.package_overview: reports_sql.PACKAGE_OVERVIEW,
+    reports.addon_overview: reports_sql.ADDON_OVERVIEW,
     reports.dashboard_kpis: reports_sql.KPIS,
     reports.dashboard_daily_trends: reports_sql.DAILY_TRENDS,
     reports.cohort_retention: reports_sql.COHORT_RETENTION,
@@ -86,6 +88,7 @@ EXPECTED = {
     renewals.renewal_rate_by_segment: renewals_sql.RATE_BY_SEGMENT,
     renewals.renewal_threshold_metrics: renewals_sql.THRESHOLD_METRICS,
     renewals.renewal_auc: renewals_sql.BASELINE_AUC,
+    renewals.renewal_feature_drift: renewals_sql.FEATURE_DRIFT,
     streams.stream_booking_upserts: streams_sql.LATEST_VERSIONS,
     streams.stream_package_popularity: streams_sql.PACKAGE_SALES,
     streams.stream_addon_cooccurrence: streams_sql.PAIRINGS,

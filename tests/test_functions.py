@@ -19,7 +19,14 @@ def evaluate(spark, function, texts):
 
 
 def test_clean_collapses_white_space_and_drops_placeholders(spark):
-    expected = {" a\t\n b\N{NO-BREAK SPACE}": "a b", "N/A": None, " nOnE ": None, "": None, None: None, "none 2": "none 2"}
+    expected = {
+        " a\t\n b\N{NO-BREAK SPACE}": "a b",
+        "N/A": None,
+        " nOnE ": None,
+        "": None,
+        None: None,
+        "none 2": "none 2",
+    }
     assert evaluate(spark, text.clean, expected) == expected
 
 
@@ -48,20 +55,42 @@ def test_cleaning_a_name_twice_changes_nothing(spark, names):
 def test_dates(spark):
     expected = dict.fromkeys(["2026-01-05", "1/5/2026", "01/05/2026", "46027"], date(2026, 1, 5))
     expected |= {"00000": date(1899, 12, 30), "2/29/2024": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)}
-    junk = ["2026-02-30", "2/29/2026", "0000-01-01", "2026-1-5", "1/5/26", "46027.5", "2026-01-05T10:00", "2026-01-05\n"]
+    junk = [
+        "2026-02-30",
+        "2/29/2026",
+        "0000-01-01",
+        "2026-1-5",
+        "1/5/26",
+        "46027.5",
+        "2026-01-05T10:00",
+        "2026-01-05\n",
+    ]
     expected |= dict.fromkeys(junk)
     assert evaluate(spark, parsing.parse_date, expected) == expected
 
 
 def test_prices_go_half_away_from_zero(spark):
-    expected = {"$1,250.505": "1250.51", "-0.005": "-0.01", "€ 1 000": "1000", "2." + "4" * 60: "2.44", "9" * 16: "9" * 16}
+    expected = {
+        "$1,250.505": "1250.51",
+        "-0.005": "-0.01",
+        "€ 1 000": "1000",
+        "2." + "4" * 60: "2.44",
+        "9" * 16: "9" * 16,
+    }
     expected = {typed: Decimal(value) for typed, value in expected.items()}
     expected |= dict.fromkeys(["1.", ".5", "1e3", "(5)", "USD 5", "--1", "9" * 17, "9" * 16 + ".995"])
     assert evaluate(spark, parsing.parse_price, expected) == expected
 
 
 def test_ids(spark):
-    expected = {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None, "1.0": None, "\N{FULLWIDTH DIGIT ONE}": None}
+    expected = {
+        "007": 7,
+        "9" * 18: 10**18 - 1,
+        "9" * 19: None,
+        "-1": None,
+        "1.0": None,
+        "\N{FULLWIDTH DIGIT ONE}": None,
+    }
     assert evaluate(spark, parsing.parse_id, expected) == expected
 
 

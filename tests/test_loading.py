@@ -85,7 +85,9 @@ def test_workbooks_load_into_all_tables_after_a_stop_and_only_once(spark, upload
     assert stored_tables(spark, store.root) == expected
     written = Store(spark, store.root)
     assert written.read("staging_bookings").count() == 5
-    assert rows_of(written.read("unreadable_files").select("source_file", "problem")) == [("failed.xlsx", "the file is empty")]
+    assert rows_of(written.read("unreadable_files").select("source_file", "problem")) == [
+        ("failed.xlsx", "the file is empty")
+    ]
     assert rows_of(written.read("rejected_rows").select("row_no", "errors")) == [
         (5, ["bad_date"]),
         (6, ["no_customer", "bad_price"]),

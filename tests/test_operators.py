@@ -28,7 +28,9 @@ def lopsided(spark):
     chance = random.Random(1)
     keys = ["hot"] * 6 + [None, "", 'a"\\\n', "é", "\N{CAMERA}", "z"]
     values = [None, Decimal("-1.50"), Decimal("2.25")]
-    rows = [(chance.choice(keys), chance.choice([None, 0.5, -1e300, 7.0]), n, chance.choice(values)) for n in range(900)]
+    rows = [
+        (chance.choice(keys), chance.choice([None, 0.5, -1e300, 7.0]), n, chance.choice(values)) for n in range(900)
+    ]
     return frame(spark, rows, "key string, weight double, id bigint, value decimal(18,2)")
 
 
@@ -101,7 +103,7 @@ def test_grouped_ridge_equals_solving_each_group_alone():
     groups = np.concatenate([np.arange(7), chance.integers(0, 5, 60)])
     inputs, targets, weights = chance.normal(size=(67, 3)), chance.normal(size=67), chance.uniform(1, 5, 67)
     penalties = np.array([4.0, 1.0, 0.5])
-    solved = solve_ridge(normal_equations(groups, inputs, targets, weights), penalties)
+    solved = solve_ridge(normal_equations(groups, inputs, np.arange(67), targets, weights), penalties)
     for group in range(7):
         x, y, w = inputs[groups == group], targets[groups == group], np.diag(weights[groups == group])
         assert np.allclose(solved[group], np.linalg.solve(x.T @ w @ x + np.diag(penalties), x.T @ w @ y))

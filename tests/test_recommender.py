@@ -50,7 +50,12 @@ def trained(spark, sample_dir):
 @pytest.fixture(scope="module")
 def small_ratings(spark):
     chance = np.random.default_rng(6)
-    rows = [(2**40 + u, f"i{i}", float(chance.integers(1, 6))) for u in range(40) for i in range(12) if chance.random() < 0.3]
+    rows = [
+        (2**40 + u, f"i{i}", float(chance.integers(1, 6)))
+        for u in range(40)
+        for i in range(12)
+        if chance.random() < 0.3
+    ]
     return frame(spark, rows + [(-1, f"i{i}", 5.0) for i in range(12)], RATINGS)
 
 
@@ -58,10 +63,12 @@ def test_split_holds_out_a_fair_fifth_and_ignores_row_order(spark, sample_dir, s
     split = baselines.split_ratings(spark, sample_dir, out=store.root)
     database = connect(sample_dir, split=split)
     assert_same_rows(split.drop("split"), database.sql(ALL_RATINGS).to_arrow_table())
-    per_user = "SELECT *, count(*) OVER u AS n, count(*) FILTER (split = 'test') OVER u AS n_test FROM split WINDOW u AS (PARTITION BY user_id)"
+    per_user = """SELECT *, count(*) OVER u AS n, count(*) FILTER (split = 'test') OVER u AS n_test
+                  FROM split WINDOW u AS (PARTITION BY user_id)"""
     assert one(database, f"SELECT bool_and(n_test = least(n - 1, floor(0.2 * n + 0.5))) FROM ({per_user})")
     for trait in ("item_id", "rating"):
-        surplus = f"SELECT abs(count(*) FILTER (split = 'test') - sum(n_test / n)) / sqrt(sum(n_test / n) + 1) AS z FROM ({per_user}) GROUP BY {trait}"
+        surplus = f"""SELECT abs(count(*) FILTER (split = 'test') - sum(n_test / n)) / sqrt(sum(n_test / n) + 1) AS z
+                      FROM ({per_user}) GROUP BY {trait}"""
         assert one(database, f"SELECT max(z) FROM ({surplus})") < 4
     assert_same_rows(ratings.split_per_user(split.drop("split").orderBy(F.desc("item_id"))), split)
     assert_same_rows(Store(spark, store.root).read("test_ratings"), split.where("split = 'test'").drop("split"))
@@ -81,10 +88,14 @@ def test_negatives_are_complete_unrated_and_favour_no_package(spark, request, ta
             ANTI JOIN ({TRAIN_RATINGS}) USING (user_id, item_id) LEFT JOIN augmented USING (user_id, item_id)"""
     )
     assert one(database, "SELECT count(rating) FROM unseen") == augmented.where("rating = 0").count()
-    assert one(database, "SELECT bool_and(ok) FROM (SELECT count(DISTINCT item_id) FILTER (rating = 0) = min(due) AND count(rating) = min(due) AS ok FROM unseen GROUP BY user_id)")
-    surplus = "SELECT abs(count(rating) - sum(due / n_unseen)) / sqrt(sum(due / n_unseen)) AS z FROM unseen GROUP BY item_id"
+    complete = """SELECT count(DISTINCT item_id) FILTER (rating = 0) = min(due) AND count(rating) = min(due) AS ok
+                  FROM unseen GROUP BY user_id"""
+    assert one(database, f"SELECT bool_and(ok) FROM ({complete})")
+    surplus = """SELECT abs(count(rating) - sum(due / n_unseen)) / sqrt(sum(due / n_unseen)) AS z
+                 FROM unseen GROUP BY item_id"""
     assert one(database, f"SELECT max(z) FROM ({surplus})") < 4
-    numbering = "SELECT item_no = row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, item_id) AS ok FROM augmented"
+    numbering = """SELECT item_no = row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, item_id) AS ok
+                   FROM augmented"""
     assert one(database, f"SELECT bool_and(ok) FROM ({numbering})")
 
 
@@ -97,7 +108,9 @@ def test_factors_converge_to_a_stationary_point_of_the_penalised_error(small_rat
     sides = [(users, items, 0, 15, 3.0, 1e-9), (items, users, 1, 10, 0.1 * len(users), 0.2)]
     for own, other, side, damping, penalty, tolerance in sides:
         for key, terms in own.items():
-            pull = sum((r.rating - r.score) * np.array([1, *other[r[1 - side]].factors]) for r in scored if r[side] == key)
+            pull = sum(
+                (r.rating - r.score) * np.array([1, *other[r[1 - side]].factors]) for r in scored if r[side] == key
+            )
             assert np.abs(pull - [damping * terms.bias, *(penalty * np.array(terms.factors))]).max() < tolerance
     assert max(abs(value) for item in items.values() for value in item.factors) > 0.3
 
@@ -144,7 +157,9 @@ def test_the_model_beats_popularity_on_later_bookings(sample_dir, trained):
 
 
 def test_neither_later_bookings_nor_row_order_influence_the_model(spark, sample_dir, trained, tmp_path):
-    earlier = altered_copy(sample_dir, tmp_path, bookings="FROM bookings WHERE year(session_date) < 2025 ORDER BY total_price")
+    earlier = altered_copy(
+        sample_dir, tmp_path, bookings="FROM bookings WHERE year(session_date) < 2025 ORDER BY total_price"
+    )
     assert_same_rows(recommendations.train_recommender(spark, earlier), trained[1])
 
 
@@ -165,7 +180,8 @@ def test_the_experiment_reports_consistent_metrics_that_beat_popularity(spark, s
 def test_rating_errors(spark, sample_dir):
     errors = {row.predictor: row[1:] for row in recommendations.evaluate_rating_model(spark, sample_dir).collect()}
     for predictor, score in {"mean": f"(SELECT avg(rating) FROM ({TRAIN_RATINGS}))", "biases": "score"}.items():
-        sql = f"SELECT count(*), sqrt(avg(e * e)), avg(abs(e)) FROM (SELECT rating - {score} AS e FROM ({baselines_sql.SCORED_PAIRS}))"
+        sql = f"""SELECT count(*), sqrt(avg(e * e)), avg(abs(e))
+                  FROM (SELECT rating - {score} AS e FROM ({baselines_sql.SCORED_PAIRS}))"""
         assert errors[predictor] == pytest.approx(connect(sample_dir).sql(sql).fetchall()[0])
     assert errors["factors"][0] == errors["biases"][0]
     assert errors["factors"][1] <= 1.2 * errors["biases"][1]
@@ -185,7 +201,9 @@ def test_tuning_stores_the_setting_with_the_best_ndcg(spark, sample_dir, store):
 def test_addon_suggestions_follow_planted_tastes(spark, tmp_path):
     chance = np.random.default_rng(7)
     sales = [(n, f"taste {n % 4} no {i}", 1, None) for n in range(1_200) for i in range(9) if (n // 4 + i) % 9 < 5]
-    bookings = [booking(n, n % 4 + 4 * (n // 4 % 9) + 36 * int(chance.integers(8)), None, "2024-05-01") for n in range(1_200)]
+    bookings = [
+        booking(n, n % 4 + 4 * (n // 4 % 9) + 36 * int(chance.integers(8)), None, "2024-05-01") for n in range(1_200)
+    ]
     data_dir = write_tables(tmp_path, bookings=bookings, booking_addons=sales)
     suggested = recommendations.recommend_personal_addons(spark, data_dir).collect()
     bought = {(bookings[n][1], addon) for n, addon, *_ in sales}
@@ -210,7 +228,9 @@ def test_serving_fills_lists_and_attaches_addons(spark, tmp_path):
     general = ["print", "album"]
     favourites = [(1, "solo", "month", ["print"]), (2, "trio", "overall", general), (3, "duo", "overall", general)]
     personal = [(1, "trio", "model", general), (2, "solo", "month", ["print"]), (3, "duo", "overall", general)]
-    expected = [(customer, *offer) for customer, offers in enumerate([favourites, personal, favourites], 1) for offer in offers]
+    expected = [
+        (customer, *offer) for customer, offers in enumerate([favourites, personal, favourites], 1) for offer in offers
+    ]
     assert rows_of(recommendations.serve_recommendations(spark, data_dir)) == expected
 
 
@@ -220,11 +240,17 @@ def test_serving_from_a_stored_model_fits_nothing(spark, sample_dir, trained, mo
     served = recommendations.serve_recommendations(spark, sample_dir, model=root, today=date(2025, 1, 1))
     customers = read_table(spark, sample_dir, "customers").selectExpr("customer_id AS user_id")
     assert served.count() == 3 * customers.count()
-    assert_same_rows(served.where("source = 'model'").drop("source", "addons"), lists.join(customers, "user_id").drop("score"))
+    assert_same_rows(
+        served.where("source = 'model'").drop("source", "addons"), lists.join(customers, "user_id").drop("score")
+    )
 
 
 def test_nearly_equal_biases_tie_for_some_users_only(spark):
-    items = frame(spark, [("z", 1, 3e-10), ("y", 1, 3e-10), ("a", 1, 0.0), ("b", 1, -1.0)], "item_id string, n_ratings bigint, bias double")
+    items = frame(
+        spark,
+        [("z", 1, 3e-10), ("y", 1, 3e-10), ("a", 1, 0.0), ("b", 1, -1.0)],
+        "item_id string, n_ratings bigint, bias double",
+    )
     users = frame(spark, [(1, 1, 0.0), (2, 1, 4e-10)], "user_id bigint, n_ratings bigint, bias double")
     model = RatingModel(1.0, users, joins.Dimension.of(items))
     lists = rankings.best_by_biases(model, frame(spark, [(1, "b", 1.0), (2, "b", 1.0)], RATINGS), k=1)

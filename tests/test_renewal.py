@@ -95,6 +95,15 @@ def test_the_summary_follows_from_the_scores_and_keeps_up_with_recency(spark, sa
     assert summary.auc >= summary.recency_auc - 0.02
 
 
+def test_calibration_bands_follow_from_the_held_out_scores(spark, sample_dir, trained, stored_model):
+    bands = renewals.renewal_calibration(spark, sample_dir, model=stored_model)
+    expected = """SELECT least(floor(probability * 10), 9)::BIGINT + 1, count(*), avg(probability), avg(label)
+                  FROM scored WHERE split = 'test' GROUP BY 1"""
+    assert_same_rows(bands, connect(sample_dir, scored=trained[1]).sql(expected).to_arrow_table())
+    gap = bands.selectExpr("sum(n_customers * abs(mean_probability - renewal_rate)) / sum(n_customers)").first()[0]
+    assert gap < 0.06
+
+
 def test_test_labels_and_row_order_never_influence_the_model(spark, sample_dir, trained, tmp_path):
     held_out = [row.customer_id for row in trained[1].where("split = 'test'").collect()]
     without_their_renewals = f"""
@@ -122,7 +131,9 @@ def test_recent_customers_are_likelier_to_return(spark, sample_dir, stored_model
     histories = "SELECT customer_id, count(*), DATE '2026-01-01' - max(session_date) FROM bookings GROUP BY 1"
     assert_same_rows(predictions.drop("probability", "prediction"), connect(sample_dir).sql(histories).to_arrow_table())
     assert predictions.where("prediction != int(probability >= 0.5)").isEmpty()
-    recent, gone = (predictions.where(c).agg(F.avg("probability")).first()[0] for c in ("recency_days <= 90", "recency_days > 365"))
+    recent, gone = (
+        predictions.where(c).agg(F.avg("probability")).first()[0] for c in ("recency_days <= 90", "recency_days > 365")
+    )
     assert recent > 2 * gone
 
 
@@ -166,7 +177,9 @@ def test_the_backtest_keeps_up_with_recency_at_every_cutoff(spark, sample_dir):
 def test_winback_offers_are_ranked_by_value_and_new_to_the_customer(spark, request, stored_model, tables):
     data_dir = request.getfixturevalue(tables)
     offers = renewals.winback_offers(spark, data_dir, model=stored_model)
-    database = connect(data_dir, offers=offers, predicted=renewals.predict_renewals(spark, data_dir, model=stored_model))
+    database = connect(
+        data_dir, offers=offers, predicted=renewals.predict_renewals(spark, data_dir, model=stored_model)
+    )
     ranking = """
         SELECT customer_id, avg_spend, probability, (1 - probability) * avg_spend AS at_risk,
                row_number() OVER (ORDER BY at_risk DESC, customer_id)
@@ -176,7 +189,8 @@ def test_winback_offers_are_ranked_by_value_and_new_to_the_customer(spark, reque
     assert_same_rows(offers.drop("offer_package"), database.sql(ranking).to_arrow_table())
     sold = "SELECT package_id FROM bookings WHERE package_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1"
     by_popularity = [name for (name,) in database.sql(sold).fetchall()]
-    made = "SELECT offer_package, list(package_id) FROM offers JOIN bookings USING (customer_id) GROUP BY customer_id, 1"
+    made = """SELECT offer_package, list(package_id) FROM offers JOIN bookings USING (customer_id)
+              GROUP BY customer_id, offer_package"""
     for offer, booked in database.sql(made).fetchall():
         assert offer in (by_popularity[:1] if set(booked) == {None} else set(by_popularity) - set(booked) or {None})
 

@@ -18,7 +18,8 @@ from tests.support import RECEIVED, assert_same_rows, frame, rows_of, session_se
 def test_every_kind_of_cell_is_read_as_stored():
     shared = ["<t> Name </t>", "<r><rPr><b/></rPr><t>An</t></r><r><t>a</t></r><rPh><t>hint</t></rPh>", "<t/>"]
     rows = """
-        <row r="1"><c r="B1" t="s"><v>0</v></c><c r="C1" t="s"><v>2</v></c><c r="D1" s="1"/><c r="AB1"><v>7</v></c></row>
+        <row r="1"><c r="B1" t="s"><v>0</v></c><c r="C1" t="s"><v>2</v></c><c r="D1" s="1"/>
+                   <c r="AB1"><v>7</v></c></row>
         <row r="2"><c r="B2" t="s"><v>1</v></c><c r="C2" s="1"><v>46027</v></c><c r="D2" t="b"><v>1</v></c></row>
         <row r="3"><c r="B3" t="inlineStr"><is><t>&#160; </t></is></c><c r="C3"><f>A1</f></c></row>
         <row r="7"><c r="AB7"><f>1/3</f><v>0.33333333333333331</v></c><c t="e"><v>#N/A</v></c></row>
@@ -36,7 +37,9 @@ def test_workbooks_give_back_their_cells_and_broken_files_are_listed(spark, tmp_
     texts = [None, None, "", " \n", " Ana ", "<é&>", 12, 46027.5]
     books = {
         f"branch {n}/b.xlsx": {
-            f"tab {tab}": [[chance.choice(texts) for _ in range(5)] for _ in range(size)] for tab, size in enumerate(sizes)
+            f"tab {tab}": [
+                [chance.choice(texts) for _ in range(5)] for _ in range(size)
+            ] for tab, size in enumerate(sizes)
         }
         for n, sizes in enumerate([(0, 1, 20), (6_000,), ()])
     }
@@ -90,7 +93,12 @@ def test_an_archive_comes_back_from_the_inbox_under_any_name(spark, tmp_path):
 
 
 def test_files_dropped_by_hand_are_named_by_their_path(spark, tmp_path):
-    dropped = {"loose 100%.xlsx": b"1", "batch=7/branch/a+b.xlsx": b"2", "batch=7/failed.xlsx": b"", "batch=7/_part": b""}
+    dropped = {
+        "loose 100%.xlsx": b"1",
+        "batch=7/branch/a+b.xlsx": b"2",
+        "batch=7/failed.xlsx": b"",
+        "batch=7/_part": b"",
+    }
     for name, content in dropped.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)

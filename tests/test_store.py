@@ -77,7 +77,9 @@ def test_a_missing_table_is_named(store):
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.none() | st.text('",\r\n\t\\ #aé\N{CAMERA}\0', max_size=6), min_size=20, max_size=60))
-@example(["", None, " ", '"', '""', "\r", "\n", "a\r\nb", "\\", '\\"', "\\N", "null", "#", "\N{ZERO WIDTH NO-BREAK SPACE}"])
+@example(
+    ["", None, " ", '"', '""', "\r", "\n", "a\r\nb", "\\", '\\"', "\\N", "null", "#", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+)
 def test_csv_gives_back_any_text(spark, texts):
     rows = frame(spark, [(text, n, text) for n, text in enumerate(texts)], "first string, n int, last string")
     assert rows_of(Store(spark).save("t", rows, file_format="csv")) == rows_of(rows)
@@ -86,7 +88,11 @@ def test_csv_gives_back_any_text(spark, texts):
 def test_csv_gives_back_typed_values_and_lists(spark, store):
     rows = frame(
         spark,
-        [(date(2024, 2, 29), Decimal("-0.10"), 0.1 + 0.2, True, ['a,"b"', ""]), (None,) * 5, (None, None, 1e-300, False, [])],
+        [
+            (date(2024, 2, 29), Decimal("-0.10"), 0.1 + 0.2, True, ['a,"b"', ""]),
+            (None,) * 5,
+            (None, None, 1e-300, False, []),
+        ],
         "day date, price decimal(28,2), share double, flag boolean, items array<string>",
     )
     assert rows_of(store.save("t", rows, file_format="csv")) == rows_of(rows)

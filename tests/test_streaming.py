@@ -75,6 +75,11 @@ def test_the_intake_counts_each_file_once_on_the_day_it_was_received(spark, tmp_
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_second_delivery(patch, committed=True)
         deliver(("a.xlsx", 1, tuesday, content), ("cut.xlsx", 1, tuesday, content[:50]))
-    assert deliver(("late copy.xlsx", 1, monday, content)) == [(monday.date(), 1, 0, 2, 1), (tuesday.date(), 3, 2, 2, 1)]
+    assert deliver(("late copy.xlsx", 1, monday, content)) == [
+        (monday.date(), 1, 0, 2, 1),
+        (tuesday.date(), 3, 2, 2, 1),
+    ]
     written = Store(spark, store.root)
-    assert [written.read(name).count() for name in ("staging_bookings", "rejected_rows", "unreadable_files")] == [4, 2, 2]
+    assert [
+        written.read(name).count() for name in ("staging_bookings", "rejected_rows", "unreadable_files")
+    ] == [4, 2, 2]
