@@ -124,7 +124,7 @@ def seasonality(bookings: DataFrame) -> DataFrame:
     """Each package's share of each month of the year, and that share against its usual one (`season_index`)."""
     month = F.month("session_date").cast("bigint").alias("month_of_year")
     counts = bookings.where("package_id IS NOT NULL").groupBy("package_id", month).count()
-    months = counts.groupBy("month_of_year").agg(F.sum("count").alias("of_month"))
+    twelve_months = counts.groupBy("month_of_year").agg(F.sum("count").alias("of_month"))
     packages = counts.groupBy("package_id").agg(
         F.map_from_entries(F.collect_list(F.struct("month_of_year", "count"))).alias("per_month"),
         F.sum("count").alias("of_package"),
@@ -133,7 +133,7 @@ def seasonality(bookings: DataFrame) -> DataFrame:
         packages.withColumn("usual_share", F.col("of_package") / counts.agg(F.sum("count")).scalar())
         .withColumn("month_of_year", F.expr("explode(sequence(1L, 12L))"))
         .withColumn("n_bookings", F.expr("coalesce(per_month[month_of_year], 0)"))
-        .join(F.broadcast(months), "month_of_year", "left")
+        .join(F.broadcast(twelve_months), "month_of_year", "left")
         .withColumn("share", F.col("n_bookings") / F.col("of_month"))
         .selectExpr("package_id", "month_of_year", "n_bookings", "share", "share / usual_share AS season_index")
     )

@@ -80,3 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.result:
         result = Store(spark, args.result).save(job.__name__, result)
     result.show(args.show, truncate=40)
+    if "out" in args:
+        written = Store(spark, args.out)
+        print(f"Version {written.version} of {written.root} holds:")
+        for table, entry in sorted(written.tables.items()):
+            print(f"  {table}", *(written.folders(table) if entry.file_format == "csv" else []))

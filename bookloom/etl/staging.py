@@ -81,8 +81,9 @@ def change_history(bookings: DataFrame, staged: DataFrame) -> DataFrame:
 
     The stored booking, if any, comes first. An entry that equals the one before it is no new version.
     """
-    incoming = without_copies(staged.where(IS_VALID).select(*POSITION, "booking_id", *BOOKING_VALUES))
-    stored = bookings.join(incoming, "booking_id", "left_semi").select("booking_id", *BOOKING_VALUES)
+    valid = staged.where(IS_VALID)
+    incoming = without_copies(valid.select(*POSITION, "booking_id", *BOOKING_VALUES))
+    stored = bookings.join(valid.select("booking_id").distinct(), "booking_id").select("booking_id", *BOOKING_VALUES)
     # A stored booking has a null position, which sorts before every batch.
     entries = materialize(
         incoming.unionByName(stored, allowMissingColumns=True).select(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from bookloom.runtime import materialize, task_count
 
 MAX_BROADCAST_ROWS = 200_000
-HOT_KEY_SAMPLE = 0.05
+MIN_HOT_KEY_ROWS = 20_000
+SAMPLES_PER_HOT_KEY = 50
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,18 @@ def key_hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The estimated share, by key hash, of each key that would fill more than half an average task.
 
-    A frequent-items sketch finds them without a shuffle. There are at most two per task.
+    The sample grows with the number of tasks and not with the rows, and there are about two such keys per
+    task at most. A wrong estimate only affects balance.
     """
-    n_slots = 2 * task_count(rows.sparkSession)
-    n_tracked = min(max(16 * n_slots, 1024), 1_000_000)
-    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {n_slots}, {n_tracked})"
-    n_rows, frequent = rows.sample(HOT_KEY_SAMPLE, seed=0).selectExpr("count(*)", sketch).first()
-    return {key: count / n_rows for key, count in frequent if count * n_slots > n_rows}
+    n_rows = rows.count()
+    hot_rows = max(n_rows / (2 * task_count(rows.sparkSession)), MIN_HOT_KEY_ROWS)
+    if n_rows <= hot_rows:
+        return {}
+    fraction = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
+    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    return {
+        key: count / fraction / n_rows for key, count in counts.where(F.col("count") > hot_rows * fraction).collect()
+    }
 
 
 def salted_join(

@@ -83,6 +83,7 @@ def running(
             *(F.sum(value).alias(name) for name, value in sums.items()),
             *(edge(_pack(fields), F.struct(*order)).alias(name) for name, fields, _, edge in sides),
         )
+        # There is at most one cut group, and one further piece, per cut, so this window and broadcast are small.
         across = Window.partitionBy(*groups).orderBy("_slice")
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         piece = F.struct(*groups, "_slice")

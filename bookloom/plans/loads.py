@@ -90,18 +90,20 @@ def explode_addon_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_customers(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Match incoming bookings to customers by email, else phone, else name, and store the table with the new ones."""
-    staged, stored = read_tables(spark, data_dir, "staging_bookings", "customers")
+    store = Store(spark, out)
+    staged, stored = read_table(spark, data_dir, "staging_bookings"), _current(store, data_dir, "customers")
     winners = materialize(staging.latest_versions(staged, [*POSITION, *customers.CONTACT]))
     resolution = customers.resolve_customers(winners, stored)
-    Store(spark, out).publish(Replace("customers", stored.unionByName(resolution.new_customers)))
+    store.publish(Replace("customers", stored.unionByName(resolution.new_customers)))
     return resolution.bookings.select("booking_id", *customers.MATCH_KEY, "known_customer_id", "customer_id")
 
 
 def extend_catalogs(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store both catalogs with the packages and add-ons that incoming bookings name, and list them, new ones marked."""
-    staged, packages, addons = read_tables(spark, data_dir, "staging_bookings", "packages", "addons")
-    winners = materialize(staging.latest_versions(staged, ["package_id", "addons_text"]))
     store = Store(spark, out)
+    packages, addons = _current(store, data_dir, "packages"), _current(store, data_dir, "addons")
+    staged = read_table(spark, data_dir, "staging_bookings")
+    winners = materialize(staging.latest_versions(staged, ["package_id", "addons_text"]))
     store.publish(
         Replace("packages", packages.union(catalogs.unseen_items(winners, packages, "package_id"))),
         Replace("addons", addons.union(catalogs.unseen_items(loading.incoming_addons(winners), addons, "addon_id"))),
@@ -113,11 +115,11 @@ def extend_catalogs(spark: SparkSession, data_dir: str, *, out: str | None = Non
 
 def upsert_booking_addons(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the add-ons with those of every re-sent booking replaced by its new list, even an empty one."""
-    staged, booking_addons = read_tables(spark, data_dir, "staging_bookings", "booking_addons")
-    winners = materialize(staging.latest_versions(staged, ["addons_text"]))
-    stored = addon_totals(booking_addons).withColumn("origin", F.lit("stored"))
+    store = Store(spark, out)
+    winners = materialize(staging.latest_versions(read_table(spark, data_dir, "staging_bookings"), ["addons_text"]))
+    stored = addon_totals(_current(store, data_dir, "booking_addons")).withColumn("origin", F.lit("stored"))
     incoming = loading.incoming_addons(winners).withColumn("origin", F.lit("incoming"))
-    return Store(spark, out).save("booking_addons", replace_keys(stored, incoming, "booking_id", keys=winners))
+    return store.save("booking_addons", replace_keys(stored, incoming, "booking_id", keys=winners))
 
 
 def booking_change_history(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -133,6 +135,11 @@ def suggest_catalog_spellings(spark: SparkSession, data_dir: str, *, max_edits:
     )
 
 
+def _current(store: Store, data_dir: str, table: str) -> DataFrame:
+    """The table that a step builds on: the one that an earlier run stored, or else the input."""
+    return read_table(store.spark, store.root if table in store else data_dir, table)
+
+
 def _seeded_store(spark: SparkSession, data_dir: str, out: str | None) -> Store:
     """The store to load into. Its first load starts from a copy of the tables in `data_dir`."""
     store = Store(spark, out)

@@ -132,5 +132,5 @@ def recommend_personal_addons(spark: SparkSession, data_dir: str, *, cutoff: dat
     """Learn customers' tastes in add-ons, and suggest the best ones that each hasn't bought yet."""
     bookings, booking_addons = read_tables(spark, data_dir, "bookings", "booking_addons")
     train = materialize(ratings.addon_ratings(bookings.where(session_before(cutoff)), booking_addons))
-    model = factors.fit_ranker(train, materialize(train.select("item_id").distinct()), factors.ADDON_SETTINGS)
+    model = factors.fit_ranker(train, settings=factors.ADDON_SETTINGS)
     return retrieval.top_items(model, k).withColumnsRenamed({"user_id": "customer_id", "item_id": "addon_id"})

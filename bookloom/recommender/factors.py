@@ -8,7 +8,7 @@ is shuffled is one small vector per item and task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -25,11 +25,15 @@ from bookloom.functions.draws import SEED, uniform
 from bookloom.operators.joins import Dimension
 from bookloom.operators.matrices import as_lists, as_matrix, normal_equations, solve_ridge
 from bookloom.recommender.model import ITEM_DAMPING, USER_DAMPING, RatingModel
-from bookloom.recommender.ratings import with_negatives
-from bookloom.runtime import materialize, task_count
+from bookloom.recommender.ratings import PAIR, with_negatives
+from bookloom.runtime import materialize, partitions_for
 
 # Up to this many items, their terms are broadcast in each pass. Beyond it they are joined to the ratings.
 MAX_BROADCAST_ITEMS = 20_000
+MIN_EXAMPLES_PER_TASK = 20_000
+STARTING_SPREAD = 0.35
+
+ITEM_TERMS = "item_id string, terms array<double>"
 
 
 @dataclass(frozen=True)
@@ -50,83 +54,99 @@ PACKAGE_SETTINGS = FactorSettings()
 ADDON_SETTINGS = FactorSettings(n_factors=8, item_penalty=0.028)
 
 
-def fit_ranker(ratings: DataFrame, catalog: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
-    """Learn which items a user would take at all, against negatives drawn from `catalog`.
+def fit_ranker(
+    ratings: DataFrame, catalog: DataFrame | None = None, settings: FactorSettings = PACKAGE_SETTINGS
+) -> RatingModel:
+    """Learn which items a user would take at all, against sampled negatives. `ratings` should be materialized.
 
     The target is 1 for a rating and 0 for a negative, and the rating is the weight (Hu, Koren and
-    Volinsky, 2008). That ranks much better than predicting the counts. `ratings` should be materialized.
+    Volinsky, 2008), which ranks much better than predicting the counts. Negatives are drawn from `catalog`
+    and from the rated items: one that has left the catalog would otherwise seem to please everybody.
     """
-    examples = with_negatives(ratings, catalog, settings.negatives, settings.seed)
-    return _fit(
-        examples.selectExpr("user_id", "item_id", "sign(rating) AS target", "greatest(rating, 1D) AS weight"), settings
-    )
+    rated = ratings.select("item_id")
+    items = materialize((rated if catalog is None else rated.union(catalog)).distinct())
+    examples = with_negatives(ratings, items, settings.negatives, settings.seed)
+    weighted = examples.selectExpr(*PAIR, "sign(rating) AS target", "greatest(rating, 1D) AS weight")
+    return _fit(weighted, ratings.count() * (1 + settings.negatives), settings)
 
 
 def fit_rating_predictor(ratings: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
     """Learn the ratings themselves. Negatives would only pull the predictions down, so there are none."""
-    examples = ratings.selectExpr("user_id", "item_id", "rating AS target", "1D AS weight")
-    return _fit(examples, replace(settings, negatives=0))
+    examples = ratings.selectExpr(*PAIR, "rating AS target", "1D AS weight")
+    return _fit(examples, ratings.count(), replace(settings, negatives=0))
 
 
-def _fit(examples: DataFrame, settings: FactorSettings) -> RatingModel:
+def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> RatingModel:
     """Throughout, the `terms` of a user or item are its bias followed by its factors."""
     spark = examples.sparkSession
-    profiles = materialize(_by_user(examples))
-    totals = materialize(
-        profiles.selectExpr("posexplode(examples) AS (at, example)")
-        .groupBy("example.item_id")
-        .agg(
-            F.expr("count_if(example.target > 0) AS n_ratings"),
-            F.expr("count_if(at = 0) AS n_leading"),
-            F.expr("sum(example.weight) AS weight"),
-            F.expr("sum(example.weight * example.target) AS total"),
-        )
-    )
+    n_partitions = partitions_for(spark, n_examples, MIN_EXAMPLES_PER_TASK)
+    profiles = materialize(_by_user(examples, n_partitions))
+    totals = materialize(_item_totals(profiles))
     n_items, n_users, mean = totals.selectExpr(
-        "count(*)", "coalesce(sum(n_leading), 0)", "coalesce(sum(total) / sum(weight), 0)"
+        "count(*)", "coalesce(sum(n_users), 0)", "coalesce(sum(total) / sum(weight), 0)"
     ).first()
     user_penalties = np.array([USER_DAMPING] + [settings.user_penalty] * settings.n_factors)
     item_penalties = np.array([ITEM_DAMPING] + [settings.item_penalty * n_users] * settings.n_factors)
-    is_small = n_items <= MAX_BROADCAST_ITEMS
 
-    def over_users(task, items: DataFrame, schema: str) -> DataFrame:
-        if is_small:
-            rows, shared = profiles, spark.sparkContext.broadcast(items.toArrow())
+    def over_users(task: Callable, items: pa.Table | DataFrame, schema: str) -> DataFrame:
+        if isinstance(items, pa.Table):
+            rows, shared = profiles, spark.sparkContext.broadcast(items)
         else:
             flat = profiles.select("user_id", F.inline("examples"))
-            rows, shared = _by_user(Dimension(items, n_items).join_to(flat, "item_id", spread_by="user_id")), None
+            with_terms = Dimension(items, n_items).join_to(flat, "item_id", spread_by="user_id")
+            rows, shared = _by_user(with_terms, n_partitions), None
         return rows.mapInArrow(partial(task, _UserStep(mean, user_penalties, shared)), schema)
 
-    bias = (F.col("total") - F.col("weight") * mean) / (F.col("weight") + ITEM_DAMPING)
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(settings.n_factors)),
-        lambda n: 0.35 * (uniform("factors", "item_id", n, seed=settings.seed) - 0.5),
-    )
-    items = totals.select("item_id", F.array_prepend(noise, bias).alias("terms"))
-    add_up = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    solve_items = partial(_solve_items, item_penalties)
+    is_small = n_items <= MAX_BROADCAST_ITEMS
+    start = _starting_terms(totals, mean, settings)
+    items = start.toArrow() if is_small else start
     for _ in range(settings.n_passes if n_items else 0):
         parts = over_users(_item_equations, items, "item_id string, sums array<double>")
-        equations = parts.groupBy("item_id").agg(add_up)
+        equations = parts.groupBy("item_id").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         if is_small:
-            items = spark.createDataFrame(pa.Table.from_batches(solve_items(equations.toArrow().to_batches())))
+            items = pa.Table.from_batches(_solve_items(item_penalties, equations.toArrow().to_batches()))
         else:
-            items = materialize(equations.mapInArrow(solve_items, "item_id string, terms array<double>"))
+            items = materialize(equations.mapInArrow(partial(_solve_items, item_penalties), ITEM_TERMS))
 
     unpacked = ["n_ratings", "terms[0] AS bias", f"slice(terms, 2, {settings.n_factors}) AS factors"]
     users = over_users(_user_terms, items, "user_id bigint, terms array<double>, rated array<string>")
+    item_terms = spark.createDataFrame(items, ITEM_TERMS) if is_small else items
     return RatingModel(
         mean,
         users.withColumn("n_ratings", F.size("rated").cast("bigint")).selectExpr("user_id", *unpacked, "rated"),
-        Dimension(items.join(totals, "item_id").selectExpr("item_id", *unpacked), n_items),
+        Dimension(item_terms.join(totals, "item_id").selectExpr("item_id", *unpacked), n_items),
         asdict(settings),
     )
 
 
-def _by_user(examples: DataFrame) -> DataFrame:
+def _by_user(examples: DataFrame, n_partitions: int) -> DataFrame:
     example = F.struct(*(name for name in examples.columns if name != "user_id"))
-    spread = examples.repartition(task_count(examples.sparkSession), "user_id")
-    return spread.groupBy("user_id").agg(F.sort_array(F.collect_list(example)).alias("examples"))
+    users = examples.repartition(n_partitions, "user_id").groupBy("user_id")
+    return users.agg(F.sort_array(F.collect_list(example)).alias("examples"))
+
+
+def _item_totals(profiles: DataFrame) -> DataFrame:
+    """Sums per item. Each user counts towards `n_users` of their first item only, so those add up to all users."""
+    return (
+        profiles.selectExpr("posexplode(examples) AS (at, example)")
+        .groupBy("example.item_id")
+        .agg(
+            F.expr("count_if(example.target > 0) AS n_ratings"),
+            F.expr("count_if(at = 0) AS n_users"),
+            F.expr("sum(example.weight) AS weight"),
+            F.expr("sum(example.weight * example.target) AS total"),
+        )
+    )
+
+
+def _starting_terms(totals: DataFrame, mean: float, settings: FactorSettings) -> DataFrame:
+    """Each item's damped mean as its bias, and small random factors."""
+    bias = (F.col("total") - F.col("weight") * mean) / (F.col("weight") + ITEM_DAMPING)
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(settings.n_factors)),
+        lambda n: STARTING_SPREAD * (uniform("factors", "item_id", n, seed=settings.seed) - 0.5),
+    )
+    return totals.select("item_id", F.array_prepend(noise, bias).alias("terms"))
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ Spark writes every change to a new folder of plain Parquet or CSV files. A small
 written last, names the folders that make up each table:
 
     <root>/_versions/0000000007.json
-    <root>/bookings/write=7-3fa85f64/part-00000.parquet
-    <root>/month_package_popularity/write=7-9c1b22d0/month=2025-12/part-00000.parquet
+    <root>/bookings/write=000007-3fa85f64/part-00000.parquet
+    <root>/month_package_popularity/write=000007-9c1b22d0/month=2025-12/part-00000.parquet
 
 A job that stops half way leaves only folders that no manifest names, so it can simply run again. Nothing
 is overwritten or deleted, and earlier versions stay readable. One job writes to a store at a time.
@@ -189,9 +189,13 @@ class Store:
         self.publish(Replace(table, rows, partition_by, file_format))
         return self.read(table)
 
+    def folders(self, table: str) -> list[str]:
+        """Where the table's current files lie, for readers outside this library. Upserts are not included."""
+        return [f"{self.root}/{table}/{folder}" for folder in self.tables[table].folders]
+
     def new_folder(self, table: str) -> str:
         """An unused path for files of the next version."""
-        return f"{self.root}/{table}/write={self.version + 1}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{table}/write={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"

@@ -38,7 +38,8 @@ def test_load_a_folder_of_workbooks_then_export_and_report(spark, empty_dir, tmp
     cli.main(["export-merged-bookings", warehouse, "--out", str(reports)])
     cli.main(["top-packages-by-month", warehouse, "--result", str(reports)])
 
-    assert "week 1.xlsx" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "week 1.xlsx" in printed and f"{reports}/merged_bookings/write=" in printed
     lines = {line for part in reports.rglob("*.csv") for line in part.read_text().splitlines()}
     assert '1,1,solo,2026-01-05,90.00,,"Cruz, Ana",,,,,' in lines
     assert rows_of(Store(spark, str(reports)).read("top_packages_by_month")) == [("2026-01", 1, "solo", 1)]

@@ -125,6 +125,31 @@ def test_loading_staged_rows_twice_changes_no_table_and_accounts_for_every_row(s
     assert again.where("action = 'inserted' OR known_customer_id IS NULL").isEmpty()
 
 
+def test_an_older_batch_loaded_later_does_not_undo_a_correction(spark, tmp_path, store):
+    corrected = write_tables(tmp_path / "week 7", staging_bookings=[staged(2, 1, batch=7, price="70", addons="frame")])
+    late = write_tables(tmp_path / "week 3", staging_bookings=[staged(2, 1, batch=3), staged(3, 2, batch=3)])
+    loads.load_staged_bookings(spark, corrected, out=store.root)
+    after = loads.load_staged_bookings(spark, late, out=store.root)
+    assert rows_of(after.select("booking_id", "total_price", "action")) == [(1, 70, "kept"), (2, 100, "inserted")]
+    assert stored_tables(spark, store.root)["booking_addons"] == [(1, "frame", 1, None)]
+    assert Store(spark, store.root).read("load_report").first().n_superseded == 1
+
+
+@pytest.mark.parametrize(
+    "step, tables",
+    [
+        (loads.resolve_customers, ["customers"]),
+        (loads.extend_catalogs, ["packages", "addons"]),
+        (loads.upsert_booking_addons, ["booking_addons"]),
+    ],
+)
+def test_a_single_step_changes_nothing_the_second_time(spark, awkward_dir, store, step, tables):
+    step(spark, awkward_dir, out=store.root)
+    step(spark, awkward_dir, out=store.root)
+    first, second = (Store(spark, store.root, version) for version in (1, 2))
+    assert all(rows_of(first.read(table)) == rows_of(second.read(table)) for table in tables)
+
+
 def test_staging_a_batch_again_replaces_only_that_batch(spark, store):
     store.publish(staging.stage_batches(frame(spark, [staged(2, 1), staged(2, 2, batch=2)], "staging_bookings")))
     store.publish(staging.stage_batches(frame(spark, [staged(3, None, batch=2)], "staging_bookings")))

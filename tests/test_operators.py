@@ -54,7 +54,9 @@ def test_running_spreads_a_hot_group_over_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, lopsided, how):
+def test_salted_join_equals_a_plain_join(spark, lopsided, monkeypatch, how):
+    monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 1)
+    assert max(joins.hot_key_shares(lopsided, ["key"]).values()) == pytest.approx(0.5, abs=0.1)
     dimension = frame(spark, [("hot", 1), ("hot", 2), ("é", 3), (None, 4), ("unused", 5)], "key string, label int")
     assert_same_rows(joins.salted_join(lopsided, dimension, ["key"], ["id"], how), lopsided.join(dimension, "key", how))
 

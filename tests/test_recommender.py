@@ -153,7 +153,13 @@ def test_the_model_beats_popularity_on_later_bookings(sample_dir, trained):
         one(database, f"SELECT avg(hit) FROM ({ranking_metrics(lists, KNOWN_USERS_NEW_PAIRS)})")
         for lists in ("FROM lists", popular_lists(TRAIN_RATINGS))
     )
-    assert model > 2 * popular
+    assert model > 3 * popular
+
+
+def test_a_rare_package_outside_the_catalog_is_not_recommended_to_everyone(sample_dir, trained):
+    database = connect(sample_dir, lists=trained[1])
+    assert one(database, f"SELECT count(*) FROM ({TRAIN_RATINGS}) ANTI JOIN packages ON package_id = item_id") > 0
+    assert one(database, "SELECT avg((item_id NOT IN (SELECT package_id FROM packages))::INTEGER) FROM lists") < 0.02
 
 
 def test_neither_later_bookings_nor_row_order_influence_the_model(spark, sample_dir, trained, tmp_path):
@@ -212,6 +218,18 @@ def test_addon_suggestions_follow_planted_tastes(spark, tmp_path):
     assert np.mean([row.addon_id.startswith(f"taste {row.customer_id % 4}") for row in suggested]) > 0.9
 
 
+def test_addon_suggestions_beat_popularity_on_later_bookings(spark, sample_dir):
+    suggested = recommendations.recommend_personal_addons(spark, sample_dir)
+    database = connect(sample_dir, lists=suggested.toDF("user_id", "rank", "item_id", "score"))
+    bought = """SELECT customer_id AS user_id, addon_id AS item_id FROM bookings JOIN booking_addons USING (booking_id)
+                GROUP BY ALL HAVING year(min(session_date))"""
+    model, popular = (
+        one(database, f"SELECT sum(hit) FROM ({ranking_metrics(lists, f'{bought} >= 2025')})")
+        for lists in ("FROM lists", popular_lists(f"{bought} < 2025"))
+    )
+    assert model > popular
+
+
 def test_serving_fills_lists_and_attaches_addons(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

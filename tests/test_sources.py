@@ -6,13 +6,22 @@ from pathlib import Path
 
 import pytest
 
-from bookloom.plans import exports, spreadsheets
+from bookloom.plans import exports, exports_sql, spreadsheets
 from bookloom.sources import extract, xlsx
 from bookloom.sources.inbox import read_inbox, restore_archive
 from bookloom.sources.mapping import FIELDS, ColumnMapping
 from bookloom.sources.store import Store
 from tests import awkward
-from tests.support import RECEIVED, assert_same_rows, frame, rows_of, session_settings, workbook, write_tables
+from tests.support import (
+    RECEIVED,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    session_settings,
+    workbook,
+    write_tables,
+)
 
 
 def test_every_kind_of_cell_is_read_as_stored():
@@ -135,7 +144,22 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path)
     assert found == [(name, n, text) for name, texts in lines.items() for n, text in enumerate(texts, start=1)]
 
 
-def test_an_export_is_a_well_formed_extract(spark, sample_dir, tmp_path):
-    exported = exports.export_merged_bookings(spark, sample_dir, out=str(tmp_path))
-    parsed = exports.read_merged_extract(spark, sample_dir, files=f"{tmp_path}/merged_bookings")
+def test_an_export_replaces_the_last_and_is_a_well_formed_extract(spark, sample_dir, awkward_dir, store):
+    exports.export_merged_bookings(spark, awkward_dir, out=store.root)
+    exported = exports.export_merged_bookings(spark, sample_dir, out=store.root)
+    [folder] = Store(spark, store.root).folders("merged_bookings")
+    parsed = exports.read_merged_extract(spark, sample_dir, files=folder)
     assert_same_rows(parsed.select(*extract.COLUMNS), exported)
+
+
+def test_randomly_damaged_lines_are_judged_as_the_plain_statement_judges_them(spark, tmp_path):
+    chance = random.Random(9)
+    lines = []
+    for number in range(6_000):
+        line = list('12,3,solo,2024-02-29,-10.5,,"Cruz, ""A""", x ,"",frame,2,"1.25"')
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randrange(len(line) + 1)
+            line[at : at + chance.randint(0, 1)] = chance.choice(["", *'",\\ \t\r\0#-.9é', '""'])
+        lines.append(("made up.csv", number, "".join(line)))
+    data_dir = write_tables(tmp_path, extract_lines=lines)
+    assert_matches_sql(exports.read_merged_extract(spark, data_dir), exports_sql.PARSED_LINES, data_dir)
