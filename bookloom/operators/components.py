@@ -14,22 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.operators.joins import salted_join
-from bookloom.runtime import new_run_folder
+from bookloom.runtime import materialize, new_run_folder, partitions_for
 
 EDGES = "node bigint, root bigint"
+MIN_EDGES_PER_TASK = 10_000
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """`(node, root)` for every linked id that isn't the smallest of its component; `root` is the smallest."""
     spark = links.sparkSession
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = edges.where("node != root")
+    edges = materialize(edges.where("node != root"))
+    n_partitions = partitions_for(spark, edges.count(), MIN_EDGES_PER_TASK)
     while True:
         # Contracting before the shuffle leaves each node with one edge per task, however many it had.
-        contracted = edges.mapInArrow(_contract, EDGES).repartition("node").mapInArrow(_contract, EDGES)
+        by_node = edges.mapInArrow(_contract, EDGES).repartition(n_partitions, "node")
         # Unlike a checkpoint, a written table also resets the size estimates that self-joins multiply.
         folder = new_run_folder(spark)
-        contracted.write.parquet(folder)
+        by_node.mapInArrow(_contract, EDGES).write.parquet(folder)
         edges = spark.read.schema(EDGES).parquet(folder)
 
         ends = edges.selectExpr("stack(2, node, root, root, node) AS (id, neighbour)")

@@ -57,18 +57,19 @@ def search_top_items(model: RatingModel, k: int = LIST_LENGTH, tolerance: float
     shared = model.users.sparkSession.sparkContext.broadcast(cells)
     users = model.users.select("user_id", "bias", "factors", "rated")
 
-    def score_cells(searchers: DataFrame) -> DataFrame:
+    def score_cells(searchers: DataFrame, condition: str = "true") -> DataFrame:
         schema = searchers.withColumn("cell", F.lit(0).cast("bigint")).schema
         probes = searchers.mapInArrow(partial(_choose_cells, shared, model.n_factors, k), schema)
-        pairs = members.join_to(probes, "cell", spread_by="user_id").where("NOT array_contains(rated, item_id)")
         merit = F.col("item_bias") + dot("factors", "item_factors", model.n_factors)
-        return pairs.select("user_id", "bias", "item_id", merit.alias("merit"))
+        pairs = members.join_to(probes, "cell", spread_by="user_id").withColumn("merit", merit)
+        wanted = pairs.where(condition).where("NOT array_contains(rated, item_id)")
+        return wanted.select("user_id", "bias", "item_id", "merit")
 
     best_first = [F.desc("merit"), "item_id"]
     first = materialize(top_k(score_cells(users), ["user_id"], best_first, k))
     # A user with fewer than k items so far has already been through every cell.
     to_beat = first.where(F.col("rank") == k).select("user_id", (F.col("merit") + tolerance).alias("to_beat"))
-    found = first.drop("rank").unionByName(score_cells(users.join(to_beat, "user_id")))
+    found = first.drop("rank").unionByName(score_cells(users.join(to_beat, "user_id"), "merit >= to_beat"))
     score = model.mean + F.col("bias") + F.col("merit")
     return top_k(found, ["user_id"], best_first, k).select("user_id", "rank", "item_id", score.alias("score"))
 

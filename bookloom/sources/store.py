@@ -40,6 +40,7 @@ class TableFiles:
 
     schema: dict
     folders: list[str]
+    partition_by: str | None = None
     file_format: str = "parquet"
     key: str | None = None
     upserts: list[str] = field(default_factory=list)
@@ -66,20 +67,22 @@ class Replace:
             folders = [f"{name}/{partition}" for partition in files.list_names(store.spark, folder)]
         else:
             self.rows.write.parquet(folder)
-        return TableFiles(self.rows.schema.jsonValue(), folders, self.file_format)
+        return TableFiles(self.rows.schema.jsonValue(), folders, self.partition_by, self.file_format)
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table."""
+    """Add `rows` to the table, in the layout that it already has."""
 
     table: str
     rows: DataFrame
 
     def write(self, store: Store) -> TableFiles:
-        added = Replace(self.table, self.rows).write(store)
         stored = store.tables.get(self.table)
-        return dataclasses.replace(stored, folders=stored.folders + added.folders) if stored else added
+        if stored is None:
+            return Replace(self.table, self.rows).write(store)
+        added = Replace(self.table, self.rows, stored.partition_by, stored.file_format).write(store)
+        return dataclasses.replace(stored, folders=stored.folders + added.folders)
 
 
 @dataclass(frozen=True)
@@ -92,11 +95,13 @@ class ReplacePartitions:
     also_clear: Iterable[Any] = ()
 
     def write(self, store: Store) -> TableFiles:
+        stored = store.tables.get(self.table)
+        if stored and stored.partition_by != self.partition_by:
+            raise ValueError(f"The table {self.table!r} of {store.root} isn't partitioned by {self.partition_by}.")
         added = Replace(self.table, self.rows, self.partition_by).write(store)
         replaced = {folder.split("/")[1] for folder in added.folders}
         replaced.update(f"{self.partition_by}={value}" for value in self.also_clear)
-        stored = store.tables[self.table].folders if self.table in store else []
-        kept = [folder for folder in stored if folder.split("/")[1] not in replaced]
+        kept = [folder for folder in (stored.folders if stored else []) if folder.split("/")[1] not in replaced]
         return dataclasses.replace(added, folders=kept + added.folders)
 
 

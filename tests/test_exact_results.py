@@ -1,4 +1,6 @@
-"""Every job with an exact result against its plain SQL statement, on realistic and on awkward tables."""
+"""Every job with an exact result against its plain SQL statement, on realistic, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -96,8 +98,23 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running a few at a time, since a small job mostly waits for the scheduler."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

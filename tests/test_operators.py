@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bookloom.operators import joins, ordering
-from bookloom.operators.components import connected_components
+from bookloom.operators import components, joins, ordering
 from bookloom.operators.matrices import normal_equations, solve_ridge
 from tests.support import assert_same_rows, frame, plan_of, rows_of, session_settings
 
@@ -85,7 +84,8 @@ def test_dimension_is_broadcast_only_while_small(spark, lopsided, monkeypatch):
         assert_same_rows(large, small)
 
 
-def test_components_equal_a_flood_fill(spark):
+def test_components_equal_a_flood_fill(spark, monkeypatch):
+    monkeypatch.setattr(components, "MIN_EDGES_PER_TASK", 1)
     chance = random.Random(2)
     chain = chance.sample(range(2**40, 2**40 + 600), 600)
     links = list(zip(chain, chain[1:])) + [(n, n + 1) for n in range(-300, 0)]
@@ -96,7 +96,7 @@ def test_components_equal_a_flood_fill(spark):
         merged = groups.get(left, {left}) | groups.get(right, {right})
         groups.update(dict.fromkeys(merged, merged))
     with session_settings(spark, NO_SHORTCUTS):
-        found = rows_of(connected_components(frame(spark, links, "a bigint, b bigint"), "a", "b"))
+        found = rows_of(components.connected_components(frame(spark, links, "a bigint, b bigint"), "a", "b"))
     assert found == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 

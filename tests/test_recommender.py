@@ -1,13 +1,11 @@
 """Splits, negatives, the factor model, and the lists made from it."""
 
-from datetime import date
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bookloom.operators import joins
-from bookloom.plans import baselines, baselines_sql, recommendations
+from bookloom.plans import baselines, baselines_sql, exports, recommendations
 from bookloom.plans.baselines_sql import ALL_RATINGS, NEW_PAIRS, TRAIN_RATINGS, ranking_metrics
 from bookloom.recommender import factors, rankings, ratings, retrieval
 from bookloom.recommender.model import RatingModel
@@ -252,10 +250,11 @@ def test_serving_fills_lists_and_attaches_addons(spark, tmp_path):
     assert rows_of(recommendations.serve_recommendations(spark, data_dir)) == expected
 
 
-def test_serving_from_a_stored_model_fits_nothing(spark, sample_dir, trained, monkeypatch):
+def test_serving_from_a_stored_model_fits_nothing(spark, sample_dir, trained, store, monkeypatch):
     root, lists = trained
+    exports.build_popularity_artifacts(spark, sample_dir, out=store.root)
     monkeypatch.delattr(factors, "fit_ranker")
-    served = recommendations.serve_recommendations(spark, sample_dir, model=root, today=date(2025, 1, 1))
+    served = recommendations.serve_recommendations(spark, sample_dir, model=root, monthly=store.root)
     customers = read_table(spark, sample_dir, "customers").selectExpr("customer_id AS user_id")
     assert served.count() == 3 * customers.count()
     assert_same_rows(

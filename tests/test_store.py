@@ -50,6 +50,15 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, store):
     assert "PartitionFilters: [isnotnull(month" in plan_of(after.where("month = '02'"))
 
 
+def test_changes_respect_the_layout_of_the_stored_table(spark, store):
+    rows = frame(spark, [(1, "01")], COLUMNS)
+    store.publish(Replace("divided", rows, "month"), Replace("flat", rows))
+    store.publish(Append("divided", rows))
+    assert rows_of(store.read("divided")) == [(1, "01")] * 2
+    with pytest.raises(ValueError, match="isn't partitioned"):
+        store.publish(ReplacePartitions("flat", rows, "month"))
+
+
 def test_upserts_replace_whole_keys_before_and_after_they_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
     expected = []

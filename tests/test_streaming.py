@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from bookloom.plans import streams, streams_sql
 from bookloom.sources.inbox import restore_archive
 from bookloom.sources.store import Store
+from bookloom.sources.tables import SCHEMAS
+from bookloom.streaming import deliveries, pairings
 from tests import awkward
 from tests.support import assert_matches_sql, booking, frame, rows_of, staged, workbook, write_tables
 
@@ -61,6 +63,24 @@ def test_a_late_booking_joins_two_spells(spark, empty_dir, tmp_path, store):
     assert deliver("2025-06-29") == [("2025-01-01", 3, False)]
 
 
+def test_a_running_stream_picks_up_deliveries_and_sets_unknown_sales_aside(spark, tmp_path, store):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sales = deliveries.stream_landing(spark, str(landing), SCHEMAS["booking_addons"])
+    bookings = frame(spark, [booking(1, 1, "solo", "2025-01-01")], "bookings")
+    query = pairings.start_pairings(sales, bookings, store, interval="200 milliseconds")
+    try:
+        for n_sales in (1, 2):
+            delivery = frame(spark, [(1, "frame", 3, None), (9, "frame", 1, None)], "booking_addons")
+            delivery.coalesce(1).write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+            expected = [("solo", "frame", n_sales, 1, 3 * n_sales, date(2025, 1, 1))]
+            assert rows_of(pairings.current_pairings(store)) == expected
+    finally:
+        query.stop()
+    assert rows_of(store.read(pairings.UNMATCHED_SALES)) == [(9, "frame", 1, 1, None)] * 2
+
+
 def test_the_intake_counts_each_file_once_on_the_day_it_was_received(spark, tmp_path, store, monkeypatch):
     content = workbook({"S": [["Ref", "Name", "Date", "Total"], [1, "Ana", 46027, 5], [2, "Ben", "soon", 5]]})
     monday, tuesday = datetime(2026, 1, 5, 23, 59), datetime(2026, 1, 6)
