@@ -43,9 +43,8 @@ def link_accounts(customers: DataFrame) -> DataFrame:
     links = salted_join(contacts, shared, ["contact"], spread_by=["customer_id"])
     members = connected_components(links, "customer_id", "first_id")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    grouped = salted_join(members, sizes, ["root"], spread_by=["node"]).unionByName(
-        sizes.withColumn("node", F.col("root"))
-    )
+    roots = sizes.withColumn("node", F.col("root"))
+    grouped = salted_join(members, sizes, ["root"], spread_by=["node"]).unionByName(roots)
     return customers.join(grouped, F.col("customer_id") == F.col("node"), "left").selectExpr(
         "customer_id", "coalesce(root, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
@@ -60,13 +59,9 @@ def propose_merges(customers: DataFrame, bookings: DataFrame, min_score: float =
     matches = materialize(scored_matches(customers, min_score))
     members = connected_components(matches, "customer_id", "matched_id")
     evidence = ["score", "name_edits", "shared_contact", "n_holders"]
-    best = (
-        matches.selectExpr(
-            "stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, matched_id)", *evidence
-        )
-        .groupBy("node")
-        .agg(F.min_by(F.struct("matched_id", *evidence), F.struct(F.negative("score"), "matched_id")).alias("best"))
-    )
+    both_ways = "stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, matched_id)"
+    strongest = F.min_by(F.struct("matched_id", *evidence), F.struct(F.negative("score"), "matched_id"))
+    best = matches.selectExpr(both_ways, *evidence).groupBy("node").agg(strongest.alias("best"))
     activity = bookings.groupBy(F.col("customer_id").alias("node")).count()
     accounts = materialize(
         best.join(members, "node", "left")
@@ -83,11 +78,29 @@ def propose_merges(customers: DataFrame, bookings: DataFrame, min_score: float =
 
 
 def scored_matches(customers: DataFrame, min_score: float) -> DataFrame:
-    """Pairs of accounts with a common contact whose `score` for being one person, from 0 to 1, reaches `min_score`.
+    """Pairs of accounts with a common contact whose `score` for being one person, from 0 to 1, reaches `min_score`."""
+    pairs = _candidate_pairs(customers, min_score)
+    compared = pairs.selectExpr("*", "rarest.*", "bigint(levenshtein(name, other.name)) AS name_edits")
+    similar = f"name_edits <= {MAX_NAME_EDITS} AND 3 * name_edits < least(length(name), length(other.name))"
+    common = f"{PER_LOG_NAMESAKE} * ln(greatest(n_namesakes, other.n_namesakes, 2) - 1)"
+    score = _score(f"if({similar}, {UNIQUE_NAME} + {PER_NAME_EDIT} * name_edits + {common}, 0)")
+    scored = compared.selectExpr(
+        "customer_id",
+        "other.customer_id AS matched_id",
+        f"{score} AS score",
+        "name_edits",
+        "contact AS shared_contact",
+        "n_holders",
+    )
+    return scored.where(F.col("score") >= min_score)
+
+
+def _candidate_pairs(customers: DataFrame, min_score: float) -> DataFrame:
+    """Accounts with an `other` account to compare them with, and the `rarest` contact that both hold.
 
     Accounts meet in blocks: all holders of a contact, and those among them whose names become equal when
-    at most one letter is taken from each, as after one slip or swap. Each is compared with the first
-    account of each of its blocks, so the work is linear in the size of a block.
+    at most one letter is taken from each, as after one slip or swap. Each is paired with the first account
+    of each of its blocks, which connects the whole block with work that is linear in its size.
     """
     named = customers.withColumn("name", F.lower(text.squeeze("full_name")))
     contacts = materialize(contact_values(named).select("customer_id", "name", "contact"))
@@ -108,25 +121,12 @@ def scored_matches(customers: DataFrame, min_score: float) -> DataFrame:
     firsts = blocked.groupBy("block").agg(
         F.min(F.struct("customer_id", "name", "n_namesakes", "contact")).alias("first")
     )
-    pairs = (
+    return (
         salted_join(blocked, firsts, ["block"], spread_by=["customer_id"])
         .where("customer_id != first.customer_id AND contact = first.contact")
         .groupBy("customer_id", "name", "n_namesakes", F.col("first").dropFields("contact").alias("other"))
         .agg(F.min(F.struct("n_holders", "contact")).alias("rarest"))
     )
-    compared = pairs.selectExpr("*", "rarest.*", "bigint(levenshtein(name, other.name)) AS name_edits")
-    similar = f"name_edits <= {MAX_NAME_EDITS} AND 3 * name_edits < least(length(name), length(other.name))"
-    common = f"{PER_LOG_NAMESAKE} * ln(greatest(n_namesakes, other.n_namesakes, 2) - 1)"
-    score = _score(f"if({similar}, {UNIQUE_NAME} + {PER_NAME_EDIT} * name_edits + {common}, 0)")
-    scored = compared.selectExpr(
-        "customer_id",
-        "other.customer_id AS matched_id",
-        f"{score} AS score",
-        "name_edits",
-        "contact AS shared_contact",
-        "n_holders",
-    )
-    return scored.where(F.col("score") >= min_score)
 
 
 def _score(name_evidence: str | float) -> str:

@@ -26,13 +26,22 @@ def without_copies(rows: DataFrame) -> DataFrame:
 def map_columns(rows: DataFrame, mapping: ColumnMapping) -> DataFrame:
     """Replace each row's `cells` by the nine booking fields, still as typed.
 
-    A field takes the non-null cell with the most preferred heading, and the leftmost among equals.
+    A field takes the non-null cell with the most preferred heading, and the leftmost among equals. The
+    mapping enters the plan as data: written out as code, it makes a method too long for the JVM to compile.
     """
+    tiers_per_field = constant([mapping.headings(field) for field in FIELDS], "array<array<array<string>>>")
+
+    def pick_fields(headings: Column, texts: Column) -> Column:
+        return F.transform(tiers_per_field, lambda tiers: F.try_element_at(texts, _preferred_place(headings, tiers)))
+
     filled = F.filter("cells", lambda cell: cell.cell_text.isNotNull())
     headings = F.transform(filled, lambda cell: _comparable(cell.heading))
-    keyed = rows.withColumns({"_texts": filled.cell_text, "_headings": headings})
-    fields = (_pick(mapping.headings(field)).alias(field) for field in FIELDS)
-    return keyed.select(*(name for name in rows.columns if name != "cells"), *fields)
+    # As arguments of a lambda, both arrays are computed once per row and not once per alias.
+    picked = F.zip_with(F.array(headings), F.array(filled.cell_text), pick_fields)[0]
+    return rows.withColumn("_picked", picked).selectExpr(
+        *(name for name in rows.columns if name != "cells"),
+        *(f"_picked[{at}] AS {field}" for at, field in enumerate(FIELDS)),
+    )
 
 
 def type_fields(mapped: DataFrame) -> DataFrame:
@@ -90,15 +99,10 @@ def _comparable(heading: Column) -> Column:
     return F.lower(text.strip(heading))
 
 
-def _pick(tiers: list[list[str]]) -> Column:
-    """The text under the leftmost heading of the first tier that the row has.
-
-    The tiers are data, not code. Written out, a mapping makes a method too long for the JVM to compile.
-    """
+def _preferred_place(headings: Column, tiers: Column) -> Column:
+    """The place, from 1, of the leftmost heading of the first tier that the row has; null if it has none."""
 
     def leftmost(tier: Column) -> Column:
-        return F.array_min(F.array_remove(F.transform(tier, lambda heading: F.array_position("_headings", heading)), 0))
+        return F.array_min(F.array_remove(F.transform(tier, lambda heading: F.array_position(headings, heading)), 0))
 
-    preferred_first = constant(tiers, "array<array<string>>")
-    place = F.aggregate(preferred_first, F.expr("bigint(NULL)"), lambda found, tier: F.coalesce(found, leftmost(tier)))
-    return F.try_element_at("_texts", place.cast("int"))
+    return F.aggregate(tiers, F.expr("bigint(NULL)"), lambda found, tier: F.coalesce(found, leftmost(tier))).cast("int")

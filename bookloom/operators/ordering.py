@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -55,60 +55,74 @@ def running(
     `previous` and `following` take the neighbouring row's value. `rows` is read several times, so it
     should be stored or materialized.
     """
-    sums = {name: F.col(source) for name, source in (totals or {}).items()}
+    outputs: list[_Total | _Neighbour] = [_Total(name, F.col(source)) for name, source in (totals or {}).items()]
     if number:
-        sums[number] = F.lit(1)
-    sides = [
-        (name, fields, shift, edge)
-        for name, fields, shift, edge in (
-            ("_previous", previous, F.lag, F.max_by),
-            ("_following", following, F.lead, F.min_by),
-        )
-        if fields
-    ]
+        outputs.append(_Total(number, F.lit(1)))
+    if previous:
+        outputs.append(_Neighbour("_previous", previous, offset=1))
+    if following:
+        outputs.append(_Neighbour("_following", following, offset=-1))
+
     cuts = _sample_cuts(rows, groups, order)
     is_cut = key_hash_in(groups, {cut.group for cut in cuts}) if groups and cuts else F.lit(True)
     sliced = _with_slice(rows, F.when(is_cut, F.struct(*groups, *order)), cuts)
-
     window = Window.partitionBy(*groups, "_slice").orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    result = sliced.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in sums.items()}
-        | {name: shift(_pack(fields)).over(window) for name, fields, shift, _ in sides}
-    )
+    result = sliced.withColumns({output.name: output.within_piece(window) for output in outputs})
 
     if cuts:
-        cut_groups = sliced.where(is_cut)
-        pieces = cut_groups.groupBy(*groups, "_slice").agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(edge(_pack(fields), F.struct(*order)).alias(name) for name, fields, _, edge in sides),
-        )
-        # There is at most one cut group, and one further piece, per cut, so this window and broadcast are small.
+        # A piece is a cut group's part of one slice. Each cut makes two at most, so the seams are few.
+        pieces = sliced.where(is_cut).groupBy(*groups, "_slice").agg(*(output.of_piece(order) for output in outputs))
         across = Window.partitionBy(*groups).orderBy("_slice")
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         piece = F.struct(*groups, "_slice")
-        seams = pieces.select(
-            piece.alias("_piece"),
-            F.struct(
-                *(F.sum(name).over(earlier).alias(name) for name in sums),
-                *(shift(name).over(across).alias(name) for name, _, shift, _ in sides),
-            ).alias("_seam"),
-        )
-        types = result.schema
-        result = result.join(F.broadcast(seams), piece == F.col("_piece"), "left").withColumns(
-            {name: _add(F.col(name), F.col("_seam")[name]).cast(types[name].dataType) for name in sums}
-            | {name: F.coalesce(name, F.col("_seam")[name]) for name, *_ in sides}
-        )
-    return result.select(*rows.columns, *sums, *(f"{name}.*" for name, *_ in sides))
-
-
-def _pack(fields: Mapping[str, str]) -> Column:
-    """The values as one struct, so that a missing neighbour differs from a neighbour's null."""
-    return F.struct(*(F.col(source).alias(name) for name, source in fields.items()))
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+        carried = F.struct(*(output.from_other_pieces(across) for output in outputs))
+        seams = pieces.select(piece.alias("_piece"), carried.alias("_seam"))
+        patched = {output.name: output.patched().cast(result.schema[output.name].dataType) for output in outputs}
+        result = result.join(F.broadcast(seams), piece == F.col("_piece"), "left").withColumns(patched)
+    return result.select(*rows.columns, *(output.selection for output in outputs))
+
+
+class _Total:
+    """A running sum: that within the piece, plus the sums of the group's earlier pieces."""
+
+    def __init__(self, name: str, value: Column):
+        self.name = self.selection = name
+        self.value = value
+
+    def within_piece(self, window: WindowSpec) -> Column:
+        return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def of_piece(self, order: Sequence[str]) -> Column:
+        return F.sum(self.value).alias(self.name)
+
+    def from_other_pieces(self, window: WindowSpec) -> Column:
+        return F.sum(self.name).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias(self.name)
+
+    def patched(self) -> Column:
+        return F.expr(f"coalesce({self.name} + _seam.{self.name}, {self.name}, _seam.{self.name})")
+
+
+class _Neighbour:
+    """Values of the row `offset` places back; at the edge of a piece, of the facing row of the adjacent piece.
+
+    They travel as one struct, so that a missing neighbour differs from a neighbour's null.
+    """
+
+    def __init__(self, name: str, fields: Mapping[str, str], offset: int):
+        self.name, self.selection, self.offset = name, f"{name}.*", offset
+        self.values = F.struct(*(F.col(source).alias(field) for field, source in fields.items()))
+
+    def within_piece(self, window: WindowSpec) -> Column:
+        return F.lag(self.values, self.offset).over(window)
+
+    def of_piece(self, order: Sequence[str]) -> Column:
+        facing = F.max_by if self.offset > 0 else F.min_by
+        return facing(self.values, F.struct(*order)).alias(self.name)
+
+    def from_other_pieces(self, window: WindowSpec) -> Column:
+        return F.lag(self.name, self.offset).over(window).alias(self.name)
+
+    def patched(self) -> Column:
+        return F.coalesce(self.name, f"_seam.{self.name}")
 
 
 def _sample_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list[Row]:
