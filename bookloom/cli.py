@@ -36,7 +36,9 @@ OPTION_HELP = {
     "model": "store with the trained model (default: train one first)",
     "recommender": "store with the trained recommender (default: train one first)",
     "monthly": "store with the monthly popularity tables (default: build them first)",
+    "rehearse": "also prove that repeating or stopping the job is safe (default: yes)",
 }
+OPTION_PARSING = {date: {"type": date.fromisoformat}, bool: {"action": argparse.BooleanOptionalAction}}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,10 +66,10 @@ def build_parser() -> argparse.ArgumentParser:
             kind = next(iter(typing.get_args(hints[option])), hints[option])
             command.add_argument(
                 f"--{option.replace('_', '-')}",
-                type=date.fromisoformat if kind is date else kind,
                 default=default,
                 required=option == "out",
                 help=OPTION_HELP.get(option, f"default: {default}"),
+                **OPTION_PARSING.get(kind, {"type": kind}),
             )
     return parser
 

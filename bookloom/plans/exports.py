@@ -28,15 +28,18 @@ def export_merged_bookings(spark: SparkSession, data_dir: str, *, out: str | Non
     return Store(spark, out).save("merged_bookings", merged, file_format="csv")
 
 
-def publish_bookings_by_month(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the bookings by month, twice over, and give control totals of the stored copy.
+def publish_bookings_by_month(
+    spark: SparkSession, data_dir: str, *, rehearse: bool = True, out: str | None = None
+) -> DataFrame:
+    """Store the bookings by month, and give control totals of the stored copy to compare with the source.
 
-    If they equal those of the source, the copy is complete and publishing again has duplicated nothing.
+    With `rehearse` they are published a second time, so the totals also show that this duplicates nothing.
     """
     monthly = Replace("bookings_by_month", popularity.with_month(read_table(spark, data_dir, "bookings")), "month")
     store = Store(spark, out)
     store.publish(monthly)
-    store.publish(monthly)
+    if rehearse:
+        store.publish(monthly)
     return audits.monthly_control_totals(store.read(monthly.table))
 
 
@@ -55,9 +58,9 @@ def build_popularity_artifacts(
     """Publish the recommender's four monthly tables from the extract, and list their rows by `artifact`."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
     bookings, booking_addons = concurrently(
-        spark, partial(materialize, extract.extract_bookings(parsed)), partial(
-            materialize, extract.extract_addons(parsed)
-        )
+        spark,
+        lambda: materialize(extract.extract_bookings(parsed)),
+        lambda: materialize(extract.extract_addons(parsed)),
     )
     tables = popularity.monthly_tables(bookings, booking_addons)
     store = Store(spark, out)

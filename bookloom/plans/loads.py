@@ -45,20 +45,22 @@ def load_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | None
     return loading.bookings_after_load(store)
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Apply the staged batches one by one to a copy of the bookings, stop during the last, and carry on.
+def resume_interrupted_load(
+    spark: SparkSession, data_dir: str, *, rehearse: bool = True, out: str | None = None
+) -> DataFrame:
+    """Apply the staged batches one by one to a copy of the bookings, from where the last run stopped, and give the log.
 
-    This rehearses recovery: the second run knows only what is stored, skips the batches in the log and
-    redoes the unfinished one. The result is that log.
+    With `rehearse` a first run is stopped during the last batch. The next one knows only what is stored,
+    skips the batches in the log and redoes the unfinished one.
     """
     bookings, staged = read_tables(spark, data_dir, "bookings", "staging_bookings")
     table = "booking_values"
     store = Store(spark, out)
     copy = [] if table in store else [Replace(table, bookings.select("booking_id", *staging.BOOKING_VALUES))]
     store.publish(staging.stage_batches(staged), *copy)
-
-    last_batch = staged.agg(F.max("batch_id")).first()[0]
-    batches.apply_batches(store, table, should_stop=lambda batch_id: batch_id == last_batch)
+    if rehearse:
+        last_batch = staged.agg(F.max("batch_id")).first()[0]
+        batches.apply_batches(store, table, should_stop=lambda batch_id: batch_id == last_batch)
     restarted = Store(spark, store.root)
     batches.apply_batches(restarted, table)
     return batches.batch_log(restarted)
@@ -69,9 +71,8 @@ def validate_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | N
     rows = materialize(staging.with_errors(without_copies(read_table(spark, data_dir, "staging_bookings"))))
     is_valid = F.size("errors") == 0
     Store(spark, out).publish(
-        Replace(staging.REJECTED_TABLE, rows.where(~is_valid)), Replace(
-            "valid_rows", rows.where(is_valid).drop("errors")
-        )
+        Replace(staging.REJECTED_TABLE, rows.where(~is_valid)),
+        Replace("valid_rows", rows.where(is_valid).drop("errors")),
     )
     return rows.select(*POSITION, "booking_id", "errors", is_valid.alias("is_valid"))
 

@@ -54,18 +54,15 @@ def serve_recommendations(
     Customers whom the model can't serve get the favourites of the month before `today`, then of all time.
     """
     recommender, tables = concurrently(
-        spark, lambda: models.recommender(spark, data_dir, model, cutoff=None), lambda: models.monthly_tables(
-            spark, data_dir, monthly, today
-        )
-    )
-    month = month_before(today)
-    customers = read_table(spark, data_dir, "customers")
-    lists = serving.fill_lists(
-        customers, retrieval.top_items(recommender), tables.read(popularity.PACKAGE_POPULARITY), month
-    )
-    offers = serving.with_addons(
-        lists, tables.read(popularity.COOCCURRENCE), tables.read(popularity.ADDON_POPULARITY), month
+        spark,
+        lambda: models.recommender(spark, data_dir, model, cutoff=None),
+        lambda: models.monthly_tables(spark, data_dir, monthly, today),
     )
+    favourites = tables.read(popularity.PACKAGE_POPULARITY)
+    pairings, addons = tables.read(popularity.COOCCURRENCE), tables.read(popularity.ADDON_POPULARITY)
+    customers, month = read_table(spark, data_dir, "customers"), month_before(today)
+    lists = serving.fill_lists(customers, retrieval.top_items(recommender), favourites, month)
+    offers = serving.with_addons(lists, pairings, addons, month)
     return Store(spark, out).save("recommendations", offers.selectExpr(*lists.columns, "addons.addon_id AS addons"))
 
 
@@ -118,6 +115,7 @@ def tune_recommender(
         return model, evaluation.mean_metrics(judged, catalog).first()
 
     trials = concurrently(spark, *(partial(attempt, settings) for settings in TUNING_GRID))
+    # Of equally good trials the first wins, and the grid starts with the smallest model.
     best, _ = max(trials, key=lambda trial: trial[1].ndcg or 0.0)
     best.save(Store(spark, out))
     rows = [

@@ -41,18 +41,19 @@ def transform_sheet_rows(spark: SparkSession, data_dir: str, *, mapping: str | N
 
 
 def stage_booking_batches(
-    spark: SparkSession, data_dir: str, *, mapping: str | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, *, mapping: str | None = None, rehearse: bool = True, out: str | None = None
 ) -> DataFrame:
     """Stage the typed rows by batch with their errors, and count rows and errors in the stored table.
 
-    The newest batch is then staged a second time, as it would be when one of its files comes late. That
-    replaces it and nothing else, so the counts show that staging again is safe.
+    With `rehearse` the newest batch is staged a second time, as it would be when one of its files comes
+    late. That replaces it and nothing else, so the counts show that staging again is safe.
     """
     store = Store(spark, out)
     rows = materialize(_typed_rows(spark, data_dir, mapping))
     store.publish(staging.stage_batches(rows))
-    newest = rows.agg(F.max("batch_id")).scalar()
-    store.publish(staging.stage_batches(rows.where(F.col("batch_id") == newest)))
+    if rehearse:
+        newest = rows.agg(F.max("batch_id")).scalar()
+        store.publish(staging.stage_batches(rows.where(F.col("batch_id") == newest)))
     return staging.batch_counts(store.read(staging.STAGING_TABLE))
 
 

@@ -121,10 +121,12 @@ def stream_customer_lapses(
 
 
 def _feed(
-    store: Store, data_dir: str, table: str, landing: str | None, n_deliveries: int, start: Callable[
-        [DataFrame],
-        StreamingQuery,
-    ]
+    store: Store,
+    data_dir: str,
+    table: str,
+    landing: str | None,
+    n_deliveries: int,
+    start: Callable[[DataFrame], StreamingQuery],
 ) -> None:
     if landing:
         start(deliveries.stream_landing(store.spark, landing, SCHEMAS[table])).awaitTermination()

@@ -14,6 +14,7 @@ from bookloom.runtime import materialize, partitions_for
 
 ORDERINGS_PER_DOUBLING = 1.5
 MIN_ORDERINGS = 16
+MIN_ROWS_PER_TASK = 10_000
 
 
 def similar_customers(bookings: DataFrame, min_packages: int = 5, seed: int = SEED) -> DataFrame:
@@ -32,36 +33,39 @@ def similar_customers(bookings: DataFrame, min_packages: int = 5, seed: int = SE
     sets = materialize(
         customers.groupBy("packages").agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
     )
+    others = sets.selectExpr("first_id AS other_id", "packages AS other_packages")
+    matched = sets.join(_closest_met(sets, seed), "first_id", "left").join(others, "other_id", "left")
+    found = matched.withColumn("overlap", F.nullifzero(_jaccard("packages", "other_packages"))).drop("other_packages")
+    return salted_join(customers, found, ["packages"], spread_by=["customer_id"]).selectExpr(
+        "customer_id",
+        "CAST(size(packages) AS bigint) AS n_packages",
+        """CASE WHEN customer_id != first_id THEN first_id
+                WHEN customer_id != last_id THEN last_id
+                WHEN overlap IS NOT NULL THEN other_id END AS neighbour_id""",
+        "if(first_id != last_id, 1D, overlap) AS similarity",
+    )
+
+
+def _closest_met(sets: DataFrame, seed: int) -> DataFrame:
+    """Per set, known by its `first_id`, the `other_id` of the most similar set that it ever lies next to."""
     n_sets = sets.count()
     n_orderings = max(MIN_ORDERINGS, math.ceil(ORDERINGS_PER_DOUBLING * n_sets.bit_length()))
-    lots = F.transform("packages", lambda package: draw("ordering", "ordering", package, seed=seed))
+    lots = F.transform("packages", lambda package: draw("lookalike", "ordering", package, seed=seed))
     signed = materialize(
-        sets.repartition(partitions_for(sets.sparkSession, n_sets * n_orderings, 10_000), "first_id")
+        sets.repartition(partitions_for(sets.sparkSession, n_sets * n_orderings, MIN_ROWS_PER_TASK), "first_id")
         .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(n_orderings))))
         .select("ordering", F.sort_array(lots).alias("lots"), "first_id")
     )
     adjacent = running(
         signed, ["ordering"], ["lots", "first_id"], previous={"other_id": "first_id", "other_lots": "lots"}
     )
-    closest = (
+    return (
         adjacent.where("other_id IS NOT NULL")
         .select("first_id", "other_id", _jaccard("lots", "other_lots").alias("overlap"))
         .selectExpr("stack(2, first_id, other_id, other_id, first_id) AS (first_id, other_id)", "overlap")
         .groupBy("first_id")
         .agg(F.max(F.struct("overlap", "other_id")).other_id.alias("other_id"))
     )
-    matched = sets.join(closest, "first_id", "left").join(
-        sets.selectExpr("first_id AS other_id", "packages AS other_packages"), "other_id", "left"
-    )
-    found = matched.withColumn("overlap", F.nullifzero(_jaccard("packages", "other_packages"))).drop("other_packages")
-    return salted_join(customers, found, ["packages"], spread_by=["customer_id"]).selectExpr(
-        "customer_id",
-        "CAST(size(packages) AS bigint) AS n_packages",
-        """CASE WHEN customer_id != first_id THEN first_id
-                WHEN customer_id != last_id THEN last_id
-                WHEN overlap IS NOT NULL THEN other_id END AS neighbour_id""",
-        "if(first_id != last_id, 1D, overlap) AS similarity",
-    )
 
 
 def _jaccard(left: str, right: str) -> Column:

@@ -81,9 +81,8 @@ def with_negatives(ratings: DataFrame, catalog: DataFrame, per_rating: int = 4,
         lambda at: F.struct(draw("shuffle", "user_id", at, seed=seed).alias("lot"), at.alias("position")),
     )
     drawn = users.withColumn("drawn", F.array_except(tries, "rated"))
-    enough = F.when(F.size("drawn") >= wanted, F.col("drawn")).otherwise(
-        F.array_except(F.sort_array(lots).position, "rated")
-    )
+    shuffled = F.array_except(F.sort_array(lots).position, "rated")
+    enough = F.when(F.size("drawn") >= wanted, F.col("drawn")).otherwise(shuffled)
     picks = drawn.select("user_id", F.explode(F.slice(enough, 1, wanted)).alias("position"))
     negatives = numbered.join_to(picks, "position", spread_by="user_id").select(*PAIR, F.lit(0.0).alias("rating"))
     return ratings.select(*PAIR, "rating").union(negatives)

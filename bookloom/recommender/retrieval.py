@@ -112,6 +112,7 @@ def _choose_cells(shared: Broadcast, width: int, k: int, batches: Iterator[pa.Re
     centre, low, high = (as_matrix(cells[name], width) for name in ("centre", "low", "high"))
     for users in (chunk for batch in batches for chunk in row_chunks(batch, len(cells))):
         factors = as_matrix(users["factors"], width)
+        # Without its last digits, the promise picks the same cells in both steps, however users are batched.
         promise = np.round(best_bias + factors @ centre.T, 6)
         order = np.argsort(-promise, axis=1, kind="stable")
         needed = k + pc.list_value_length(users["rated"]).to_numpy()

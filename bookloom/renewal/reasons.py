@@ -16,20 +16,18 @@ def contributions(model: RenewalModel, inputs: DataFrame) -> DataFrame:
     Each split on a customer's path through a tree moves the expected outcome, and that move is credited to
     the split's feature (Saabas, 2014). The baseline and the effects add up to the log-odds of the probability.
     """
+    no_effects = constant([0.0] * len(model.features), "array<double>")
     if model.trees is None:
         scored = model.predict(inputs).drop("prediction")
         log_odds = F.log(F.col("probability") / (1 - F.col("probability")))
-        return scored.withColumns({"baseline": log_odds, "effects": F.lit([0.0] * len(model.features))})
+        return scored.withColumns({"baseline": log_odds, "effects": no_effects})
     baseline, per_leaf = _leaf_effects(model, inputs)
     routed = model.trees.copy().setLeafCol("leaves").transform(model.encode(inputs))
     table = constant(per_leaf, "array<array<array<double>>>")
     reached = F.zip_with(table, vector_to_array("leaves"), lambda tree, leaf: tree[leaf.cast("int")])
-    with_leaves = routed.select(
-        *inputs.columns, vector_to_array("probability")[1].alias("probability"), reached.alias("reached")
-    )
-    sums = (" + ".join(f"reached[{tree}][{at}]" for tree in range(len(per_leaf))) for at in range(len(model.features)))
-    effects = F.expr(f"array({', '.join(sums)})")
-    return with_leaves.withColumns({"baseline": F.lit(baseline), "effects": effects}).drop("reached")
+    effects = F.aggregate(reached, no_effects, lambda total, leaf: F.zip_with(total, leaf, lambda a, b: a + b))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return routed.select(*inputs.columns, probability, F.lit(baseline).alias("baseline"), effects.alias("effects"))
 
 
 def main_reasons(model: RenewalModel, inputs: DataFrame, n_reasons: int = 3) -> DataFrame:

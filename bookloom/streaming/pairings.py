@@ -11,7 +11,10 @@ from bookloom.sources.store import Append, Change, Replace, Store
 from bookloom.streaming.runner import start_stream
 
 PAIRINGS = "package_addon_pairings"
+COUNTED_SALES = "counted_sales"
 UNMATCHED_SALES = "sales_without_booking"
+
+SALE = ["booking_id", "addon_id"]
 PAIRING_COLUMNS = (
     "package_id string, addon_id string, n_sales bigint, n_bookings bigint, quantity bigint, last_date date"
 )
@@ -25,28 +28,33 @@ def current_pairings(store: Store) -> DataFrame:
 def start_pairings(sales: DataFrame, bookings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep sales, distinct bookings, units and the latest session per package and add-on.
 
-    Spark's state store remembers each booking and add-on, without a watermark, so a booking counts once
-    however far apart its sales arrive. Sales of unknown bookings are set aside, added up per add-on.
+    A table remembers each booking and add-on, so a booking counts once however far apart its sales arrive.
+    Streaming deduplication would do that too, but sends all copies of a sale to one task. Sales of unknown
+    bookings are set aside, added up per add-on.
     """
-    first_seen = sales.select("booking_id", "addon_id").dropDuplicates().withColumn("is_first", F.lit(True))
-    events = sales.unionByName(first_seen, allowMissingColumns=True)
 
     def changes_for(delivery: DataFrame) -> list[Change]:
-        sold = delivery.groupBy("booking_id", "addon_id").agg(
-            F.expr("count_if(is_first IS NULL) AS n_sales"),
-            F.count("is_first").alias("n_bookings"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("amount").alias("amount"),
+        sold = delivery.groupBy(*SALE).agg(
+            F.count("*").alias("n_sales"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+        )
+        # The stored tables are cut down to the delivery first, so a small delivery doesn't shuffle them.
+        sessions = bookings.join(sold, "booking_id", "left_semi")
+        counted = store.read_or_empty(COUNTED_SALES, sold.select(SALE).schema).join(sold, SALE, "left_semi")
+        matched = materialize(
+            sold.join(counted.withColumn("n_bookings", F.lit(0)), SALE, "left")
+            .fillna({"n_bookings": 1})
+            .join(sessions.selectExpr("booking_id", "package_id", "session_date AS last_date"), "booking_id", "left")
         )
-        sessions = bookings.selectExpr("booking_id", "package_id", "session_date AS last_date")
-        matched = materialize(sessions.join(sold, "booking_id", "left_semi").join(sold, "booking_id", "right"))
-        counted = matched.where("package_id IS NOT NULL").drop("booking_id", "amount")
-        so_far = current_pairings(store).unionByName(counted)
+        packaged = matched.where("package_id IS NOT NULL")
+        so_far = current_pairings(store).unionByName(packaged.drop("booking_id", "amount"))
         pairings = so_far.groupBy("package_id", "addon_id").agg(
             *(F.sum(name).alias(name) for name in ("n_sales", "n_bookings", "quantity")),
             F.max("last_date").alias("last_date"),
         )
-        unmatched = matched.where("last_date IS NULL").select("booking_id", "addon_id", "n_sales", "quantity", "amount")
-        return [Replace(PAIRINGS, pairings), Append(UNMATCHED_SALES, unmatched)]
+        return [
+            Replace(PAIRINGS, pairings),
+            Append(COUNTED_SALES, packaged.where("n_bookings = 1").select(SALE)),
+            Append(UNMATCHED_SALES, matched.where("last_date IS NULL").select(*SALE, "n_sales", "quantity", "amount")),
+        ]
 
-    return start_stream(events, store, "pairings", changes_for, interval)
+    return start_stream(sales, store, "pairings", changes_for, interval)

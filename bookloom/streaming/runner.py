@@ -26,12 +26,9 @@ def start_stream(
     progress = f"stream:{name}"
 
     def apply(delivery: DataFrame, number: int) -> None:
-        if number <= store.notes.get(progress, -1):
-            # Spark still has to run the delivery through, to bring its own state up to date.
-            delivery.write.format("noop").mode("append").save()
-            return
-        with cached(delivery):
-            store.publish(*changes_for(delivery), notes={progress: number})
+        if number > store.notes.get(progress, -1):
+            with cached(delivery):
+                store.publish(*changes_for(delivery), notes={progress: number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_streams/{name}")
