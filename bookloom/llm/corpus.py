@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from bookloom.operators.joins import Dimension
 from bookloom.runtime import new_run_folder, spread
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
