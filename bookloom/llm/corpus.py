@@ -11,6 +11,8 @@ from bookloom.runtime import new_run_folder, spread
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `<data_dir>/<name>.parquet`. A single small file is dealt out to all cores."""
@@ -33,10 +35,18 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`rows` as a Parquet table in the shared folder, which outlives executors and can be read by column."""
-    folder = new_run_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """`rows` as a Parquet table in the shared folder, which outlives executors and can be read by column.
+
+    Nothing needs the shuffle files behind a written table again, so Spark is asked to free them at once.
+    """
+    spark = rows.sparkSession
+    folder, setting = new_run_folder(spark), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, setting)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def lookup(rows: DataFrame) -> Dimension:

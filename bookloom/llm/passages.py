@@ -12,7 +12,6 @@ substrings, so equal windows have equal anchors. A *segment* is a stretch of win
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,11 +34,13 @@ RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end
 
 MAX_SEGMENT_WINDOWS = 256
 SEGMENTS_PER_BLOCK = 8192
-SAMPLES_PER_HOT_ANCHOR = 50
 PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
+# While it is sorted, a shard takes about 25 times its size on disk, so shards are smaller than shuffle partitions.
+SHARDS_PER_PARTITION = 4
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, hot_anchor_docs: int = 100_000) -> DataFrame:
+
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, hot_segments: int = 100_000) -> DataFrame:
     """Remove each byte that is covered by a string of `min_bytes` bytes which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings are judged on the
@@ -47,19 +48,22 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, hot_anchor_d
     and the `kept` bytes; a cut may fall inside a UTF-8 character. Null, empty and short texts lose nothing.
     Null and repeated ids are treated as in `identified`, and other columns are ignored.
 
-    An anchor that occurs in more than about `hot_anchor_docs` documents is spread over all shards, which only
-    affects balance.
+    An anchor with more than `hot_segments` distinct segments is spread over all shards. That only affects balance.
     """
     if min_bytes < 2:
         raise ValueError("A passage has at least two bytes.")
     corpus = identified(texts(docs))
     marked = corpus.join(stored(_lone_segments(corpus, min_bytes)), "doc_id", "left")
-    segments = _earliest(marked.mapInArrow(partial(_shared_segments, width=min_bytes), SEGMENTS))
-    shards = _split_hot_anchors(segments, corpus, min_bytes, hot_anchor_docs)
-    shards = shards.repartition(task_count(docs.sparkSession), "anchor").sortWithinPartitions("doc_id", "start")
-    originals = shards.mapInArrow(partial(_original_windows, width=min_bytes), ORIGINALS)
-    by_document = originals.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias("originals"))
-    return marked.join(by_document, "doc_id", "left").mapInArrow(partial(_cut, width=min_bytes), RESULT)
+    segments = stored(_earliest(marked.mapInArrow(partial(_shared_segments, width=min_bytes), SEGMENTS)))
+    originals = (
+        _split_hot_anchors(segments, min_bytes, hot_segments)
+        .repartition(SHARDS_PER_PARTITION * task_count(docs.sparkSession), "anchor")
+        .sortWithinPartitions("doc_id", "start")
+        .mapInArrow(partial(_original_windows, width=min_bytes), ORIGINALS)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "n_windows")).alias("originals"))
+    )
+    return marked.join(stored(originals), "doc_id", "left").mapInArrow(partial(_cut, width=min_bytes), RESULT)
 
 
 def _lone_segments(corpus: DataFrame, width: int) -> DataFrame:
@@ -85,15 +89,11 @@ def _earliest(segments: DataFrame) -> DataFrame:
     return first.select("anchor", "content", doc_id.alias("doc_id"), start.cast("int").alias("start"))
 
 
-def _split_hot_anchors(segments: DataFrame, corpus: DataFrame, width: int, hot_docs: int) -> DataFrame:
+def _split_hot_anchors(segments: DataFrame, width: int, hot_segments: int) -> DataFrame:
     """Break the segments of very common anchors into single windows, each with a hash of its own as anchor."""
-    fraction = min(1.0, SAMPLES_PER_HOT_ANCHOR / hot_docs)
-    sampled = corpus.sample(fraction, seed=0).mapInArrow(partial(_anchors, width=width), ANCHORS)
-    counts = sampled.groupBy("anchor").agg(F.count_distinct("doc_id").alias("n_docs"))
-    hot = lookup(counts.where(F.col("n_docs") > math.floor(hot_docs * fraction)).select("anchor"))
+    hot = lookup(segments.groupBy("anchor").count().where(F.col("count") > hot_segments).select("anchor"))
     if not hot.n_rows:
         return segments
-    segments = stored(segments)
     shift = F.explode(F.sequence(F.lit(0), F.length("content") - width))
     window = F.substring("content", F.col("shift") + 1, width)
     windows = hot.join_to(segments, "anchor", "doc_id", "left_semi").withColumn("shift", shift)
