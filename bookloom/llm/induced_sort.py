@@ -24,7 +24,7 @@ SUFFIX = np.dtype([("position", "<i8"), ("symbol", "<i4"), ("common", "<i4")])
 UNKNOWN = -1
 UP, DOWN = 1, -1
 
-BLOCK_SIZE = 1 << 16
+BLOCK_SIZE = 1 << 15
 SAMPLES_PER_BUCKET = 64
 
 
@@ -122,7 +122,7 @@ class _Level:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Order a bucket of several symbols in memory, along with the suffixes that it induces into itself."""
         positions, keys = [given["position"]], [2 * step * given["symbol"].astype(np.int64) + is_seed]
-        parents, n_suffixes = [], 0
+        parents, n_suffixes = [np.arange(len(given))], 0
         while len(positions[-1]):
             before = 2 * step * self.text[positions[-1] - 1].astype(np.int64)
             inducing = np.flatnonzero((before <= 2 * step * last) & (before >= keys[-1]) & (positions[-1] > 0))
@@ -131,14 +131,7 @@ class _Level:
             positions.append(positions[-1][inducing] - 1)
             keys.append(before[inducing])
         position, key, parent = map(np.concatenate, (positions, keys, parents))
-
-        # Suffixes arrive in the order in which their parents leave. Each pass settles one more generation.
-        arrival, settled = np.arange(n_suffixes), None
-        while not np.array_equal(order := np.lexsort((arrival[parent], key[parent])), settled):
-            arrival[len(given) + order] = np.arange(len(given), n_suffixes)
-            settled = order
-        by_arrival = np.concatenate([np.arange(len(given)), len(given) + order])
-        order = by_arrival[np.sort((key << 31) | arrival) & ((1 << 31) - 1)]
+        order = _leaving_order(key, parent, len(given))
         key = key[order]
         return _suffixes(position[order], step * (key >> 1), UNKNOWN), (key & 1).astype(bool)
 
@@ -211,6 +204,27 @@ class _Level:
         return disk_array((slots[starts >> 1] for starts in blocks_of(valleys, self.block_size)), np.int32), n_names
 
 
+def _leaving_order(key: np.ndarray, parent: np.ndarray, n_given: int) -> np.ndarray:
+    """The order in which a queue would release suffixes: by key, the first `n_given` as they are, then the others.
+
+    Those arrive as their parents leave, so ties go to ever more distant ancestors, twice as far in each pass.
+    """
+    slots, rank, ancestor = np.arange(len(key)), np.empty(len(key), np.int64), parent.copy()
+    packed = np.sort((key << 31) | slots)
+    members = order = packed & ((1 << 31) - 1)
+    is_first = changes(packed >> 31) | np.roll(order < n_given, 1)
+    while len(slots):
+        rank[members] = np.maximum.accumulate(slots * is_first)
+        slots = slots.compress(~(is_first & np.append(is_first[1:], True)))
+        members = order[slots]
+        pairs = (rank[members] << 31) | rank[ancestor[members]]
+        ancestor[members] = ancestor[ancestor[members]]
+        by_pair = np.argsort(pairs)
+        order[slots] = members = members[by_pair]
+        is_first = changes(pairs[by_pair])
+    return order
+
+
 def _suffixes(positions: np.ndarray, symbols: np.ndarray, common: np.ndarray | int) -> np.ndarray:
     block = np.empty(len(positions), SUFFIX)
     block["position"], block["symbol"], block["common"] = positions, symbols, common

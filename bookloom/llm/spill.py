@@ -17,7 +17,7 @@ import numpy as np
 from bookloom.llm.arrays import changes
 
 # A queue holds this many blocks in memory before it writes them out.
-BUFFERED_BLOCKS = 8
+BUFFERED_BLOCKS = 16
 
 
 def spill_file() -> BinaryIO:
