@@ -19,8 +19,8 @@ from bookloom.sources import files
 T = TypeVar("T")
 
 # Each batch looks the whole cache up again, so batches should have about as many pieces as the cache.
-BATCH_BYTES = 4 << 20
-CACHE_BYTES = 24 << 20
+BATCH_BYTES = 10 << 20
+CACHE_BYTES = 40 << 20
 
 # Pre-tokenizers whose words never reach from other characters into white space, or from a letter or digit into
 # a full stop or comma, and normalizers that don't look across such places either.
@@ -72,7 +72,7 @@ class PieceCache:
         self._encode_pieces = encode_pieces
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array, pieces_at_once: int = 4096) -> pa.ListArray:
+    def encode(self, texts: pa.Array, pieces_at_once: int = 1024) -> pa.ListArray:
         data, offsets = utf8(texts)
         is_cut = _word_starts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
@@ -83,8 +83,8 @@ class PieceCache:
         n_known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         known = numbered.dictionary
-        new = (known[at : at + pieces_at_once].to_pylist() for at in range(n_known, len(known), pieces_at_once))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_pieces, new)])
+        new = (known[at : at + pieces_at_once] for at in range(n_known, len(known), pieces_at_once))
+        ids = pa.concat_arrays([self._ids, *(self._encode_pieces(part.to_numpy(False).tolist()) for part in new)])
         by_piece = ids.take(numbered.indices[n_known:])
 
         # Frequent pieces tend to have been met early, so the latest make room.

@@ -58,6 +58,7 @@ def write_token_files(
     tokens = ordered.mapInArrow(partial(_encode_shard, SharedTokenizer(spark, tokenizer), end_id), TOKENS)
     layout = {
         "orc.write.format": "0.12",
+        "orc.compression.zstd.level": 1,
         "orc.stripe.size": stripe_bytes,
         "orc.rows.between.memory.checks": min(rows_per_group, 1000),
         "orc.row.index.stride": rows_per_group,
