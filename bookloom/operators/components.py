@@ -28,10 +28,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     n_partitions = partitions_for(spark, edges.count(), MIN_EDGES_PER_TASK)
     while True:
         # Contracting before the shuffle leaves each node with one edge per task, however many it had.
-        by_node = edges.mapInArrow(_contract, EDGES).repartition(n_partitions, "node")
+        by_node = edges.mapInArrow(contract, EDGES).repartition(n_partitions, "node")
         # Unlike a checkpoint, a written table also resets the size estimates that self-joins multiply.
         folder = new_run_folder(spark)
-        by_node.mapInArrow(_contract, EDGES).write.parquet(folder)
+        by_node.mapInArrow(contract, EDGES).write.parquet(folder)
         edges = spark.read.schema(EDGES).parquet(folder)
 
         ends = edges.selectExpr("stack(2, node, root, root, node) AS (id, neighbour)")
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = salted_join(edges, lowest, ["root"], spread_by=["node"]).selectExpr("node", "lowest AS root")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's edges by one edge from each id to the smallest id that they connect it with."""
     pairs = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if not pairs:
