@@ -12,11 +12,13 @@ as soon as it is later than all components, so most elements of a large bag draw
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from bookloom.llm.arrays import GOLDEN_GAMMA, Bags, Hasher, mix, owners_of, ranges
 
 MAX_POINTS_AT_ONCE = 64
+LEVELS_AT_ONCE = 1024
 
 
 def shingle_bags(texts: pa.Array, shingle_words: int, hasher: Hasher) -> Bags:
@@ -63,3 +65,25 @@ def weighted_jaccard(left: Bags, right: Bags, n_bags: int) -> np.ndarray:
     shared = np.bincount(left.owners, overlap, n_bags)
     total = np.bincount(left.owners, left.counts, n_bags) + np.bincount(right.owners, right.counts, n_bags)
     return shared / (total - shared)
+
+
+def similarity_matrix(bags: Bags, n_bags: int, probes: np.ndarray) -> np.ndarray:
+    """The weighted Jaccard similarity of each bag in `probes` to every bag.
+
+    A bag is the set of its elements' levels, so overlaps are products of 0-1 rows. Only the levels that a probe
+    shares with another bag need a column.
+    """
+    element = owners_of(bags.counts)
+    owners = bags.owners[element]
+    levels, _ = pd.factorize(mix(bags.elements)[element].view(np.int64) + ranges(0, bags.counts))
+    matters = (np.bincount(levels) > 1) & (np.bincount(levels, np.isin(owners, probes)) > 0)
+    owners, columns = owners[matters[levels]], (np.cumsum(matters) - 1)[levels[matters[levels]]]
+
+    shared = np.zeros((len(probes), n_bags))
+    for first in range(0, matters.sum(), LEVELS_AT_ONCE):
+        held = np.zeros((n_bags, min(LEVELS_AT_ONCE, matters.sum() - first)), np.float32)
+        inside = (columns >= first) & (columns < first + LEVELS_AT_ONCE)
+        held[owners[inside], columns[inside] - first] = 1
+        shared += held[probes] @ held.T
+    totals = np.bincount(bags.owners, bags.counts, n_bags)
+    return np.divide(shared, totals[probes, None] + totals - shared, out=shared)

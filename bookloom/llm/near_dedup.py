@@ -3,12 +3,12 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Each document is first checked against
 one likely partner, which joins up nearly all copies. Buckets that still hold several classes are then settled
 in passes: some *outsiders*, the members outside the bucket's largest class, become probes that meet all members
-of other classes and then leave the bucket. No bucket is capped, and one class is never compared with itself.
+and then leave the bucket. They meet in tiles of bounded size, as matrix products that emit one link per class.
+No bucket is capped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,24 +16,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.llm.arrays import Hasher, list_array, mix, slices
-from bookloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
+from bookloom.llm.bag_minhash import shingle_bags, signatures, similarity_matrix, weighted_jaccard
 from bookloom.llm.corpus import identified, lookup, stored, texts, without_ids
-from bookloom.operators.components import connected_components
+from bookloom.operators.components import EDGES, connected_components, contract
 from bookloom.operators.joins import Dimension, salted_join
 
-SKETCHES = "doc_id bigint, bag binary, buckets array<bigint>, nibbles array<bigint>"
+SKETCHES = "doc_id bigint, bag binary, weight bigint, buckets array<bigint>"
+SHINGLES = "doc_id bigint, shingle bigint, weight bigint"
 SCORED_PAIRS = "doc_id bigint, other_id bigint, similarity double"
 
-FIRST_PROBES = 32
-PROBE_GROWTH = 32
-TILE_ROWS = 256
+# Each side of a tile holds about this many shingles. Short documents count for more, which bounds its rows too.
+TILE_WEIGHT = 1 << 18
+MIN_WEIGHT = 192
 
-# A candidate is dismissed without its text if its signature agrees this many standard errors too rarely.
-SCREEN_ERRORS = 4.5
+# The first pass takes one tile's side of probes from each bucket, and every further pass this many times more.
+PROBE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,6 @@ class Similarity:
     n_bands: int = 32
     band_size: int = 6
 
-    @property
-    def signature_size(self) -> int:
-        return 16 * math.ceil(self.n_bands * self.band_size / 16)
-
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `doc_id`, `class_id`, `class_size` and `kept`.
@@ -84,97 +81,120 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _link_distinct_bags(corpus: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dimension:
     """`(node, root)` for each document that is connected to one with a smaller id."""
-    members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    members = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n_members"))
     members = stored(lookup(sizes.where("n_members > 1").drop("n_members")).join_to(members, "bucket", "doc_id"))
-    candidates = stored(lookup(members.select("doc_id").distinct()).join_to(corpus, "doc_id", "doc_id", "left_semi"))
+    candidates = _texts_of(members, corpus)
 
     votes = members.where("doc_id != other_id").groupBy("doc_id", "other_id").count()
     likeliest = F.min_by("other_id", F.struct(-F.col("count"), "other_id")).alias("other_id")
-    links = _verified(stored(votes.groupBy("doc_id").agg(likeliest)), candidates, similarity)
-    roots = lookup(connected_components(links, "doc_id", "other_id"))
+    links = stored(_verified(votes.groupBy("doc_id").agg(likeliest), candidates, similarity))
+    roots = lookup(connected_components(links, "node", "root"))
 
-    members, n_probes = members.select("bucket", "doc_id"), FIRST_PROBES
-    while not (mixed := _mixed_buckets(members, roots, n_probes)).isEmpty():
-        pairs = stored(_screened_pairs(mixed.join(sketches.select("doc_id", "nibbles"), "doc_id"), similarity))
-        if not pairs.isEmpty() and not (found := _verified(pairs, candidates, similarity)).isEmpty():
+    members, n_probe_tiles = members.drop("other_id"), 1
+    while not (mixed := _mixed_buckets(members, roots, n_probe_tiles)).isEmpty():
+        if not (found := stored(_links_in_tiles(mixed.join(candidates, "doc_id"), similarity))).isEmpty():
             links = links.unionByName(found)
-            roots = lookup(connected_components(links, "doc_id", "other_id"))
-        members = mixed.where("n_outsiders > n_probes AND NOT is_probe").select("bucket", "doc_id")
+            roots = lookup(connected_components(links, "node", "root"))
+        members = mixed.where("has_more_outsiders AND row IS NULL").select(*members.columns)
         if members.isEmpty():
             break
-        n_probes *= PROBE_GROWTH
+        candidates = _texts_of(members, candidates)
+        members = _possible_duplicates(members, candidates, similarity)
+        n_probe_tiles *= PROBE_GROWTH
     return roots
 
 
-def _mixed_buckets(members: DataFrame, roots: Dimension, n_probes: int) -> DataFrame:
-    """The members of buckets with several classes, with about `n_probes` outsiders of each marked as probes."""
+def _texts_of(members: DataFrame, corpus: DataFrame) -> DataFrame:
+    return stored(lookup(members.select("doc_id").distinct()).join_to(corpus, "doc_id", "doc_id", "left_semi"))
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of one pair per document, the links whose whole shingle multisets overlap enough."""
+    others = candidates.selectExpr("doc_id AS other_id", "text AS other_text")
+    both = salted_join(stored(pairs.join(candidates, "doc_id")), others, ["other_id"], spread_by=["doc_id"])
+    scored = both.mapInArrow(partial(_score, similarity), SCORED_PAIRS)
+    return scored.where(F.col("similarity") >= similarity.threshold).selectExpr("doc_id AS node", "other_id AS root")
+
+
+def _mixed_buckets(members: DataFrame, roots: Dimension, n_probe_tiles: int) -> DataFrame:
+    """The members of buckets with several classes. Each has a `column` of tiles, and this pass's probes a `row`."""
     members = roots.select("node AS doc_id", "root").join_to(members, "doc_id", "bucket", "left")
     members = members.withColumn("root", F.coalesce("root", "doc_id"))
-    shares = members.groupBy("bucket", "root").count()
-    buckets = shares.groupBy("bucket").agg(
-        F.sum("count").alias("n_members"),
-        (F.sum("count") - F.max("count")).alias("n_outsiders"),
-        F.max_by("root", F.struct("count", "root")).alias("largest"),
+    classes = members.groupBy("bucket", "root").agg(F.sum(F.greatest("weight", F.lit(MIN_WEIGHT))).alias("load"))
+    buckets = classes.groupBy("bucket").agg(
+        F.ceil(F.sum("load") / TILE_WEIGHT).alias("n_columns"),
+        F.ceil((F.sum("load") - F.max("load")) / TILE_WEIGHT).alias("n_lots"),
+        F.max_by("root", F.struct("load", "root")).alias("largest"),
     )
-    buckets = buckets.where("n_outsiders > 0").withColumn("n_probes", F.least("n_outsiders", F.lit(n_probes)))
-    is_probe = F.expr("root != largest AND pmod(xxhash64(doc_id, n_probes), n_outsiders) < n_probes")
-    return stored(lookup(buckets).join_to(members, "bucket", "doc_id").withColumn("is_probe", is_probe))
-
+    lot = F.pmod(F.xxhash64("doc_id", F.lit(n_probe_tiles)), F.col("n_lots"))
+    placed = lookup(buckets.where("n_lots > 0")).join_to(members, "bucket", "doc_id").select(
+        *members.columns,
+        "n_columns",
+        F.pmod(F.hash("doc_id"), F.col("n_columns")).alias("column"),
+        F.least("n_lots", F.lit(n_probe_tiles)).alias("n_rows"),
+        F.when(F.expr("root != largest") & (lot < n_probe_tiles), lot).alias("row"),
+        (F.col("n_lots") > n_probe_tiles).alias("has_more_outsiders"),
+    )
+    return stored(placed)
 
-def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Probes with the members of other classes whose signatures are close. Large buckets meet in tiles."""
-    n_rows, n_columns = (F.ceil(F.col(count) / TILE_ROWS) for count in ("n_probes", "n_members"))
 
-    def tiles(side: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        side = side.withColumn(own, F.pmod(F.hash("doc_id"), n_own))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+def _links_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between classes, from the exact similarity of each bucket's probes to all its members."""
 
-    probes = tiles(members.where("is_probe"), "row", n_rows, "column", n_columns).alias("probe")
-    others = tiles(members, "column", n_columns, "row", n_rows).alias("other")
-    size = similarity.signature_size
-    n_unequal = sum(_unequal_nibbles(F.expr(f"probe.nibbles[{at}] ^ other.nibbles[{at}]")) for at in range(size // 16))
-    chance = (1 - similarity.threshold) * 15 / 16
-    is_close = n_unequal <= size * chance + SCREEN_ERRORS * math.sqrt(size * chance * (1 - chance))
-    pairs = probes.join(others, ["bucket", "row", "column"]).where(F.expr("probe.root != other.root") & is_close)
-    ids = "probe.doc_id", "other.doc_id"
-    return pairs.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other_id")).distinct()
+    def link(tile: pa.Table) -> pa.Table:
+        roots, probes = tile["root"].to_numpy(), np.flatnonzero(tile["is_probe"].to_numpy())
+        bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words, Hasher())
+        rows, columns = np.nonzero(similarity_matrix(bags, len(roots), probes) >= similarity.threshold)
+        return pa.Table.from_batches(contract([pa.record_batch({"node": roots[probes[rows]], "root": roots[columns]})]))
 
+    down = "transform(sequence(0, n_rows - 1), at -> at * n_columns + column)"
+    across = "if(row IS NULL, array(), sequence(row * n_columns, (row + 1) * n_columns - 1))"
+    tiles = members.withColumn("tile", F.expr(f"explode(array_union({down}, {across}))"))
+    tiles = tiles.selectExpr("bucket", "tile", "root", "text", "row <=> tile DIV n_columns AS is_probe")
+    return tiles.groupBy("bucket", "tile").applyInArrow(link, EDGES)
 
-def _unequal_nibbles(difference: Column) -> Column:
-    folded = difference.bitwiseOR(F.shiftright(difference, 1))
-    return F.bit_count(folded.bitwiseOR(F.shiftright(folded, 2)).bitwiseAND(0x1111111111111111))
 
+def _possible_duplicates(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Without the members that have too many shingles of their own to match any other.
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole shingle multisets overlap enough."""
-    others = candidates.selectExpr("doc_id AS other_id", "text AS other_text")
-    half = stored(salted_join(pairs, candidates, ["doc_id"], ["other_id"]))
-    scored = salted_join(half, others, ["other_id"], ["doc_id"]).mapInArrow(partial(_score, similarity), SCORED_PAIRS)
-    return stored(scored.where(F.col("similarity") >= similarity.threshold))
+    That loses no link, and empties the large buckets of documents that merely share a long passage.
+    """
+    holders = candidates.mapInArrow(partial(_shingles, similarity), SHINGLES).groupBy("shingle")
+    holders = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.sum("weight").alias("own"))
+    shared = (F.col("weight") - F.zeroifnull("own")) / F.col("weight")
+    return stored(members.join(own, "doc_id", "left").where(shared >= similarity.threshold).drop("own"))
 
 
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: a digest of its bag, its bucket in each band, and four bits of each signature component."""
-    hasher, n_bands, size = Hasher(), similarity.n_bands, similarity.signature_size
+    """Per document: a digest of its bag, its number of shingles, and its bucket in each band."""
+    hasher, n_bands, size = Hasher(), similarity.n_bands, similarity.n_bands * similarity.band_size
     for batch in slices(batches):
         n_docs, rows = batch.num_rows, np.arange(batch.num_rows + 1)
         bags = shingle_bags(batch["text"], similarity.shingle_words, hasher)
-        components = signatures(bags, n_docs, size).astype(np.uint64)
-        placed = mix(components | (np.arange(size, dtype=np.uint64) << 32))[:, : n_bands * similarity.band_size]
+        placed = mix(signatures(bags, n_docs, size) | (np.arange(size, dtype=np.uint64) << 32))
         buckets = placed.reshape(n_docs * n_bands, -1).sum(axis=1)
-        nibbles = ((components & 15).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1)
         entries = np.stack([bags.elements, bags.counts.view(np.uint64)], axis=1)
+        firsts = np.searchsorted(bags.owners, rows[:-1])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "bag": [*map(xxhash.xxh3_128_digest, np.split(entries, np.searchsorted(bags.owners, rows[1:-1])))],
+                "bag": [xxhash.xxh3_128_digest(bag) for bag in np.split(entries, firsts[1:])],
+                "weight": np.add.reduceat(bags.counts, firsts),
                 "buckets": list_array(rows * n_bands, buckets.view(np.int64)),
-                "nibbles": list_array(rows * (size // 16), nibbles.view(np.int64)),
             }
         )
 
 
+def _shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = Hasher()
+    for batch in slices(batches):
+        bags = shingle_bags(batch["text"], similarity.shingle_words, hasher)
+        doc_ids = batch["doc_id"].take(bags.owners)
+        yield pa.record_batch({"doc_id": doc_ids, "shingle": bags.elements.view(np.int64), "weight": bags.counts})
+
+
 def _score(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in slices(slices(batches), "other_text"):
