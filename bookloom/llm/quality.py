@@ -1,6 +1,7 @@
 """Quality filtering: simple rules, and a hashed n-gram likelihood ratio (after Xie et al., NeurIPS 2023).
 
-Words and word pairs are hashed into buckets. One multinomial is counted on trusted documents and one on the whole
+Words, word pairs and the last two characters of words are hashed into buckets; the endings expose stray symbols
+even where whole words are too rare to count. One multinomial is counted on trusted documents and one on the whole
 corpus, and a document's score is the mean log ratio of the two over its n-grams. Only built-in functions are
 used, and scoring shuffles nothing.
 """
@@ -21,7 +22,7 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]+"
 
 # The corpus includes the trusted documents, so text like theirs scores about 0, and junk far below.
-MIN_SCORE = -0.08
+MIN_SCORE = -0.2
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 15, pseudo_count: float = 5.0
+    docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 16, pseudo_count: float = 10.0
 ) -> QualityModel:
     """Count the n-grams of all `docs`, and of those whose `doc_id` is in `trusted`, in one pass.
 
@@ -47,10 +48,9 @@ def fit_quality_model(
     reject documents. One number per bucket is collected.
     """
     trusted_ids = lookup(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
-    grams = _with(_word_hashes(_words()), lambda words: F.concat(words, _longer_grams(words, words, 2)))
     counts = (
         trusted_ids.join_to(texts(docs), "doc_id", "text", "left")
-        .select("is_trusted", F.explode(grams).alias("gram"))
+        .select("is_trusted", F.explode(_with_hashes(_grams)).alias("gram"))
         .groupBy(_bucket(F.col("gram"), n_buckets).alias("bucket"))
         .agg(F.count("*").alias("n_raw"), F.count("is_trusted").alias("n_trusted"))
     )
@@ -93,7 +93,7 @@ def _verdict(model: QualityModel, min_score: float) -> Column:
             "n_repeat_words": _n_words_in_repeats(_longer_grams(pairs, singles, 3)),
         }
         fields = (count.cast("bigint").alias(name) for name, count in counts.items())
-        return F.struct(*fields, model.score(F.concat(singles, pairs)).alias("score"))
+        return F.struct(*fields, model.score(_grams(words, singles, pairs)).alias("score"))
 
     def judge(found: Column) -> Column:
         names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -105,13 +105,7 @@ def _verdict(model: QualityModel, min_score: float) -> Column:
             found.score.alias("score"),
         )
 
-    def measure_words(words: Column) -> Column:
-        return _with(
-            _word_hashes(words),
-            lambda singles: _with(_longer_grams(singles, singles, 2), lambda pairs: measure(words, singles, pairs)),
-        )
-
-    return _with(_with(_words(), measure_words), judge)
+    return _with(_with_hashes(measure), judge)
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -122,12 +116,20 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+def _with_hashes(body: Callable[[Column, Column, Column], Column]) -> Column:
+    """`body` of the text's words, their hashes, and the hashes of their pairs."""
+
+    def of_words(words: Column) -> Column:
+        return _with(
+            F.transform(words, lambda word: F.xxhash64(word)),
+            lambda singles: _with(_longer_grams(singles, singles, 2), lambda pairs: body(words, singles, pairs)),
+        )
+
+    return _with(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), of_words)
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _grams(words: Column, singles: Column, pairs: Column) -> Column:
+    return F.concat(singles, pairs, F.transform(words, lambda word: F.xxhash64(F.substring(word, -2, 2))))
 
 
 def _longer_grams(shorter: Column, words: Column, n: int) -> Column:
@@ -150,5 +152,6 @@ def _n_words_in_repeats(triples: Column) -> Column:
         return F.filter(ordered, has_twin)
 
     placed = F.transform(triples, lambda triple, at: F.struct(triple.alias("hash"), at.alias("at")))
-    covered = F.transform(_with(F.sort_array(placed), repeated), lambda item: F.array(item.at, item.at + 1, item.at + 2))
+    twins = _with(F.sort_array(placed), repeated)
+    covered = F.transform(twins, lambda item: F.array(item.at, item.at + 1, item.at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -1,8 +1,8 @@
 """Severity of toxic language by cumulative-link ordinal regression (McCullagh, JRSS B, 1980).
 
-A text is a sparse vector of hashed words. One set of weights gives it a latent score, and ordered thresholds cut
-that score into grades: P(grade > k) = sigmoid(score - threshold[k]). Grade 0 is harmless. Weights are never
-negative, so no amount of harmless text hides an insult.
+A text is a sparse vector of hashed words and word stems. One set of weights gives it a latent score, and ordered
+thresholds cut that score into grades: P(grade > k) = sigmoid(score - threshold[k]). Grade 0 is harmless. Weights
+are never negative, so no amount of harmless text hides an insult.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookloom.llm.arrays import Bags, Hasher, is_letter_or_digit, list_array, owners_of, slices
+from bookloom.llm.arrays import Bags, Hasher, is_letter_or_digit, list_array, mix, owners_of, slices, utf8
 from bookloom.llm.corpus import identified, lookup, stored, texts
 from bookloom.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from bookloom.sources import files
@@ -32,6 +32,9 @@ SCORES = "doc_id bigint, toxic boolean, p_toxic double, severity double, grade i
 MIN_EVIDENCE = 18.0
 MIN_RATE_RATIO = 3.0
 
+# A longer word's first bytes count as words too, so that its rare inflections share their evidence.
+STEM_BYTES = (5, 7)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -50,7 +53,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, grades: DataFrame, split_flags: int = 1, max_examples: int = 40_000, max_words: int = 1000
+    docs: DataFrame, grades: DataFrame, split_flags: int = 1, max_examples: int = 40_000, max_words: int = 3000
 ) -> ToxicityModel:
     """Fit the model on `grades`, a table of `doc_id` and `grade` from 0 up.
 
@@ -73,7 +76,7 @@ def fit_toxicity_model(
     doc_ids, grade = (column.to_numpy() for column in examples.select("doc_id", "grade").toArrow().sort_by("doc_id"))
     if not grade.any():
         return ToxicityModel([], [], [])
-    uses = examples.select("doc_id", "grade", F.inline(F.arrays_zip("words", "counts"))).toDF("doc_id", "grade", "word", "n")
+    uses = examples.selectExpr("doc_id", "grade", "inline(arrays_zip(words, counts)) AS (word, n)")
     telling = lookup(_telling_words(uses, int((grade > 0).sum()), int((grade == 0).sum()), max_words))
     cells = telling.join_to(uses, "word", "doc_id", "left_semi").select("doc_id", "word", "n").toArrow()
     cells = cells.sort_by([("doc_id", "ascending"), ("word", "ascending")])
@@ -118,8 +121,12 @@ def _strength(counts: np.ndarray) -> np.ndarray:
 
 
 def _word_bags(texts: pa.Array, hasher: Hasher) -> Bags:
-    words = hasher.words(pc.utf8_lower(texts), is_letter_or_digit)
-    return Bags.of(owners_of(words.counts), words.hashes)
+    lower = pc.utf8_lower(texts)
+    words, lengths = hasher.words(lower, is_letter_or_digit), np.array(STEM_BYTES)
+    stem, word = np.nonzero(words.ends - words.starts > lengths[:, None])
+    stems = mix(hasher.spans(utf8(lower)[0], words.starts[word], words.starts[word] + lengths[stem]))
+    owners = owners_of(words.counts)
+    return Bags.of(np.append(owners, owners[word]), np.append(words.hashes, stems))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
