@@ -86,4 +86,5 @@ def similarity_matrix(bags: Bags, n_bags: int, probes: np.ndarray) -> np.ndarray
         held[owners[inside], columns[inside] - first] = 1
         shared += held[probes] @ held.T
     totals = np.bincount(bags.owners, bags.counts, n_bags)
+    shared[np.arange(len(probes)), probes] = totals[probes]
     return np.divide(shared, totals[probes, None] + totals - shared, out=shared)

@@ -13,3 +13,23 @@ SELECT doc_id,
        sha256(bare) AS text_sha256
 FROM texts
 """
+
+QUALITY_COUNTS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), triples AS (
+    SELECT doc_id, place, [word, lead(word) OVER in_text, lead(word, 2) OVER in_text] AS triple
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+), repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM (FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1), range(3) AS steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""

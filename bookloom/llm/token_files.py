@@ -31,6 +31,9 @@ from bookloom.runtime import task_count
 TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint"
 
+# The finest row index that ORC allows, since documents are large rows.
+ROWS_PER_GROUP = 1000
+
 
 def write_token_files(
     docs: DataFrame,
@@ -38,7 +41,6 @@ def write_token_files(
     tokenizer: str,
     end_id: int,
     stripe_bytes: int = 16 << 20,
-    rows_per_group: int = 1000,
     n_shards: int | None = None,
 ) -> None:
     """Encode every text with a `tokenizer.json`, append `end_id`, and write the ids to a new `folder`.
@@ -60,8 +62,8 @@ def write_token_files(
         "orc.write.format": "0.12",
         "orc.compression.zstd.level": 1,
         "orc.stripe.size": stripe_bytes,
-        "orc.rows.between.memory.checks": min(rows_per_group, 1000),
-        "orc.row.index.stride": rows_per_group,
+        "orc.rows.between.memory.checks": ROWS_PER_GROUP,
+        "orc.row.index.stride": ROWS_PER_GROUP,
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
