@@ -19,6 +19,7 @@ PER_NAME_EDIT = -0.75
 PER_LOG_CONTACT_HOLDER = -1.5
 PER_LOG_NAMESAKE = -0.5
 MAX_NAME_EDITS = 3
+LOWEST_SCORE = 0.01
 
 
 def contact_values(customers: DataFrame) -> DataFrame:
@@ -98,10 +99,11 @@ def scored_matches(customers: DataFrame, min_score: float) -> DataFrame:
 def _candidate_pairs(customers: DataFrame, min_score: float) -> DataFrame:
     """Accounts with an `other` account to compare them with, and the `rarest` contact that both hold.
 
-    Accounts meet in blocks: all holders of a contact, and those among them whose names become equal when
-    at most one letter is taken from each, as after one slip or swap. Each is paired with the first account
-    of each of its blocks, which connects the whole block with work that is linear in its size.
+    All holders of a contact meet, so no match is missed. `min_score` bounds how many that can be, whatever the
+    data: 15 at 0.5, 63 at 0.1 and about 300 at 0.01.
     """
+    if min_score < LOWEST_SCORE:
+        raise ValueError(f"Below a score of {LOWEST_SCORE}, strangers with a common contact would match.")
     named = customers.withColumn("name", F.lower(text.squeeze("full_name")))
     contacts = materialize(contact_values(named).select("customer_id", "name", "contact"))
     # A contact is passed over if so many hold it that not even equal, unique names could reach the score.
@@ -112,19 +114,12 @@ def _candidate_pairs(customers: DataFrame, min_score: float) -> DataFrame:
     )
     holders = materialize(salted_join(contacts, shared, ["contact"], spread_by=["customer_id"]))
     namesakes = named.groupBy("name").agg(F.count("*").alias("n_namesakes"))
-    shortened = "transform(sequence(1, length(name) + 1), at -> xxhash64(contact, overlay(name, '', at, 1)))"
-    blocked = materialize(
-        salted_join(holders, namesakes, ["name"], spread_by=["customer_id"]).withColumn(
-            "block", F.expr(f"explode(array_union({shortened}, array(xxhash64(contact))))")
-        )
-    )
-    firsts = blocked.groupBy("block").agg(
-        F.min(F.struct("customer_id", "name", "n_namesakes", "contact")).alias("first")
-    )
+    holders = materialize(salted_join(holders, namesakes, ["name"], spread_by=["customer_id"]))
+    others = holders.select("contact", F.struct("customer_id", "name", "n_namesakes").alias("other"))
     return (
-        salted_join(blocked, firsts, ["block"], spread_by=["customer_id"])
-        .where("customer_id != first.customer_id AND contact = first.contact")
-        .groupBy("customer_id", "name", "n_namesakes", F.col("first").dropFields("contact").alias("other"))
+        holders.join(others, "contact")
+        .where("other.customer_id < customer_id")
+        .groupBy("customer_id", "name", "n_namesakes", "other")
         .agg(F.min(F.struct("n_holders", "contact")).alias("rarest"))
     )
 

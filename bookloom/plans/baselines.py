@@ -116,9 +116,11 @@ def recommend_by_similar_packages(
     return neighbours.best_by_neighbours(ratings.training_ratings(read_table(spark, data_dir, "bookings"), cutoff), k)
 
 
-def approx_similar_customers(spark: SparkSession, data_dir: str, *, min_packages: int = 5) -> DataFrame:
-    """For each regular customer, a look-alike with nearly the same packages."""
-    return lookalikes.similar_customers(read_table(spark, data_dir, "bookings"), min_packages)
+def approx_similar_customers(
+    spark: SparkSession, data_dir: str, *, min_packages: int = 5, n_orderings: int = lookalikes.N_ORDERINGS
+) -> DataFrame:
+    """For each regular customer, a look-alike with nearly the same packages. More orderings find closer ones."""
+    return lookalikes.similar_customers(read_table(spark, data_dir, "bookings"), min_packages, n_orderings)
 
 
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_END) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +10,20 @@ from bookloom.operators.joins import salted_join
 from bookloom.operators.ordering import running
 from bookloom.runtime import materialize, partitions_for
 
-ORDERINGS_PER_DOUBLING = 1.5
-MIN_ORDERINGS = 16
+N_ORDERINGS = 32
 MIN_ROWS_PER_TASK = 10_000
 
 
-def similar_customers(bookings: DataFrame, min_packages: int = 5, seed: int = SEED) -> DataFrame:
+def similar_customers(
+    bookings: DataFrame, min_packages: int = 5, n_orderings: int = N_ORDERINGS, seed: int = SEED
+) -> DataFrame:
     """A `neighbour_id` and the exact Jaccard `similarity` to it, per customer with `min_packages` or more.
 
-    Customers with equal sets pair up directly. The distinct sets are sorted many times over, each time by
+    Customers with equal sets pair up directly. The distinct sets are sorted `n_orderings` times, each time by
     their packages in another random order. Similar sets share long prefixes and so land side by side
     (Bawa et al., LSH Forest, 2005); each is compared with the one before it, however crowded its
     surroundings. The neighbour is the best one met, which is nearly always close to the best there is.
+    More orderings find closer neighbours, at a cost in proportion.
     """
     customers = materialize(
         bookings.groupBy("customer_id")
@@ -34,7 +34,7 @@ def similar_customers(bookings: DataFrame, min_packages: int = 5, seed: int = SE
         customers.groupBy("packages").agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
     )
     others = sets.selectExpr("first_id AS other_id", "packages AS other_packages")
-    matched = sets.join(_closest_met(sets, seed), "first_id", "left").join(others, "other_id", "left")
+    matched = sets.join(_closest_met(sets, n_orderings, seed), "first_id", "left").join(others, "other_id", "left")
     found = matched.withColumn("overlap", F.nullifzero(_jaccard("packages", "other_packages"))).drop("other_packages")
     return salted_join(customers, found, ["packages"], spread_by=["customer_id"]).selectExpr(
         "customer_id",
@@ -46,10 +46,9 @@ def similar_customers(bookings: DataFrame, min_packages: int = 5, seed: int = SE
     )
 
 
-def _closest_met(sets: DataFrame, seed: int) -> DataFrame:
+def _closest_met(sets: DataFrame, n_orderings: int, seed: int) -> DataFrame:
     """Per set, known by its `first_id`, the `other_id` of the most similar set that it ever lies next to."""
     n_sets = sets.count()
-    n_orderings = max(MIN_ORDERINGS, math.ceil(ORDERINGS_PER_DOUBLING * n_sets.bit_length()))
     lots = F.transform("packages", lambda package: draw("lookalike", "ordering", package, seed=seed))
     signed = materialize(
         sets.repartition(partitions_for(sets.sparkSession, n_sets * n_orderings, MIN_ROWS_PER_TASK), "first_id")

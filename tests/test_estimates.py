@@ -1,5 +1,7 @@
 """Approximate and heuristic results against exact ones. All people here are made up for the tests."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -118,6 +120,18 @@ def test_merges_need_a_similar_name_and_a_contact_that_few_share(spark, tmp_path
     assert rows_of(merges.select("customer_id", "merge_into")) == [(1, 3), (2, 3), (8, 7)]
 
 
+def test_a_relative_does_not_hide_a_match_whatever_the_order_of_ids(spark, tmp_path):
+    families = list(permutations(["Linnea Svedberg", "Lynnea Svedburg", "Tobias Okonkwo"]))
+    customers = [
+        (10 * n + at, name, f"home{n}@example.org", None, None)
+        for n, names in enumerate(families)
+        for at, name in enumerate(names)
+    ]
+    merges = accounts.match_customers_fuzzy(spark, write_tables(tmp_path, customers=customers))
+    pairs = [tuple(10 * n + at for at, name in enumerate(names) if "Sved" in name) for n, names in enumerate(families)]
+    assert rows_of(merges.select("merge_into", "customer_id")) == pairs
+
+
 def test_merges_find_the_pairs_that_comparing_everyone_finds(spark, sample_dir):
     database = connect(sample_dir, merges=accounts.match_customers_fuzzy(spark, sample_dir))
     n_close, n_close_merged, n_far_merged = database.sql(
@@ -132,5 +146,5 @@ def test_merges_find_the_pairs_that_comparing_everyone_finds(spark, sample_dir):
             FROM (SELECT levenshtein(a.name, b.name) AS edits, a.person = b.person AS merged
                   FROM rare a JOIN rare b ON a.contact = b.contact AND a.customer_id < b.customer_id)"""
     ).fetchall()[0]
-    assert n_close_merged >= 0.98 * n_close > 0
+    assert n_close_merged == n_close > 0
     assert n_far_merged == 0
