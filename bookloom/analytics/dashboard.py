@@ -2,17 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookloom.functions import text
 from bookloom.functions.measures import money_or_zero, money_sum, month_of
-from bookloom.operators.joins import union_all
+from bookloom.operators.joins import Dimension, union_all
 
 REVENUE_DAYS = 7
 ACTIVE_DAYS = 30
 SAME_WEEKDAY_LAST_YEAR = 364
 
 
+def has_status(statuses: Sequence[str]) -> Column:
+    """Whether a booking's status is one of these, whatever its case and outer white space. A null one isn't."""
+    wanted = [status.strip().lower() for status in statuses if status.strip()]
+    return F.coalesce(F.lower(text.strip("status")).isin(wanted), F.lit(False))
+
+
+def selected(bookings: DataFrame, first: date | None, last: date | None, without: Sequence[str]) -> DataFrame:
+    """The bookings with a session from `first` through `last`, each optional, and none of the statuses `without`."""
+    if first:
+        bookings = bookings.where(F.col("session_date") >= first)
+    if last:
+        bookings = bookings.where(F.col("session_date") <= last)
+    return bookings.where(~has_status(without))
+
+
+def period_sales(bookings: DataFrame, packages: DataFrame, first: date, last: date, lost: Sequence[str]) -> DataFrame:
+    """Sold and lost bookings from `first` through `last` by package, by category and overall, against a year earlier.
+
+    The bookings are read once, and reduced to a row per customer and package before the levels are added up.
+    """
+    is_now = F.col("session_date").between(first, last)
+    is_before = F.col("session_date").between(F.add_months(F.lit(first), -12), F.add_months(F.lit(last), -12))
+    is_lost = has_status(lost)
+    kinds = {"revenue": is_now & ~is_lost, "lost_revenue": is_now & is_lost, "revenue_before": is_before & ~is_lost}
+    purchases = (
+        bookings.where(is_now | is_before)
+        .groupBy("package_id", "customer_id")
+        .agg(
+            F.count_if(kinds["revenue"]).alias("n_sold"),
+            F.count_if(kinds["lost_revenue"]).alias("n_lost"),
+            *(F.sum(F.when(applies, F.col("total_price"))).alias(name) for name, applies in kinds.items()),
+        )
+    )
+    categories = Dimension(packages.select("package_id", "category"), packages.count())
+    purchases = categories.join_to(purchases, "package_id", "customer_id", "left").fillna({"category": "unknown"})
+
+    def level(name: str, *keys: str) -> DataFrame:
+        totals = purchases.groupBy(*keys).agg(
+            F.zeroifnull(F.sum("n_sold")).alias("n_sold"),
+            F.count_distinct(F.when(F.col("n_sold") > 0, F.col("customer_id"))).alias("n_customers"),
+            money_sum("revenue").alias("revenue"),
+            F.zeroifnull(F.sum("n_lost")).alias("n_lost"),
+            money_sum("lost_revenue").alias("lost_revenue"),
+            money_sum("revenue_before").alias("revenue_before"),
+        )
+        return totals.select(F.lit(name).alias("level"), "*")
+
+    levels = union_all([level("package", "category", "package_id"), level("category", "category"), level("all")])
+    return levels.withColumn("growth", F.expr("try_divide(double(revenue - revenue_before), double(revenue_before))"))
+
+
 def package_overview(packages: DataFrame, bookings: DataFrame) -> DataFrame:
     """Bookings, distinct customers and revenue of every catalog package, sold or not."""
     sold = bookings.groupBy("package_id").agg(

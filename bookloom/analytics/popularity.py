@@ -5,13 +5,14 @@ Every status counts. Windows here run over aggregated rows, so a partition is at
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookloom.functions.measures import money_sum, month_of, session_in_month
-from bookloom.operators.joins import replace_keys
+from bookloom.etl.changes import months_in
+from bookloom.functions.measures import money_sum, month_of, session_in_month, session_in_months
+from bookloom.operators.joins import key_ranges, replace_keys
 from bookloom.operators.ordering import top_k
 from bookloom.runtime import materialize
 from bookloom.sources.store import Replace, ReplacePartitions, Store
@@ -33,56 +34,73 @@ def addon_baskets(booking_addons: DataFrame) -> DataFrame:
 
 def package_popularity(bookings: DataFrame) -> DataFrame:
     """Bookings per month and package, and their `share` of the month's bookings that have a package."""
-    packaged = with_month(bookings.where("package_id IS NOT NULL"))
-    counts = packaged.groupBy("month", "package_id").agg(F.count("*").alias("n_bookings"))
-    return counts.withColumn("share", F.col("n_bookings") / F.sum("n_bookings").over(Window.partitionBy("month")))
+    return _package_shares(with_month(bookings))
+
+
+def with_sales(bookings: DataFrame, booking_addons: DataFrame) -> DataFrame:
+    """Each booking with its `month` and its `sales`: the distinct add-ons with their units, or null."""
+    totals = booking_addons.groupBy("booking_id", "addon_id").agg(F.sum("quantity").alias("quantity"))
+    sales = totals.groupBy("booking_id").agg(F.collect_list(F.struct("addon_id", "quantity")).alias("sales"))
+    sold = with_month(bookings).join(sales, "booking_id", "left")
+    return sold.select("month", "customer_id", "package_id", "total_price", "sales")
 
 
 def addon_popularity(bookings: DataFrame, booking_addons: DataFrame) -> DataFrame:
     """Distinct bookings and units per month and add-on."""
     sales = booking_addons.groupBy("booking_id", "addon_id").agg(F.sum("quantity").alias("quantity"))
-    dated = with_month(bookings).join(sales, "booking_id")
-    return dated.groupBy("month", "addon_id").agg(F.count("*").alias("n_bookings"), F.sum("quantity").alias("quantity"))
+    return _addon_totals(with_month(bookings).join(sales, "booking_id"))
 
 
 def cooccurrence(bookings: DataFrame, booking_addons: DataFrame) -> DataFrame:
     """Bookings per month, package and add-on, and their `attach_rate` among that month's bookings of the package."""
-    baskets = with_month(bookings.where("package_id IS NOT NULL")).join(
-        addon_baskets(booking_addons), "booking_id", "left"
-    )
-    # A null add-on stands for the booking itself, so the same pass counts the denominator.
-    pairs = baskets.selectExpr("month", "package_id", "explode(array_append(coalesce(addons, array()), NULL)) addon_id")
-    counts = pairs.groupBy("month", "package_id", "addon_id").agg(F.count("*").alias("n_bookings"))
-    of_package = F.max("n_bookings").over(Window.partitionBy("month", "package_id"))
-    return counts.withColumn("attach_rate", F.col("n_bookings") / of_package).where("addon_id IS NOT NULL")
+    return _pairings(with_month(bookings).join(addon_baskets(booking_addons), "booking_id", "left"))
 
 
 def user_summary(bookings: DataFrame, booking_addons: DataFrame) -> DataFrame:
     """Bookings, distinct packages, add-on units and spend per customer and month."""
     units = booking_addons.groupBy("booking_id").agg(F.sum("quantity").alias("units"))
-    return (
-        with_month(bookings)
-        .join(units, "booking_id", "left")
-        .groupBy("customer_id", "month")
-        .agg(
-            F.count("*").alias("n_bookings"),
-            F.count_distinct("package_id").alias("n_packages"),
-            F.sum(F.coalesce("units", F.lit(0))).alias("addon_quantity"),
-            money_sum("total_price").alias("spend"),
-        )
-    )
+    return _customer_totals(with_month(bookings).join(units, "booking_id", "left"))
 
 
 def monthly_tables(bookings: DataFrame, booking_addons: DataFrame) -> dict[str, DataFrame]:
-    """The four monthly tables by name."""
+    """The four monthly tables by name. The add-ons are joined to the bookings once for all of them."""
+    sold = materialize(with_sales(bookings, booking_addons))
+    units = F.aggregate("sales.quantity", F.lit(0).cast("bigint"), lambda total, quantity: total + quantity)
     return {
-        PACKAGE_POPULARITY: package_popularity(bookings),
-        ADDON_POPULARITY: addon_popularity(bookings, booking_addons),
-        COOCCURRENCE: cooccurrence(bookings, booking_addons),
-        USER_SUMMARY: user_summary(bookings, booking_addons),
+        PACKAGE_POPULARITY: _package_shares(sold),
+        ADDON_POPULARITY: _addon_totals(sold.select("month", F.inline("sales"))),
+        COOCCURRENCE: _pairings(sold.withColumn("addons", F.col("sales.addon_id"))),
+        USER_SUMMARY: _customer_totals(sold.withColumn("units", units)),
     }
 
 
+def _package_shares(dated: DataFrame) -> DataFrame:
+    counts = dated.where("package_id IS NOT NULL").groupBy("month", "package_id").agg(F.count("*").alias("n_bookings"))
+    return counts.withColumn("share", F.col("n_bookings") / F.sum("n_bookings").over(Window.partitionBy("month")))
+
+
+def _addon_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("month", "addon_id").agg(F.count("*").alias("n_bookings"), F.sum("quantity").alias("quantity"))
+
+
+def _pairings(baskets: DataFrame) -> DataFrame:
+    baskets = baskets.where("package_id IS NOT NULL")
+    # A null add-on stands for the booking itself, so the same pass counts the denominator.
+    pairs = baskets.selectExpr("month", "package_id", "explode(array_append(coalesce(addons, array()), NULL)) addon_id")
+    counts = pairs.groupBy("month", "package_id", "addon_id").agg(F.count("*").alias("n_bookings"))
+    of_package = F.max("n_bookings").over(Window.partitionBy("month", "package_id"))
+    return counts.withColumn("attach_rate", F.col("n_bookings") / of_package).where("addon_id IS NOT NULL")
+
+
+def _customer_totals(with_units: DataFrame) -> DataFrame:
+    return with_units.groupBy("customer_id", "month").agg(
+        F.count("*").alias("n_bookings"),
+        F.count_distinct("package_id").alias("n_packages"),
+        F.sum(F.coalesce("units", F.lit(0))).alias("addon_quantity"),
+        money_sum("total_price").alias("spend"),
+    )
+
+
 def one_month(bookings: DataFrame, booking_addons: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
     """A month's bookings and their add-on rows, so that the other months' sales are never aggregated."""
     sessions = bookings.where(session_in_month(month))
@@ -94,18 +112,18 @@ def by_month(tables: Mapping[str, DataFrame]) -> list[Replace]:
     return [Replace(name, rows, partition_by="month") for name, rows in tables.items()]
 
 
-def refresh_package_popularity(store: Store, bookings: DataFrame, changed: DataFrame) -> list[str]:
-    """Rewrite the stored months that `changed` bookings enter or leave, and return those months.
+def refreshed_package_popularity(bookings: DataFrame, changed: DataFrame, stale: Sequence[str]) -> ReplacePartitions:
+    """The change that rewrites the `stale` months, and those that the `changed` bookings enter or leave.
 
-    `bookings` is the table before the change. A month that is left without bookings disappears.
+    `bookings` doesn't have the `changed` ones yet, which should be materialized. Only the rewritten months are
+    read, and one that is left without bookings disappears.
     """
     columns = ["booking_id", "package_id", "session_date"]
     before, incoming = bookings.select(columns), changed.select(columns)
-    moved = incoming.union(before.join(incoming, "booking_id", "left_semi"))
-    months = sorted(row.month for row in with_month(moved).select("month").distinct().collect())
-    after = replace_keys(before, incoming, "booking_id").where(month_of("session_date").isin(months))
-    store.publish(ReplacePartitions(PACKAGE_POPULARITY, package_popularity(after), "month", also_clear=months))
-    return months
+    replaced = before.where(key_ranges(incoming, "booking_id")).join(incoming, "booking_id", "left_semi")
+    months = sorted({*stale, *months_in(incoming.union(replaced), "session_date")})
+    after = replace_keys(before.where(session_in_months(months)), incoming, "booking_id")
+    return ReplacePartitions(PACKAGE_POPULARITY, package_popularity(after), "month", also_clear=months)
 
 
 def top_packages(popularity: DataFrame, k: int = 3) -> DataFrame:

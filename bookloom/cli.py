@@ -7,6 +7,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,26 @@ from bookloom.plans import (
     sales,
     spreadsheets,
     streams,
+    training,
+    weekly,
 )
 from bookloom.runtime import build_session
 from bookloom.sources.store import Store
 
-JOB_MODULES = (spreadsheets, loads, exports, sales, reports, accounts, baselines, recommendations, renewals, streams)
+JOB_MODULES = (
+    weekly,
+    spreadsheets,
+    loads,
+    exports,
+    sales,
+    reports,
+    accounts,
+    baselines,
+    recommendations,
+    renewals,
+    training,
+    streams,
+)
 
 OPTION_HELP = {
     "out": "store that receives the job's tables",
@@ -36,25 +52,26 @@ OPTION_HELP = {
     "model": "store with the trained model (default: train one first)",
     "recommender": "store with the trained recommender (default: train one first)",
     "monthly": "store with the monthly popularity tables (default: build them first)",
-    "rehearse": "also prove that repeating or stopping the job is safe (default: yes)",
+    "rehearse": "also prove that repeating or stopping the job is safe (default: no)",
+    "without": "statuses to leave out, separated by commas (default: none)",
 }
 OPTION_PARSING = {date: {"type": date.fromisoformat}, bool: {"action": argparse.BooleanOptionalAction}}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by command name."""
     return {
         name.replace("_", "-"): job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bookloom", description="Booking analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of input tables, or a store that a load has written")
@@ -66,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
             kind = next(iter(typing.get_args(hints[option])), hints[option])
             command.add_argument(
                 f"--{option.replace('_', '-')}",
-                default=default,
+                default=False if option == "rehearse" else default,
                 required=option == "out",
                 help=OPTION_HELP.get(option, f"default: {default}"),
                 **OPTION_PARSING.get(kind, {"type": kind}),
@@ -74,9 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    job = jobs()[args.command]
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    args = build_parser(modules).parse_args(argv)
+    job = jobs(modules)[args.command]
     spark = build_session(args.master)
     result = job(spark, args.data_dir, **{option: getattr(args, option) for option in job.__kwdefaults__ or {}})
     if args.result:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from bookloom.etl.staging import BOOKING_VALUES, STAGING_TABLE, latest_versions
-from bookloom.functions.measures import money_sum
+from bookloom.etl.changes import note_changed_months
+from bookloom.etl.customers import resolve_in_store
+from bookloom.etl.loading import as_bookings
+from bookloom.etl.staging import STAGING_TABLE, latest_versions
+from bookloom.functions.measures import money_sum, month_of
+from bookloom.operators.joins import key_ranges
 from bookloom.runtime import local_rows, materialize
 from bookloom.sources.store import Append, Store, Upsert
 
@@ -21,47 +25,55 @@ def batch_log(store: Store) -> DataFrame:
     return store.read_or_empty(BATCH_LOG, LOG_COLUMNS)
 
 
-def apply_batches(store: Store, table: str, should_stop: Callable[[int], bool] = lambda batch_id: False) -> list[int]:
-    """Upsert each staged batch that the log lacks into `table`, oldest first, and return those finished.
+def apply_batches(store: Store, should_stop: Callable[[int], bool] = lambda batch_id: False) -> list[int]:
+    """Upsert each staged batch that the log lacks into `bookings`, oldest first, and return those finished.
 
-    A batch and its line in the log become visible in the same version, so a batch is neither half applied
-    nor applied twice. `should_stop` is asked once a batch's files are written; if it says so, the batch
-    is abandoned, just as if the job had been killed there.
+    A batch, the accounts that it opens and its line in the log become visible in the same version, so a batch
+    is neither half applied nor applied twice. `should_stop` is asked once a batch's files are written; if it
+    says so, the batch is abandoned, just as if the job had been killed there.
     """
     done = [row.batch_id for row in batch_log(store).collect()]
     pending = store.read(STAGING_TABLE).where(~F.col("batch_id").isin(done))
-    winners = materialize(latest_versions(pending, BOOKING_VALUES, per=["batch_id", "booking_id"]))
-    finished = []
-    for line in _log_lines(store.read(table), pending, winners):
-        batch_id = line[0]
+    batch_ids = sorted(row.batch_id for row in pending.select("batch_id").distinct().collect())
+    if not batch_ids:
+        return []
+    resolution = resolve_in_store(materialize(latest_versions(pending, per=["batch_id", "booking_id"])), store)
+    is_near = key_ranges(pending, "booking_id")
+    winners = _with_replaced(materialize(resolution.bookings), store.read("bookings").where(is_near))
+    first_batches = winners.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
+    opened = materialize(resolution.new_customers.join(first_batches, "customer_id"))
+
+    n_bookings, revenue = store.read("bookings").agg(F.count("*"), money_sum("total_price")).first()
+    for n_finished, batch_id in enumerate(batch_ids):
+        in_batch = F.col("batch_id") == batch_id
         prepared = store.prepare(
-            Upsert(table, winners.where(F.col("batch_id") == batch_id), "booking_id"),
-            Append(BATCH_LOG, local_rows(store.spark, [line], LOG_COLUMNS)),
+            Upsert("bookings", as_bookings(winners.where(in_batch)), "booking_id"),
+            Append("customers", opened.where(in_batch).drop("batch_id")),
         )
         if should_stop(batch_id):
-            break
-        store.commit(prepared)
-        finished.append(batch_id)
-    return finished
+            return batch_ids[:n_finished]
+        written = store.read("bookings", prepared).where(is_near)
+        n_written, n_updated, gain, months = _effect(written, winners.where(in_batch))
+        n_bookings, revenue = n_bookings + n_written - n_updated, revenue + gain
+        line = local_rows(store.spark, [(batch_id, n_written - n_updated, n_updated, n_bookings, revenue)], LOG_COLUMNS)
+        store.commit(prepared | store.prepare(Append(BATCH_LOG, line)), note_changed_months(store, months))
+    return batch_ids
 
 
-def _log_lines(table: DataFrame, pending: DataFrame, winners: DataFrame) -> Iterator[tuple]:
-    """What each pending batch will do, oldest first, and the size and revenue of the table after it.
+def _with_replaced(winners: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add the price and date of what each winner `replaced`: that of an earlier batch, or else the stored booking."""
+    version = F.struct("total_price", "session_date")
+    stored = bookings.join(winners, "booking_id", "left_semi").select("booking_id", version.alias("stored"))
+    earlier = F.lag(version).over(Window.partitionBy("booking_id").orderBy("batch_id"))
+    return materialize(winners.join(stored, "booking_id", "left").withColumn("replaced", F.coalesce(earlier, "stored")))
 
-    A winner replaces its booking's winner of an earlier batch, or else the stored booking. So the table is
-    read once for the whole run and not once per batch.
-    """
-    stored = table.join(winners, "booking_id", "left_semi").selectExpr("booking_id", "total_price AS stored_price")
-    earlier_price = F.lag("total_price").over(Window.partitionBy("booking_id").orderBy("batch_id"))
-    effects = (
-        winners.join(stored, "booking_id", "left")
-        .select("batch_id", "total_price", F.coalesce(earlier_price, "stored_price").alias("replaced_price"))
-        .unionByName(pending.select("batch_id"), allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(F.count("total_price"), F.count("replaced_price"), money_sum("total_price") - money_sum("replaced_price"))
-    )
-    n_bookings, revenue = table.agg(F.count("*"), money_sum("total_price")).first()
-    for batch_id, n_winners, n_updated, gain in sorted(effects.collect()):
-        n_bookings += n_winners - n_updated
-        revenue += gain
-        yield batch_id, n_winners - n_updated, n_updated, n_bookings, revenue
+
+def _effect(written: DataFrame, batch: DataFrame) -> Row:
+    """Read back from the table: the batch's bookings, those it replaced, the gain in revenue, and its months."""
+    found = written.join(batch.select("booking_id", "replaced"), "booking_id")
+    return found.agg(
+        F.count("*"),
+        F.count("replaced"),
+        money_sum("total_price") - money_sum("replaced.total_price"),
+        F.array_union(F.collect_set(month_of("session_date")), F.collect_set(month_of("replaced.session_date"))),
+    ).first()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from bookloom.etl.sheets import POSITION, without_copies
 from bookloom.functions import text
 from bookloom.operators.ordering import running
 from bookloom.runtime import materialize
-from bookloom.sources.store import ReplacePartitions
+from bookloom.sources.store import ReplacePartitions, Store
 
 STAGING_TABLE = "staging_bookings"
 REJECTED_TABLE = "rejected_rows"
+FILE = ["batch_id", "source_file"]
 
 # Why a row is rejected, in the order in which errors are listed.
 ERRORS = {
@@ -43,6 +44,20 @@ def stage_batches(rows: DataFrame) -> ReplacePartitions:
     return ReplacePartitions(STAGING_TABLE, with_errors(rows), "batch_id")
 
 
+def replace_files(store: Store, files: DataFrame, tables: Mapping[str, DataFrame]) -> list[ReplacePartitions]:
+    """The changes that give `files` new rows in tables divided by batch, keeping those of the batches' other files."""
+    batches = [row.batch_id for row in files.select("batch_id").distinct().collect()]
+
+    def with_other_files(table: str, rows: DataFrame) -> DataFrame:
+        stored = store.read_or_empty(table, rows.schema).where(F.col("batch_id").isin(batches))
+        return rows.unionByName(stored.join(files.select(FILE).distinct(), FILE, "left_anti"))
+
+    return [
+        ReplacePartitions(table, with_other_files(table, rows), "batch_id", also_clear=batches)
+        for table, rows in tables.items()
+    ]
+
+
 def batch_counts(staged: DataFrame) -> DataFrame:
     """Files, rows, valid rows and rows with each error, per batch of a staging table."""
     return staged.groupBy("batch_id").agg(

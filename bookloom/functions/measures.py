@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -46,3 +47,11 @@ def session_in_month(month: str) -> Column:
     """Filter: the session lies in the `yyyy-MM` month. It is a date range, so it reaches the scan."""
     start = date.fromisoformat(f"{month}-01")
     return ~session_before(start) & session_before(month_start(start, 1))
+
+
+def session_in_months(months: Iterable[str]) -> Column:
+    """Filter: the session lies in any of the months. Adjacent months make one date range, which reaches the scan."""
+    starts = {date.fromisoformat(f"{month}-01") for month in months}
+    ends = {month_start(start, 1) for start in starts}
+    spans = zip(sorted(starts - ends), sorted(ends - starts))
+    return F.expr(" OR ".join(f"session_date >= DATE '{a}' AND session_date < DATE '{b}'" for a, b in spans) or "false")

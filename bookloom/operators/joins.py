@@ -15,6 +15,7 @@ from bookloom.runtime import materialize, task_count
 MAX_BROADCAST_ROWS = 200_000
 MIN_HOT_KEY_ROWS = 20_000
 SAMPLES_PER_HOT_KEY = 50
+MAX_KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,20 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter of a few ranges that holds every integer `key` of `rows`.
+
+    A semi-join alone still reads all of a large table. This filter reaches the scan, so that a table in rough
+    key order is read only around those keys. `rows` is read twice, so it should be stored or cached.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.expr(f"{key} DIV {(high - low) // MAX_KEY_RANGES + 1}L")
+    ranges = sorted(rows.groupBy(cell).agg(F.min(key), F.max(key)).dropna().collect())
+    return F.expr(" OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for _, first, last in ranges))
+
+
 def replace_keys(stored: DataFrame, incoming: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """`stored` without any row of the incoming keys, plus the `incoming` rows.
 

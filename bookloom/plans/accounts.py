@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bookloom.analytics import customers, duplicates, segments
+from bookloom.etl import merges
 from bookloom.etl.customers import normalize_contacts
+from bookloom.plans import inputs
 from bookloom.plans.dates import TODAY
 from bookloom.sources.tables import read_table, read_tables
 
@@ -57,3 +59,15 @@ def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_customers_fuzzy(spark: SparkSession, data_dir: str, *, min_score: float = 0.5) -> DataFrame:
     """Proposed merges of accounts that are probably one person, despite misspelt names and widely shared contacts."""
     return duplicates.propose_merges(*read_tables(spark, data_dir, "customers", "bookings"), min_score)
+
+
+def merge_customer_accounts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Apply the reviewed merges, moving bookings to the kept account, and show what each id resolves to.
+
+    Of a pair's reviews the latest holds. The old accounts stay in `merged_accounts`, where later loads find their
+    contacts. Reviews without effect are listed in `ignored_reviews` and `overruled_reviews`.
+    """
+    reviews, accounts, bookings = read_tables(spark, data_dir, "account_reviews", "customers", "bookings")
+    store = inputs.seeded_store(spark, data_dir, out, ["customers", "bookings"])
+    merges.apply_reviews(store, reviews)
+    return merges.merge_report(store, accounts, bookings)

@@ -63,3 +63,31 @@ WITH RECURSIVE contacts AS (
 )
 SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id
 """
+
+MERGED_ACCOUNTS = """
+WITH RECURSIVE standing AS (
+    FROM account_reviews
+    WHERE customer_id != other_id AND customer_id IN (SELECT customer_id FROM customers)
+      AND other_id IN (SELECT customer_id FROM customers)
+    QUALIFY row_number() OVER (PARTITION BY least(customer_id, other_id), greatest(customer_id, other_id)
+                               ORDER BY reviewed_at DESC, review_id DESC) = 1
+), links AS (
+    SELECT unnest([customer_id, other_id]) AS here, unnest([other_id, customer_id]) AS there
+    FROM standing WHERE decision = 'merge'
+), ids AS (
+    SELECT customer_id FROM customers UNION SELECT customer_id FROM bookings
+), reached AS (
+    SELECT customer_id, customer_id AS other FROM ids
+    UNION SELECT customer_id, there FROM reached JOIN links ON here = other
+), kept AS (
+    SELECT customer_id, min(other) AS kept_id FROM reached GROUP BY 1
+), held AS (
+    SELECT kept_id AS customer_id, count(*) AS n, sum(total_price) AS total
+    FROM bookings JOIN kept USING (customer_id) GROUP BY 1
+)
+SELECT customer_id, kept_id, if(customer_id = kept_id, 0, coalesce(n_given, 0)) AS n_moved,
+       customer_id = kept_id AND customer_id IN (SELECT customer_id FROM customers) AS is_listed,
+       coalesce(n, 0) AS n_bookings, coalesce(total, 0)::DECIMAL(28, 2) AS spend
+FROM kept LEFT JOIN held USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS n_given FROM bookings GROUP BY 1) USING (customer_id)
+"""

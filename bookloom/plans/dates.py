@@ -1,4 +1,4 @@
-"""The default dates of the jobs. Each is a cutoff: sessions before it are the past."""
+"""The default dates of the jobs. Sessions before a cutoff are the past."""
 
 from datetime import date
 
@@ -13,3 +13,12 @@ RENEWAL_CUTOFF = date(2025, 7, 1)
 
 # The first monthly snapshot, which has a year of history behind it.
 FIRST_SNAPSHOT = date(2023, 1, 1)
+
+# Between trainings, users' terms are learned anew from their sessions before this day.
+UPDATE_END = date(2025, 7, 1)
+
+# A replay of the archived uploads runs on these days, with the files received before them, and then with all.
+ARCHIVE_RUNS = (date(2026, 2, 1), date(2026, 3, 1))
+
+# The first and last day of the sales report.
+REPORT_PERIOD = (date(2025, 3, 15), date(2025, 9, 14))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from bookloom.analytics import audits, popularity
 from bookloom.operators.joins import union_all
-from bookloom.plans import inputs
+from bookloom.plans import inputs, models
 from bookloom.plans.dates import RENEWAL_CUTOFF
 from bookloom.recommender import ratings
-from bookloom.renewal import features
 from bookloom.runtime import concurrently, materialize
 from bookloom.sources import extract
 from bookloom.sources.store import Replace, Store
@@ -25,7 +24,7 @@ def export_merged_bookings(spark: SparkSession, data_dir: str, *, out: str | Non
     merged = extract.merge_bookings(
         *read_tables(spark, data_dir, "bookings", "customers", "packages", "booking_addons")
     )
-    return Store(spark, out).save("merged_bookings", merged, file_format="csv")
+    return Store(spark, out).save(extract.EXPORT_TABLE, merged, file_format="csv")
 
 
 def publish_bookings_by_month(
@@ -48,7 +47,7 @@ def read_merged_extract(
 ) -> DataFrame:
     """The typed lines of the extract. Malformed ones keep their text, and are also stored in `malformed_lines`."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
-    Store(spark, out).publish(_quarantine(parsed))
+    Store(spark, out).publish(extract.quarantine(parsed))
     return parsed
 
 
@@ -57,14 +56,9 @@ def build_popularity_artifacts(
 ) -> DataFrame:
     """Publish the recommender's four monthly tables from the extract, and list their rows by `artifact`."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
-    bookings, booking_addons = concurrently(
-        spark,
-        lambda: materialize(extract.extract_bookings(parsed)),
-        lambda: materialize(extract.extract_addons(parsed)),
-    )
-    tables = popularity.monthly_tables(bookings, booking_addons)
+    tables = popularity.monthly_tables(extract.extract_bookings(parsed), extract.extract_addons(parsed))
     store = Store(spark, out)
-    store.publish(_quarantine(parsed), *popularity.by_month(tables))
+    store.publish(extract.quarantine(parsed), *popularity.by_month(tables))
 
     stored = concurrently(spark, *(partial(store.read, name) for name in tables))
     named = (rows.withColumn("artifact", F.lit(name)) for name, rows in zip(tables, stored))
@@ -84,7 +78,7 @@ def build_ratings_file(
         "item_type", F.lit("addon")
     )
     store = Store(spark, out)
-    store.publish(_quarantine(parsed), Replace("ratings", packages.unionByName(addons), file_format="csv"))
+    store.publish(extract.quarantine(parsed), Replace("ratings", packages.unionByName(addons), file_format="csv"))
     return store.read("ratings")
 
 
@@ -97,15 +91,6 @@ def prepare_renewal_table(
     out: str | None = None,
 ) -> DataFrame:
     """Write the labelled table that the renewal model trains on as CSV, from the extract, and read it back."""
-    parsed = inputs.parsed_extract(spark, data_dir, files)
-    bookings = materialize(extract.extract_bookings(parsed))
-    features.warn_if_horizon_incomplete(bookings, cutoff)
     store = Store(spark, out)
-    store.publish(
-        _quarantine(parsed), Replace("renewal_table", features.labelled_inputs(bookings, cutoff), file_format="csv")
-    )
-    return store.read("renewal_table")
-
-
-def _quarantine(parsed: DataFrame) -> Replace:
-    return Replace("malformed_lines", extract.malformed_lines(parsed))
+    models.prepare_renewal_file(inputs.parsed_extract(spark, data_dir, files), cutoff, store)
+    return store.read(models.RENEWAL_FILE)

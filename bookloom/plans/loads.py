@@ -20,16 +20,18 @@ def run_booking_etl(
 ) -> DataFrame:
     """Load uploaded workbooks into the stored tables, end to end, and account for every row of every file.
 
-    The staging table, the quarantines and the five stored tables change in one version, so a run that
-    stopped can simply be started again.
+    Files that the store has taken in before are not read again, and keep the figures of their own load. The
+    staging table, the quarantines and the five stored tables change in one version, so a run that stopped can
+    simply be started again.
     """
+    known = loading.known_uploads(Store(spark, out))
     store, uploads, columns = concurrently(
         spark,
-        lambda: _seeded_store(spark, data_dir, out),
-        lambda: inputs.uploads(spark, data_dir, inbox),
+        lambda: inputs.seeded_store(spark, data_dir, out),
+        lambda: inputs.uploads(spark, data_dir, inbox, known),
         lambda: inputs.column_mapping(spark, data_dir, mapping),
     )
-    return loading.load_workbooks(store, uploads, columns)
+    return loading.load_workbooks(store, uploads, columns).drop("received_at")
 
 
 def load_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -39,7 +41,7 @@ def load_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | None
     """
     staged = read_table(spark, data_dir, "staging_bookings")
     store, rows = concurrently(
-        spark, lambda: _seeded_store(spark, data_dir, out), lambda: materialize(without_copies(staged))
+        spark, lambda: inputs.seeded_store(spark, data_dir, out), lambda: materialize(without_copies(staged))
     )
     loading.load_rows(store, rows)
     return loading.bookings_after_load(store)
@@ -53,16 +55,14 @@ def resume_interrupted_load(
     With `rehearse` a first run is stopped during the last batch. The next one knows only what is stored,
     skips the batches in the log and redoes the unfinished one.
     """
-    bookings, staged = read_tables(spark, data_dir, "bookings", "staging_bookings")
-    table = "booking_values"
-    store = Store(spark, out)
-    copy = [] if table in store else [Replace(table, bookings.select("booking_id", *staging.BOOKING_VALUES))]
-    store.publish(staging.stage_batches(staged), *copy)
+    staged = read_table(spark, data_dir, "staging_bookings")
+    store = inputs.seeded_store(spark, data_dir, out, ["bookings", "customers"])
+    store.publish(*staging.replace_files(store, staged, {staging.STAGING_TABLE: staging.with_errors(staged)}))
     if rehearse:
         last_batch = staged.agg(F.max("batch_id")).first()[0]
-        batches.apply_batches(store, table, should_stop=lambda batch_id: batch_id == last_batch)
+        batches.apply_batches(store, should_stop=lambda batch_id: batch_id == last_batch)
     restarted = Store(spark, store.root)
-    batches.apply_batches(restarted, table)
+    batches.apply_batches(restarted)
     return batches.batch_log(restarted)
 
 
@@ -71,7 +71,7 @@ def validate_staged_bookings(spark: SparkSession, data_dir: str, *, out: str | N
     rows = materialize(staging.with_errors(without_copies(read_table(spark, data_dir, "staging_bookings"))))
     is_valid = F.size("errors") == 0
     Store(spark, out).publish(
-        Replace(staging.REJECTED_TABLE, rows.where(~is_valid)),
+        Replace(staging.REJECTED_TABLE, rows.where(~is_valid), "batch_id"),
         Replace("valid_rows", rows.where(is_valid).drop("errors")),
     )
     return rows.select(*POSITION, "booking_id", "errors", is_valid.alias("is_valid"))
@@ -139,11 +139,3 @@ def suggest_catalog_spellings(spark: SparkSession, data_dir: str, *, max_edits:
 def _current(store: Store, data_dir: str, table: str) -> DataFrame:
     """The table that a step builds on: the one that an earlier run stored, or else the input."""
     return read_table(store.spark, store.root if table in store else data_dir, table)
-
-
-def _seeded_store(spark: SparkSession, data_dir: str, out: str | None) -> Store:
-    """The store to load into. Its first load starts from a copy of the tables in `data_dir`."""
-    store = Store(spark, out)
-    if missing := [name for name in loading.STORED_TABLES if name not in store]:
-        store.publish(*map(Replace, missing, read_tables(spark, data_dir, *missing)))
-    return store

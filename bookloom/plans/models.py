@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +15,35 @@ from bookloom.recommender.model import RatingModel
 from bookloom.renewal import features
 from bookloom.renewal.model import RenewalModel, fit_renewal_model
 from bookloom.runtime import materialize
+from bookloom.sources import extract
 from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_tables
 
+RENEWAL_FILE = "renewal_table"
+
+
+class LeakageWarning(UserWarning):
+    """A stored model is used as of a day before its own cutoff, so it has seen what it is asked to predict."""
+
 
 def train_recommender(spark: SparkSession, data_dir: str, cutoff: date | None, store: Store) -> RatingModel:
     """Fit the package recommender on the sessions before `cutoff`, or on all, and return its stored copy."""
     bookings, packages = read_tables(spark, data_dir, "bookings", "packages")
-    return factors.fit_ranker(ratings.training_ratings(bookings, cutoff), ratings.as_items(packages)).save(store)
+    model = factors.fit_ranker(ratings.training_ratings(bookings, cutoff), ratings.as_items(packages))
+    return replace(model, cutoff=cutoff).save(store)
 
 
 def recommender(spark: SparkSession, data_dir: str, root: str | None, cutoff: date | None) -> RatingModel:
     store = Store(spark, root)
-    return RatingModel.load(store) if root else train_recommender(spark, data_dir, cutoff, store)
+    model = RatingModel.load(store) if root else train_recommender(spark, data_dir, cutoff, store)
+    warn_if_trained_later(model, cutoff)
+    return model
+
+
+def warn_if_trained_later(model: RatingModel | RenewalModel, day: date | None) -> None:
+    if model.cutoff and day and model.cutoff > day:
+        message = f"The model was trained at {model.cutoff}, so its results as of {day} are too good."
+        warnings.warn(message, LeakageWarning, stacklevel=3)
 
 
 def monthly_tables(spark: SparkSession, data_dir: str, root: str | None, today: date) -> Store:
@@ -51,11 +69,22 @@ def renewal_examples(spark: SparkSession, data_dir: str, cutoff: date) -> DataFr
     return materialize(features.with_split(features.labelled_inputs(flagged_bookings(spark, data_dir), cutoff)))
 
 
-def train_renewal_model(examples: DataFrame, store: Store) -> RenewalModel:
-    """Fit the renewal model on the train customers, and return its stored copy."""
-    return fit_renewal_model(examples.where("split = 'train'")).save(store)
+def prepare_renewal_file(parsed: DataFrame, cutoff: date, store: Store) -> DataFrame:
+    """Store the extract's labelled customers as CSV, with their cutoff, and return the extract's bookings."""
+    bookings = materialize(extract.extract_bookings(parsed))
+    features.warn_if_horizon_incomplete(bookings, cutoff)
+    prepared = Replace(RENEWAL_FILE, features.labelled_inputs(bookings, cutoff), file_format="csv")
+    store.publish(extract.quarantine(parsed), prepared, notes={RENEWAL_FILE: {"cutoff": cutoff.isoformat()}})
+    return bookings
+
+
+def train_renewal_model(examples: DataFrame, cutoff: date, store: Store) -> RenewalModel:
+    """Fit the renewal model on the train customers of `cutoff`, and return its stored copy."""
+    return replace(fit_renewal_model(examples.where("split = 'train'")), cutoff=cutoff).save(store)
 
 
 def renewal_model(spark: SparkSession, data_dir: str, root: str | None, cutoff: date) -> RenewalModel:
     store = Store(spark, root)
-    return RenewalModel.load(store) if root else train_renewal_model(renewal_examples(spark, data_dir, cutoff), store)
+    if root:
+        return RenewalModel.load(store)
+    return train_renewal_model(renewal_examples(spark, data_dir, cutoff), cutoff, store)

@@ -13,10 +13,11 @@ from bookloom.analytics import popularity
 from bookloom.functions.measures import month_before, session_before
 from bookloom.operators.joins import union_all
 from bookloom.plans import models
-from bookloom.plans.dates import TODAY, TRAIN_END
+from bookloom.plans.dates import TODAY, TRAIN_END, UPDATE_END
 from bookloom.recommender import evaluation, factors, ratings, retrieval, serving
 from bookloom.recommender.biases import fit_biases
-from bookloom.runtime import concurrently, local_rows, materialize
+from bookloom.recommender.model import RatingModel
+from bookloom.runtime import concurrently, local_rows, materialize, task_count
 from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_table, read_tables
 
@@ -35,9 +36,44 @@ def approx_top_packages(
 ) -> DataFrame:
     """Each user's top three through an index of the packages, for catalogs too large to score in full.
 
-    The index skips the packages that provably can't beat a user's third by more than `tolerance`.
+    The index is stored with the model, and skips the packages that provably can't beat a user's third by more
+    than `tolerance`.
     """
-    return retrieval.search_top_items(models.recommender(spark, data_dir, model, cutoff), tolerance=tolerance)
+    return retrieval.top_items(models.recommender(spark, data_dir, model, cutoff), tolerance=tolerance)
+
+
+def recommend_market_packages(spark: SparkSession, data_dir: str, *, k: int = 3, tolerance: float = 0.0) -> DataFrame:
+    """The best packages that each marketplace customer hasn't booked, through an index of its large catalog.
+
+    The terms are those of the marketplace's own recommender. Customers whom it doesn't know get the packages
+    with the highest bias.
+    """
+    customers, packages, bookings = read_tables(
+        spark, data_dir, "market_customers", "market_packages", "market_bookings"
+    )
+    model = RatingModel.from_terms(
+        customers.withColumnRenamed("customer_id", "user_id").repartition(task_count(spark), "user_id"),
+        packages.withColumnRenamed("package_id", "item_id"),
+        bookings.selectExpr("customer_id AS user_id", "package_id AS item_id"),
+    )
+    lists = retrieval.top_items(model, k, tolerance)
+    return lists.withColumnsRenamed({"user_id": "customer_id", "item_id": "package_id"})
+
+
+def update_recommender_users(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: date = UPDATE_END, out: str | None = None
+) -> DataFrame:
+    """Give the customers who booked since the last training fresh lists, without training the model again.
+
+    Only the terms of new and changed users are learned, from their sessions before `cutoff`. The updated model
+    is stored for serving, and updating it with the same bookings changes nothing.
+    """
+    bookings, packages = read_tables(spark, data_dir, "bookings", "packages")
+    trained = models.recommender(spark, data_dir, model, cutoff if model else min(cutoff, TRAIN_END))
+    present = ratings.package_ratings(bookings.where(session_before(cutoff)))
+    updated, states = factors.update_users(trained, present, ratings.as_items(packages))
+    lists = retrieval.top_items(replace(updated, cutoff=cutoff).save(Store(spark, out)))
+    return lists.join(states, "user_id").select("user_id", "rank", "state", "item_id", "score")
 
 
 def serve_recommendations(

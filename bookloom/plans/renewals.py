@@ -90,7 +90,7 @@ def train_renewal_model(
     """Train and store the renewal model, and score train and test customers with the reloaded copy."""
     features.warn_if_horizon_incomplete(read_table(spark, data_dir, "bookings"), cutoff)
     examples = models.renewal_examples(spark, data_dir, cutoff)
-    scored = models.train_renewal_model(examples, Store(spark, out)).predict(examples)
+    scored = models.train_renewal_model(examples, cutoff, Store(spark, out)).predict(examples)
     return scored.select("customer_id", "label", "split", "probability")
 
 
@@ -104,7 +104,7 @@ def evaluate_renewal_model(
 ) -> DataFrame:
     """Score the held-out customers with the stored renewal model, and write its summary metrics as CSV."""
     examples = models.renewal_examples(spark, data_dir, cutoff)
-    summary = metrics.held_out_summary(examples, _score_held_out(examples, model))
+    summary = metrics.held_out_summary(examples, _score_held_out(examples, cutoff, model))
     return Store(spark, out).save("renewal_metrics", summary, file_format="csv")
 
 
@@ -112,7 +112,8 @@ def renewal_calibration(
     spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: date = RENEWAL_CUTOFF, n_bands: int = 10
 ) -> DataFrame:
     """Whether held-out customers renew as often as predicted, which the spend at risk takes for granted."""
-    return metrics.calibration(_score_held_out(models.renewal_examples(spark, data_dir, cutoff), model), n_bands)
+    examples = models.renewal_examples(spark, data_dir, cutoff)
+    return metrics.calibration(_score_held_out(examples, cutoff, model), n_bands)
 
 
 def renewal_feature_drift(
@@ -191,8 +192,9 @@ def _current_inputs(spark: SparkSession, data_dir: str, today: date) -> DataFram
     return features.current_inputs(models.flagged_bookings(spark, data_dir), today)
 
 
-def _score_held_out(examples: DataFrame, root: str | None) -> DataFrame:
+def _score_held_out(examples: DataFrame, cutoff: date, root: str | None) -> DataFrame:
     """The test customers, scored by the model stored at `root` or by a new one from the train customers."""
     store = Store(examples.sparkSession, root)
-    model = RenewalModel.load(store) if root else models.train_renewal_model(examples, store)
+    model = RenewalModel.load(store) if root else models.train_renewal_model(examples, cutoff, store)
+    models.warn_if_trained_later(model, cutoff)
     return model.predict(examples.where("split = 'test'"))

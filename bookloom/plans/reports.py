@@ -1,28 +1,55 @@
-"""Dashboards, retention reports and audits."""
+"""Dashboards, retention reports and audits.
+
+Where a report takes them, `first` and `last` limit it to those session dates, and `without` names statuses to
+leave out, separated by commas.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookloom.analytics import audits, dashboard, estimates, retention
+from bookloom.plans.dates import REPORT_PERIOD
 from bookloom.runtime import concurrently
 from bookloom.sources.store import Replace, Store
 from bookloom.sources.tables import read_table, read_tables
 
 
-def package_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_overview(
+    spark: SparkSession, data_dir: str, *, first: date | None = None, last: date | None = None, without: str = ""
+) -> DataFrame:
     """Every catalog package with its bookings, distinct customers and revenue, unsold ones included."""
-    return dashboard.package_overview(*read_tables(spark, data_dir, "packages", "bookings"))
+    packages, bookings = read_tables(spark, data_dir, "packages", "bookings")
+    return dashboard.package_overview(packages, dashboard.selected(bookings, first, last, without.split(",")))
 
 
-def addon_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def addon_overview(
+    spark: SparkSession, data_dir: str, *, first: date | None = None, last: date | None = None, without: str = ""
+) -> DataFrame:
     """Every catalog add-on with its bookings, distinct customers, units and revenue, unsold ones included."""
-    return dashboard.addon_overview(*read_tables(spark, data_dir, "addons", "booking_addons", "bookings"))
+    addons, sales, bookings = read_tables(spark, data_dir, "addons", "booking_addons", "bookings")
+    return dashboard.addon_overview(addons, sales, dashboard.selected(bookings, first, last, without.split(",")))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, *, first: date | None = None, last: date | None = None, without: str = ""
+) -> DataFrame:
     """Bookings, customers, revenue and mean booking value by month, by year and overall."""
-    return dashboard.kpis(read_table(spark, data_dir, "bookings"))
+    return dashboard.kpis(dashboard.selected(read_table(spark, data_dir, "bookings"), first, last, without.split(",")))
+
+
+def period_sales_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = REPORT_PERIOD[0],
+    last: date = REPORT_PERIOD[1],
+    lost: str = "cancelled,no show",
+) -> DataFrame:
+    """Sales of a date range by package, category and overall, lost bookings apart, against a year earlier."""
+    return dashboard.period_sales(*read_tables(spark, data_dir, "bookings", "packages"), first, last, lost.split(","))
 
 
 def dashboard_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the exact reports and audits return, stated plainly in DuckDB SQL."""
 
+from bookloom.plans.spreadsheets_sql import stripped
+
 PACKAGE_OVERVIEW = """
 SELECT package_id, category, price, count(booking_id) AS n_bookings, count(DISTINCT customer_id) AS n_customers,
        coalesce(sum(total_price), 0)::DECIMAL(28,2) AS revenue
@@ -106,3 +108,22 @@ SELECT booking_id, total_price,
 FROM bookings LEFT JOIN packages USING (package_id) LEFT JOIN extras USING (booking_id)
 WHERE expected_price IS DISTINCT FROM total_price
 """
+
+PERIOD_SALES = f"""
+WITH used AS (
+    SELECT package_id, coalesce(category, 'unknown') AS category, customer_id, total_price,
+           year(session_date) = 2025 AS is_now,
+           coalesce(lower({stripped("status")}) IN ('cancelled', 'no show'), false) AS is_lost
+    FROM bookings LEFT JOIN packages USING (package_id)
+    WHERE year(session_date) IN (2024, 2025) AND strftime(session_date, '%m-%d') BETWEEN '03-15' AND '09-14'
+)
+SELECT CASE grouping(category, package_id) WHEN 0 THEN 'package' WHEN 1 THEN 'category' ELSE 'all' END AS level,
+       category, package_id, count(*) FILTER (is_now AND NOT is_lost) AS n_sold,
+       count(DISTINCT customer_id) FILTER (is_now AND NOT is_lost) AS n_customers,
+       coalesce(sum(total_price) FILTER (is_now AND NOT is_lost), 0)::DECIMAL(28, 2) AS revenue,
+       count(*) FILTER (is_now AND is_lost) AS n_lost,
+       coalesce(sum(total_price) FILTER (is_now AND is_lost), 0)::DECIMAL(28, 2) AS lost_revenue,
+       coalesce(sum(total_price) FILTER (NOT is_now AND NOT is_lost), 0)::DECIMAL(28, 2) AS revenue_before,
+       (revenue - revenue_before)::DOUBLE / nullif(revenue_before, 0)::DOUBLE AS growth
+FROM used GROUP BY ROLLUP (category, package_id)
+"""

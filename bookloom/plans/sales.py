@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookloom.analytics import bundles, popularity
-from bookloom.etl.staging import latest_versions
+from bookloom.etl.changes import months_changed_since
+from bookloom.etl.loading import not_outdated
+from bookloom.etl.sheets import POSITION
+from bookloom.etl.staging import STAGING_TABLE, latest_versions
 from bookloom.runtime import materialize
+from bookloom.sources import files
 from bookloom.sources.store import Replace, Store
-from bookloom.sources.tables import read_table, read_tables
+from bookloom.sources.tables import SCHEMAS, read_table, read_tables
 
 
 def month_package_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +62,22 @@ def frequent_addon_sets(spark: SparkSession, data_dir: str, *, min_bookings: int
 
 
 def refresh_changed_months(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Bring the stored package popularity up to date with the staged rows, rewriting only the months they touch.
+    """Bring the stored package popularity up to date, rewriting only the months that have changed.
 
-    If the store doesn't have the table yet, it is first built from the bookings.
+    These are the months touched by all loads into `data_dir` since the last refresh, and by its staged rows that
+    no load has applied yet. If the store doesn't have the table, it is first built from the bookings.
     """
-    bookings, staged = read_tables(spark, data_dir, "bookings", "staging_bookings")
-    store = Store(spark, out)
-    if popularity.PACKAGE_POPULARITY not in store:
-        store.publish(Replace(popularity.PACKAGE_POPULARITY, popularity.package_popularity(bookings), "month"))
-    winners = materialize(latest_versions(staged, ["package_id", "session_date"]))
-    months = popularity.refresh_package_popularity(store, bookings, winners)
-    return store.read(popularity.PACKAGE_POPULARITY).withColumn("refreshed", F.col("month").isin(months))
+    source, store, table = Store(spark, data_dir), Store(spark, out), popularity.PACKAGE_POPULARITY
+    bookings, progress = read_table(spark, data_dir, "bookings"), f"{table}:{source.root}"
+    if table not in store:
+        everything = Replace(table, popularity.package_popularity(bookings), "month")
+        store.publish(everything, notes={progress: source.version})
+    if source.version and not files.exists(spark, f"{source.root}/{STAGING_TABLE}.parquet"):
+        staged = source.read_or_empty(STAGING_TABLE, SCHEMAS[STAGING_TABLE])
+    else:
+        staged = read_table(spark, data_dir, STAGING_TABLE)
+    winners = materialize(latest_versions(staged, [*POSITION, "package_id", "session_date"]))
+    stale = months_changed_since(source, store.notes.get(progress, 0))
+    change = popularity.refreshed_package_popularity(bookings, not_outdated(winners, source, keep_loaded=False), stale)
+    store.publish(change, notes={progress: source.version})
+    return store.read(table).withColumn("refreshed", F.col("month").isin(change.also_clear))

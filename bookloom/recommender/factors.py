@@ -22,18 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.functions.draws import SEED, uniform
-from bookloom.operators.joins import Dimension
+from bookloom.operators.joins import Dimension, replace_keys
 from bookloom.operators.matrices import as_lists, as_matrix, normal_equations, solve_ridge
 from bookloom.recommender.model import ITEM_DAMPING, USER_DAMPING, RatingModel
 from bookloom.recommender.ratings import PAIR, with_negatives
-from bookloom.runtime import materialize, partitions_for
+from bookloom.runtime import materialize, partitions_for, task_count
 
 # Up to this many items, their terms are broadcast in each pass. Beyond it they are joined to the ratings.
-MAX_BROADCAST_ITEMS = 20_000
+MAX_BROADCAST_ITEMS = 200_000
 MIN_EXAMPLES_PER_TASK = 20_000
 STARTING_SPREAD = 0.35
 
 ITEM_TERMS = "item_id string, terms array<double>"
+USER_TERMS = "user_id bigint, terms array<double>, rated array<string>, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,10 @@ class FactorSettings:
     item_penalty: float = 0.003
     seed: int = SEED
 
+    @property
+    def user_penalties(self) -> np.ndarray:
+        return np.array([USER_DAMPING] + [self.user_penalty] * self.n_factors)
+
 
 PACKAGE_SETTINGS = FactorSettings()
 
@@ -57,17 +62,47 @@ ADDON_SETTINGS = FactorSettings(n_factors=8, item_penalty=0.028)
 def fit_ranker(
     ratings: DataFrame, catalog: DataFrame | None = None, settings: FactorSettings = PACKAGE_SETTINGS
 ) -> RatingModel:
-    """Learn which items a user would take at all, against sampled negatives. `ratings` should be materialized.
+    """`fit_examples` on the ratings, which should be materialized, and negatives drawn from `catalog`.
 
-    The target is 1 for a rating and 0 for a negative, and the rating is the weight (Hu, Koren and
-    Volinsky, 2008), which ranks much better than predicting the counts. Negatives are drawn from `catalog`
-    and from the rated items: one that has left the catalog would otherwise seem to please everybody.
+    Without a catalog they are drawn from the rated items.
     """
-    rated = ratings.select("item_id")
-    items = materialize((rated if catalog is None else rated.union(catalog)).distinct())
+    items = materialize(ratings.select("item_id").distinct()) if catalog is None else catalog
     examples = with_negatives(ratings, items, settings.negatives, settings.seed)
-    weighted = examples.selectExpr(*PAIR, "sign(rating) AS target", "greatest(rating, 1D) AS weight")
-    return _fit(weighted, ratings.count() * (1 + settings.negatives), settings)
+    return _fit(_as_preferences(examples), ratings.count() * (1 + settings.negatives), settings)
+
+
+def fit_examples(examples: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
+    """Learn which items a user would take at all, from stored ratings and negatives with the rating 0.
+
+    The target is 1 for a rating and 0 for a negative, and the rating is the weight (Hu, Koren and
+    Volinsky, 2008), which ranks much better than predicting the counts. An item without any negatives, such
+    as one that has left the catalog, would seem to please everybody. So its terms get a prior, worth as many
+    negatives as the other items have on average, that nobody takes it.
+    """
+    return _fit(_as_preferences(examples), examples.count(), settings)
+
+
+def update_users(model: RatingModel, ratings: DataFrame, catalog: DataFrame) -> tuple[RatingModel, DataFrame]:
+    """Learn the terms of new and changed users from their present `ratings`, leaving all other terms as they are.
+
+    Only items that were rated in training count. Also returns each rating user's `state`: new, changed or kept.
+    """
+    settings, items = FactorSettings(**model.settings), model.items.rows
+    usable = Dimension(items.where("n_ratings > 0").select("item_id"), model.items.n_rows)
+    ratings = materialize(usable.join_to(ratings, "item_id", spread_by="user_id"))
+    present = ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("now"))
+    state = "CASE WHEN rated IS NULL THEN 'new' WHEN rated = now.item_id AND weights = now.rating THEN 'kept' END"
+    states = present.join(model.users, "user_id", "left").selectExpr("user_id", f"coalesce({state}, 'changed') AS state")
+    states = materialize(states)
+
+    stale = ratings.join(states.where("state != 'kept'"), "user_id", "left_semi")
+    known_catalog = materialize(catalog.join(items, "item_id", "left_semi"))
+    examples = _as_preferences(with_negatives(stale, known_catalog, settings.negatives, settings.seed))
+    terms = model.items.select("item_id", "array_prepend(factors, bias) AS terms")
+    profiles = _by_user(terms.join_to(examples, "item_id", spread_by="user_id"), task_count(ratings.sparkSession))
+    solved = profiles.mapInArrow(partial(_user_terms, _UserStep(model.mean, settings.user_penalties, None)), USER_TERMS)
+    users = replace_keys(model.users, materialize(_unpacked_users(solved, settings)), "user_id")
+    return replace(model, users=users), states
 
 
 def fit_rating_predictor(ratings: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
@@ -82,43 +117,53 @@ def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> Rati
     n_partitions = partitions_for(spark, n_examples, MIN_EXAMPLES_PER_TASK)
     profiles = materialize(_by_user(examples, n_partitions))
     totals = materialize(_item_totals(profiles))
-    n_items, n_users, mean = totals.selectExpr(
-        "count(*)", "coalesce(sum(n_users), 0)", "coalesce(sum(total) / sum(weight), 0)"
+    n_items, n_users, mean, usual_negatives = totals.selectExpr(
+        "count(*)",
+        "coalesce(sum(n_users), 0)",
+        "coalesce(sum(total) / sum(weight), 0)",
+        "coalesce(avg(nullif(n_negatives, 0)), 0)",
     ).first()
-    user_penalties = np.array([USER_DAMPING] + [settings.user_penalty] * settings.n_factors)
     item_penalties = np.array([ITEM_DAMPING] + [settings.item_penalty * n_users] * settings.n_factors)
 
-    def over_users(task: Callable, items: pa.Table | DataFrame, schema: str) -> DataFrame:
-        if isinstance(items, pa.Table):
-            rows, shared = profiles, spark.sparkContext.broadcast(items)
+    def over_users(task: Callable, items: DataFrame, schema: str) -> DataFrame:
+        if n_items <= MAX_BROADCAST_ITEMS:
+            rows, shared = profiles, spark.sparkContext.broadcast(items.toArrow())
         else:
             flat = profiles.select("user_id", F.inline("examples"))
-            with_terms = Dimension(items, n_items).join_to(flat, "item_id", spread_by="user_id")
+            with_terms = Dimension(materialize(items), n_items).join_to(flat, "item_id", spread_by="user_id")
             rows, shared = _by_user(with_terms, n_partitions), None
-        return rows.mapInArrow(partial(task, _UserStep(mean, user_penalties, shared)), schema)
+        return rows.mapInArrow(partial(task, _UserStep(mean, settings.user_penalties, shared)), schema)
 
-    is_small = n_items <= MAX_BROADCAST_ITEMS
-    start = _starting_terms(totals, mean, settings)
-    items = start.toArrow() if is_small else start
+    items = _starting_terms(totals, mean, settings)
     for _ in range(settings.n_passes if n_items else 0):
-        parts = over_users(_item_equations, items, "item_id string, sums array<double>")
-        equations = parts.groupBy("item_id").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        if is_small:
-            items = pa.Table.from_batches(_solve_items(item_penalties, equations.toArrow().to_batches()))
-        else:
-            items = materialize(equations.mapInArrow(partial(_solve_items, item_penalties), ITEM_TERMS))
+        parts = over_users(_item_equations, items, "item_id string, sums array<double>, has_negatives boolean")
+        equations = parts.groupBy("item_id").agg(
+            vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
+            F.when(F.bool_or("has_negatives"), 0.0).otherwise(usual_negatives).alias("prior"),
+        )
+        items = equations.mapInArrow(partial(_solve_items, item_penalties, mean), ITEM_TERMS)
 
-    unpacked = ["n_ratings", "terms[0] AS bias", f"slice(terms, 2, {settings.n_factors}) AS factors"]
-    users = over_users(_user_terms, items, "user_id bigint, terms array<double>, rated array<string>")
-    item_terms = spark.createDataFrame(items, ITEM_TERMS) if is_small else items
+    items = materialize(items)
     return RatingModel(
         mean,
-        users.withColumn("n_ratings", F.size("rated").cast("bigint")).selectExpr("user_id", *unpacked, "rated"),
-        Dimension(item_terms.join(totals, "item_id").selectExpr("item_id", *unpacked), n_items),
+        _unpacked_users(over_users(_user_terms, items, USER_TERMS), settings),
+        Dimension(items.join(totals, "item_id").selectExpr("item_id", "n_ratings", *_unpacked(settings)), n_items),
         asdict(settings),
     )
 
 
+def _as_preferences(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr(*PAIR, "sign(rating) AS target", "greatest(rating, 1D) AS weight")
+
+
+def _unpacked(settings: FactorSettings) -> list[str]:
+    return ["terms[0] AS bias", f"slice(terms, 2, {settings.n_factors}) AS factors"]
+
+
+def _unpacked_users(users: DataFrame, settings: FactorSettings) -> DataFrame:
+    return users.selectExpr("user_id", "bigint(size(rated)) AS n_ratings", *_unpacked(settings), "rated", "weights")
+
+
 def _by_user(examples: DataFrame, n_partitions: int) -> DataFrame:
     example = F.struct(*(name for name in examples.columns if name != "user_id"))
     users = examples.repartition(n_partitions, "user_id").groupBy("user_id")
@@ -132,6 +177,7 @@ def _item_totals(profiles: DataFrame) -> DataFrame:
         .groupBy("example.item_id")
         .agg(
             F.expr("count_if(example.target > 0) AS n_ratings"),
+            F.expr("count_if(example.target = 0) AS n_negatives"),
             F.expr("count_if(at = 0) AS n_users"),
             F.expr("sum(example.weight) AS weight"),
             F.expr("sum(example.weight * example.target) AS total"),
@@ -186,12 +232,16 @@ def _item_equations(step: _UserStep, batches: Iterator[pa.RecordBatch]) -> Itera
         examples, owners = _flatten(profiles)
         items = examples.field("item_id").dictionary_encode()
         sums = step.equations(examples, items.indices.to_numpy(), step.solve(profiles), owners)
-        yield pa.record_batch({"item_id": items.dictionary, "sums": as_lists(sums)})
+        has_negatives = np.bincount(items.indices.to_numpy(), examples.field("target").to_numpy() == 0) > 0
+        yield pa.record_batch({"item_id": items.dictionary, "sums": as_lists(sums), "has_negatives": has_negatives})
 
 
-def _solve_items(penalties: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve_items(penalties: np.ndarray, mean: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The equations of one observation that the item's factors are zero and its bias cancels the mean.
+    unwanted = np.eye(len(penalties), len(penalties) + 1)
+    unwanted[0, -1] = -mean
     for batch in batches:
-        sums = as_matrix(batch["sums"], len(penalties) * (len(penalties) + 1))
+        sums = as_matrix(batch["sums"], unwanted.size) + np.outer(batch["prior"].to_numpy(), unwanted)
         yield pa.record_batch({"item_id": batch["item_id"], "terms": as_lists(solve_ridge(sums, penalties))})
 
 
@@ -200,5 +250,11 @@ def _user_terms(step: _UserStep, batches: Iterator[pa.RecordBatch]) -> Iterator[
         examples, owners = _flatten(profiles)
         is_rated = examples.field("target").to_numpy() > 0
         offsets = np.searchsorted(owners[is_rated], np.arange(len(profiles) + 1)).astype(np.int32)
-        rated = pa.ListArray.from_arrays(offsets, examples.field("item_id").filter(is_rated))
-        yield pa.record_batch({"user_id": profiles["user_id"], "terms": as_lists(step.solve(profiles)), "rated": rated})
+        yield pa.record_batch(
+            {
+                "user_id": profiles["user_id"],
+                "terms": as_lists(step.solve(profiles)),
+                "rated": pa.ListArray.from_arrays(offsets, examples.field("item_id").filter(is_rated)),
+                "weights": pa.ListArray.from_arrays(offsets, examples.field("weight").filter(is_rated)),
+            }
+        )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.operators.joins import Dimension
+from bookloom.recommender.cells import build_cells
 from bookloom.sources.store import Replace, Store
 
 # Pseudo-ratings at the mean that damp the bias of a rarely rated item or user (Koren, TKDD 2010).
@@ -23,30 +25,59 @@ class RatingModel:
     """The terms of a model as tables under the original ids, so neither side needs an index or fits in memory.
 
     `users` has `user_id`, `n_ratings` and `bias`, and `items` the same under `item_id`. A model with
-    latent factors adds `factors` to both, and the `rated` items to `users`.
+    latent factors adds `factors` to both, and the `rated` items with their `weights` to `users`. It is stored
+    with `cells`, the index of its items. `cutoff` is the day before which its ratings ended, if they did.
     """
 
     mean: float
     users: DataFrame
     items: Dimension
     settings: dict[str, Any] = field(default_factory=dict)
+    cutoff: date | None = None
+    cells: DataFrame | None = None
 
     @property
     def n_factors(self) -> int:
         return self.settings.get("n_factors", 0)
 
+    def index(self) -> DataFrame:
+        """The cells of the items that anybody rated, built now unless they were stored."""
+        if self.cells is not None:
+            return self.cells
+        return build_cells(self.items.rows.where("n_ratings > 0"), self.items.n_rows)
+
     def save(self, store: Store, name: str = MODEL_NAME) -> RatingModel:
         """Store the tables and settings as one version, so no reader mixes two fits, and return the stored copy."""
+        tables = {"users": self.users, "items": self.items.rows} | ({"cells": self.index()} if self.n_factors else {})
         facts = {"mean": self.mean, "n_items": self.items.n_rows, "settings": self.settings}
-        store.publish(
-            Replace(f"{name}_users", self.users), Replace(f"{name}_items", self.items.rows), notes={name: facts}
-        )
+        facts["cutoff"] = self.cutoff and self.cutoff.isoformat()
+        store.publish(*(Replace(f"{name}_{part}", rows) for part, rows in tables.items()), notes={name: facts})
         return self.load(store, name)
 
     @classmethod
     def load(cls, store: Store, name: str = MODEL_NAME) -> RatingModel:
         users, items, facts = store.read(f"{name}_users"), store.read(f"{name}_items"), store.notes[name]
-        return cls(facts["mean"], users, Dimension(items, facts["n_items"]), facts["settings"])
+        cutoff = date.fromisoformat(facts["cutoff"]) if facts.get("cutoff") else None
+        cells = store.read(f"{name}_cells") if f"{name}_cells" in store else None
+        return cls(facts["mean"], users, Dimension(items, facts["n_items"]), facts["settings"], cutoff, cells)
+
+    @classmethod
+    def from_terms(cls, users: DataFrame, items: DataFrame, ratings: DataFrame) -> RatingModel:
+        """A model that was fitted elsewhere, from `bias` and `factors` by `user_id` and by `item_id`.
+
+        Items without terms are left out, and users without them get zeros, so that they rank items by bias.
+        Every item is a candidate, whether or not `ratings` has it.
+        """
+        items = items.dropna(subset=["bias", "factors"]).selectExpr("item_id", "1L AS n_ratings", "bias", "factors")
+        n_items, n_factors = items.selectExpr("count(*)", "coalesce(max(size(factors)), 1)").first()
+        rated = ratings.groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
+        users = users.join(rated, "user_id", "left").selectExpr(
+            "user_id",
+            "coalesce(bias, 0) AS bias",
+            f"coalesce(slice(factors, 1, {n_factors}), array_repeat(0D, {n_factors})) AS factors",
+            "coalesce(rated, array()) AS rated",
+        )
+        return cls(0.0, users, Dimension(items, n_items), {"n_factors": n_factors})
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `score`, `known_user` and `known_item` to distinct pairs. The terms of an unknown id count 0."""

@@ -1,6 +1,8 @@
-"""Every user's best items under a model with latent factors.
+"""Every user's best items under a model with latent factors, without scoring the whole catalog.
 
-A user's candidates are the items that others rated and they didn't.
+A user's candidates are the items that others rated and they didn't. A user first scores the most promising cell
+of the model's index, and then only the cells whose bound beats their k-th score so far. Each cell is scored as
+one matrix product, so no step has a row per user and item.
 """
 
 from __future__ import annotations
@@ -13,131 +15,134 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookloom.functions.draws import SEED
-from bookloom.operators.joins import Dimension
 from bookloom.operators.matrices import as_matrix, row_chunks
-from bookloom.operators.ordering import running, top_k
-from bookloom.recommender.model import RatingModel, dot
+from bookloom.operators.ordering import top_k
+from bookloom.recommender.cells import EXTENT, score_ranges
+from bookloom.recommender.model import RatingModel
 from bookloom.recommender.rankings import LIST_LENGTH
 from bookloom.runtime import materialize
 
-# Up to this many items, scoring them all in one matrix product beats searching an index.
-MAX_SCORED_ITEMS = 20_000
-
-# The index has at most twice this many cells, which bounds the summaries that are broadcast.
-MAX_CLUSTERS = 4_096
+# Up to this many items, the cells are broadcast to the users. Beyond it, users are sent to the cells they need.
+MAX_BROADCAST_ITEMS = 200_000
+MAX_USERS_PER_GROUP = 100_000
 
 # Covers floating-point error when a cell's bound is compared with a score.
 BOUND_MARGIN = 1e-9
 
-
-def top_items(model: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
-    """`user_id`, `rank`, `item_id` and `score` of each user's `k` best candidates."""
-    if model.items.n_rows > MAX_SCORED_ITEMS:
-        return search_top_items(model, k)
-    items = model.items.rows.where("n_ratings > 0").toArrow().sort_by("item_id")
-    shared = model.users.sparkSession.sparkContext.broadcast(items)
-    task = partial(_score_all, shared, model.mean, model.n_factors, k)
-    return model.users.mapInArrow(task, "user_id bigint, rank bigint, item_id string, score double")
+FOUND = "user_id bigint, rank bigint, item_id string, merit double, bias double"
 
 
-def search_top_items(model: RatingModel, k: int = LIST_LENGTH, tolerance: float = 0.0) -> DataFrame:
-    """The same lists without scoring the whole catalog, which stays distributed.
+def top_items(model: RatingModel, k: int = LIST_LENGTH, tolerance: float = 0.0) -> DataFrame:
+    """`user_id`, `rank`, `item_id` and `score` of each user's `k` best candidates.
 
-    Items are grouped into small cells of similar factors. A user first scores their most promising cells,
-    and then only those whose upper bound beats their k-th score so far by more than `tolerance`. No item
-    that is missed scores more than `tolerance` above the last one listed, so with 0 the lists are exact.
+    No item that is skipped scores more than `tolerance` above the last one listed, so with 0 the lists are exact.
     """
-    members, cells = _build_index(model)
-    shared = model.users.sparkSession.sparkContext.broadcast(cells)
     users = model.users.select("user_id", "bias", "factors", "rated")
+    if model.items.n_rows <= MAX_BROADCAST_ITEMS:
+        shared = users.sparkSession.sparkContext.broadcast(model.index().toArrow().sort_by("cell"))
+        found = users.mapInArrow(lambda batches: _search(shared.value, batches, k, tolerance), FOUND)
+    else:
+        found = _search_at_cells(users, materialize(model.index()), k, tolerance)
+    return found.select("user_id", "rank", "item_id", (model.mean + F.col("bias") + F.col("merit")).alias("score"))
+
+
+def _search_at_cells(users: DataFrame, cells: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """The same search in two shuffles. The users of a popular cell are split into groups, each with a copy of it."""
+    extents = users.sparkSession.sparkContext.broadcast(cells.select(EXTENT).toArrow().sort_by("cell"))
+    n_groups = max(1, math.ceil(users.count() / MAX_USERS_PER_GROUP))
+    copies = cells.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))).groupBy("cell", "group")
+
+    def search_cell(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        found = list(_search(cell, visitors.to_batches(), k, tolerance))
+        return pa.Table.from_batches(found) if found else pa.table({})
 
-    def score_cells(searchers: DataFrame, condition: str = "true") -> DataFrame:
-        schema = searchers.withColumn("cell", F.lit(0).cast("bigint")).schema
-        probes = searchers.mapInArrow(partial(_choose_cells, shared, model.n_factors, k), schema)
-        merit = F.col("item_bias") + dot("factors", "item_factors", model.n_factors)
-        pairs = members.join_to(probes, "cell", spread_by="user_id").withColumn("merit", merit)
-        wanted = pairs.where(condition).where("NOT array_contains(rated, item_id)")
-        return wanted.select("user_id", "bias", "item_id", "merit")
+    def visit(searchers: DataFrame) -> DataFrame:
+        visits = searchers.mapInArrow(partial(_choose_cells, extents), f"{searchers.schema.toDDL()}, cell bigint")
+        groups = visits.withColumn("group", F.pmod(F.hash("user_id"), n_groups)).groupBy("cell", "group")
+        return groups.cogroup(copies).applyInArrow(search_cell, FOUND)
 
     best_first = [F.desc("merit"), "item_id"]
-    first = materialize(top_k(score_cells(users), ["user_id"], best_first, k))
-    # A user with fewer than k items so far has already been through every cell.
+    first = materialize(visit(users))
     to_beat = first.where(F.col("rank") == k).select("user_id", (F.col("merit") + tolerance).alias("to_beat"))
-    found = first.drop("rank").unionByName(score_cells(users.join(to_beat, "user_id"), "merit >= to_beat"))
-    score = model.mean + F.col("bias") + F.col("merit")
-    return top_k(found, ["user_id"], best_first, k).select("user_id", "rank", "item_id", score.alias("score"))
-
-
-def _build_index(model: RatingModel) -> tuple[Dimension, pa.Table]:
-    """The candidates with their `cell`, and per cell its size, centre and extent."""
-    items = model.items.rows.where("n_ratings > 0").selectExpr(
-        "item_id", "bias AS item_bias", "factors AS item_factors"
-    )
-    n_clusters = min(math.isqrt(items.select("item_factors").distinct().count()), MAX_CLUSTERS)
-    if n_clusters > 1:
-        vectors = items.withColumn("features", array_to_vector("item_factors"))
-        clustered = KMeans(k=n_clusters, seed=SEED, maxIter=10).fit(vectors).transform(vectors).drop("features")
-    else:
-        clustered = items.withColumn("prediction", F.lit(0))
-    # Large clusters are cut by bias into cells of even size, which also tightens their bounds.
-    cell_size = model.items.n_rows // max(n_clusters, 1) + 1
-    numbered = running(clustered, ["prediction"], ["item_bias", "item_id"], number="n")
-    members = materialize(
-        numbered.selectExpr(*items.columns, f"(n - 1) DIV {cell_size} * {MAX_CLUSTERS} + prediction AS cell")
-    )
-
-    def per_axis(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(item_factors[{at}])' for at in range(model.n_factors))})"
-
-    cells = members.groupBy("cell").agg(
-        F.count("*").alias("size"),
-        F.max("item_bias").alias("best_bias"),
-        F.expr(f"{per_axis('avg')} AS centre"),
-        F.expr(f"{per_axis('min')} AS low"),
-        F.expr(f"{per_axis('max')} AS high"),
-    )
-    return Dimension(members, model.items.n_rows), cells.toArrow().sort_by("cell")
-
-
-def _choose_cells(shared: Broadcast, width: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each user per cell to score: the promising ones, or given `to_beat`, the others that still could."""
-    cells = shared.value
-    sizes, best_bias = cells["size"].to_numpy(), cells["best_bias"].to_numpy()
-    centre, low, high = (as_matrix(cells[name], width) for name in ("centre", "low", "high"))
-    for users in (chunk for batch in batches for chunk in row_chunks(batch, len(cells))):
-        factors = as_matrix(users["factors"], width)
-        # Without its last digits, the promise picks the same cells in both steps, however users are batched.
-        promise = np.round(best_bias + factors @ centre.T, 6)
-        order = np.argsort(-promise, axis=1, kind="stable")
-        needed = k + pc.list_value_length(users["rated"]).to_numpy()
-        chosen = np.empty(promise.shape, dtype=bool)
-        np.put_along_axis(chosen, order, np.cumsum(sizes[order], axis=1) - sizes[order] < needed[:, None], axis=1)
+    others = visit(users.join(to_beat, "user_id", "left").fillna({"to_beat": -math.inf}))
+    return top_k(first.unionByName(others), ["user_id"], best_first, k)
+
+
+def _tastes(users: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([np.ones(len(users)), as_matrix(users["factors"], -1)])
+
+
+def _choose_cells(extents: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each user per cell to score: the most promising, or given `to_beat`, the others that still could."""
+    cells = extents.value
+    for users in (chunk for batch in batches if len(cells) for chunk in row_chunks(batch, 16 * len(cells))):
+        typical, bound = score_ranges(cells, _tastes(users))
+        # Without its last digits, the same cell is the most promising in both steps, however users are batched.
+        chosen = np.round(typical, 6).argmax(axis=1)[:, None] == np.arange(len(cells))
         if "to_beat" in users.schema.names:
-            bound = best_bias + np.maximum(factors, 0) @ high.T + np.minimum(factors, 0) @ low.T
             chosen = ~chosen & (bound + BOUND_MARGIN >= users["to_beat"].to_numpy()[:, None])
         rows, columns = np.nonzero(chosen)
         yield users.take(rows).append_column("cell", pa.array(cells["cell"].to_numpy()[columns]))
 
 
-def _score_all(
-    shared: Broadcast, mean: float, width: int, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    items = shared.value
-    ids, item_factors = items["item_id"].combine_chunks(), as_matrix(items["factors"], width)
-    for users in (chunk for batch in batches for chunk in row_chunks(batch, len(ids))):
-        merits = as_matrix(users["factors"], width) @ item_factors.T + items["bias"].to_numpy()
-        owners = pc.list_parent_indices(users["rated"]).to_numpy()
-        merits[owners, pc.index_in(users["rated"].flatten(), ids).to_numpy()] = -np.inf
-        everyone = np.arange(len(users))
-        for rank in range(1, min(k, len(ids)) + 1):
+def _search(cells: pa.Table, batches: Iterator[pa.RecordBatch], k: int, tolerance: float) -> Iterator[pa.RecordBatch]:
+    """The users' best `k` items among the given cells."""
+    if not len(cells):
+        return
+    ids, sizes = pc.list_flatten(cells["item_ids"]).combine_chunks(), pc.list_value_length(cells["item_ids"]).to_numpy()
+    terms, starts = pc.list_flatten(cells["terms"]).to_numpy().reshape(len(ids), -1), np.cumsum(sizes) - sizes
+    id_order = pc.rank(ids).to_numpy()
+    for users in (chunk for batch in batches for chunk in row_chunks(batch, max(len(cells), sizes.max()))):
+        lists = _Lists(users, ids, id_order, k)
+        typical, bound = score_ranges(cells, lists.tastes)
+        first = typical.argmax(axis=1)
+        for cell, (start, size) in enumerate(zip(starts, sizes)):
+            lists.offer(np.flatnonzero(first == cell), start, terms[start : start + size])
+        for cell, (start, size) in enumerate(zip(starts, sizes)):
+            could_win = (first != cell) & (bound[:, cell] + BOUND_MARGIN >= lists.merits[:, -1] + tolerance)
+            lists.offer(np.flatnonzero(could_win), start, terms[start : start + size])
+        rows, places = np.nonzero(np.isfinite(lists.merits))
+        yield pa.record_batch(
+            {
+                "user_id": users["user_id"].take(rows),
+                "rank": places + 1,
+                "item_id": ids.take(lists.items[rows, places]),
+                "merit": lists.merits[rows, places],
+                "bias": users["bias"].take(rows),
+            }
+        )
+
+
+class _Lists:
+    """The best items so far of a batch of users, by their numbers in `ids`. A merit lacks the user's own bias."""
+
+    def __init__(self, users: pa.RecordBatch, ids: pa.Array, id_order: np.ndarray, k: int):
+        self.tastes, self._id_order = _tastes(users), id_order
+        self.merits, self.items = np.full((len(users), k), -np.inf), np.zeros((len(users), k), int)
+        rated = pc.index_in(users["rated"].flatten(), ids).fill_null(-1).to_numpy()
+        order = np.argsort(rated)
+        self._rated, self._raters = rated[order], pc.list_parent_indices(users["rated"]).to_numpy()[order]
+
+    def offer(self, rows: np.ndarray, start: int, terms: np.ndarray) -> None:
+        """Score for some users the consecutive items from `start` on, and keep the best that they haven't rated."""
+        if not len(rows):
+            return
+        merits = self.tastes[rows] @ terms.T
+        inside = slice(*np.searchsorted(self._rated, [start, start + len(terms)]))
+        at = np.minimum(np.searchsorted(rows, self._raters[inside]), len(rows) - 1)
+        is_scored = rows[at] == self._raters[inside]
+        merits[at[is_scored], self._rated[inside][is_scored] - start] = -np.inf
+
+        while len(rows):
             best = merits.argmax(axis=1)
-            scores = mean + users["bias"].to_numpy() + merits[everyone, best]
-            merits[everyone, best] = -np.inf
-            places = {"user_id": users["user_id"], "rank": np.full(len(users), rank), "item_id": ids.take(best)}
-            yield pa.record_batch({**places, "score": scores}).filter(np.isfinite(scores))
+            top = merits[np.arange(len(rows)), best]
+            wins_tie = np.isfinite(top) & (self._id_order[start + best] < self._id_order[self.items[rows, -1]])
+            enters = np.where(top == self.merits[rows, -1], wins_tie, top > self.merits[rows, -1])
+            rows, merits, best = rows[enters], merits[enters], best[enters]
+            self.merits[rows, -1], self.items[rows, -1] = top[enters], start + best
+            order = np.lexsort((self._id_order[self.items[rows]], -self.merits[rows]))
+            self.merits[rows], self.items[rows] = self.merits[rows[:, None], order], self.items[rows[:, None], order]
+            merits[np.arange(len(rows)), best] = -np.inf

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,7 +26,7 @@ THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class RenewalModel:
-    """The trees with their encoding and feature list.
+    """The trees with their encoding, their feature list and the `cutoff` of the customers they learned from.
 
     `last_package` enters as the damped renewal rate of the training customers who had it, which takes one
     input for a catalog of any size; an unseen package gets the `base_rate`. With nobody to learn from
@@ -37,6 +38,7 @@ class RenewalModel:
     base_rate: float
     features: dict[str, str] = field(default_factory=lambda: dict(FEATURES))
     trees_folder: str | None = None
+    cutoff: date | None = None
 
     def save(self, store: Store) -> RenewalModel:
         """Store trees and encoding as one version, so no reader mixes two fits, and return the stored copy."""
@@ -51,6 +53,7 @@ class RenewalModel:
             "n_packages": self.package_rates.n_rows,
             "base_rate": self.base_rate,
             "features": self.features,
+            "cutoff": self.cutoff and self.cutoff.isoformat(),
         }
         store.commit(prepared, notes={MODEL_NAME: facts})
         return self.load(store)
@@ -60,7 +63,8 @@ class RenewalModel:
         rates, facts = store.read(RATES_TABLE), store.notes[MODEL_NAME]
         folder = store.root + facts["trees"] if facts["trees"] else None
         trees = GBTClassificationModel.load(folder) if folder else None
-        return cls(trees, Dimension(rates, facts["n_packages"]), facts["base_rate"], facts["features"], folder)
+        cutoff = date.fromisoformat(facts["cutoff"]) if facts.get("cutoff") else None
+        return cls(trees, Dimension(rates, facts["n_packages"]), facts["base_rate"], facts["features"], folder, cutoff)
 
     def encode(self, inputs: DataFrame) -> DataFrame:
         """Add the `features` vector. Raises `ValueError` unless the inputs match the model's feature list."""

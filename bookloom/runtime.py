@@ -23,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # By default each file of a stream's delivery gets a listing task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -37,6 +37,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system. An existing one is never replaced."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -9,6 +9,9 @@ written last, names the folders that make up each table:
 
 A job that stops half way leaves only folders that no manifest names, so it can simply run again. Nothing
 is overwritten or deleted, and earlier versions stay readable. One job writes to a store at a time.
+
+CSV tables are for readers that know nothing of manifests, so `<root>/<table>` holds only their current version.
+Unfinished and replaced ones lie in `<root>/_other_versions/<table>`.
 """
 
 from __future__ import annotations
@@ -30,8 +33,13 @@ from bookloom.runtime import concurrently, local_rows, new_run_folder
 from bookloom.sources import files
 from bookloom.sources.csv_files import read_csv, write_csv
 
-# Upserts are kept beside the table and applied on reading, until there are this many to merge into it.
+# Upserts are kept beside the table and applied on reading. When there are this many they are merged into one,
+# and into the table itself once they hold a good share of its rows. Appended folders are merged likewise.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.25
+MAX_APPENDED_FOLDERS = 16
+
+OTHER_VERSIONS = "_other_versions"
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,7 @@ class Replace:
     file_format: str = "parquet"
 
     def write(self, store: Store) -> TableFiles:
-        folder = store.new_folder(self.table)
+        folder = store.new_folder(f"{OTHER_VERSIONS}/{self.table}" if self.file_format == "csv" else self.table)
         name = folder.rsplit("/", 1)[1]
         folders = [name]
         if self.file_format == "csv":
@@ -72,17 +80,22 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table, in the layout that it already has."""
+    """Add `rows` to the table, in the layout that it already has. A new table is divided by `partition_by`."""
 
     table: str
     rows: DataFrame
+    partition_by: str | None = None
 
     def write(self, store: Store) -> TableFiles:
         stored = store.tables.get(self.table)
         if stored is None:
-            return Replace(self.table, self.rows).write(store)
-        added = Replace(self.table, self.rows, stored.partition_by, stored.file_format).write(store)
-        return dataclasses.replace(stored, folders=stored.folders + added.folders)
+            return Replace(self.table, self.rows, self.partition_by).write(store)
+        kept, rows = stored.folders, self.rows
+        if not stored.partition_by and len(kept) > MAX_APPENDED_FOLDERS:
+            appended = store.read_folders(self.table, kept[1:], StructType.fromJson(stored.schema))
+            kept, rows = kept[:1], appended.unionByName(rows)
+        added = Replace(self.table, rows, stored.partition_by, stored.file_format).write(store)
+        return dataclasses.replace(stored, folders=kept + added.folders)
 
 
 @dataclass(frozen=True)
@@ -107,7 +120,10 @@ class ReplacePartitions:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Replace all rows of the incoming keys, as `replace_keys` does, writing only the incoming rows."""
+    """Replace all rows of the incoming keys, as `replace_keys` does, writing only the incoming rows.
+
+    A new or merged table is written in key order, so that a filter on keys skips most of its files.
+    """
 
     table: str
     rows: DataFrame
@@ -117,16 +133,21 @@ class Upsert:
     def write(self, store: Store) -> TableFiles:
         stored = store.tables.get(self.table)
         if stored is None:
-            return Replace(self.table, self.rows).write(store)
-        rows = self.rows.to(StructType.fromJson(stored.schema).toNullable())
-        if len(stored.upserts) >= MAX_PENDING_UPSERTS:
-            merged = replace_keys(store.read(self.table), rows, self.key, self.keys)
-            return Replace(self.table, merged).write(store)
-        rows = rows.withColumn("_present", F.lit(True))
+            return Replace(self.table, self.rows.orderBy(self.key)).write(store)
+        schema, pending = StructType.fromJson(stored.schema), stored.upserts
+        incoming = self.rows.to(schema.toNullable())
+        rows = incoming.withColumn("_present", F.lit(True))
         if self.keys is not None:
             rows = rows.unionByName(self.keys.select(self.key), allowMissingColumns=True)
-        added = Replace(self.table, rows.withColumn("_version", F.lit(store.version + 1))).write(store)
-        return dataclasses.replace(stored, key=self.key, upserts=stored.upserts + added.folders)
+        rows = rows.withColumn("_version", F.lit(store.version + 1))
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            earlier = store.read_upserts(self.table, stored)
+            if earlier.count() > MAX_PENDING_SHARE * store.read_folders(self.table, stored.folders, schema).count():
+                merged = replace_keys(store.read(self.table), incoming, self.key, self.keys)
+                return Replace(self.table, merged.orderBy(self.key)).write(store)
+            pending, rows = [], earlier.unionByName(rows).orderBy(self.key)
+        added = Replace(self.table, rows).write(store)
+        return dataclasses.replace(stored, key=self.key, upserts=pending + added.folders)
 
 
 Change = Replace | Append | ReplacePartitions | Upsert
@@ -149,19 +170,17 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table as of this version. A filter on its partition column skips the other folders."""
+    def read(self, table: str, prepared: Mapping[str, TableFiles] | None = None) -> DataFrame:
+        """The table as of this version, or as `prepared` for the next. A filter on its partitions skips folders."""
         if table not in self:
             raise LookupError(f"{self.root} has no table {table!r}.")
-        entry = self.tables[table]
-        schema = StructType.fromJson(entry.schema)
-        rows = self._read_folders(table, entry.folders, schema)
+        entry = (prepared or self.tables)[table]
+        rows = self.read_folders(table, entry.folders, StructType.fromJson(entry.schema))
         if not entry.upserts:
             return rows
-        marked = StructType(list(schema)).add("_present", "boolean").add("_version", "integer")
-        upserts = self._read_folders(table, entry.upserts, marked)
+        upserts = self.read_upserts(table, entry)
         newest = upserts.withColumn("_newest", F.max("_version").over(Window.partitionBy(entry.key)))
-        current = newest.where("_present AND _version = _newest").select(schema.names)
+        current = newest.where("_present AND _version = _newest").select(rows.columns)
         return replace_keys(rows, current, entry.key, keys=upserts)
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
@@ -182,6 +201,8 @@ class Store:
         manifest = {"tables": {name: dataclasses.asdict(entry) for name, entry in tables.items()}, "notes": notes}
         files.create_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest))
         self.version, self.tables, self.notes = self.version + 1, tables, notes
+        for table in (name for name, entry in prepared.items() if entry.file_format == "csv"):
+            self._show_only_current(table)
 
     def publish(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Apply all changes as one new version."""
@@ -196,20 +217,40 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files lie, for readers outside this library. Upserts are not included."""
-        return [f"{self.root}/{table}/{folder}" for folder in self.tables[table].folders]
+        return [self._path(table, folder) for folder in self.tables[table].folders]
 
     def new_folder(self, table: str) -> str:
         """An unused path for files of the next version."""
         return f"{self.root}/{table}/write={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def _manifest(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:010d}.json"
-
-    def _read_folders(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
-        base = f"{self.root}/{table}"
-        paths = [f"{base}/{folder}" for folder in folders]
+    def read_folders(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+        """The rows in some of a table's folders, without its upserts."""
+        paths = [self._path(table, folder) for folder in folders]
         if not paths:
             return local_rows(self.spark, [], schema)
         if self.tables[table].file_format == "csv":
             return read_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*paths).select(schema.names)
+
+    def read_upserts(self, table: str, entry: TableFiles) -> DataFrame:
+        """The pending upserts with their `_version`. A row that isn't `_present` only clears its key."""
+        marked = StructType.fromJson(entry.schema).add("_present", "boolean").add("_version", "integer")
+        return self.read_folders(table, entry.upserts, marked)
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}.json"
+
+    def _path(self, table: str, folder: str) -> str:
+        aside = f"{self.root}/{OTHER_VERSIONS}/{table}/{folder}"
+        is_aside = self.tables[table].file_format == "csv" and files.exists(self.spark, aside)
+        return aside if is_aside else f"{self.root}/{table}/{folder}"
+
+    def _show_only_current(self, table: str) -> None:
+        shown, aside = f"{self.root}/{table}", f"{self.root}/{OTHER_VERSIONS}/{table}"
+        current = set(self.tables[table].folders)
+        visible = {name for name in files.list_names(self.spark, shown) if name.startswith("write=")}
+        for folder in visible - current:
+            files.move(self.spark, f"{shown}/{folder}", f"{aside}/{folder}")
+        for folder in current - visible:
+            files.move(self.spark, f"{aside}/{folder}", f"{shown}/{folder}")

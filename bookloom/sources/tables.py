@@ -28,6 +28,12 @@ SCHEMAS = {
     ),
     "column_aliases": "heading string, field_name string, priority bigint",
     "extract_lines": "source_file string, line_no bigint, line_text string",
+    "account_reviews": (
+        "review_id bigint, customer_id bigint, other_id bigint, decision string, reviewed_at timestamp_ntz"
+    ),
+    "market_packages": "package_id string, category string, bias double, factors array<double>",
+    "market_customers": "customer_id bigint, bias double, factors array<double>",
+    "market_bookings": "booking_id bigint, customer_id bigint, package_id string, session_date date",
 }
 
 

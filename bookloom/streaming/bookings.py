@@ -13,6 +13,7 @@ from bookloom.analytics.popularity import with_month
 from bookloom.etl.sheets import POSITION, without_copies
 from bookloom.etl.staging import BOOKING_VALUES, IS_REJECTED, REJECTED_TABLE, latest_versions, with_errors
 from bookloom.functions.measures import money_sum
+from bookloom.operators.joins import key_ranges
 from bookloom.runtime import materialize
 from bookloom.sources.store import Append, Change, Replace, Store, Upsert
 from bookloom.streaming.runner import start_stream
@@ -39,9 +40,13 @@ def start_booking_upserts(staged: DataFrame, store: Store, interval: str | None
     def changes_for(delivery: DataFrame) -> list[Change]:
         rejected = with_errors(without_copies(delivery.where(IS_REJECTED)))
         if REJECTED_TABLE in store:
-            rejected = rejected.join(store.read(REJECTED_TABLE), POSITION, "left_anti")
-        newer = _newer_versions(delivery, store, CURRENT_BOOKINGS)
-        return [Upsert(CURRENT_BOOKINGS, newer.select(VERSION), "booking_id"), Append(REJECTED_TABLE, rejected)]
+            known = store.read(REJECTED_TABLE).where(key_ranges(delivery, "batch_id"))
+            rejected = rejected.join(known, POSITION, "left_anti")
+        newer = _newer_versions(delivery, current_bookings(store).where(key_ranges(delivery, "booking_id")))
+        return [
+            Upsert(CURRENT_BOOKINGS, newer.select(VERSION), "booking_id"),
+            Append(REJECTED_TABLE, rejected, "batch_id"),
+        ]
 
     return start_stream(staged, store, "booking_upserts", changes_for, interval)
 
@@ -58,9 +63,11 @@ def start_package_sales(
         store.publish(Replace(PACKAGE_SALES, _add_up(_figures(bookings, 1))))
 
     def changes_for(delivery: DataFrame) -> list[Change]:
-        newer = materialize(_newer_versions(delivery, store, COUNTED_VERSIONS))
+        is_near = key_ranges(delivery, "booking_id")
+        counted = store.read_or_empty(COUNTED_VERSIONS, VERSION_COLUMNS).where(is_near)
+        newer = materialize(_newer_versions(delivery, counted))
         replaced_versions = newer.where("replaced IS NOT NULL").select("replaced.*")
-        replaced_stored = bookings.join(newer.where("replaced IS NULL"), "booking_id", "left_semi")
+        replaced_stored = bookings.where(is_near).join(newer.where("replaced IS NULL"), "booking_id", "left_semi")
         moves = _figures(newer, 1).union(_figures(replaced_versions, -1)).union(_figures(replaced_stored, -1))
         return [
             Upsert(COUNTED_VERSIONS, newer.select(VERSION), "booking_id"),
@@ -70,10 +77,10 @@ def start_package_sales(
     return start_stream(staged, store, "package_sales", changes_for, interval)
 
 
-def _newer_versions(delivery: DataFrame, store: Store, table: str) -> DataFrame:
-    """The delivery's winners that beat their booking's version in `table`, with that version as `replaced`."""
+def _newer_versions(delivery: DataFrame, versions: DataFrame) -> DataFrame:
+    """The delivery's winners that beat their booking's row in `versions`, with that row as `replaced`."""
     winners = latest_versions(delivery, VERSION).select(VERSION)
-    known = store.read_or_empty(table, VERSION_COLUMNS).join(winners, "booking_id", "left_semi")
+    known = versions.join(winners, "booking_id", "left_semi")
     paired = winners.join(known.select("booking_id", F.struct(*VERSION).alias("replaced")), "booking_id", "left")
     stored_position = F.struct(*(f"replaced.{name}" for name in POSITION))
     return paired.where(F.col("replaced").isNull() | (F.struct(*POSITION) > stored_position))

@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from bookloom.functions.draws import uniform
 from bookloom.sources import files
+from bookloom.sources.inbox import MAX_TRIGGER_BYTES
 
 
-def stream_landing(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below `landing`, however old their time stamps."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(landing)
+def stream_landing(
+    spark: SparkSession, landing: str, schema: StructType | str, max_bytes: int = MAX_TRIGGER_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere below `landing`, however old, `max_bytes` at a time."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=max_bytes)
+    return reader.schema(schema).parquet(landing)
 
 
 def split_deliveries(rows: DataFrame, n_deliveries: int) -> list[DataFrame]:

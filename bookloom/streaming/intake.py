@@ -44,9 +44,9 @@ def start_intake(inbox: str, mapping: ColumnMapping, store: Store, interval: str
         ).union(rows.selectExpr(day, "0", "0", "1", "int(size(errors) > 0)"))
         per_day = tallies.unionByName(daily_intake(store)).groupBy("day")
         return [
-            Append(STAGING_TABLE, rows),
-            Append(REJECTED_TABLE, rows.where("size(errors) > 0")),
-            Append(UNREADABLE_TABLE, workbooks.unreadable),
+            Append(STAGING_TABLE, rows, "batch_id"),
+            Append(REJECTED_TABLE, rows.where("size(errors) > 0"), "batch_id"),
+            Append(UNREADABLE_TABLE, workbooks.unreadable, "batch_id"),
             Replace(DAILY_INTAKE, per_day.agg(*(F.sum(name).alias(name) for name in COUNTS))),
         ]
 

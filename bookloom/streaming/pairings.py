@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookloom.operators.joins import key_ranges
 from bookloom.runtime import materialize
 from bookloom.sources.store import Append, Change, Replace, Store
 from bookloom.streaming.runner import start_stream
@@ -37,9 +38,11 @@ def start_pairings(sales: DataFrame, bookings: DataFrame, store: Store, interval
         sold = delivery.groupBy(*SALE).agg(
             F.count("*").alias("n_sales"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
         )
-        # The stored tables are cut down to the delivery first, so a small delivery doesn't shuffle them.
-        sessions = bookings.join(sold, "booking_id", "left_semi")
-        counted = store.read_or_empty(COUNTED_SALES, sold.select(SALE).schema).join(sold, SALE, "left_semi")
+        # The stored tables are cut down to the delivery first, so a small delivery neither reads nor shuffles them.
+        is_near = key_ranges(delivery, "booking_id")
+        sessions = bookings.where(is_near).join(sold, "booking_id", "left_semi")
+        counted = store.read_or_empty(COUNTED_SALES, sold.select(SALE).schema).where(is_near)
+        counted = counted.join(sold, SALE, "left_semi")
         matched = materialize(
             sold.join(counted.withColumn("n_bookings", F.lit(0)), SALE, "left")
             .fillna({"n_bookings": 1})
@@ -53,7 +56,7 @@ def start_pairings(sales: DataFrame, bookings: DataFrame, store: Store, interval
         )
         return [
             Replace(PAIRINGS, pairings),
-            Append(COUNTED_SALES, packaged.where("n_bookings = 1").select(SALE)),
+            Append(COUNTED_SALES, packaged.where("n_bookings = 1").select(SALE).orderBy("booking_id")),
             Append(UNMATCHED_SALES, matched.where("last_date IS NULL").select(*SALE, "n_sales", "quantity", "amount")),
         ]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bookloom.analytics.retention import merge_spells, spell_pieces
+from bookloom.operators.joins import key_ranges
 from bookloom.sources.store import Change, Store, Upsert
 from bookloom.streaming.runner import start_stream
 
@@ -27,7 +28,8 @@ def start_spells(bookings: DataFrame, store: Store, interval: str | None = None)
 
     def changes_for(delivery: DataFrame) -> list[Change]:
         pieces = spell_pieces(delivery)
-        known = current_spells(store).join(pieces, "customer_id", "left_semi")
+        known = current_spells(store).where(key_ranges(delivery, "customer_id"))
+        known = known.join(pieces, "customer_id", "left_semi")
         return [Upsert(SPELLS, merge_spells(known.unionByName(pieces)), "customer_id")]
 
     return start_stream(

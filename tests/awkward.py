@@ -162,6 +162,20 @@ _LINES = [
 EXTRACT_LINES = [("a.csv", n, text) for n, text in enumerate(_LINES, start=1)]
 EXTRACT_LINES += [("b.csv", 1, "1,3,duo,2025-05-01,90,,,,,frame,,"), ("B.csv", 7, "3,3,solo,2023-01-01,5,,,,,z,4,1")]
 
+ACCOUNT_REVIEWS = [
+    (1, 3, 2, "merge", RECEIVED),
+    (2, 3, 4, "merge", LATER),
+    (3, 4, 3, "separate", RECEIVED),
+    (4, 4, 2, "separate", LATER),
+    (5, 5, 6, "merge", RECEIVED),
+    (6, 6, 5, None, RECEIVED),
+    (7, 7, 7, "merge", RECEIVED),
+    (8, 7, 2**41, "merge", RECEIVED),
+    (9, 7, 1, "Merge", RECEIVED),
+    (10, 2**40, -8, "merge", RECEIVED),
+    *((20 + n, 100 + n, 100 + (n + 1) % 30, "merge", RECEIVED) for n in range(30)),
+]
+
 
 def write_awkward_tables(folder: Path) -> str:
     return write_tables(
@@ -175,4 +189,5 @@ def write_awkward_tables(folder: Path) -> str:
         column_aliases=COLUMN_ALIASES,
         sheet_rows=SHEET_ROWS,
         extract_lines=EXTRACT_LINES,
+        account_reviews=ACCOUNT_REVIEWS,
     )

@@ -20,7 +20,9 @@ def test_every_job_is_a_documented_command():
 def test_options_take_the_types_of_the_job():
     args = cli.build_parser().parse_args(["renewal-labels", "data", "--cutoff", "2024-01-01", "--horizon-days", "30"])
     assert (args.cutoff, args.horizon_days) == (date(2024, 1, 1), 30)
-    assert not cli.build_parser().parse_args(["stage-booking-batches", "data", "--no-rehearse", "--out", "x"]).rehearse
+    staging = ["stage-booking-batches", "data", "--out", "x"]
+    flags = [[], ["--no-rehearse"], ["--rehearse"]]
+    assert [cli.build_parser().parse_args(staging + flag).rehearse for flag in flags] == [False, False, True]
 
 
 def test_a_job_that_writes_must_be_told_where(capsys):

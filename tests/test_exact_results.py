@@ -62,6 +62,7 @@ EXPECTED = {
     reports.addon_overview: reports_sql.ADDON_OVERVIEW,
     reports.dashboard_kpis: reports_sql.KPIS,
     reports.dashboard_daily_trends: reports_sql.DAILY_TRENDS,
+    reports.period_sales_report: reports_sql.PERIOD_SALES,
     reports.cohort_retention: reports_sql.COHORT_RETENTION,
     reports.time_to_rebook: reports_sql.TIME_TO_REBOOK,
     reports.audit_table_integrity: reports_sql.INTEGRITY_RULES,
@@ -73,6 +74,7 @@ EXPECTED = {
     accounts.package_transitions: accounts_sql.PACKAGE_TRANSITIONS,
     accounts.normalize_customer_contacts: accounts_sql.NORMALIZED_CONTACTS,
     accounts.link_customer_accounts: accounts_sql.ACCOUNT_GROUPS,
+    accounts.merge_customer_accounts: accounts_sql.MERGED_ACCOUNTS,
     baselines.ratings_diagnostics: baselines_sql.DIAGNOSTICS,
     baselines.fit_rating_biases: baselines_sql.BIAS_TERMS,
     baselines.refine_rating_biases: baselines_sql.REFINED_BIASES,

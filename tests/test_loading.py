@@ -10,7 +10,7 @@ import pytest
 
 from bookloom.etl import batches, staging
 from bookloom.etl.loading import STORED_TABLES
-from bookloom.plans import loads, loads_sql, reports, sales, spreadsheets, spreadsheets_sql
+from bookloom.plans import accounts, loads, loads_sql, reports, sales, spreadsheets, spreadsheets_sql
 from bookloom.sources.store import Replace, Store
 from tests import awkward
 from tests.support import RECEIVED, booking, connect, frame, rows_of, staged, workbook, write_tables
@@ -159,18 +159,57 @@ def test_staging_a_batch_again_replaces_only_that_batch(spark, store):
 
 def test_a_restart_redoes_only_the_unfinished_batch(spark, store):
     rows = frame(spark, [staged(2, 1), staged(2, 2, batch=2), staged(2, 1, batch=3, price="5")], "staging_bookings")
-    nothing = frame(spark, [], "bookings").select("booking_id", *staging.BOOKING_VALUES)
-    store.publish(staging.stage_batches(rows), Replace("values", nothing))
+    nothing = (Replace(name, frame(spark, [], name)) for name in ("bookings", "customers"))
+    store.publish(staging.stage_batches(rows), *nothing)
 
-    assert batches.apply_batches(store, "values", should_stop=lambda batch_id: batch_id == 2) == [1]
+    assert batches.apply_batches(store, should_stop=lambda batch_id: batch_id == 2) == [1]
     restarted = Store(spark, store.root)
-    assert rows_of(restarted.read("values").select("booking_id")) == [(1,)]
-    assert batches.apply_batches(restarted, "values") == [2, 3]
-    assert batches.apply_batches(restarted, "values") == []
-    assert rows_of(restarted.read("values").select("booking_id", "total_price")) == [(1, 5), (2, 100)]
+    assert rows_of(restarted.read("bookings").select("booking_id")) == [(1,)]
+    assert batches.apply_batches(restarted) == [2, 3]
+    assert batches.apply_batches(restarted) == []
+    assert rows_of(restarted.read("bookings").select("booking_id", "total_price")) == [(1, 5), (2, 100)]
     assert rows_of(batches.batch_log(restarted)) == [(1, 1, 0, 1, 100), (2, 1, 0, 2, 200), (3, 0, 1, 2, 105)]
 
 
+def test_each_line_of_the_batch_log_describes_a_whole_stored_table(spark, awkward_dir, store):
+    log = rows_of(loads.resume_interrupted_load(spark, awkward_dir, out=store.root))
+    final = Store(spark, store.root)
+    for version, line in enumerate(log, start=final.version - len(log) + 1):
+        stored = Store(spark, store.root, version).read("bookings")
+        assert stored.selectExpr("count(customer_id + year(recorded_at))", "sum(total_price)").first() == line[3:]
+    assert final.read("bookings").columns == frame(spark, [], "bookings").columns
+    overall = reports.dashboard_kpis(spark, store.root).where("level = 'all'").first()
+    assert (overall.n_bookings, overall.revenue) == log[-1][3:]
+
+
+def test_a_refresh_after_one_or_two_real_loads_equals_a_rebuild(spark, tmp_path, store):
+    stored = [booking(n, 1, "solo", f"2025-0{n}-05") for n in (1, 2, 5, 7)]
+    warehouse = f"{tmp_path}/warehouse"
+    sales.refresh_changed_months(spark, write_tables(tmp_path / "start", bookings=stored), out=store.root)
+    for moves in ({2: "2025-03"}, {2: "2025-04", 5: "2025-06"}):
+        for booking_id, month in moves.items():
+            moved = [staged(int(month[-1]), booking_id, day=f"{month}-01")]
+            data_dir = write_tables(tmp_path / month, bookings=stored, staging_bookings=moved)
+            loads.load_staged_bookings(spark, data_dir, out=warehouse)
+        refreshed = sales.refresh_changed_months(spark, warehouse, out=store.root)
+        assert rows_of(refreshed.drop("refreshed")) == rows_of(sales.month_package_popularity(spark, warehouse))
+        assert {row.month for row in refreshed.where("refreshed").collect()} == set(moves.values())
+
+
+def test_a_merge_can_be_repeated_and_later_loads_find_the_kept_account(spark, awkward_dir, tmp_path, store):
+    def merge():
+        report, merged = accounts.merge_customer_accounts(spark, awkward_dir, out=store.root), Store(spark, store.root)
+        return {"report": rows_of(report), **{name: rows_of(merged.read(name)) for name in merged.tables}}
+
+    once = merge()
+    assert [(row[0], *row[2:]) for row in once["bookings"]] == sorted((row[0], *row[2:]) for row in awkward.BOOKINGS)
+    assert [(row[0], row[-1]) for row in once["ignored_reviews"]] == [(7, "same_account"), (8, "unknown_account")]
+    assert [row[:2] for row in once["overruled_reviews"]] == [(2, 4)]
+    assert merge() == once
+    returning = write_tables(tmp_path / "later", staging_bookings=[staged(2, 500, phone="999-0002")])
+    assert loads.load_staged_bookings(spark, returning, out=store.root).where("booking_id = 500").first().customer_id == 2
+
+
 def test_a_refresh_rewrites_touched_months_only_and_drops_emptied_ones(spark, tmp_path, store):
     data_dir = write_tables(
         tmp_path / "data",

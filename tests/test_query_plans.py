@@ -1,11 +1,16 @@
 """The shape of the physical plans that the jobs depend on for scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from bookloom.analytics.popularity import refreshed_package_popularity
+from bookloom.operators.joins import key_ranges
 from bookloom.plans import accounts, baselines, renewals, reports, sales
-from tests.support import plan_of, session_settings
+from bookloom.sources.store import Upsert
+from bookloom.sources.tables import read_table
+from tests.support import frame, plan_of, session_settings
 
 SHUFFLES = {
     sales.month_package_popularity: 2,
@@ -48,3 +53,25 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     plan = plan_of(renewals.renewal_labels(spark, sample_dir))
     assert "LessThan(session_date,2025-12-28)" in plan
     assert "ReadSchema: struct<customer_id:bigint,session_date:date>" in plan
+
+
+def test_a_refresh_reads_only_the_stale_months(spark, sample_dir):
+    bookings = read_table(spark, sample_dir, "bookings")
+    change = refreshed_package_popularity(bookings, frame(spark, [], "bookings"), ["2024-12", "2025-01", "2025-06"])
+    [pushed] = re.findall("PushedFilters: .*", plan_of(change.rows))
+    assert re.findall(r"session_date,([\d-]+)", pushed) == ["2024-12-01", "2025-02-01", "2025-06-01", "2025-07-01"]
+
+
+def test_the_keys_of_a_delivery_reach_every_scan_of_an_upserted_table(spark, store):
+    for first in (0, 500):
+        store.publish(Upsert("t", spark.range(first, 1000), "id"))
+    near = store.read("t").where(key_ranges(frame(spark, [(3,), (5,), (None,), (990,)], "id bigint"), "id"))
+    assert sorted(row.id for row in near.collect()) == [3, 4, 5, 990]
+    assert {"GreaterThanOrEqual(id,990)" in scan for scan in re.findall("PushedFilters: .*", plan_of(near))} == {True}
+
+
+def test_report_options_narrow_the_scan_and_leave_statuses_out(spark, awkward_dir):
+    day = date(2025, 6, 30)
+    report = reports.dashboard_kpis(spark, awkward_dir, first=day, last=date(2025, 7, 1), without=" Completed,no show")
+    assert f"GreaterThanOrEqual(session_date,{day})" in plan_of(report)
+    assert report.where("level = 'all'").first().n_bookings == 2

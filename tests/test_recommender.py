@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bookloom.operators import joins
 from bookloom.plans import baselines, baselines_sql, exports, recommendations
 from bookloom.plans.baselines_sql import ALL_RATINGS, NEW_PAIRS, TRAIN_RATINGS, ranking_metrics
-from bookloom.recommender import factors, rankings, ratings, retrieval
+from bookloom.recommender import cells, factors, rankings, ratings, retrieval
 from bookloom.recommender.model import RatingModel
 from bookloom.sources.store import Store
 from bookloom.sources.tables import read_table
@@ -119,7 +119,9 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_model_and_lists(spark,
     broadcast = factors.fit_ranker(small_ratings, catalog, settings)
     lists = retrieval.top_items(broadcast).toArrow()
     monkeypatch.setattr(factors, "MAX_BROADCAST_ITEMS", 1)
-    monkeypatch.setattr(retrieval, "MAX_SCORED_ITEMS", 1)
+    monkeypatch.setattr(retrieval, "MAX_BROADCAST_ITEMS", 1)
+    monkeypatch.setattr(retrieval, "MAX_USERS_PER_GROUP", 15)
+    monkeypatch.setattr(cells, "MIN_CELL_ITEMS", 4)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     joined = factors.fit_ranker(small_ratings, catalog, settings)
     assert_same_rows(joined.items.rows, broadcast.items.rows)
@@ -145,6 +147,59 @@ def test_lists_hold_the_best_unrated_items_with_or_without_the_index(spark, samp
     assert -1e-9 < min(losses) and max(losses) <= 0.1
 
 
+def test_the_index_of_a_large_catalog_finds_the_best_scores(spark, sample_dir):
+    lists = recommendations.recommend_market_packages(spark, sample_dir).toPandas().sort_values("rank")
+    found = lists.groupby("customer_id").score.agg(list)
+    database = connect(sample_dir)
+    packages = database.sql("FROM market_packages WHERE factors IS NOT NULL").df().set_index("package_id")
+    item_factors = np.stack(packages.factors)
+    customers = database.sql(
+        """SELECT customer_id, bias, factors, list(package_id) FROM market_customers
+           LEFT JOIN market_bookings USING (customer_id) GROUP BY ALL"""
+    ).fetchall()
+    assert len(found) == len(customers)
+    for customer_id, bias, tastes, booked in customers:
+        scores = (bias or 0) + packages.bias.to_numpy() + item_factors @ (tastes or np.zeros(16))
+        rated = packages.index.get_indexer(booked)
+        scores[rated[rated >= 0]] = -np.inf
+        assert found[customer_id] == pytest.approx(-np.sort(np.partition(-scores, 3)[:3]))
+
+
+def test_an_update_changes_only_the_users_who_booked_since_and_can_be_repeated(spark, sample_dir, trained, store):
+    root, before = trained
+    updated = recommendations.update_recommender_users(spark, sample_dir, model=root, out=store.root)
+    database = connect(sample_dir, lists=updated, before=before)
+    present = f"""SELECT customer_id AS user_id, package_id AS item_id, least(count(*), 5) AS rating FROM bookings
+                  WHERE session_date < '2025-07-01' AND package_id IN (SELECT item_id FROM ({TRAIN_RATINGS}))
+                  GROUP BY ALL"""
+    states = f"""SELECT user_id, CASE count(t.rating) WHEN 0 THEN 'new'
+                        ELSE if(bool_and(p.rating IS NOT DISTINCT FROM t.rating), 'kept', 'changed') END AS state
+                 FROM ({present}) p LEFT JOIN ({TRAIN_RATINGS}) t USING (user_id, item_id) GROUP BY 1"""
+    assert one(database, f"SELECT count(*) FROM lists ANTI JOIN ({states}) USING (user_id, state)") == 0
+    assert one(database, f"SELECT count(*) FROM lists JOIN ({present}) USING (user_id, item_id)") == 0
+    kept = updated.where("state = 'kept'").drop("state")
+    assert_same_rows(kept, before.join(kept, "user_id", "left_semi"))
+
+    later = f"""SELECT customer_id AS user_id, package_id AS item_id FROM bookings
+                WHERE customer_id IN (SELECT user_id FROM ({states}) WHERE state = 'new') AND package_id IS NOT NULL
+                GROUP BY ALL HAVING min(session_date) >= '2025-07-01'"""
+    model, popular = (
+        one(database, f"SELECT sum(hit) FROM ({ranking_metrics(lists, later)})")
+        for lists in ("FROM lists", popular_lists(present))
+    )
+    assert model > 2 * popular
+    again = recommendations.update_recommender_users(spark, sample_dir, model=store.root, out=store.root)
+    assert_same_rows(again.where("state = 'kept'").drop("state"), updated.drop("state"))
+
+
+def test_training_uses_exactly_the_augmented_ratings(spark, awkward_dir, monkeypatch):
+    fitted, fit = [], factors._fit
+    monkeypatch.setattr(factors, "_fit", lambda examples, *rest: fitted.append(examples) or fit(examples, *rest))
+    recommendations.train_recommender(spark, awkward_dir)
+    examples = fitted[0].selectExpr("user_id", "item_id", "target * weight")
+    assert_same_rows(examples, baselines.augment_negatives(spark, awkward_dir).drop("item_no"))
+
+
 def test_the_model_beats_popularity_on_later_bookings(sample_dir, trained):
     database = connect(sample_dir, lists=trained[1])
     model, popular = (

@@ -79,6 +79,21 @@ def test_upserts_replace_whole_keys_before_and_after_they_are_merged(spark, stor
     assert len(store.tables["t"].upserts) == 1
 
 
+def test_many_small_changes_leave_few_folders_and_the_large_one_untouched(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MAX_APPENDED_FOLDERS", 2)
+    start = frame(spark, [(n, "old") for n in range(100)], COLUMNS)
+    store.publish(Replace("state", start), Replace("log", start))
+    large = store.folders("state") + store.folders("log")
+    for n in range(7):
+        row, keys = frame(spark, [(n, "new")], COLUMNS), frame(spark, [(n,), (99 - n,)], "id bigint")
+        store.publish(Upsert("state", row, "id", keys), Append("log", row))
+        assert len(store.tables["state"].upserts) <= 2 and len(store.folders("log")) <= 3
+    assert store.folders("state") + store.folders("log")[:1] == large
+    assert rows_of(store.read("state")) == [(n, "new" if n < 7 else "old") for n in range(93)]
+    assert store.read("log").count() == 107
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="bookings"):
         store.read("bookings")

@@ -81,6 +81,17 @@ def test_a_running_stream_picks_up_deliveries_and_sets_unknown_sales_aside(spark
     assert rows_of(store.read(pairings.UNMATCHED_SALES)) == [(9, "frame", 1, 1, None)] * 2
 
 
+def test_a_backlog_is_taken_in_bounded_deliveries_without_loss(spark, tmp_path, store):
+    for quantity in (1, 2, 4):
+        sale = frame(spark, [(1, "frame", quantity, None)], "booking_addons")
+        sale.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    sales = deliveries.stream_landing(spark, f"{tmp_path}/landing", SCHEMAS["booking_addons"], max_bytes=1)
+    bookings = frame(spark, [booking(1, 1, "solo", "2025-01-01")], "bookings")
+    pairings.start_pairings(sales, bookings, store).awaitTermination()
+    assert store.version == 3
+    assert rows_of(pairings.current_pairings(store)) == [("solo", "frame", 3, 1, 7, date(2025, 1, 1))]
+
+
 def test_the_intake_counts_each_file_once_on_the_day_it_was_received(spark, tmp_path, store, monkeypatch):
     content = workbook({"S": [["Ref", "Name", "Date", "Total"], [1, "Ana", 46027, 5], [2, "Ben", "soon", 5]]})
     monday, tuesday = datetime(2026, 1, 5, 23, 59), datetime(2026, 1, 6)
