@@ -48,9 +48,15 @@ def fit_quality_model(
     reject documents. One number per bucket is collected.
     """
     trusted_ids = lookup(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
+    # These are the hashes of `_grams`, made a row at a time, which unlike a lambda runs as generated code.
+    pair = F.when(F.isnotnull("next"), F.xxhash64(F.xxhash64("word"), F.xxhash64("next")))
+    grams = F.array(F.xxhash64("word"), pair, _ending(F.col("word")))
     counts = (
         trusted_ids.join_to(texts(docs), "doc_id", "text", "left")
-        .select("is_trusted", F.explode(_with_hashes(_grams)).alias("gram"))
+        .select("is_trusted", _words().alias("words"))
+        .selectExpr("is_trusted", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
+        .select("is_trusted", F.explode(grams).alias("gram"))
+        .where("gram IS NOT NULL")
         .groupBy(_bucket(F.col("gram"), n_buckets).alias("bucket"))
         .agg(F.count("*").alias("n_raw"), F.count("is_trusted").alias("n_trusted"))
     )
@@ -90,7 +96,7 @@ def _verdict(model: QualityModel, min_score: float) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
             "n_dup_lines": _with(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _n_words_in_repeats(_longer_grams(pairs, singles, 3)),
+            "n_repeat_words": _with(_longer_grams(pairs, singles, 3), _n_words_in_repeats),
         }
         fields = (count.cast("bigint").alias(name) for name, count in counts.items())
         return F.struct(*fields, model.score(_grams(words, singles, pairs)).alias("score"))
@@ -125,11 +131,19 @@ def _with_hashes(body: Callable[[Column, Column, Column], Column]) -> Column:
             lambda singles: _with(_longer_grams(singles, singles, 2), lambda pairs: body(words, singles, pairs)),
         )
 
-    return _with(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), of_words)
+    return _with(_words(), of_words)
 
 
 def _grams(words: Column, singles: Column, pairs: Column) -> Column:
-    return F.concat(singles, pairs, F.transform(words, lambda word: F.xxhash64(F.substring(word, -2, 2))))
+    return F.concat(singles, pairs, F.transform(words, _ending))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+
+
+def _ending(word: Column) -> Column:
+    return F.xxhash64(F.substring(word, -2, 2))
 
 
 def _longer_grams(shorter: Column, words: Column, n: int) -> Column:
@@ -154,4 +168,5 @@ def _n_words_in_repeats(triples: Column) -> Column:
     placed = F.transform(triples, lambda triple, at: F.struct(triple.alias("hash"), at.alias("at")))
     twins = _with(F.sort_array(placed), repeated)
     covered = F.transform(twins, lambda item: F.array(item.at, item.at + 1, item.at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    has_repeats = F.size(F.array_distinct(triples)) < F.size(triples)
+    return F.when(has_repeats, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
