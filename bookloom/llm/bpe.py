@@ -24,9 +24,13 @@ from tokenizers import Tokenizer
 
 from bookloom.llm.arrays import list_array, offsets_of, slices
 from bookloom.llm.corpus import whole_text
-from bookloom.llm.pieces import BATCH_BYTES, PieceCache, SharedTokenizer
+from bookloom.llm.pieces import PieceCache, SharedTokenizer
 from bookloom.llm.rank_merge import DELETED, Merges
 
+# A batch takes some twenty times its size while it is encoded and decoded.
+BATCH_BYTES = 3 << 20
+CACHE_BYTES = 12 << 20
+
 # Byte-level vocabularies write these bytes as the character with their number, and the others from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF_CHARACTER = dict(zip(PRINTABLE_BYTES, PRINTABLE_BYTES)) | dict(
@@ -81,6 +85,7 @@ def _map(
         for batch in slices(batches, "_input", BATCH_BYTES):
             converted = convert(shared.load(Vocabulary), batch["_input"])
             yield pa.record_batch([*batch.columns[:-1], *converted], schema.names)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -106,7 +111,7 @@ class Vocabulary:
         rules = Tokenizer.from_str(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._find_words = rules.pre_tokenizer.pre_tokenize_str
-        self._cache = PieceCache(text, self._encode_pieces)
+        self._cache = PieceCache(text, self._encode_pieces, CACHE_BYTES)
 
         tokens = {number: token for token, number in (ids | self._special_ids).items()}
         self._decodes_bytes = definition["decoder"] is not None
@@ -162,6 +167,7 @@ def _check_supported(definition: dict) -> None:
     if definition["decoder"] and definition["decoder"]["type"] != "ByteLevel":
         unsupported.append(f"the decoder {definition['decoder']['type']}")
     flags = ["lstrip", "rstrip", "single_word", *["normalized"] * bool(definition["normalizer"])]
-    unsupported += [f"{flag} on {token['content']}" for token in definition["added_tokens"] for flag in flags if token[flag]]
+    for token in definition["added_tokens"]:
+        unsupported += [f"{flag} on {token['content']}" for flag in flags if token[flag]]
     if unsupported:
         raise ValueError(f"The tokenizer uses {', '.join(unsupported)}, which is not supported.")

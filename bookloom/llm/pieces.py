@@ -18,10 +18,6 @@ from bookloom.sources import files
 
 T = TypeVar("T")
 
-# Each batch looks the whole cache up again, so batches should have about as many pieces as the cache.
-BATCH_BYTES = 10 << 20
-CACHE_BYTES = 40 << 20
-
 # Pre-tokenizers whose words never reach from other characters into white space, or from a letter or digit into
 # a full stop or comma, and normalizers that don't look across such places either.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -64,12 +60,13 @@ class SharedTokenizer:
 class PieceCache:
     """Cuts texts at places that no token can span, and remembers the ids of the pieces.
 
-    Texts stay in one piece for a tokenizer of which such places are not known.
+    Texts stay in one piece for a tokenizer of which such places are not known. Each call looks the whole cache
+    up again, so it should bring about a quarter of `max_bytes` in text.
     """
 
-    def __init__(self, definition: str, encode_pieces: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, definition: str, encode_pieces: Callable[[list[str]], pa.ListArray], max_bytes: int):
         self._may_cut = _splits_into_words(json.loads(definition))
-        self._encode_pieces = encode_pieces
+        self._encode_pieces, self._max_bytes = encode_pieces, max_bytes
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, pieces_at_once: int = 1024) -> pa.ListArray:
@@ -88,7 +85,7 @@ class PieceCache:
         by_piece = ids.take(numbered.indices[n_known:])
 
         # Frequent pieces tend to have been met early, so the latest make room.
-        while len(known) and known.nbytes + ids.nbytes > CACHE_BYTES:
+        while len(known) and known.nbytes + ids.nbytes > self._max_bytes:
             known, ids = known[: len(known) * 7 // 8], ids[: len(known) * 7 // 8]
         self._pieces, self._ids = known, ids
         return pa.ListArray.from_arrays(by_piece.offsets.take(np.searchsorted(cuts, offsets)), by_piece.values)

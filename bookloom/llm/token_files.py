@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from bookloom.llm.arrays import list_array, offsets_of, slices
 from bookloom.llm.corpus import stored, texts
-from bookloom.llm.pieces import BATCH_BYTES, PieceCache, SharedTokenizer
+from bookloom.llm.pieces import PieceCache, SharedTokenizer
 from bookloom.operators.joins import Dimension
 from bookloom.operators.ordering import running
 from bookloom.runtime import task_count
@@ -34,6 +34,9 @@ SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_t
 # The finest row index that ORC allows, since documents are large rows.
 ROWS_PER_GROUP = 1000
 
+BATCH_BYTES = 10 << 20
+CACHE_BYTES = 40 << 20
+
 
 def write_token_files(
     docs: DataFrame,
@@ -113,7 +116,7 @@ def _cached_tokenizer(definition: str) -> PieceCache:
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
         return list_array(offsets_of(lengths), pa.array(encoding.ids, pa.int32()))
 
-    return PieceCache(definition, encode_pieces)
+    return PieceCache(definition, encode_pieces, CACHE_BYTES)
 
 
 def _encode_shard(

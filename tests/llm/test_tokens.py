@@ -42,8 +42,9 @@ def test_any_text_is_coded_as_the_library_codes_it(tokenizer, texts):
 
 
 def test_a_full_cache_changes_no_id(tokenizer, monkeypatch):
-    _, library, vocabulary = tokenizer
-    monkeypatch.setattr(pieces, "CACHE_BYTES", 2000)
+    path, library, _ = tokenizer
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 2000)
+    vocabulary = bpe.Vocabulary(Path(path).read_text(encoding="utf-8"))
     for text in map(odd.prose, [1, 2, 1, 3]):
         assert vocabulary.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
 
