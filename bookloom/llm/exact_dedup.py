@@ -96,7 +96,8 @@ def _shared_chunks(corpus: DataFrame, recipes: DataFrame, chunker: Chunker) -> D
 def _later_variants(chunks: DataFrame) -> DataFrame:
     """Per document, the places and variants of the chunks that are not variant 0 of their fingerprint."""
     variant = F.row_number().over(Window.partitionBy("fingerprint").orderBy("content")) - 1
-    later = stored(chunks.select("fingerprint", "content").distinct().withColumn("variant", variant).where("variant > 0"))
+    contents = chunks.select("fingerprint", "content").distinct()
+    later = stored(contents.withColumn("variant", variant).where("variant > 0"))
     affected = chunks.join(later, ["fingerprint", "content"])
     return affected.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "variant"))).alias("variants"))
 

@@ -86,7 +86,8 @@ def align_in_band(template: Sequence[int], text: Sequence[int | None]) -> Alignm
             cell = (score - EDIT_COST, matched, start, end) if score > EDIT_COST else nothing
             if text[at + shift] == word:
                 score, matched, start, _ = above[shift]
-                cell = max(cell, (score + MATCH_SCORE, matched | 1 << at, start if score else at + shift, at + shift + 1))
+                start = start if score else at + shift
+                cell = max(cell, (score + MATCH_SCORE, matched | 1 << at, start, at + shift + 1))
                 best = max(best, cell)
             row[shift] = cell
     return Alignment(*best)

@@ -52,7 +52,9 @@ class TemplateRules:
     min_cover: float = 0.7
 
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20
+) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the first two, `text`, `n_chars` and `n_template_blocks`.
 
     `text` has one line per block that stays. A null or empty page gives an empty text. Pages without a host

@@ -28,7 +28,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     .split()
 )
 # Start tags that end an open sibling, and the containers beyond which they don't look for one.
-SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+SIBLINGS = {tag: tags for tags in (("li",), ("dt", "dd"), ("td", "th"), ("tr",)) for tag in tags}
 LIST_TAGS = frozenset("ul ol menu dl table".split())
 
 # Elements, and words of a class, id or role, that mark a page's furniture or its content.

@@ -3,8 +3,8 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Each document is first checked against
 one likely partner, which joins up nearly all copies. Buckets that still hold several classes are then settled
 in passes: some *outsiders*, the members outside the bucket's largest class, become probes that meet all members
-and then leave the bucket. They meet in tiles of bounded size, as matrix products that emit one link per class.
-No bucket is capped.
+and then leave the bucket. They meet in tiles of bounded size, as matrix products that emit at most one link per
+class. No bucket is capped.
 """
 
 from __future__ import annotations

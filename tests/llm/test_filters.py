@@ -20,7 +20,8 @@ GRADES = "doc_id bigint, grade int"
 def test_quality_counts_of_odd_rows_and_a_model_without_trusted_text(spark):
     docs, nothing = documents(spark), documents(spark, [])
     model = quality.fit_quality_model(docs, nothing)
-    expected = [(doc_id, *counts, not counts[-1], 0.0) for doc_id, text in odd.ROWS for counts in [plain.quality_counts(text)]]
+    counted = [(doc_id, *plain.quality_counts(text)) for doc_id, text in odd.ROWS]
+    expected = [(*row, not row[-1], 0.0) for row in counted]
     assert Counter(rows_of(quality.assess_quality(docs, model))) == Counter(expected)
     passing = [row for row in odd.ROWS if not plain.quality_counts(row[1])[-1]]
     assert_same_rows(quality.drop_low_quality(docs, model), documents(spark, passing))
@@ -29,7 +30,8 @@ def test_quality_counts_of_odd_rows_and_a_model_without_trusted_text(spark):
 
 def test_quality_counts_match_their_sql_and_held_out_labels_agree_with_the_verdict(spark, sample_dir):
     docs, labels = read_corpus(spark, sample_dir), read_labels(spark, sample_dir)
-    judged = quality.assess_quality(docs, quality.fit_quality_model(docs, labels.where("quality = 1 AND doc_id % 3 > 0")))
+    model = quality.fit_quality_model(docs, labels.where("quality = 1 AND doc_id % 3 > 0"))
+    judged = quality.assess_quality(docs, model)
     assert not re.search("Python|Arrow|Pandas", plan_of(judged))
     database = connect(sample_dir, documents=docs, judged=judged, labels=labels)
     counts = database.sql("SELECT * EXCLUDE (kept, score) FROM judged").to_arrow_table()
@@ -72,14 +74,15 @@ def test_toxicity_on_held_out_documents(spark, sample_dir):
     data_dir = f"{sample_dir}/../sf0.1"
     docs, flags = read_corpus(spark, data_dir), read_labels(spark, data_dir).selectExpr("doc_id", "toxic AS grade")
     model = toxicity.fit_toxicity_model(docs, flags.where("doc_id % 4 > 0"), split_flags=2)
-    held_out = toxicity.score_toxicity(docs, model).select("doc_id", "toxic").join(flags.where("doc_id % 4 = 0"), "doc_id")
+    scored = toxicity.score_toxicity(docs, model).select("doc_id", "toxic")
+    held_out = scored.join(flags.where("doc_id % 4 = 0"), "doc_id")
     outcomes = Counter(row[1:] for row in held_out.collect())
     assert len(model.thresholds) == 2
     assert outcomes[True, 1] > 9 * outcomes[False, 1] and outcomes[True, 1] > 19 * outcomes[True, 0], outcomes
 
 
 def test_every_template_is_found_as_itself_with_its_span(spark):
-    rows = [(n, f"{prose(n, n % 7)}\n{template.text.upper()}\n{prose(n, n % 3)}") for n, template in enumerate(TEMPLATES)]
+    rows = [(n, f"{prose(n, n % 7)}\n{each.text.upper()}\n{prose(n, n % 3)}") for n, each in enumerate(TEMPLATES)]
     for row in licenses.scan_licenses(documents(spark, rows)).collect():
         [match], template = row.matches, TEMPLATES[row.doc_id]
         assert (row.license, row.coverage) == (template.license, 1.0)

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from bookloom.llm.induced_sort import sorted_suffixes
 from bookloom.llm.spill import DiskQueue, disk_array
 
+UNITS = [b"\0", b"a", b"\xff", b"ab", b"aab", b"ba\0"]
+
 
 def assert_sorted_like_python(text, max_common, block_size):
     blocks = sorted_suffixes(np.frombuffer(text, np.uint8), max_common, block_size)
@@ -22,7 +24,7 @@ def assert_sorted_like_python(text, max_common, block_size):
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(
-    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"\xff", b"ab", b"aab", b"ba\0"]), st.integers(1, 9)), max_size=30),
+    st.lists(st.tuples(st.sampled_from(UNITS), st.integers(1, 9)), max_size=30),
     st.sampled_from([1, 5, 40]),
     st.sampled_from([3, 16, 1000]),
 )

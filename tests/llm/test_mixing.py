@@ -28,8 +28,8 @@ def test_sources_reach_their_capped_targets(spark, weights, budget):
     for _, text, source in rows:
         sizes[source] += len(plain.words(text))
     order = sorted(sizes, key=lambda source: (source is None, source))
-    by_source = {name: weights.get(name, 0) for name in order} if isinstance(weights, dict) else zip(order, cycle(weights))
-    targets = plain.mix_targets(sizes, dict(by_source), budget, 2)
+    in_order = [weights.get(name, 0) for name in order] if isinstance(weights, dict) else cycle(weights)
+    targets = plain.mix_targets(sizes, dict(zip(order, in_order)), budget, 2)
 
     docs = documents(spark, rows, SOURCED)
     rates = mixing.source_rates(docs, weights, budget, max_rate=2)

@@ -22,10 +22,10 @@ NOTICE = "We use small files to remember your visit to this site."
     [
         ("<p>a &amp;amp; b&#33;\n c<b>d</b><br>e<p> </p>1 < 2", ["a &amp; b! cd", "e", "1 < 2"]),
         ("<title>t</title><script>'</p>'</script><!-- <p>x --><STYLE>p{}</STYLE><p title='a>b'>x<!-- open", ["x"]),
-        ("<p>outside<article><header><h1>Title</h1>by me</header><p>body<footer>f</footer></article>", ["Title", "body"]),
+        ("<p>out<article><header><h1>Title</h1>by me</header><p>body<footer>f</footer></article>", ["Title", "body"]),
         ("<header><h1>Site</h1></header><div class='has-sidebar'>text</div><div id=side-ad>buy</div>", ["text"]),
         ("<main><p>text<div class='comments'><article>first!</article></div><form>Send</form></main>after", ["text"]),
-        ("<ul><li><a href=/>Home</a><li class=promo>Sale<li>A point with <a href=/>a link</a></ul>", ["A point with a link"]),
+        ("<ul><li><a href=/>Home</a><li class=promo>Sale<li>Tip with <a href=/>a link</a></ul>", ["Tip with a link"]),
         ("<p class=notice>Closed today<p>Open <span hidden>x</span>again</div></b><a href='cut", ["Open again"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
@@ -53,8 +53,8 @@ def test_a_hosts_unmarked_template_goes_however_it_is_sharded(spark, shard_bytes
 
     for n in range(20):
         story = f"{prose(n % 17, 30)}\nYes."
-        body = f"<div>{NOTICE}</div><p>{story.replace(chr(10), '<p>')}<p>{n}<div>Share</div><div>Printed by Acme Ltd</div>"
-        add(f"https://News.example/{n}", body, f"{story}\n{n}")
+        body = f"<div>{NOTICE}</div><p>{story.replace(chr(10), '<p>')}<p>{n}"
+        add(f"https://News.example/{n}", f"{body}<div>Share</div><div>Printed by Acme Ltd</div>", f"{story}\n{n}")
         quoted = f"{prose(n, 30)}\n{NOTICE}" if n % 2 else prose(n, 30)
         signed = f"<article><p>{quoted.replace(chr(10), '<p>')}<p>Thanks for reading, and tell your friends.</article>"
         add(f"http://blog.example:80/{n}", signed, quoted)

@@ -18,7 +18,7 @@ from tests.llm import odd
 from tests.llm.odd import documents
 from tests.support import frame, plan_of, rows_of
 
-TRICKY = [*" \t\n.,'sa1Σé\xa0 　\x85́!", "  ", "'ll", "<|endoftext|>", "the", "ab" * 40]
+TRICKY = [*" \t\n.,'sa1Σé\xa0\u2003\u3000\x85\u0301!", "  ", "'ll", "<|endoftext|>", "the", "ab" * 40]
 
 
 @pytest.fixture(scope="module", params=[jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER])
@@ -52,7 +52,8 @@ def test_a_full_cache_changes_no_id(tokenizer, monkeypatch):
 def test_odd_rows_are_encoded_and_decoded_one_by_one(spark, tokenizer):
     path, library, _ = tokenizer
     coded = bpe.decode(bpe.encode(documents(spark), path), path, keep=["doc_id", "ids"])
-    expected = [(doc_id, ids, library.decode(ids, False)) for doc_id, text in odd.ROWS for ids in [ids_of(library, text)]]
+    encoded = [(doc_id, ids_of(library, text)) for doc_id, text in odd.ROWS]
+    expected = [(doc_id, ids, library.decode(ids, False)) for doc_id, ids in encoded]
     assert Counter(map(repr, rows_of(coded))) == Counter(map(repr, expected))
     strays = frame(spark, [(1, None), (2, [64, None, -1, 10**6, 200])], "doc_id bigint, ids array<int>")
     assert rows_of(bpe.decode(strays, path)) == [(1, ""), (2, library.decode([64, 200]))]
@@ -73,7 +74,8 @@ def test_digests_of_the_sample(spark, sample_dir, sample_texts):
 def test_token_files_hold_every_row_in_order_without_gaps(spark, tmp_path, rows):
     path = pieces.default_tokenizer(jobs.BYTE_TOKENIZER)
     token_files.write_token_files(documents(spark, rows), str(tmp_path), path, end_id=2)
-    found, library = token_files.read_token_files(spark, str(tmp_path)).sort("start").collect(), Tokenizer.from_file(path)
+    library = Tokenizer.from_file(path)
+    found = token_files.read_token_files(spark, str(tmp_path)).sort("start").collect()
     assert Counter((row.doc_id, *row.ids) for row in found) == Counter((n, *ids_of(library, t), 2) for n, t in rows)
     assert [row.doc_id for row in found[1:]] == sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert [row.start + row.n_tokens for row in found] == np.cumsum([len(row.ids) for row in found]).tolist()
@@ -94,7 +96,8 @@ def test_token_files_have_stripes_indexes_and_bloom_filters(spark, sample_dir, s
     footer = reader.rows().readStripeFooter(reader.getStripes().get(0)).toString()
     assert all(kind in footer for kind in ("BLOOM_FILTER", "ROW_INDEX", "DIRECT_V2"))
 
-    stored, library, start, expected = token_files.read_token_files(spark, str(tmp_path)), Tokenizer.from_file(path), 0, []
+    stored = token_files.read_token_files(spark, str(tmp_path))
+    library, start, expected = Tokenizer.from_file(path), 0, []
     assert "EqualTo(doc_id,7)" in plan_of(stored.where("doc_id = 7"))
     for doc_id, text in lines.items():
         ids = np.array([*ids_of(library, text), 2], "<u4")
