@@ -15,7 +15,7 @@ from bookloom.functions.measures import money_sum, month_of, session_in_month, s
 from bookloom.operators.joins import key_ranges, replace_keys
 from bookloom.operators.ordering import top_k
 from bookloom.runtime import materialize
-from bookloom.sources.store import Replace, ReplacePartitions, Store
+from bookloom.sources.store import Replace, ReplacePartitions
 
 PACKAGE_POPULARITY = "month_package_popularity"
 ADDON_POPULARITY = "month_addon_popularity"

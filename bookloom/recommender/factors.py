@@ -92,8 +92,8 @@ def update_users(model: RatingModel, ratings: DataFrame, catalog: DataFrame) ->
     ratings = materialize(usable.join_to(ratings, "item_id", spread_by="user_id"))
     present = ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("now"))
     state = "CASE WHEN rated IS NULL THEN 'new' WHEN rated = now.item_id AND weights = now.rating THEN 'kept' END"
-    states = present.join(model.users, "user_id", "left").selectExpr("user_id", f"coalesce({state}, 'changed') AS state")
-    states = materialize(states)
+    states = present.join(model.users, "user_id", "left")
+    states = materialize(states.selectExpr("user_id", f"coalesce({state}, 'changed') AS state"))
 
     stale = ratings.join(states.where("state != 'kept'"), "user_id", "left_semi")
     known_catalog = materialize(catalog.join(items, "item_id", "left_semi"))

@@ -207,7 +207,8 @@ def test_a_merge_can_be_repeated_and_later_loads_find_the_kept_account(spark, aw
     assert [row[:2] for row in once["overruled_reviews"]] == [(2, 4)]
     assert merge() == once
     returning = write_tables(tmp_path / "later", staging_bookings=[staged(2, 500, phone="999-0002")])
-    assert loads.load_staged_bookings(spark, returning, out=store.root).where("booking_id = 500").first().customer_id == 2
+    loaded = loads.load_staged_bookings(spark, returning, out=store.root)
+    assert loaded.where("booking_id = 500").first().customer_id == 2
 
 
 def test_a_refresh_rewrites_touched_months_only_and_drops_emptied_ones(spark, tmp_path, store):
