@@ -48,18 +48,16 @@ def key_hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The estimated share, by key hash, of each key that would fill more than half an average task.
 
-    The sample grows with the number of tasks and not with the rows, and there are about two such keys per
-    task at most. A wrong estimate only affects balance.
+    One pass counts the keys of a thin sample, and the sample as a whole. There are two such keys per task at
+    most, and no more are collected. A wrong estimate only affects balance.
     """
-    n_rows = rows.count()
-    hot_rows = max(n_rows / (2 * task_count(rows.sparkSession)), MIN_HOT_KEY_ROWS)
-    if n_rows <= hot_rows:
-        return {}
-    fraction = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    return {
-        key: count / fraction / n_rows for key, count in counts.where(F.col("count") > hot_rows * fraction).collect()
-    }
+    max_hot_keys = 2 * task_count(rows.sparkSession)
+    fraction = min(1.0, SAMPLES_PER_HOT_KEY / MIN_HOT_KEY_ROWS)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+    frequent = counts.where(F.col("count") > MIN_HOT_KEY_ROWS * fraction)
+    found = dict(frequent.orderBy(F.desc("count")).limit(max_hot_keys + 1).collect())
+    n_sampled = found.pop(None, 0)
+    return {key: count / n_sampled for key, count in found.items() if count * max_hot_keys > n_sampled}
 
 
 def salted_join(

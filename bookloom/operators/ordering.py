@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from bookloom.operators.joins import key_hash_in
-from bookloom.runtime import task_count
+from bookloom.runtime import cached, task_count
 
 MIN_SLICE_ROWS = 2_000
 MAX_SLICES = 20_000
@@ -126,16 +126,21 @@ class _Neighbour:
 
 
 def _sample_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """Evenly spaced places in the sort order. They only affect balance, never the result."""
-    n_rows = rows.count()
-    n_slices = min(n_rows // MIN_SLICE_ROWS, 4 * task_count(rows.sparkSession), MAX_SLICES)
-    if n_slices < 2:
-        return []
-    fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
-    sample = rows.sample(fraction, seed=0).agg(F.array_sort(F.collect_list(F.struct(*groups, *order))).alias("all"))
-    cuts = sample.select(F.posexplode("all").alias("n", "place")).where(f"(n + 1) % {SAMPLES_PER_SLICE} = 0")
-    group = F.xxhash64(*(f"place.{name}" for name in groups)) if groups else F.lit(0)
-    return cuts.select(F.to_json("place").alias("place"), group.alias("group")).collect()
+    """Evenly spaced places in the sort order. They only affect balance, never the result.
+
+    `rows` is read once, for a sample that would do for the smallest slices. Its size tells how far to thin it.
+    """
+    places = rows.select(F.struct(*groups, *order).alias("place"))
+    with cached(places.sample(min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS), seed=0)) as drawn:
+        n_drawn = drawn.count()
+        n_slices = min(n_drawn // SAMPLES_PER_SLICE, 4 * task_count(rows.sparkSession), MAX_SLICES)
+        if n_slices < 2:
+            return []
+        sample = drawn.sample(n_slices * SAMPLES_PER_SLICE / n_drawn, seed=1)
+        ordered = sample.agg(F.array_sort(F.collect_list("place")).alias("all"))
+        cuts = ordered.select(F.posexplode("all").alias("n", "place")).where(f"(n + 1) % {SAMPLES_PER_SLICE} = 0")
+        group = F.xxhash64(*(f"place.{name}" for name in groups)) if groups else F.lit(0)
+        return cuts.select(F.to_json("place").alias("place"), group.alias("group")).collect()
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFrame:

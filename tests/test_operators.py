@@ -69,6 +69,27 @@ def test_salted_join_spreads_a_hot_key_whatever_its_integer_type(spark):
         assert largest_task_share(joined, "label") < 0.3
 
 
+@pytest.mark.parametrize(
+    "profile",
+    [
+        lambda rows: joins.hot_key_shares(rows, ["key"]),
+        lambda rows: ordering.running(rows, ["key"], ["id"], number="n"),
+    ],
+    ids=["hot keys", "cuts"],
+)
+def test_planning_for_skew_reads_the_rows_once(spark, profile):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(80_000).selectExpr("if(id % 3 = 0, id, -1) AS key", "id")
+    profile(rows.mapInArrow(counted, rows.schema))
+    assert n_read.value == 80_000
+
+
 def test_salted_join_refuses_to_repeat_unmatched_dimension_rows(lopsided):
     with pytest.raises(ValueError, match="full"):
         joins.salted_join(lopsided, lopsided, ["key"], ["id"], "full")
