@@ -19,6 +19,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -34,7 +35,8 @@ from bookloom.sources import files
 from bookloom.sources.csv_files import read_csv, write_csv
 
 # Upserts are kept beside the table and applied on reading. When there are this many they are merged into one,
-# and into the table itself once they hold a good share of its rows. Appended folders are merged likewise.
+# and into the table itself once they hold a good share of its rows. The folders appended to a table, or to one
+# of its partitions, are merged likewise.
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_SHARE = 0.25
 MAX_APPENDED_FOLDERS = 16
@@ -53,6 +55,13 @@ class TableFiles:
     key: str | None = None
     upserts: list[str] = field(default_factory=list)
 
+    def crowded_folders(self) -> list[str]:
+        """All but the first folder of each partition, or of an undivided table, that has too many."""
+        by_partition = defaultdict(list)
+        for folder in self.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        return [folder for found in by_partition.values() if len(found) > MAX_APPENDED_FOLDERS for folder in found[1:]]
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -90,10 +99,10 @@ class Append:
         stored = store.tables.get(self.table)
         if stored is None:
             return Replace(self.table, self.rows, self.partition_by).write(store)
-        kept, rows = stored.folders, self.rows
-        if not stored.partition_by and len(kept) > MAX_APPENDED_FOLDERS:
-            appended = store.read_folders(self.table, kept[1:], StructType.fromJson(stored.schema))
-            kept, rows = kept[:1], appended.unionByName(rows)
+        rows, crowded = self.rows, stored.crowded_folders()
+        if crowded:
+            rows = store.read_folders(self.table, crowded, StructType.fromJson(stored.schema)).unionByName(rows)
+        kept = [folder for folder in stored.folders if folder not in crowded]
         added = Replace(self.table, rows, stored.partition_by, stored.file_format).write(store)
         return dataclasses.replace(stored, folders=kept + added.folders)
 

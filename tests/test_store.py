@@ -94,6 +94,16 @@ def test_many_small_changes_leave_few_folders_and_the_large_one_untouched(spark,
     assert store.read("log").count() == 107
 
 
+def test_fifty_deliveries_leave_few_folders_in_each_partition(spark, store):
+    store.publish(Append("log", frame(spark, [(-2, "quiet"), (-1, "busy")], COLUMNS), "month"))
+    first = store.folders("log")
+    for n in range(50):
+        store.publish(Append("log", frame(spark, [(n, "busy")], COLUMNS)))
+        assert len(store.folders("log")) <= len(first) + store_module.MAX_APPENDED_FOLDERS
+    assert store.folders("log")[:2] == first
+    assert sorted(rows_of(store.read("log"))) == [(-2, "quiet")] + [(n, "busy") for n in range(-1, 50)]
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="bookings"):
         store.read("bookings")
