@@ -10,12 +10,13 @@ from bookloom.etl.loading import UNREADABLE_TABLE
 from bookloom.etl.sheets import map_columns, type_fields
 from bookloom.etl.staging import REJECTED_TABLE, STAGING_TABLE, with_errors
 from bookloom.runtime import materialize
-from bookloom.sources.inbox import empty_uploads, stream_inbox
+from bookloom.sources.inbox import stream_inbox, with_empty_uploads
 from bookloom.sources.mapping import ColumnMapping
 from bookloom.sources.store import Append, Change, Replace, Store
 from bookloom.sources.workbooks import decode_uploads
-from bookloom.streaming.runner import start_stream
+from bookloom.streaming.runner import delivered_files, start_stream
 
+STREAM = "intake"
 DAILY_INTAKE = "daily_intake"
 COUNTS = ("n_files", "n_unreadable", "n_rows", "n_rejected")
 
@@ -32,10 +33,7 @@ def start_intake(inbox: str, mapping: ColumnMapping, store: Store, interval: str
     """
 
     def changes_for(uploads: DataFrame) -> list[Change]:
-        empty = empty_uploads(store.spark, inbox)
-        if UNREADABLE_TABLE in store:
-            empty = empty.join(store.read(UNREADABLE_TABLE), ["source_file", "batch_id"], "left_anti")
-        workbooks = decode_uploads(uploads.unionByName(empty))
+        workbooks = decode_uploads(with_empty_uploads(uploads, delivered_files(store, STREAM), inbox))
         rows = materialize(with_errors(type_fields(map_columns(workbooks.rows, mapping))))
 
         day = "date(received_at) AS day"
@@ -50,4 +48,4 @@ def start_intake(inbox: str, mapping: ColumnMapping, store: Store, interval: str
             Replace(DAILY_INTAKE, per_day.agg(*(F.sum(name).alias(name) for name in COUNTS))),
         ]
 
-    return start_stream(stream_inbox(store.spark, inbox), store, "intake", changes_for, interval)
+    return start_stream(stream_inbox(store.spark, inbox), store, STREAM, changes_for, interval)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bookloom.runtime import cached
+from bookloom.sources import files
 from bookloom.sources.store import Change, Store
 
 
@@ -23,13 +25,45 @@ def start_stream(
     Spark repeats a delivery that a stop cut short. If the store already has its number, the repeat changes
     nothing. The query checks for deliveries at every `interval`, or else takes what is there and ends.
     """
-    progress = f"stream:{name}"
 
     def apply(delivery: DataFrame, number: int) -> None:
-        if number > store.notes.get(progress, -1):
+        if number > _last_applied(store, name):
             with cached(delivery):
-                store.publish(*changes_for(delivery), notes={progress: number})
+                store.publish(*changes_for(delivery), notes={_progress_note(name): number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", _checkpoint(store, name))
     return writer.trigger(**trigger).start()
+
+
+def delivered_files(store: Store, name: str) -> DataFrame:
+    """`path` and `modificationTime` of each file, even an empty one, in the delivery that a file stream is applying.
+
+    They are read from the stream's checkpoint, which saves listing the source folder again.
+    """
+    checkpoint, number = _checkpoint(store, name), _last_applied(store, name) + 1
+
+    def last_listing(delivery: int) -> int:
+        offsets = files.read_text(store.spark, f"{checkpoint}/offsets/{delivery}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+    # After a stop, one delivery may cover several listings. A compacted listing includes all earlier ones.
+    first, last = last_listing(number - 1) + 1 if number else 0, last_listing(number)
+    listings = [f"{checkpoint}/sources/0/{{{n},{n}.compact}}" for n in range(first, last + 1)]
+    entries = store.spark.read.json(listings, "path string, timestamp bigint, batchId bigint")
+    return entries.where(f"batchId >= {first}").distinct().selectExpr(
+        "regexp_replace(url_decode(replace(path, '+', '%2B')), '^([^:]+):///', '$1:/') AS path",
+        "timestamp_millis(timestamp) AS modificationTime",
+    )
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.root}/_streams/{name}"
+
+
+def _progress_note(name: str) -> str:
+    return f"stream:{name}"
+
+
+def _last_applied(store: Store, name: str) -> int:
+    return store.notes.get(_progress_note(name), -1)

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bookloom.plans import streams, streams_sql
-from bookloom.sources.inbox import restore_archive
+from bookloom.sources.inbox import restore_archive, stream_inbox, with_empty_uploads
 from bookloom.sources.store import Store
 from bookloom.sources.tables import SCHEMAS
-from bookloom.streaming import deliveries, pairings
+from bookloom.streaming import deliveries, pairings, runner
 from tests import awkward
 from tests.support import assert_matches_sql, booking, frame, rows_of, staged, workbook, write_tables
 
@@ -92,6 +92,24 @@ def test_a_backlog_is_taken_in_bounded_deliveries_without_loss(spark, tmp_path,
     assert rows_of(pairings.current_pairings(store)) == [("solo", "frame", 3, 1, 7, date(2025, 1, 1))]
 
 
+def test_each_upload_is_in_one_delivery_whatever_its_size_and_name(spark, tmp_path, store):
+    inbox, seen, sent = tmp_path / "in box", [], []
+    (inbox / "batch=3").mkdir(parents=True)
+
+    def note(delivery):
+        uploads = with_empty_uploads(delivery, runner.delivered_files(store, "uploads"), str(inbox))
+        seen.append(sorted(rows_of(uploads.selectExpr("source_file", "batch_id", "length(file_bytes)"))))
+        return []
+
+    # Spark compacts its list of files in the tenth delivery.
+    for n in range(11):
+        sent.append([(f"{n} a+b 100%.xlsx", 3, 0), (f"{n} c+d %41.xlsx", 3, n)])
+        for name, _, size in sent[-1]:
+            (inbox / "batch=3" / name).write_bytes(b"x" * size)
+        runner.start_stream(stream_inbox(spark, str(inbox)), store, "uploads", note).awaitTermination()
+    assert seen == sent
+
+
 def test_the_intake_counts_each_file_once_on_the_day_it_was_received(spark, tmp_path, store, monkeypatch):
     content = workbook({"S": [["Ref", "Name", "Date", "Total"], [1, "Ana", 46027, 5], [2, "Ben", "soon", 5]]})
     monday, tuesday = datetime(2026, 1, 5, 23, 59), datetime(2026, 1, 6)
