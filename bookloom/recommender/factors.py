@@ -3,19 +3,19 @@
 MLlib's ALS has no biases or weights, needs 32-bit ids, and gathers all ratings of an item in one task,
 which a small catalog with billions of customers can't afford. Here the ratings are grouped by user once.
 In each pass a task solves its own users and adds up their part of every item's equations, so all that
-is shuffled is one small vector per item and task.
+is shuffled is one small vector per item and task. The terms of a catalog too large to broadcast travel the
+other way likewise, once per item and block of users.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -26,14 +26,16 @@ from bookloom.operators.joins import Dimension, replace_keys
 from bookloom.operators.matrices import as_lists, as_matrix, normal_equations, solve_ridge
 from bookloom.recommender.model import ITEM_DAMPING, USER_DAMPING, RatingModel
 from bookloom.recommender.ratings import PAIR, with_negatives
-from bookloom.runtime import materialize, partitions_for, task_count
+from bookloom.runtime import materialize, partitions_for
 
-# Up to this many items, their terms are broadcast in each pass. Beyond it they are joined to the ratings.
+# Up to this many items, their terms are broadcast in each pass. Beyond it each block of users gets its own.
 MAX_BROADCAST_ITEMS = 200_000
+MAX_EXAMPLES_PER_BLOCK = 200_000
 MIN_EXAMPLES_PER_TASK = 20_000
 STARTING_SPREAD = 0.35
 
 ITEM_TERMS = "item_id string, terms array<double>"
+ITEM_SUMS = "item_id string, sums array<double>, has_negatives boolean"
 USER_TERMS = "user_id bigint, terms array<double>, rated array<string>, weights array<double>"
 
 
@@ -98,9 +100,10 @@ def update_users(model: RatingModel, ratings: DataFrame, catalog: DataFrame) ->
     stale = ratings.join(states.where("state != 'kept'"), "user_id", "left_semi")
     known_catalog = materialize(catalog.join(items, "item_id", "left_semi"))
     examples = _as_preferences(with_negatives(stale, known_catalog, settings.negatives, settings.seed))
-    terms = model.items.select("item_id", "array_prepend(factors, bias) AS terms")
-    profiles = _by_user(terms.join_to(examples, "item_id", spread_by="user_id"), task_count(ratings.sparkSession))
-    solved = profiles.mapInArrow(partial(_user_terms, _UserStep(model.mean, settings.user_penalties, None)), USER_TERMS)
+    learners = _Users(examples, ratings.count() * (1 + settings.negatives))
+    terms = items.selectExpr("item_id", "array_prepend(factors, bias) AS terms")
+    solve = partial(_user_terms, _UserStep(model.mean, settings.user_penalties))
+    solved = learners.apply(solve, terms, model.items.n_rows, USER_TERMS)
     users = replace_keys(model.users, materialize(_unpacked_users(solved, settings)), "user_id")
     return replace(model, users=users), states
 
@@ -113,10 +116,8 @@ def fit_rating_predictor(ratings: DataFrame, settings: FactorSettings = PACKAGE_
 
 def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> RatingModel:
     """Throughout, the `terms` of a user or item are its bias followed by its factors."""
-    spark = examples.sparkSession
-    n_partitions = partitions_for(spark, n_examples, MIN_EXAMPLES_PER_TASK)
-    profiles = materialize(_by_user(examples, n_partitions))
-    totals = materialize(_item_totals(profiles))
+    users = _Users(examples, n_examples)
+    totals = materialize(_item_totals(users.profiles))
     n_items, n_users, mean, usual_negatives = totals.selectExpr(
         "count(*)",
         "coalesce(sum(n_users), 0)",
@@ -125,18 +126,9 @@ def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> Rati
     ).first()
     item_penalties = np.array([ITEM_DAMPING] + [settings.item_penalty * n_users] * settings.n_factors)
 
-    def over_users(task: Callable, items: DataFrame, schema: str) -> DataFrame:
-        if n_items <= MAX_BROADCAST_ITEMS:
-            rows, shared = profiles, spark.sparkContext.broadcast(items.toArrow())
-        else:
-            flat = profiles.select("user_id", F.inline("examples"))
-            with_terms = Dimension(materialize(items), n_items).join_to(flat, "item_id", spread_by="user_id")
-            rows, shared = _by_user(with_terms, n_partitions), None
-        return rows.mapInArrow(partial(task, _UserStep(mean, settings.user_penalties, shared)), schema)
-
-    items = _starting_terms(totals, mean, settings)
+    step, items = _UserStep(mean, settings.user_penalties), _starting_terms(totals, mean, settings)
     for _ in range(settings.n_passes if n_items else 0):
-        parts = over_users(_item_equations, items, "item_id string, sums array<double>, has_negatives boolean")
+        parts = users.apply(partial(_item_equations, step), items, n_items, ITEM_SUMS)
         equations = parts.groupBy("item_id").agg(
             vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
             F.when(F.bool_or("has_negatives"), 0.0).otherwise(usual_negatives).alias("prior"),
@@ -146,7 +138,7 @@ def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> Rati
     items = materialize(items)
     return RatingModel(
         mean,
-        _unpacked_users(over_users(_user_terms, items, USER_TERMS), settings),
+        _unpacked_users(users.apply(partial(_user_terms, step), items, n_items, USER_TERMS), settings),
         Dimension(items.join(totals, "item_id").selectExpr("item_id", "n_ratings", *_unpacked(settings)), n_items),
         asdict(settings),
     )
@@ -164,10 +156,36 @@ def _unpacked_users(users: DataFrame, settings: FactorSettings) -> DataFrame:
     return users.selectExpr("user_id", "bigint(size(rated)) AS n_ratings", *_unpacked(settings), "rated", "weights")
 
 
-def _by_user(examples: DataFrame, n_partitions: int) -> DataFrame:
-    example = F.struct(*(name for name in examples.columns if name != "user_id"))
-    users = examples.repartition(n_partitions, "user_id").groupBy("user_id")
-    return users.agg(F.sort_array(F.collect_list(example)).alias("examples"))
+class _Users:
+    """The examples grouped by user, and the way that item terms reach them."""
+
+    def __init__(self, examples: DataFrame, n_examples: int):
+        n_partitions = partitions_for(examples.sparkSession, n_examples, MIN_EXAMPLES_PER_TASK)
+        example = F.struct(*(name for name in examples.columns if name != "user_id"))
+        users = examples.repartition(n_partitions, "user_id").groupBy("user_id")
+        self.profiles = materialize(users.agg(F.sort_array(F.collect_list(example)).alias("examples")))
+        self._block = F.pmod(F.hash("user_id"), F.lit(max(n_partitions, n_examples // MAX_EXAMPLES_PER_BLOCK + 1)))
+
+    def apply(
+        self, task: Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch], items: DataFrame, n_items: int, schema: str
+    ) -> DataFrame:
+        """Run `task` on every batch of users, with the `terms` of at least their `items`."""
+        if n_items <= MAX_BROADCAST_ITEMS:
+            shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
+            return self.profiles.mapInArrow(lambda batches: (task(shared.value, batch) for batch in batches), schema)
+
+        def in_block(users: pa.Table, terms: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([task(terms, batch) for batch in users.combine_chunks().to_batches()])
+
+        # The passes of a fit form one plan, so they all read the same shuffle of the users.
+        blocks = self.profiles.withColumn("block", self._block).groupBy("block")
+        return blocks.cogroup(self._requests.join(items, "item_id").groupBy("for_block")).applyInArrow(in_block, schema)
+
+    @cached_property
+    def _requests(self) -> DataFrame:
+        """Which blocks need which items. Even an item that everybody has rated is only here once per block."""
+        needed = self.profiles.select(self._block.alias("for_block"), F.explode("examples.item_id").alias("item_id"))
+        return materialize(needed.distinct())
 
 
 def _item_totals(profiles: DataFrame) -> DataFrame:
@@ -197,20 +215,15 @@ def _starting_terms(totals: DataFrame, mean: float, settings: FactorSettings) ->
 
 @dataclass(frozen=True)
 class _UserStep:
-    """Solves a batch of users against the item terms, which are broadcast or else part of the examples."""
+    """Solves a batch of users against the item terms."""
 
     mean: float
     penalties: np.ndarray
-    items: Broadcast | None
 
-    def solve(self, profiles: pa.RecordBatch) -> np.ndarray:
+    def solve(self, items: pa.Table, profiles: pa.RecordBatch) -> np.ndarray:
         examples, owners = _flatten(profiles)
-        if self.items is None:
-            terms, rows = examples.field("terms"), np.arange(len(examples))
-        else:
-            known = self.items.value
-            terms, rows = known["terms"], pc.index_in(examples.field("item_id"), known["item_id"]).to_numpy()
-        systems = self.equations(examples, owners, as_matrix(terms, len(self.penalties)), rows)
+        rows = pc.index_in(examples.field("item_id"), items["item_id"]).to_numpy()
+        systems = self.equations(examples, owners, as_matrix(items["terms"], len(self.penalties)), rows)
         return solve_ridge(systems, self.penalties)
 
     def equations(
@@ -227,13 +240,12 @@ def _flatten(profiles: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
     return profiles["examples"].flatten(), pc.list_parent_indices(profiles["examples"]).to_numpy()
 
 
-def _item_equations(step: _UserStep, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for profiles in batches:
-        examples, owners = _flatten(profiles)
-        items = examples.field("item_id").dictionary_encode()
-        sums = step.equations(examples, items.indices.to_numpy(), step.solve(profiles), owners)
-        has_negatives = np.bincount(items.indices.to_numpy(), examples.field("target").to_numpy() == 0) > 0
-        yield pa.record_batch({"item_id": items.dictionary, "sums": as_lists(sums), "has_negatives": has_negatives})
+def _item_equations(step: _UserStep, terms: pa.Table, profiles: pa.RecordBatch) -> pa.RecordBatch:
+    examples, owners = _flatten(profiles)
+    items = examples.field("item_id").dictionary_encode()
+    sums = step.equations(examples, items.indices.to_numpy(), step.solve(terms, profiles), owners)
+    has_negatives = np.bincount(items.indices.to_numpy(), examples.field("target").to_numpy() == 0) > 0
+    return pa.record_batch({"item_id": items.dictionary, "sums": as_lists(sums), "has_negatives": has_negatives})
 
 
 def _solve_items(penalties: np.ndarray, mean: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,16 +257,15 @@ def _solve_items(penalties: np.ndarray, mean: float, batches: Iterator[pa.Record
         yield pa.record_batch({"item_id": batch["item_id"], "terms": as_lists(solve_ridge(sums, penalties))})
 
 
-def _user_terms(step: _UserStep, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for profiles in batches:
-        examples, owners = _flatten(profiles)
-        is_rated = examples.field("target").to_numpy() > 0
-        offsets = np.searchsorted(owners[is_rated], np.arange(len(profiles) + 1)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "user_id": profiles["user_id"],
-                "terms": as_lists(step.solve(profiles)),
-                "rated": pa.ListArray.from_arrays(offsets, examples.field("item_id").filter(is_rated)),
-                "weights": pa.ListArray.from_arrays(offsets, examples.field("weight").filter(is_rated)),
-            }
-        )
+def _user_terms(step: _UserStep, terms: pa.Table, profiles: pa.RecordBatch) -> pa.RecordBatch:
+    examples, owners = _flatten(profiles)
+    is_rated = examples.field("target").to_numpy() > 0
+    offsets = np.searchsorted(owners[is_rated], np.arange(len(profiles) + 1)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "user_id": profiles["user_id"],
+            "terms": as_lists(step.solve(terms, profiles)),
+            "rated": pa.ListArray.from_arrays(offsets, examples.field("item_id").filter(is_rated)),
+            "weights": pa.ListArray.from_arrays(offsets, examples.field("weight").filter(is_rated)),
+        }
+    )

@@ -119,6 +119,7 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_model_and_lists(spark,
     broadcast = factors.fit_ranker(small_ratings, catalog, settings)
     lists = retrieval.top_items(broadcast).toArrow()
     monkeypatch.setattr(factors, "MAX_BROADCAST_ITEMS", 1)
+    monkeypatch.setattr(factors, "MAX_EXAMPLES_PER_BLOCK", 200)
     monkeypatch.setattr(retrieval, "MAX_BROADCAST_ITEMS", 1)
     monkeypatch.setattr(retrieval, "MAX_USERS_PER_GROUP", 15)
     monkeypatch.setattr(cells, "MIN_CELL_ITEMS", 4)
@@ -128,6 +129,21 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_model_and_lists(spark,
     assert_same_rows(retrieval.top_items(joined), lists)
 
 
+def test_the_passes_over_a_large_catalog_share_one_shuffle_of_the_users(small_ratings, monkeypatch):
+    plans, materialize = [], factors.materialize
+
+    def recorded(rows):
+        result = materialize(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return result
+
+    monkeypatch.setattr(factors, "MAX_BROADCAST_ITEMS", 1)
+    monkeypatch.setattr(factors, "materialize", recorded)
+    factors.fit_rating_predictor(small_ratings, factors.FactorSettings(n_factors=2, n_passes=3))
+    shuffles = [line for line in plans[-1].splitlines() if "Exchange hashpartitioning(block" in line]
+    assert sorted("ReusedExchange" in line for line in shuffles) == [False, True, True]
+
+
 def test_a_reloaded_model_scores_as_the_fitted_one(spark, small_ratings, store):
     fitted = factors.fit_rating_predictor(small_ratings, factors.FactorSettings(n_factors=2, n_passes=1))
     pairs = small_ratings.union(frame(spark, [(0, "i1", 1.0), (-1, "new", 1.0), (0, "new", 1.0)], RATINGS))
