@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# One of Spark's bitmaps holds 32,768 neighbouring ids in 4 KB, so these take 32 MB for up to 268 million ids.
+MAX_BROADCAST_BITMAPS = 8192
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `<data_dir>/<name>.parquet`. A single small file is dealt out to all cores."""
@@ -73,7 +76,31 @@ def identified(docs: DataFrame) -> DataFrame:
     return single.unionByName(chosen).select("row.*")
 
 
+def flag_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each row of `docs` as the struct `row`, and whether its `doc_id` `is_listed` among `ids`. A null id never is.
+
+    Ids that lie close together are broadcast as exact bitmaps, so no text is shuffled even for a list far too
+    long to broadcast row by row. Scattered ids are joined like any other `lookup`.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    rows, ids = docs.select(doc_id, F.struct("*").alias("row")), stored(ids.select(doc_id).dropna().distinct())
+    bucket, position = F.bitmap_bucket_number("doc_id").alias("bucket"), F.bitmap_bit_position("doc_id")
+    if ids.select(bucket).distinct().count() <= MAX_BROADCAST_BITMAPS:
+        bitmaps = ids.groupBy(bucket).agg(F.bitmap_construct_agg(position).alias("bitmap"))
+        rows = rows.withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket", "left")
+        byte = F.substring("bitmap", F.shiftright(position, 3).cast("int") + 1, 1)
+        bit = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int"))
+    else:
+        rows = Dimension(ids.withColumn("bit", F.lit(1)), ids.count()).join_to(rows, "doc_id", "row.text", "left")
+        bit = F.col("bit")
+    return rows.select("row", bit.eqNullSafe(1).alias("is_listed"))
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is among `ids`."""
+    return flag_ids(docs, ids).where("is_listed").select("row.*")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not among `ids`."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(ids.select("doc_id")).join_to(rows, "doc_id", "doc_id", "left_anti").select("row.*")
+    return flag_ids(docs, ids).where("NOT is_listed").select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookloom.llm.arrays import mix, slices
-from bookloom.llm.corpus import identified, lookup, stored, texts, without_ids
+from bookloom.llm.corpus import identified, lookup, stored, texts, with_ids, without_ids
 
 RECIPES = "doc_id bigint, n_chars int, text_sha256 string, fingerprints array<bigint>"
 CHUNKS = "doc_id bigint, place int, fingerprint bigint, content binary"
@@ -89,7 +89,8 @@ def _shared_chunks(corpus: DataFrame, recipes: DataFrame, chunker: Chunker) -> D
     shared = lookup(uses.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     uses = shared.join_to(uses, "fingerprint", "doc_id", "left_semi")
     wanted = lookup(uses.groupBy("doc_id").agg(F.min("place").alias("first"), F.max("place").alias("last")))
-    chunks = wanted.join_to(corpus, "doc_id", "doc_id").mapInArrow(partial(_chunks, chunker), CHUNKS)
+    holders = wanted.join_to(with_ids(corpus, wanted.rows), "doc_id", "doc_id")
+    chunks = holders.mapInArrow(partial(_chunks, chunker), CHUNKS)
     return shared.join_to(stored(chunks), "fingerprint", "doc_id", "left_semi")
 
 

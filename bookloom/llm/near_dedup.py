@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bookloom.llm.arrays import Hasher, list_array, mix, slices
 from bookloom.llm.bag_minhash import shingle_bags, signatures, similarity_matrix, weighted_jaccard
-from bookloom.llm.corpus import identified, lookup, stored, texts, without_ids
+from bookloom.llm.corpus import identified, lookup, stored, texts, with_ids, without_ids
 from bookloom.operators.components import EDGES, connected_components, contract
 from bookloom.operators.joins import Dimension, salted_join
 
@@ -84,7 +84,7 @@ def _link_distinct_bags(corpus: DataFrame, sketches: DataFrame, similarity: Simi
     members = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n_members"))
     members = stored(lookup(sizes.where("n_members > 1").drop("n_members")).join_to(members, "bucket", "doc_id"))
-    candidates = _texts_of(members, corpus)
+    candidates = stored(with_ids(corpus, members))
 
     votes = members.where("doc_id != other_id").groupBy("doc_id", "other_id").count()
     likeliest = F.min_by("other_id", F.struct(-F.col("count"), "other_id")).alias("other_id")
@@ -99,16 +99,12 @@ def _link_distinct_bags(corpus: DataFrame, sketches: DataFrame, similarity: Simi
         members = mixed.where("has_more_outsiders AND row IS NULL").select(*members.columns)
         if members.isEmpty():
             break
-        candidates = _texts_of(members, candidates)
+        candidates = stored(with_ids(candidates, members))
         members = _possible_duplicates(members, candidates, similarity)
         n_probe_tiles *= PROBE_GROWTH
     return roots
 
 
-def _texts_of(members: DataFrame, corpus: DataFrame) -> DataFrame:
-    return stored(lookup(members.select("doc_id").distinct()).join_to(corpus, "doc_id", "doc_id", "left_semi"))
-
-
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Of one pair per document, the links whose whole shingle multisets overlap enough."""
     others = candidates.selectExpr("doc_id AS other_id", "text AS other_text")

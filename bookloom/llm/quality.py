@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookloom.llm.corpus import WORD, lookup, texts, whole_text
+from bookloom.llm.corpus import WORD, flag_ids, texts, whole_text
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -47,18 +47,18 @@ def fit_quality_model(
     `pseudo_count` draws each ratio towards 1. So without any trusted text all scores are 0, and only the rules
     reject documents. One number per bucket is collected.
     """
-    trusted_ids = lookup(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
     # These are the hashes of `_grams`, made a row at a time, which unlike a lambda runs as generated code.
     pair = F.when(F.isnotnull("next"), F.xxhash64(F.xxhash64("word"), F.xxhash64("next")))
     grams = F.array(F.xxhash64("word"), pair, _ending(F.col("word")))
     counts = (
-        trusted_ids.join_to(texts(docs), "doc_id", "text", "left")
+        flag_ids(texts(docs), trusted)
+        .selectExpr("is_listed AS is_trusted", "row.text")
         .select("is_trusted", _words().alias("words"))
         .selectExpr("is_trusted", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
         .select("is_trusted", F.explode(grams).alias("gram"))
         .where("gram IS NOT NULL")
         .groupBy(_bucket(F.col("gram"), n_buckets).alias("bucket"))
-        .agg(F.count("*").alias("n_raw"), F.count("is_trusted").alias("n_trusted"))
+        .agg(F.count("*").alias("n_raw"), F.count_if("is_trusted").alias("n_trusted"))
     )
     all_buckets = Window.partitionBy(F.col("bucket").isNull())
     expected = F.col("n_raw") * (F.sum("n_trusted").over(all_buckets) / F.sum("n_raw").over(all_buckets))

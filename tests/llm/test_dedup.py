@@ -7,14 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bookloom.llm import exact_dedup, jobs, jobs_sql, near_dedup, passages
+from bookloom.llm import corpus, exact_dedup, jobs, jobs_sql, near_dedup, passages
 from bookloom.llm.arrays import Hasher
 from bookloom.llm.bag_minhash import shingle_bags, signatures, similarity_matrix
 from bookloom.llm.corpus import identified, read_corpus
 from bookloom.operators import joins
 from tests.llm import odd, plain
 from tests.llm.odd import documents, edited, prose
-from tests.support import assert_same_rows, connect, frame, rows_of
+from tests.support import assert_same_rows, connect, frame, plan_of, rows_of, session_settings
 
 
 def classes_of(result):
@@ -29,6 +29,21 @@ def test_one_row_stands_for_each_id(spark):
     assert_same_rows(identified(documents(spark)), documents(spark, odd.TEXTS.items()))
 
 
+@pytest.mark.parametrize("max_bitmaps", [0, 100])
+def test_ids_select_the_same_rows_as_bitmaps_and_by_a_shuffle(spark, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BITMAPS", max_bitmaps)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    ids = [edge + step for edge in (20 - 2**63, -32_768, 0, 32_768, 2**40, 2**63 - 20) for step in range(-20, 20)]
+    listed = random.Random(0).sample(ids, 100)
+    docs = documents(spark, [(doc_id, None) for doc_id in [*ids, None, 99_999]])
+    wanted = frame(spark, [(doc_id,) for doc_id in [*listed, *listed, None, 555]], "doc_id bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inside, outside = corpus.with_ids(docs, wanted), corpus.without_ids(docs, wanted)
+        assert ("SortMergeJoin" in plan_of(outside)) == (max_bitmaps == 0)
+        assert_same_rows(inside, docs.where(docs.doc_id.isin(listed)))
+        assert_same_rows(inside.union(outside), docs)
+
+
 @pytest.mark.parametrize(
     "operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, passages.remove_repeated_passages]
 )
