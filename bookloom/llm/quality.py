@@ -21,6 +21,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]+"
 
+# Up to this many repeated triples, searching a text for them is faster than sorting its places.
+FEW_REPEATS = 48
+
 # The corpus includes the trusted documents, so text like theirs scores about 0, and junk far below.
 MIN_SCORE = -0.2
 
@@ -31,12 +34,16 @@ class QualityModel:
 
     log_ratios: Sequence[float]
 
-    def score(self, grams: Column) -> Column:
-        """The mean log ratio of an array of n-gram hashes, and 0 for an empty one."""
+    def score(self, words: Column, singles: Column, pairs: Column) -> Column:
+        """The mean log ratio of the hashed words, the hashed pairs and the words' endings, and 0 without words."""
         table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<double>")
-        n_buckets = len(self.log_ratios)
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[_bucket(gram, n_buckets)])
-        return total / F.greatest(F.size(grams), F.lit(1))
+
+        def add(so_far: Column, gram: Column) -> Column:
+            return so_far + table[_bucket(gram, len(self.log_ratios))]
+
+        total = F.aggregate(pairs, F.aggregate(singles, F.lit(0.0), add), add)
+        total = F.aggregate(words, total, lambda so_far, word: add(so_far, _ending(word)))
+        return total / F.greatest(2 * F.size(words) + F.size(pairs), F.lit(1))
 
 
 def fit_quality_model(
@@ -47,7 +54,7 @@ def fit_quality_model(
     `pseudo_count` draws each ratio towards 1. So without any trusted text all scores are 0, and only the rules
     reject documents. One number per bucket is collected.
     """
-    # These are the hashes of `_grams`, made a row at a time, which unlike a lambda runs as generated code.
+    # These are the hashes that `score` sums, made a row at a time, which unlike a lambda runs as generated code.
     pair = F.when(F.isnotnull("next"), F.xxhash64(F.xxhash64("word"), F.xxhash64("next")))
     grams = F.array(F.xxhash64("word"), pair, _ending(F.col("word")))
     counts = (
@@ -99,7 +106,7 @@ def _verdict(model: QualityModel, min_score: float) -> Column:
             "n_repeat_words": _with(_longer_grams(pairs, singles, 3), _n_words_in_repeats),
         }
         fields = (count.cast("bigint").alias(name) for name, count in counts.items())
-        return F.struct(*fields, model.score(_grams(words, singles, pairs)).alias("score"))
+        return F.struct(*fields, model.score(words, singles, pairs).alias("score"))
 
     def judge(found: Column) -> Column:
         names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -134,10 +141,6 @@ def _with_hashes(body: Callable[[Column, Column, Column], Column]) -> Column:
     return _with(_words(), of_words)
 
 
-def _grams(words: Column, singles: Column, pairs: Column) -> Column:
-    return F.concat(singles, pairs, F.transform(words, _ending))
-
-
 def _words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
 
@@ -165,8 +168,18 @@ def _n_words_in_repeats(triples: Column) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    placed = F.transform(triples, lambda triple, at: F.struct(triple.alias("hash"), at.alias("at")))
-    twins = _with(F.sort_array(placed), repeated)
-    covered = F.transform(twins, lambda item: F.array(item.at, item.at + 1, item.at + 2))
-    has_repeats = F.size(F.array_distinct(triples)) < F.size(triples)
-    return F.when(has_repeats, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    def later_copies(ordered: Column) -> Column:
+        return F.filter(ordered, lambda triple, at: F.get(ordered, at - 1) == triple)
+
+    def search(repeats: Column) -> Column:
+        found = F.transform(triples, lambda triple, at: F.when(F.array_contains(repeats, triple), at).otherwise(-1))
+        return F.array_remove(found, -1)
+
+    def count(n_repeats: Column) -> Column:
+        placed = F.transform(triples, lambda triple, at: F.struct(triple.alias("hash"), at.alias("at")))
+        searched = _with(_with(F.sort_array(triples), later_copies), search)
+        places = F.when(n_repeats <= FEW_REPEATS, searched).otherwise(_with(F.sort_array(placed), repeated)["at"])
+        covered = F.transform(places, lambda at: F.array(at, at + 1, at + 2))
+        return F.when(n_repeats > 0, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+    return _with(F.size(triples) - F.size(F.array_distinct(triples)), count)
