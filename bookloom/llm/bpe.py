@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from bookloom.llm.arrays import list_array, offsets_of, slices
-from bookloom.llm.corpus import whole_text
+from bookloom.llm.corpus import limit_arrow_batches, whole_text
 from bookloom.llm.pieces import PieceCache, SharedTokenizer
 from bookloom.llm.rank_merge import DELETED, Merges
 
@@ -78,6 +78,7 @@ def _map(
     rows: DataFrame, tokenizer: str, outputs: str, convert: Callable[[Vocabulary, pa.Array], list[pa.Array]]
 ) -> DataFrame:
     """Replace the last column, `_input`, by the `outputs` that `convert` makes of it."""
+    limit_arrow_batches(rows.sparkSession, 3 * BATCH_BYTES)
     shared = SharedTokenizer(rows.sparkSession, tokenizer)
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(outputs)])
 

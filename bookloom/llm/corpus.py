@@ -12,6 +12,7 @@ from bookloom.runtime import new_run_folder, spread
 WORD = r"[^\x20\x09-\x0D]+"
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # One of Spark's bitmaps holds 32,768 neighbouring ids in 4 KB, so these take 32 MB for up to 268 million ids.
 MAX_BROADCAST_BITMAPS = 8192
@@ -37,6 +38,16 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
+    """Have the session send Python workers about `n_bytes` at a time, unless it has a limit of its own.
+
+    By default a batch of documents takes up to 64 MB, and each task holds several copies outside the JVM's heap.
+    The limit stays set, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(ARROW_BATCH_LIMIT, n_bytes)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """`rows` as a Parquet table in the shared folder, which outlives executors and can be read by column.
 
