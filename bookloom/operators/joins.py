@@ -39,6 +39,12 @@ class Dimension:
             return facts.join(F.broadcast(self.rows), key, how)
         return salted_join(facts, self.rows, [key], [spread_by], how)
 
+    def join_partitioned(self, facts: DataFrame, key: str, by: str, n_partitions: int) -> DataFrame:
+        """The inner join in `n_partitions` by the column `by`. A table that is broadcast stays out of that shuffle."""
+        if self.n_rows <= MAX_BROADCAST_ROWS:
+            return self.join_to(facts.repartition(n_partitions, by), key, spread_by=by)
+        return self.join_to(facts, key, spread_by=by).repartition(n_partitions, by)
+
 
 def key_hash_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
     """Filter: the `xxhash64` of the key columns is one of `hashes`."""

@@ -14,10 +14,14 @@ from bookloom.operators.joins import Dimension
 from bookloom.operators.matrices import MAX_CELLS, row_chunks
 from bookloom.operators.ordering import best_score_first, top_k
 from bookloom.recommender.rankings import LIST_LENGTH
-from bookloom.runtime import materialize
+from bookloom.runtime import bounded_partitions, materialize
 
 N_NEIGHBOURS = 10
 
+# A task holds the candidates of all its users in memory, so the number of tasks follows the number of votes.
+MIN_VOTES_PER_TASK = 100_000
+MAX_VOTES_PER_TASK = 1_000_000
+
 
 def similar_items(ratings: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     """Each item's `k` nearest by the cosine of their sets of users, with `n_shared` users in common.
@@ -40,15 +44,20 @@ def similar_items(ratings: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
 
 
 def best_by_neighbours(ratings: DataFrame, k: int = LIST_LENGTH, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
-    """Each user's `k` best unrated items, scored by rating times similarity over the items that lead to them."""
+    """Each user's `k` best unrated items, scored by rating times similarity over the items that lead to them.
+
+    `ratings` should be materialized.
+    """
     neighbours = Dimension.of(
         similar_items(ratings, n_neighbours)
         .groupBy("item_id")
         .agg(F.collect_list(F.struct("similar_id", "similarity")).alias("nearest"))
     )
+    n_votes = ratings.count() * min(n_neighbours + 1, neighbours.n_rows)
+    n_tasks = bounded_partitions(ratings.sparkSession, n_votes, MIN_VOTES_PER_TASK, MAX_VOTES_PER_TASK)
     # Partitioning by user before the fan-out leaves nothing to shuffle after it. Each rated item also
     # votes for itself, without a similarity, which marks it as rated.
-    votes = neighbours.join_to(ratings.repartition("user_id"), "item_id", spread_by="user_id").selectExpr(
+    votes = neighbours.join_partitioned(ratings, "item_id", "user_id", n_tasks).selectExpr(
         "user_id", "rating", "inline(array_append(nearest, struct(item_id AS similar_id, double(NULL) AS similarity)))"
     )
     candidates = votes.groupBy("user_id", F.col("similar_id").alias("item_id")).agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -97,6 +98,11 @@ def partitions_for(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     return max(1, min(task_count(spark), n_rows // min_rows))
 
 
+def bounded_partitions(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """As `partitions_for`, but with as many more partitions as keep the average task within `max_rows` rows."""
+    return max(partitions_for(spark, n_rows, min_rows), math.ceil(n_rows / max_rows))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a small stored table out to all cores ahead of costly work per row. A large one has splits enough."""
     n_cores = table.sparkSession.sparkContext.defaultParallelism
