@@ -136,7 +136,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str, *, cutoff: date = T
     recommenders = {
         "popularity": lambda: rankings.most_popular(train, tried),
         "biases": lambda: rankings.best_by_biases(fit_biases(train), train),
-        "neighbours": lambda: neighbours.best_by_neighbours(train),
+        "neighbours": lambda: neighbours.best_by_neighbours(train, users=tried),
     }
     summaries = (
         evaluation.mean_metrics(evaluation.ranking_metrics(lists, tried), ratings.as_items(packages))

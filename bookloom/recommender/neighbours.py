@@ -43,10 +43,12 @@ def similar_items(ratings: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     return nearest.select("item_id", "rank", "similar_id", "n_shared", "similarity")
 
 
-def best_by_neighbours(ratings: DataFrame, k: int = LIST_LENGTH, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
+def best_by_neighbours(
+    ratings: DataFrame, k: int = LIST_LENGTH, n_neighbours: int = N_NEIGHBOURS, users: DataFrame | None = None
+) -> DataFrame:
     """Each user's `k` best unrated items, scored by rating times similarity over the items that lead to them.
 
-    `ratings` should be materialized.
+    With `users`, only they get lists; similarities always come from all `ratings`, which should be materialized.
     """
     neighbours = Dimension.of(
         similar_items(ratings, n_neighbours)
@@ -55,9 +57,10 @@ def best_by_neighbours(ratings: DataFrame, k: int = LIST_LENGTH, n_neighbours: i
     )
     n_votes = ratings.count() * min(n_neighbours + 1, neighbours.n_rows)
     n_tasks = bounded_partitions(ratings.sparkSession, n_votes, MIN_VOTES_PER_TASK, MAX_VOTES_PER_TASK)
+    voters = ratings if users is None else ratings.join(users, "user_id", "left_semi")
     # Partitioning by user before the fan-out leaves nothing to shuffle after it. Each rated item also
     # votes for itself, without a similarity, which marks it as rated.
-    votes = neighbours.join_partitioned(ratings, "item_id", "user_id", n_tasks).selectExpr(
+    votes = neighbours.join_partitioned(voters, "item_id", "user_id", n_tasks).selectExpr(
         "user_id", "rating", "inline(array_append(nearest, struct(item_id AS similar_id, double(NULL) AS similarity)))"
     )
     candidates = votes.groupBy("user_id", F.col("similar_id").alias("item_id")).agg(

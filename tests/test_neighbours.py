@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookloom.operators import joins
+from bookloom.plans import baselines
 from bookloom.recommender import neighbours
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, booking, frame, rows_of, write_tables
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [1, joins.MAX_BROADCAST_ROWS])
@@ -18,3 +19,18 @@ def test_more_users_make_more_tasks_and_not_larger_ones(spark, monkeypatch, max_
     lists = neighbours.best_by_neighbours(ratings).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(lists.drop_columns("task"), expected)
     assert lists.to_pandas().groupby("task").user_id.nunique().max() < 2 * 50
+
+
+def test_a_comparison_ranks_for_the_judged_users_by_the_similarities_of_all(spark, tmp_path, monkeypatch):
+    earlier = [(1, "solo"), (2, "solo"), (2, "duo"), (3, "duo")]
+    bookings = [booking(n, *pair, "2024-05-01") for n, pair in enumerate(earlier)]
+    bookings.append(booking(9, 1, "duo", "2025-05-01"))
+    made, rank = [], neighbours.best_by_neighbours
+
+    def recorded(*arguments, **options):
+        made.append(rank(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(neighbours, "best_by_neighbours", recorded)
+    baselines.compare_recommenders(spark, write_tables(tmp_path, bookings=bookings))
+    assert [rows_of(lists) for lists in made] == [[(1, 1, "duo", 0.5)]]
