@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,9 @@ import pyarrow.compute as pc
 # The most numbers that a task holds in one dense intermediate matrix.
 MAX_CELLS = 4_000_000
 
+# Small groups are stacked up to this many numbers, which stay in the processor's cache between steps.
+MAX_STACK_CELLS = 65_536
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as the rows of a matrix."""
@@ -32,25 +37,60 @@ def normal_equations(
 ) -> np.ndarray:
     """Per group 0, 1, ..., the weighted least-squares system `X'W[X y]` as one row. Rows of parts add up.
 
-    Example `n` belongs to `groups[n]` and has the inputs `inputs[rows[n]]`. Groups of equal size are
-    multiplied as one stack, so the loop runs over sizes and not over groups.
+    Example `n` belongs to `groups[n]` and has the inputs `inputs[rows[n]]`.
     """
-    order = np.argsort(groups, kind="stable")
-    sizes = np.bincount(groups)
-    starts = np.cumsum(sizes) - sizes
-    padded = np.pad(inputs, ((0, 0), (0, 1)))
-    systems = np.empty((len(sizes), inputs.shape[1], padded.shape[1]))
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        examples = order[starts[alike, None] + np.arange(size)]
-        stack = padded[rows[examples]]
-        stack[:, :, -1] = targets[examples]
-        stack *= np.sqrt(weights[examples, None])
-        systems[alike] = stack[:, :, :-1].transpose(0, 2, 1) @ stack
-    return systems.reshape(len(sizes), -1)
+    systems = np.empty((groups.max() + 1, inputs.shape[1], inputs.shape[1] + 1))
+    for alike, stack in _stacks(groups, inputs, rows, targets, weights):
+        systems[alike] = stack[:, :, :-1].mT @ stack
+    return systems.reshape(len(systems), -1)
 
 
 def solve_ridge(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """The solution of each row of `normal_equations`, with a penalty per coefficient."""
     stacked = systems.reshape(-1, len(penalties), len(penalties) + 1)
     return np.linalg.solve(stacked[:, :, :-1] + np.diag(penalties), stacked[:, :, -1:])[:, :, 0]
+
+
+def fit_ridge(
+    groups: np.ndarray,
+    inputs: np.ndarray,
+    rows: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    penalties: np.ndarray,
+) -> np.ndarray:
+    """`solve_ridge` of the `normal_equations`, for groups whose examples are all at hand.
+
+    A group with fewer examples than coefficients gets the same solution from the smaller dual system, which has
+    one unknown per example.
+    """
+    solutions = np.empty((groups.max() + 1, len(penalties)))
+    for alike, stack in _stacks(groups, inputs, rows, targets, weights):
+        x, y, size = stack[:, :, :-1], stack[:, :, -1:], stack.shape[1]
+        if size < len(penalties) and penalties.all():
+            scaled = (x / penalties).mT
+            solutions[alike] = (scaled @ np.linalg.solve(x @ scaled + np.eye(size), y))[:, :, 0]
+        else:
+            solutions[alike] = solve_ridge(x.mT @ stack, penalties)
+    return solutions
+
+
+def _stacks(
+    groups: np.ndarray, inputs: np.ndarray, rows: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of equal size with their matrices `sqrt(W)[X y]`, so that loops run over stacks and not over groups."""
+    sizes = np.bincount(groups)
+    # NumPy sorts integers of up to 16 bits in linear time.
+    order = np.argsort(groups.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    starts = np.cumsum(sizes) - sizes
+    padded = np.pad(inputs, ((0, 0), (0, 1)))
+    for size in np.unique(sizes):
+        of_size = np.flatnonzero(sizes == size)
+        step = max(1, MAX_STACK_CELLS // max(1, size * padded.shape[1]))
+        for first in range(0, len(of_size), step):
+            alike = of_size[first : first + step]
+            examples = order[starts[alike, None] + np.arange(size)]
+            stack = padded.take(rows[examples], axis=0)
+            stack[:, :, -1] = targets[examples]
+            stack *= np.sqrt(weights[examples, None])
+            yield alike, stack

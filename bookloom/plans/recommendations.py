@@ -145,12 +145,11 @@ def tune_recommender(
     train, tried = evaluation.train_and_later_items(bookings, cutoff)
     known_users = materialize(tried.join(train, "user_id", "left_semi"))
 
-    def attempt(settings: factors.FactorSettings):
-        model = factors.fit_ranker(train, catalog, settings)
-        judged = evaluation.ranking_metrics(retrieval.top_items(model), known_users)
-        return model, evaluation.mean_metrics(judged, catalog).first()
+    def judge(model: RatingModel):
+        lists = retrieval.top_items(replace(model, users=model.users.join(known_users, "user_id", "left_semi")))
+        return model, evaluation.mean_metrics(evaluation.ranking_metrics(lists, known_users), catalog).first()
 
-    trials = concurrently(spark, *(partial(attempt, settings) for settings in TUNING_GRID))
+    trials = concurrently(spark, *(partial(judge, model) for model in factors.fit_rankers(train, catalog, TUNING_GRID)))
     # Of equally good trials the first wins, and the grid starts with the smallest model.
     best, _ = max(trials, key=lambda trial: trial[1].ndcg or 0.0)
     best.save(Store(spark, out))

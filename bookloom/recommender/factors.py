@@ -9,7 +9,7 @@ other way likewise, once per item and block of users.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 
 from bookloom.functions.draws import SEED, uniform
 from bookloom.operators.joins import Dimension, replace_keys
-from bookloom.operators.matrices import as_lists, as_matrix, normal_equations, solve_ridge
+from bookloom.operators.matrices import as_lists, as_matrix, fit_ridge, normal_equations, solve_ridge
 from bookloom.recommender.model import ITEM_DAMPING, USER_DAMPING, RatingModel
 from bookloom.recommender.ratings import PAIR, with_negatives
-from bookloom.runtime import materialize, partitions_for
+from bookloom.runtime import bounded_partitions, concurrently, materialize
 
 # Up to this many items, their terms are broadcast in each pass. Beyond it each block of users gets its own.
 MAX_BROADCAST_ITEMS = 200_000
 MAX_EXAMPLES_PER_BLOCK = 200_000
 MIN_EXAMPLES_PER_TASK = 20_000
+MAX_EXAMPLES_PER_TASK = 3_000_000
 STARTING_SPREAD = 0.35
 
 ITEM_TERMS = "item_id string, terms array<double>"
@@ -68,9 +69,23 @@ def fit_ranker(
 
     Without a catalog they are drawn from the rated items.
     """
+    return fit_rankers(ratings, catalog, [settings])[0]
+
+
+def fit_rankers(ratings: DataFrame, catalog: DataFrame | None, grid: Sequence[FactorSettings]) -> list[RatingModel]:
+    """The model of `fit_ranker` for each of the settings. Those with the same negatives share their examples."""
     items = materialize(ratings.select("item_id").distinct()) if catalog is None else catalog
-    examples = with_negatives(ratings, items, settings.negatives, settings.seed)
-    return _fit(_as_preferences(examples), ratings.count() * (1 + settings.negatives), settings)
+    n_ratings = ratings.count()
+
+    def fit_draw(negatives: int, seed: int) -> list[tuple[FactorSettings, RatingModel]]:
+        alike = [settings for settings in grid if (settings.negatives, settings.seed) == (negatives, seed)]
+        examples = _as_preferences(with_negatives(ratings, items, negatives, seed))
+        return list(zip(alike, _fit(examples, n_ratings * (1 + negatives), alike)))
+
+    draws = sorted({(settings.negatives, settings.seed) for settings in grid})
+    fitted = concurrently(ratings.sparkSession, *(partial(fit_draw, *draw) for draw in draws))
+    models = dict(pair for pairs in fitted for pair in pairs)
+    return [models[settings] for settings in grid]
 
 
 def fit_examples(examples: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
@@ -81,7 +96,7 @@ def fit_examples(examples: DataFrame, settings: FactorSettings = PACKAGE_SETTING
     as one that has left the catalog, would seem to please everybody. So its terms get a prior, worth as many
     negatives as the other items have on average, that nobody takes it.
     """
-    return _fit(_as_preferences(examples), examples.count(), settings)
+    return _fit(_as_preferences(examples), examples.count(), [settings])[0]
 
 
 def update_users(model: RatingModel, ratings: DataFrame, catalog: DataFrame) -> tuple[RatingModel, DataFrame]:
@@ -111,11 +126,11 @@ def update_users(model: RatingModel, ratings: DataFrame, catalog: DataFrame) ->
 def fit_rating_predictor(ratings: DataFrame, settings: FactorSettings = PACKAGE_SETTINGS) -> RatingModel:
     """Learn the ratings themselves. Negatives would only pull the predictions down, so there are none."""
     examples = ratings.selectExpr(*PAIR, "rating AS target", "1D AS weight")
-    return _fit(examples, ratings.count(), replace(settings, negatives=0))
+    return _fit(examples, ratings.count(), [replace(settings, negatives=0)])[0]
 
 
-def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> RatingModel:
-    """Throughout, the `terms` of a user or item are its bias followed by its factors."""
+def _fit(examples: DataFrame, n_examples: int, grid: Sequence[FactorSettings]) -> list[RatingModel]:
+    """A model for each of the settings. Throughout, the `terms` of a user or item are its bias followed by its factors."""
     users = _Users(examples, n_examples)
     totals = materialize(_item_totals(users.profiles))
     n_items, n_users, mean, usual_negatives = totals.selectExpr(
@@ -124,24 +139,29 @@ def _fit(examples: DataFrame, n_examples: int, settings: FactorSettings) -> Rati
         "coalesce(sum(total) / sum(weight), 0)",
         "coalesce(avg(nullif(n_negatives, 0)), 0)",
     ).first()
-    item_penalties = np.array([ITEM_DAMPING] + [settings.item_penalty * n_users] * settings.n_factors)
-
-    step, items = _UserStep(mean, settings.user_penalties), _starting_terms(totals, mean, settings)
-    for _ in range(settings.n_passes if n_items else 0):
-        parts = users.apply(partial(_item_equations, step), items, n_items, ITEM_SUMS)
-        equations = parts.groupBy("item_id").agg(
-            vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
-            F.when(F.bool_or("has_negatives"), 0.0).otherwise(usual_negatives).alias("prior"),
+    users.prepare_passes(n_items)
+
+    def fit(settings: FactorSettings) -> RatingModel:
+        item_penalties = np.array([ITEM_DAMPING] + [settings.item_penalty * n_users] * settings.n_factors)
+
+        step, items = _UserStep(mean, settings.user_penalties), _starting_terms(totals, mean, settings)
+        for _ in range(settings.n_passes if n_items else 0):
+            parts = users.apply(partial(_item_equations, step), items, n_items, ITEM_SUMS)
+            equations = parts.groupBy("item_id").agg(
+                vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
+                F.when(F.bool_or("has_negatives"), 0.0).otherwise(usual_negatives).alias("prior"),
+            )
+            items = equations.mapInArrow(partial(_solve_items, item_penalties, mean), ITEM_TERMS)
+
+        items = materialize(items)
+        return RatingModel(
+            mean,
+            _unpacked_users(users.apply(partial(_user_terms, step), items, n_items, USER_TERMS), settings),
+            Dimension(items.join(totals, "item_id").selectExpr("item_id", "n_ratings", *_unpacked(settings)), n_items),
+            asdict(settings),
         )
-        items = equations.mapInArrow(partial(_solve_items, item_penalties, mean), ITEM_TERMS)
-
-    items = materialize(items)
-    return RatingModel(
-        mean,
-        _unpacked_users(users.apply(partial(_user_terms, step), items, n_items, USER_TERMS), settings),
-        Dimension(items.join(totals, "item_id").selectExpr("item_id", "n_ratings", *_unpacked(settings)), n_items),
-        asdict(settings),
-    )
+
+    return concurrently(examples.sparkSession, *(partial(fit, settings) for settings in grid))
 
 
 def _as_preferences(examples: DataFrame) -> DataFrame:
@@ -160,11 +180,21 @@ class _Users:
     """The examples grouped by user, and the way that item terms reach them."""
 
     def __init__(self, examples: DataFrame, n_examples: int):
-        n_partitions = partitions_for(examples.sparkSession, n_examples, MIN_EXAMPLES_PER_TASK)
+        spark = examples.sparkSession
+        n_partitions = bounded_partitions(spark, n_examples, MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK)
         example = F.struct(*(name for name in examples.columns if name != "user_id"))
         users = examples.repartition(n_partitions, "user_id").groupBy("user_id")
         self.profiles = materialize(users.agg(F.sort_array(F.collect_list(example)).alias("examples")))
         self._block = F.pmod(F.hash("user_id"), F.lit(max(n_partitions, n_examples // MAX_EXAMPLES_PER_BLOCK + 1)))
+        self._packed: DataFrame | None = None
+        # A pass costs so little per example that starting tasks would dominate it, so it gets few, in full waves.
+        n_cores = spark.sparkContext.defaultParallelism
+        self._tasks_per_pass = n_cores * (n_examples // (n_cores * MAX_EXAMPLES_PER_TASK) + 1)
+
+    def prepare_passes(self, n_items: int) -> None:
+        """Store each batch of users as one value, so that Spark doesn't convert every example again in every pass."""
+        if n_items <= MAX_BROADCAST_ITEMS:
+            self._packed = materialize(self.profiles.coalesce(self._tasks_per_pass).mapInArrow(_pack, "users binary"))
 
     def apply(
         self, task: Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch], items: DataFrame, n_items: int, schema: str
@@ -172,7 +202,8 @@ class _Users:
         """Run `task` on every batch of users, with the `terms` of at least their `items`."""
         if n_items <= MAX_BROADCAST_ITEMS:
             shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
-            return self.profiles.mapInArrow(lambda batches: (task(shared.value, batch) for batch in batches), schema)
+            source, read = (self.profiles, iter) if self._packed is None else (self._packed, _unpack)
+            return source.mapInArrow(lambda batches: (task(shared.value, batch) for batch in read(batches)), schema)
 
         def in_block(users: pa.Table, terms: pa.Table) -> pa.Table:
             return pa.Table.from_batches([task(terms, batch) for batch in users.combine_chunks().to_batches()])
@@ -188,6 +219,26 @@ class _Users:
         return materialize(needed.distinct())
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of profiles as a compressed Arrow stream, with its item ids in a dictionary."""
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    for profiles in batches:
+        examples, owners = _flatten(profiles)
+        fields = [examples.field("item_id").dictionary_encode(), examples.field("target"), examples.field("weight")]
+        coded = pa.StructArray.from_arrays(fields, ["item_id", "target", "weight"])
+        users = pa.record_batch({"user_id": profiles["user_id"], "examples": _per_user(coded, owners, len(profiles))})
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, users.schema, options=options) as stream:
+            stream.write_batch(users)
+        yield pa.record_batch({"users": [packed.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["users"]:
+            yield from pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def _item_totals(profiles: DataFrame) -> DataFrame:
     """Sums per item. Each user counts towards `n_users` of their first item only, so those add up to all users."""
     return (
@@ -222,17 +273,16 @@ class _UserStep:
 
     def solve(self, items: pa.Table, profiles: pa.RecordBatch) -> np.ndarray:
         examples, owners = _flatten(profiles)
-        rows = pc.index_in(examples.field("item_id"), items["item_id"]).to_numpy()
-        systems = self.equations(examples, owners, as_matrix(items["terms"], len(self.penalties)), rows)
-        return solve_ridge(systems, self.penalties)
+        ids = examples.field("item_id").dictionary_encode()
+        rows = pc.index_in(ids.dictionary, items["item_id"]).to_numpy()[ids.indices.to_numpy()]
+        terms = as_matrix(items["terms"], len(self.penalties))
+        return fit_ridge(owners, *self.regression(examples, terms, rows), self.penalties)
 
-    def equations(
-        self, examples: pa.StructArray, groups: np.ndarray, other: np.ndarray, rows: np.ndarray
-    ) -> np.ndarray:
+    def regression(self, examples: pa.StructArray, other: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The other side's bias moves into the target, and a constant for this side's bias takes its place."""
         targets = examples.field("target").to_numpy() - self.mean - other[rows, 0]
         inputs = np.column_stack([np.ones(len(other)), other[:, 1:]])
-        return normal_equations(groups, inputs, rows, targets, examples.field("weight").to_numpy())
+        return inputs, rows, targets, examples.field("weight").to_numpy()
 
 
 def _flatten(profiles: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
@@ -240,10 +290,15 @@ def _flatten(profiles: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
     return profiles["examples"].flatten(), pc.list_parent_indices(profiles["examples"]).to_numpy()
 
 
+def _per_user(values: pa.Array, owners: np.ndarray, n_users: int) -> pa.ListArray:
+    """The reverse of `_flatten`: a list per user of the values that belong to them."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_users + 1)).astype(np.int32), values)
+
+
 def _item_equations(step: _UserStep, terms: pa.Table, profiles: pa.RecordBatch) -> pa.RecordBatch:
     examples, owners = _flatten(profiles)
     items = examples.field("item_id").dictionary_encode()
-    sums = step.equations(examples, items.indices.to_numpy(), step.solve(terms, profiles), owners)
+    sums = normal_equations(items.indices.to_numpy(), *step.regression(examples, step.solve(terms, profiles), owners))
     has_negatives = np.bincount(items.indices.to_numpy(), examples.field("target").to_numpy() == 0) > 0
     return pa.record_batch({"item_id": items.dictionary, "sums": as_lists(sums), "has_negatives": has_negatives})
 
@@ -260,12 +315,12 @@ def _solve_items(penalties: np.ndarray, mean: float, batches: Iterator[pa.Record
 def _user_terms(step: _UserStep, terms: pa.Table, profiles: pa.RecordBatch) -> pa.RecordBatch:
     examples, owners = _flatten(profiles)
     is_rated = examples.field("target").to_numpy() > 0
-    offsets = np.searchsorted(owners[is_rated], np.arange(len(profiles) + 1)).astype(np.int32)
+    rated, raters = examples.filter(is_rated), owners[is_rated]
     return pa.record_batch(
         {
             "user_id": profiles["user_id"],
             "terms": as_lists(step.solve(terms, profiles)),
-            "rated": pa.ListArray.from_arrays(offsets, examples.field("item_id").filter(is_rated)),
-            "weights": pa.ListArray.from_arrays(offsets, examples.field("weight").filter(is_rated)),
+            "rated": _per_user(rated.field("item_id").cast(terms["item_id"].type), raters, len(profiles)),
+            "weights": _per_user(rated.field("weight"), raters, len(profiles)),
         }
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookloom.operators import components, joins, ordering
-from bookloom.operators.matrices import normal_equations, solve_ridge
+from bookloom.operators.matrices import fit_ridge, normal_equations, solve_ridge
 from tests.support import assert_same_rows, frame, plan_of, rows_of, session_settings
 
 NO_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -130,3 +130,13 @@ def test_grouped_ridge_equals_solving_each_group_alone():
     for group in range(7):
         x, y, w = inputs[groups == group], targets[groups == group], np.diag(weights[groups == group])
         assert np.allclose(solved[group], np.linalg.solve(x.T @ w @ x + np.diag(penalties), x.T @ w @ y))
+
+
+@pytest.mark.parametrize("last_penalty", [0.5, 0.0])
+def test_groups_with_few_examples_get_the_solution_of_their_normal_equations(last_penalty):
+    chance = np.random.default_rng(4)
+    groups = chance.permutation(np.repeat(np.arange(20_000), chance.choice([1, 3, 4, 9], 20_000)))
+    inputs, rows = chance.normal(size=(30, 4)), chance.integers(0, 30, len(groups))
+    examples = groups, inputs, rows, chance.normal(size=len(groups)), chance.uniform(1, 5, len(groups))
+    penalties = np.array([4.0, 1.0, 2.0, last_penalty])
+    assert np.allclose(fit_ridge(*examples, penalties), solve_ridge(normal_equations(*examples), penalties))

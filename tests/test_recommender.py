@@ -273,6 +273,21 @@ def test_tuning_stores_the_setting_with_the_best_ndcg(spark, sample_dir, store):
     assert best[2:5] == pytest.approx(database.sql(means).fetchall()[0])
 
 
+def test_tuning_draws_each_number_of_negatives_once(spark, awkward_dir, monkeypatch):
+    drawn, draw = [], factors.with_negatives
+    monkeypatch.setattr(factors, "with_negatives", lambda *arguments: drawn.append(arguments[2]) or draw(*arguments))
+    assert recommendations.tune_recommender(spark, awkward_dir).count() == 4
+    assert sorted(drawn) == [1, 4]
+
+
+def test_models_that_share_their_examples_equal_those_fitted_alone(small_ratings):
+    grid = [factors.FactorSettings(n_factors=size, negatives=n, n_passes=1) for size, n in [(2, 2), (2, 1), (3, 2)]]
+    for settings, shared in zip(grid, factors.fit_rankers(small_ratings, None, grid), strict=True):
+        alone = factors.fit_ranker(small_ratings, None, settings)
+        assert_same_rows(shared.items.rows, alone.items.rows)
+        assert_same_rows(shared.users, alone.users)
+
+
 def test_addon_suggestions_follow_planted_tastes(spark, tmp_path):
     chance = np.random.default_rng(7)
     sales = [(n, f"taste {n % 4} no {i}", 1, None) for n in range(1_200) for i in range(9) if (n // 4 + i) % 9 < 5]
