@@ -21,9 +21,8 @@ from bookloom.sources.tables import read_table, read_tables
 
 def export_merged_bookings(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Export bookings with their customer, package and add-ons as CSV, replacing the last export, and read it back."""
-    merged = extract.merge_bookings(
-        *read_tables(spark, data_dir, "bookings", "customers", "packages", "booking_addons")
-    )
+    packages, *tables = read_tables(spark, data_dir, "packages", "bookings", "customers", "booking_addons")
+    merged = extract.merge_bookings(extract.booking_details(*tables), packages)
     return Store(spark, out).save(extract.EXPORT_TABLE, merged, file_format="csv")
 
 
@@ -56,7 +55,8 @@ def build_popularity_artifacts(
 ) -> DataFrame:
     """Publish the recommender's four monthly tables from the extract, and list their rows by `artifact`."""
     parsed = inputs.parsed_extract(spark, data_dir, files)
-    tables = popularity.monthly_tables(extract.extract_bookings(parsed), extract.extract_addons(parsed))
+    sold = popularity.with_sales(extract.extract_bookings(parsed), extract.extract_addons(parsed))
+    tables = popularity.monthly_tables(materialize(sold))
     store = Store(spark, out)
     store.publish(extract.quarantine(parsed), *popularity.by_month(tables))
 

@@ -17,6 +17,7 @@ SHUFFLES = {
     sales.top_packages_by_month: 2,
     sales.month_package_addon_cooccurrence: 4,
     sales.top_addons_by_package: 4,
+    sales.user_monthly_summary: 3,
     accounts.customer_overview: 2,
     accounts.customer_latest_package: 2,
     accounts.normalize_customer_contacts: 0,

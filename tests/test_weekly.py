@@ -1,14 +1,16 @@
 """Jobs that run again and again on one store. All people and bookings here are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from bookloom.plans import exports, loads, streams, weekly
+from bookloom.sources.csv_files import write_csv
 from bookloom.sources.inbox import restore_archive
 from bookloom.sources.store import Replace, Store
 from tests import awkward
-from tests.support import assert_same_rows, booking, connect, frame, rows_of, staged, workbook, write_tables
+from tests.support import assert_same_rows, booking, connect, frame, plan_of, rows_of, staged, workbook, write_tables
 
 AUDIT_TRAIL = ("staging_bookings", "rejected_rows", "unreadable_files")
 
@@ -61,6 +63,30 @@ def test_a_late_file_keeps_the_audit_trail_and_touches_only_its_months(spark, tm
         assert_same_rows(second.read(table), Store(spark, f"{tmp_path}/at once").read(table))
 
 
+def test_the_export_of_a_run_takes_no_shuffle(spark, tmp_path, store, monkeypatch):
+    plans = []
+
+    def write_and_record(rows, folder):
+        plans.append(plan_of(rows))
+        write_csv(rows, folder)
+
+    monkeypatch.setattr("bookloom.sources.store.write_csv", write_and_record)
+    data_dir = write_tables(
+        tmp_path / "data",
+        column_aliases=awkward.COLUMN_ALIASES,
+        bookings=[booking(1, 1, "solo", "2025-01-05")],
+        booking_addons=[(1, "frame", 1, None), (1, "frame", 2, None), (1, "print", 1, None)],
+    )
+    new = upload("a.xlsx", 7, 1, [2, "Ben", "2026-01-05", "solo", 10])
+    restore_archive(frame(spark, [new], "workbooks"), f"{tmp_path}/inbox")
+    weekly.run_weekly_refresh(spark, data_dir, inbox=f"{tmp_path}/inbox", out=store.root)
+
+    exported = Store(spark, store.root).read("merged_bookings").select("booking_id", "full_name", "quantity")
+    assert rows_of(exported) == [(1, None, 1), (1, None, 3), (2, "Ben", None)]
+    [plan] = plans
+    assert not re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE)
+
+
 def test_the_intake_and_the_loader_share_a_store(spark, tmp_path, store):
     data_dir = write_tables(
         tmp_path / "data",
