Stop rereading all bookings in resume_interrupted_load

Symptom: resume_interrupted_load scanned and shuffled the whole bookings table after every batch, so its cost was batches times table size.
Evidence: On 2.5 million bookings and 12 batches, the read-backs for the batch log took 32.7 of the 55.3 million rows read. Each start also made separate passes for the table's totals and for its greatest customer id.
Fix: Read a batch back from the folders that it has just written, take the totals and the greatest customer id in one pass, and carry only the columns that a booking needs through the batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1198 -> 954 s, shuffle 2.57 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.05 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 390 -> 289 MB; at 6 GB of input CPU 6199 -> 3142 s, shuffle 43.78 -> 15.34 GB, spill 0.88 -> 0.00 GB, read 28.37 -> 12.28 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1042 -> 575 MB; with hot keys, at 1 GB of input CPU 1225 -> 995 s, shuffle 2.50 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.02 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 390 -> 289 MB.

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bookloom.etl.changes import note_changed_months
-from bookloom.etl.customers import resolve_in_store
+from bookloom.etl.customers import CONTACT, resolve_in_store
 from bookloom.etl.loading import as_bookings
-from bookloom.etl.staging import STAGING_TABLE, latest_versions
+from bookloom.etl.sheets import POSITION
+from bookloom.etl.staging import BOOKING_VALUES, STAGING_TABLE, latest_versions
 from bookloom.functions.measures import money_sum, month_of
 from bookloom.operators.joins import key_ranges
 from bookloom.runtime import local_rows, materialize
@@ -37,13 +38,18 @@ def apply_batches(store: Store, should_stop: Callable[[int], bool] = lambda batc
     batch_ids = sorted(row.batch_id for row in pending.select("batch_id").distinct().collect())
     if not batch_ids:
         return []
-    resolution = resolve_in_store(materialize(latest_versions(pending, per=["batch_id", "booking_id"])), store)
+    bookings = store.read("bookings")
+    n_bookings, revenue, last_id = bookings.agg(F.count("*"), money_sum("total_price"), F.max("customer_id")).first()
+
+    keys, values = ["batch_id", "booking_id"], [*BOOKING_VALUES, "received_at"]
+    latest = materialize(latest_versions(pending, [*POSITION, *CONTACT, *values], per=keys))
+    resolution = resolve_in_store(latest, store, local_rows(store.spark, [(last_id,)], "customer_id bigint"))
+    resolved = materialize(resolution.bookings.select(*keys, "customer_id", *values))
     is_near = key_ranges(pending, "booking_id")
-    winners = _with_replaced(materialize(resolution.bookings), store.read("bookings").where(is_near))
+    winners = _with_replaced(resolved, bookings.where(is_near))
     first_batches = winners.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
     opened = materialize(resolution.new_customers.join(first_batches, "customer_id"))
 
-    n_bookings, revenue = store.read("bookings").agg(F.count("*"), money_sum("total_price")).first()
     for n_finished, batch_id in enumerate(batch_ids):
         in_batch = F.col("batch_id") == batch_id
         prepared = store.prepare(
@@ -52,7 +58,8 @@ def apply_batches(store: Store, should_stop: Callable[[int], bool] = lambda batc
         )
         if should_stop(batch_id):
             return batch_ids[:n_finished]
-        written = store.read("bookings", prepared).where(is_near)
+        new_files = prepared["bookings"].added_since(store.tables["bookings"])
+        written = store.read("bookings", {"bookings": new_files}).where(is_near)
         n_written, n_updated, gain, months = _effect(written, winners.where(in_batch))
         n_bookings, revenue = n_bookings + n_written - n_updated, revenue + gain
         line = local_rows(store.spark, [(batch_id, n_written - n_updated, n_updated, n_bookings, revenue)], LOG_COLUMNS)
@@ -69,7 +76,7 @@ def _with_replaced(winners: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def _effect(written: DataFrame, batch: DataFrame) -> Row:
-    """Read back from the table: the batch's bookings, those it replaced, the gain in revenue, and its months."""
+    """Read back from its files: the batch's bookings, those it replaced, the gain in revenue, and its months."""
     found = written.join(batch.select("booking_id", "replaced"), "booking_id")
     return found.agg(
         F.count("*"),

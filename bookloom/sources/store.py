@@ -62,6 +62,14 @@ class TableFiles:
             by_partition[folder.partition("/")[2]].append(folder)
         return [folder for found in by_partition.values() if len(found) > MAX_APPENDED_FOLDERS for folder in found[1:]]
 
+    def added_since(self, earlier: TableFiles) -> TableFiles:
+        """Only the folders that an earlier version lacks. They hold all current rows of the keys upserted since."""
+        return dataclasses.replace(
+            self,
+            folders=[folder for folder in self.folders if folder not in earlier.folders],
+            upserts=[folder for folder in self.upserts if folder not in earlier.upserts],
+        )
+
 
 @dataclass(frozen=True)
 class Replace:

@@ -3,12 +3,14 @@
 All people and bookings here are made up for the tests.
 """
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from bookloom.etl import batches, staging
+from bookloom.etl.changes import MONTHS_CHANGED
 from bookloom.etl.loading import STORED_TABLES
 from bookloom.plans import accounts, loads, loads_sql, reports, sales, spreadsheets, spreadsheets_sql
 from bookloom.sources.store import Replace, Store
@@ -171,6 +173,46 @@ def test_a_restart_redoes_only_the_unfinished_batch(spark, store):
     assert rows_of(batches.batch_log(restarted)) == [(1, 1, 0, 1, 100), (2, 1, 0, 2, 200), (3, 0, 1, 2, 105)]
 
 
+def stage_over(store, bookings, rows):
+    store.publish(
+        staging.stage_batches(frame(store.spark, rows, "staging_bookings")),
+        Replace("bookings", frame(store.spark, bookings, "bookings")),
+        Replace("customers", frame(store.spark, [], "customers")),
+    )
+
+
+def test_a_batch_is_read_back_from_its_own_files_only(store, monkeypatch):
+    stage_over(store, [booking(1, 7, "solo", "2025-01-05")], [staged(2, n, batch=n) for n in (1, 2, 3)])
+    reads, read_folders = Counter(), Store.read_folders
+
+    def counting(self, table, folders, schema):
+        reads.update(folders)
+        return read_folders(self, table, folders, schema)
+
+    monkeypatch.setattr(Store, "read_folders", counting)
+    batches.apply_batches(store)
+    written = store.tables["bookings"]
+    assert [reads[folder] for folder in written.folders + written.upserts] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("max_pending, max_share", [(16, 0.25), (1, 100), (1, 0)], ids=["apart", "merged", "rewritten"])
+def test_the_batch_log_of_odd_rows_is_the_same_however_upserts_are_kept(store, monkeypatch, max_pending, max_share):
+    monkeypatch.setattr("bookloom.sources.store.MAX_PENDING_UPSERTS", max_pending)
+    monkeypatch.setattr("bookloom.sources.store.MAX_PENDING_SHARE", max_share)
+    twice = booking(2, None, "solo", "2025-02-05")
+    stored = [booking(1, 7, "solo", "2025-01-05"), twice, twice, booking(None, 9, None, "2025-03-05")]
+    first = [staged(2, 1, price="10"), staged(3, 3), staged(3, 3)]
+    later = [staged(2, None, batch=2), staged(2, 3, batch=3, price="5"), staged(2, 2, batch=4, price="1")]
+    stage_over(store, stored, first + later)
+
+    assert batches.apply_batches(store) == [1, 2, 3, 4]
+    log = [(1, 1, 1, 5, 410), (2, 0, 0, 5, 410), (3, 0, 1, 5, 315), (4, 0, 4, 5, 117)]
+    assert rows_of(batches.batch_log(store)) == log
+    loaded = store.read("bookings").select("booking_id", "customer_id", "total_price")
+    assert rows_of(loaded) == [(None, 9, 100), (1, 10, 10), (2, 10, 1), (2, 10, 1), (3, 10, 5)]
+    assert store.notes[MONTHS_CHANGED] == {"2025-01": 2, "2025-02": 5, "2026-01": 5}
+
+
 def test_each_line_of_the_batch_log_describes_a_whole_stored_table(spark, awkward_dir, store):
     log = rows_of(loads.resume_interrupted_load(spark, awkward_dir, out=store.root))
     final = Store(spark, store.root)
