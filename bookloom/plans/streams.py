@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookloom.analytics.retention import with_lapsed
 from bookloom.plans import inputs
+from bookloom.runtime import materialize
 from bookloom.sources.inbox import restore_archive
 from bookloom.sources.store import Store
 from bookloom.sources.tables import SCHEMAS, read_table
@@ -117,7 +118,8 @@ def stream_customer_lapses(
     """Track each customer's spells of activity as bookings stream in, and flag those that lapsed."""
     store = Store(spark, out)
     _feed(store, data_dir, "bookings", landing, n_deliveries, lambda rows: spells.start_spells(rows, store))
-    return with_lapsed(spells.current_spells(store))
+    # The flag takes two passes over the spells, and each would apply the pending upserts again.
+    return with_lapsed(materialize(spells.current_spells(store)))
 
 
 def _feed(

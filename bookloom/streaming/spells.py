@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookloom.analytics.retention import merge_spells, spell_pieces
 from bookloom.operators.joins import key_ranges
+from bookloom.runtime import materialize
 from bookloom.sources.store import Change, Store, Upsert
 from bookloom.streaming.runner import start_stream
 
@@ -27,8 +28,11 @@ def start_spells(bookings: DataFrame, store: Store, interval: str | None = None)
     """
 
     def changes_for(delivery: DataFrame) -> list[Change]:
-        pieces = spell_pieces(delivery)
+        if SPELLS not in store:
+            # A new table is written in key order, and that sort reads its rows twice.
+            return [Upsert(SPELLS, materialize(merge_spells(spell_pieces(delivery))), "customer_id")]
         known = current_spells(store).where(key_ranges(delivery, "customer_id"))
+        pieces = materialize(spell_pieces(delivery))
         known = known.join(pieces, "customer_id", "left_semi")
         return [Upsert(SPELLS, merge_spells(known.unionByName(pieces)), "customer_id")]
 

@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from bookloom.plans import streams, streams_sql
 from bookloom.sources.inbox import restore_archive, stream_inbox, with_empty_uploads
-from bookloom.sources.store import Store
+from bookloom.sources.store import Store, Upsert
 from bookloom.sources.tables import SCHEMAS
 from bookloom.streaming import deliveries, pairings, runner
 from tests import awkward
-from tests.support import assert_matches_sql, booking, frame, rows_of, staged, workbook, write_tables
+from tests.support import assert_matches_sql, booking, frame, plan_of, rows_of, staged, workbook, write_tables
 
 ADDITIVE_STREAMS = {
     streams.stream_package_popularity: streams_sql.PACKAGE_SALES,
@@ -63,6 +63,36 @@ def test_a_late_booking_joins_two_spells(spark, empty_dir, tmp_path, store):
     assert deliver("2025-06-29") == [("2025-01-01", 3, False)]
 
 
+def test_spells_are_not_computed_again_by_the_steps_that_read_them_twice(spark, awkward_dir, monkeypatch):
+    plans, write = [], Upsert.write
+
+    def noting(self, store):
+        plans.append(plan_of(self.rows))
+        return write(self, store)
+
+    monkeypatch.setattr(Upsert, "write", noting)
+    flagged = streams.stream_customer_lapses(spark, awkward_dir)
+    assert ["Window" in plan for plan in plans] == [False, True, True]
+    assert not any("session_date" in plan for plan in plans)
+    assert "Scan parquet" not in plan_of(flagged)
+
+
+def test_spells_of_empty_deliveries_repeated_bookings_and_missing_values(spark, empty_dir, tmp_path, store):
+    def deliver(*rows):
+        frame(spark, rows, "bookings").write.mode("append").parquet(f"{tmp_path}/landing")
+        spells = streams.stream_customer_lapses(spark, empty_dir, landing=f"{tmp_path}/landing", out=store.root)
+        return rows_of(spells.selectExpr("customer_id", "string(first_date)", "n_bookings", "spend", "lapsed"))
+
+    repeated, undated = booking(1, 1, None, "2025-01-01"), (2, 2, *[None] * 6)
+    assert deliver() == []
+    assert deliver(repeated, repeated, undated) == [(1, "2025-01-01", 2, 200, False), (2, None, 1, 0, None)]
+    assert deliver(repeated, booking(3, None, None, "2025-12-01")) == [
+        (None, "2025-12-01", 1, 100, False),
+        (1, "2025-01-01", 3, 300, True),
+        (2, None, 1, 0, None),
+    ]
+
+
 def test_a_running_stream_picks_up_deliveries_and_sets_unknown_sales_aside(spark, tmp_path, store):
     landing = tmp_path / "landing"
     landing.mkdir()
