@@ -8,8 +8,9 @@ import pytest
 from bookloom.analytics.popularity import refreshed_package_popularity
 from bookloom.operators.joins import key_ranges
 from bookloom.plans import accounts, baselines, renewals, reports, sales
+from bookloom.sources.extract import booking_details
 from bookloom.sources.store import Upsert
-from bookloom.sources.tables import read_table
+from bookloom.sources.tables import read_table, read_tables
 from tests.support import frame, plan_of, session_settings
 
 SHUFFLES = {
@@ -50,6 +51,13 @@ def test_grids_and_shared_lists_need_no_cross_join(spark, sample_dir, job):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(job(spark, sample_dir)))
 
 
+@pytest.mark.parametrize("broadcast_limit, is_dealt_out", [("-1", False), ("1k", False), ("1g", True)])
+def test_the_export_deals_bookings_out_only_if_the_join_does_not(spark, sample_dir, broadcast_limit, is_dealt_out):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plan_of(booking_details(*read_tables(spark, sample_dir, "bookings", "customers", "booking_addons")))
+    assert ("RoundRobinPartitioning" in plan) == is_dealt_out
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     plan = plan_of(renewals.renewal_labels(spark, sample_dir))
     assert "LessThan(session_date,2025-12-28)" in plan

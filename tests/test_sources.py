@@ -16,6 +16,7 @@ from tests.support import (
     RECEIVED,
     assert_matches_sql,
     assert_same_rows,
+    booking,
     frame,
     rows_of,
     session_settings,
@@ -152,6 +153,26 @@ def test_an_export_replaces_the_last_and_is_a_well_formed_extract(spark, sample_
     assert_same_rows(parsed.select(*extract.COLUMNS), exported)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1g"])
+def test_an_export_keeps_rows_with_missing_or_repeated_ids_however_it_joins(spark, tmp_path, broadcast_limit):
+    twice = booking(1, 7, "solo", "2025-01-05")
+    data_dir = write_tables(
+        tmp_path,
+        bookings=[twice, twice, booking(None, None, None, "2025-01-06"), booking(2, 8, "solo", "2025-01-07")],
+        customers=[(n, name, None, None, None) for n, name in [(7, ""), (8, "Ana"), (8, None), (None, "Ben")]],
+        booking_addons=[(1, "frame", 1, None), (1, "frame", 1, None), (None, "frame", 5, None), (2, None, 3, None)],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        exported = exports.export_merged_bookings(spark, data_dir)
+    assert rows_of(exported.select("booking_id", "full_name", "addon_id", "quantity")) == [
+        (None, None, None, None),
+        (1, "", "frame", 2),
+        (1, "", "frame", 2),
+        (2, None, None, 3),
+        (2, "Ana", None, 3),
+    ]
+
+
 def test_randomly_damaged_lines_are_judged_as_the_plain_statement_judges_them(spark, tmp_path):
     chance = random.Random(9)
     lines = []
